@@ -1,0 +1,74 @@
+"""Strict decoding of JSON payloads against declared fields, for batches and streams.
+
+``from_json`` alone is too forgiving for money: it reads ``"12.5"`` as a number, ignores text after the
+closing brace and cannot tell a mistyped field from an absent one. Typed fields are therefore parsed as
+variants, which remember their JSON type, and converted afterwards.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clearloom.functions.numbers import MONEY
+
+_PARSED = "_parsed"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
+
+
+@dataclass(frozen=True)
+class Field:
+    """A payload field. ``text`` takes any JSON value; ``millis`` is an integer of epoch milliseconds."""
+
+    name: str
+    kind: Literal["text", "money", "number", "millis", "boolean"] = "text"
+    required: bool = True
+
+    def value(self) -> Column:
+        """The typed value of a parsed payload; null if it is absent, null or of another type."""
+        raw = F.col(_PARSED)[self.name]
+        if self.kind == "text":
+            return raw
+        json_type = F.schema_of_variant(raw)
+        if self.kind == "boolean":
+            return F.when(json_type == "BOOLEAN", raw.try_cast("boolean"))
+        if self.kind == "millis":
+            millis = raw.try_cast("bigint")
+            in_range = millis.between(0, _LAST_MILLISECOND_OF_9999)
+            return F.when((json_type == "BIGINT") & in_range, F.timestamp_millis(millis))
+        is_number = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        return F.when(is_number, raw.try_cast(MONEY if self.kind == "money" else "double"))
+
+    def is_present(self) -> Column:
+        raw = F.col(_PARSED)[self.name]
+        return raw.isNotNull() if self.kind == "text" else raw.isNotNull() & ~F.is_variant_null(raw)
+
+
+def parse(messages: DataFrame, fields: Iterable[Field]) -> DataFrame:
+    """Parse each ``payload`` once, for ``Field.value`` and ``schema_fault`` to read."""
+    types = {field.name: "string" if field.kind == "text" else "variant" for field in fields}
+    members = ", ".join(f"`{name}` {type_name}" for name, type_name in types.items())
+    # The payload is parsed as the first of two array elements. The second, which carries the payload's
+    # hash and so cannot be imitated, is reached only if exactly one complete value comes before it.
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit("["), F.col("payload"), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(sealed, f"array<struct<{members}, _seal bigint>>", _STRICT_JSON)
+    # Filters are not pushed through a generator, so they cannot repeat the parse for each field they test.
+    parsed = messages.withColumn(_PARSED, F.explode(F.array(elements)))
+    return parsed.withColumn(_PARSED, F.when(F.get(_PARSED, 1)["_seal"] == seal, F.get(_PARSED, 0)))
+
+
+def schema_fault(fields: Sequence[Field]) -> Column:
+    """Why a parsed payload is not well formed, or null if it is."""
+    mistyped = (field.is_present() & field.value().isNull() for field in fields if field.kind != "text")
+    missing = (~field.is_present() for field in fields if field.required)
+    return (
+        F.when(F.col(_PARSED).isNull(), "not_json_object")
+        .when(reduce(or_, mistyped, F.lit(False)), "wrong_type")
+        .when(reduce(or_, missing, F.lit(False)), "missing_field")
+    )
