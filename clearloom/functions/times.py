@@ -50,7 +50,7 @@ def utc_clock(time: Instant) -> Column:
 
 
 def utc_day(time: Instant) -> Column:
-    return utc_clock(time).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(as_column(time)) / DAY.total_seconds()).cast("int"))
 
 
 def iso_text(time: Instant) -> Column:

@@ -1,7 +1,10 @@
 """Matching triple patterns against one or several graphs, as joins over triple tables."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +14,24 @@ from clearloom.functions.times import parse_iso
 from clearloom.operators.joins import splittable_join
 
 
-class Graph(Protocol):
+class Graph(ABC):
+    @abstractmethod
     def triples(self, predicate: str | None = None) -> DataFrame:
         """The distinct triples, or only those of one predicate."""
 
+    def describe(self, predicates: Sequence[str]) -> DataFrame:
+        """Each subject that has all the predicates, once per combination of their objects, in as many columns."""
+        described, *others = (
+            self.triples(predicate).select("subject", F.col("object").alias(f"object_{place}"))
+            for place, predicate in enumerate(predicates)
+        )
+        for objects in others:
+            described = splittable_join(described, objects, ["subject"])
+        return described
 
-@dataclass(frozen=True)
-class TripleTable:
+
+@dataclass(frozen=True, eq=False)
+class TripleTable(Graph):
     """A graph held as distinct rows. If they are stored partitioned by predicate, a pattern reads one folder."""
 
     rows: DataFrame
@@ -46,10 +60,6 @@ class Pattern(NamedTuple):
     predicate: Var | str
     object: Var | str
 
-    @property
-    def variables(self) -> dict[str, Var]:
-        return {term.name: term for term in self if isinstance(term, Var)}
-
 
 def about(graph: Graph, subject: Var | str, rdf_class: str | None = None, **properties: Var | str) -> list[Pattern]:
     """The patterns that ask for one subject's class and properties."""
@@ -57,44 +67,47 @@ def about(graph: Graph, subject: Var | str, rdf_class: str | None = None, **prop
     return [Pattern(graph, subject, predicate, value) for predicate, value in wanted.items()]
 
 
-def match(first: Pattern, *others: Pattern) -> DataFrame:
+def match(*patterns: Pattern) -> DataFrame:
     """Every assignment of the variables that satisfies all patterns, once. Terms are compared as text.
 
-    Patterns are joined in the order given, so put the most selective first. Each must share a variable
-    with an earlier one, which rules out cross joins.
+    Neighbouring patterns about one subject are answered together, and the answers are joined in the order
+    given. Each must share a variable with an earlier one, which rules out cross joins.
     """
-    bindings, variables, grouped_by = _bind(first), first.variables, first.subject
-    for pattern in others:
-        shared = [name for name in pattern.variables if name in variables]
-        if not shared:
-            raise ValueError(f"{pattern[1:]} shares no variable with the patterns before it")
-        if pattern.subject == grouped_by:
-            # Properties of one subject reuse its partitioning. It is links that lead to hot entities.
-            bindings = bindings.join(_bind(pattern), shared)
-        else:
-            bindings, grouped_by = splittable_join(bindings, _bind(pattern), shared), None
-        variables |= pattern.variables
+    runs = groupby(patterns, lambda each: each if isinstance(each.predicate, Var) else (each.graph, each.subject))
+    bindings, *others = (_bind(list(dict.fromkeys(run))) for _, run in runs)
+    for further in others:
+        bindings = splittable_join(bindings, further, _shared_variables(bindings, further))
+    variables = {term.name: term for pattern in patterns for term in pattern if isinstance(term, Var)}
     return bindings.select(*(variable.typed() for variable in variables.values()))
 
 
 def optional(bindings: DataFrame, *patterns: Pattern, default: object = None) -> DataFrame:
     """Extend bindings by a group of patterns, keeping those it does not match with ``default`` values."""
     extension = match(*patterns)
-    shared = [name for name in extension.columns if name in bindings.columns]
-    if not shared:
-        raise ValueError("the optional patterns share no variable with the bindings")
+    shared = _shared_variables(bindings, extension)
     added = (F.coalesce(name, F.lit(default)).alias(name) for name in extension.columns if name not in shared)
     return bindings.join(extension, shared, "left").select(*bindings.columns, *added)
 
 
-def _bind(pattern: Pattern) -> DataFrame:
-    triples = pattern.graph.triples(None if isinstance(pattern.predicate, Var) else pattern.predicate)
-    positions: dict[str, str] = {}
-    for position, term in zip(Pattern._fields[1:], pattern[1:]):
+def _shared_variables(left: DataFrame, right: DataFrame) -> list[str]:
+    if shared := [name for name in right.columns if name in left.columns]:
+        return shared
+    raise ValueError(f"the patterns over {right.columns} share no variable with those over {left.columns}")
+
+
+def _bind(run: Sequence[Pattern]) -> DataFrame:
+    """The bindings of patterns about one subject, or of a single pattern with a variable predicate."""
+    graph, subject, predicate, value = run[0]
+    if isinstance(predicate, Var):
+        found, terms = graph.triples().select("subject", "predicate", "object"), (subject, predicate, value)
+    else:
+        found, terms = graph.describe([each.predicate for each in run]), (subject, *(each.object for each in run))
+    bound: dict[str, Column] = {}
+    for column, term in zip(map(F.col, found.columns), terms):
         if not isinstance(term, Var):
-            triples = triples if position == "predicate" else triples.where(F.col(position) == term)
-        elif term.name in positions:
-            triples = triples.where(F.col(position) == F.col(positions[term.name]))
+            found = found.where(column == term)
+        elif term.name in bound:
+            found = found.where(column == bound[term.name])
         else:
-            positions[term.name] = position
-    return triples.select(*(F.col(position).alias(name) for name, position in positions.items()))
+            bound[term.name] = column
+    return found.select(*(column.alias(name) for name, column in bound.items()))

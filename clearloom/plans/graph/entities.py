@@ -1,72 +1,92 @@
-"""Turning table rows into triples."""
+"""Graphs whose triples are computed from table rows on demand."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearloom.functions.rdf import RDF_TYPE, Term, date_time, link, literal
+from clearloom.functions.rdf import IRI, RDF_TYPE, Term
+from clearloom.operators.patterns import Graph
 from clearloom.operators.shapes import union_all
+from clearloom.sources.workspace import materialize
 
 
-@dataclass(frozen=True)
-class Entities:
-    """How the rows of a table describe entities of one class. A null subject or value gives no triple.
+@dataclass(frozen=True, eq=False)
+class Entities(Graph):
+    """The triples that a table's rows state about their subjects. A null subject or object gives none.
 
-    Attributes:
-        from_unique_id: the subject is minted from the table's unique id, so only the few rows that spell
-            that id differently can share it.
+    Any number of rows may describe the same subject.
     """
 
+    graph: str
     rows: DataFrame
-    rdf_class: str
     subject: Column
     properties: Mapping[str, Term]
-    from_unique_id: bool = True
-
-    def statements(self, terms: Mapping[str, Term]) -> DataFrame:
-        """The distinct subject, predicate, object and datatype for the given predicates."""
-        wide = self.rows.select(self.subject.alias("subject"), *(term.lexical.alias(p) for p, term in terms.items()))
-        if self.from_unique_id:
-            # One row per entity is shuffled instead of one per triple. Removing repeats and joining on the
-            # subject then need no further shuffle. Other subjects can be hot, and are left to aggregation.
-            wide = wide.repartition("subject")
-        pairs = [
-            (F.lit(predicate).alias("predicate"), F.col(predicate).alias("object"), F.lit(term.datatype).alias("datatype"))
-            for predicate, term in terms.items()
-        ]
-        # Without a generator in the way, a filter on the object of a single predicate reaches the table scan.
-        columns = pairs[0] if len(pairs) == 1 else [F.inline(F.array(*(F.struct(*pair) for pair in pairs)))]
-        return wide.select("subject", *columns).where("subject IS NOT NULL AND object IS NOT NULL").distinct()
-
-
-@dataclass(frozen=True)
-class MappedGraph:
-    """A domain's graph, computed from its tables on demand. One predicate reads only the columns behind it.
-
-    All entities get the same ``ingested_at``, so that repeating a run yields the very same triples.
+
+    def triples(self, predicate: str | None = None) -> DataFrame:
+        return self._statements(self._subjects, predicate).distinct()
+
+    @cached_property
+    def _subjects(self) -> DataFrame:
+        return _computed_once(self.rows, "subject", self.subject).where("subject IS NOT NULL")
+
+    def _statements(self, rows: DataFrame, predicate: str | None) -> DataFrame:
+        stated = (
+            F.struct(F.lit(name).alias("predicate"), term.lexical.alias("object"), F.lit(term.datatype).alias("datatype"))
+            for name, term in self.properties.items()
+            if predicate in (None, name)
+        )
+        triples = rows.select(F.lit(self.graph).alias("graph"), "subject", F.inline(F.array(*stated)))
+        return triples.where("object IS NOT NULL")
+
+
+class UniqueEntities(Entities):
+    """Entities whose subject is minted from their table's unique id.
+
+    Only the few rows that spell one id in several ways share a subject. They are found by shuffling eight
+    bytes per row. Every other row is a whole entity, whose triples need neither deduplication nor joining.
     """
 
+    def triples(self, predicate: str | None = None) -> DataFrame:
+        alone, sharing = self._split
+        return self._statements(alone, predicate).union(self._statements(sharing, predicate).distinct())
+
+    def describe(self, predicates: Sequence[str]) -> DataFrame:
+        alone, sharing = self._split
+        objects = {f"object_{place}": self.properties[name].lexical for place, name in enumerate(predicates)}
+        sharing = sharing.groupBy("subject").agg(*(F.collect_set(value).alias(name) for name, value in objects.items()))
+        for predicate, (name, value) in zip(predicates, objects.items()):
+            is_minted = predicate != RDF_TYPE and self.properties[predicate].datatype == IRI
+            alone = _computed_once(alone, name, value) if is_minted else alone.withColumn(name, value)
+            sharing = sharing.withColumn(name, F.explode(name))
+        return alone.select("subject", *objects).where(" AND ".join(f"{name} IS NOT NULL" for name in objects)).union(sharing)
+
+    @cached_property
+    def _split(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that have a subject to themselves, and the rest. A hash collision only adds to the rest."""
+        hashed = self._subjects.withColumn("_hash", F.xxhash64("subject"))
+        repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+        return hashed.join(repeated, "_hash", "left_anti"), hashed.join(repeated, "_hash", "left_semi")
+
+
+@dataclass(frozen=True, eq=False)
+class MappedGraph(Graph):
+    """A domain's graph: entities of several classes, which never share a subject."""
+
     name: str
-    entities: Sequence[Entities]
-    ingested_at: datetime
+    parts: Sequence[Entities]
 
     def triples(self, predicate: str | None = None) -> DataFrame:
-        described = ((entities, self._terms(entities, predicate)) for entities in self.entities)
-        parts = [entities.statements(terms) for entities, terms in described if terms]
-        if not parts:
-            return self.triples(RDF_TYPE).limit(0)
-        return union_all(parts).select(F.lit(self.name).alias("graph"), "*")
-
-    def _terms(self, entities: Entities, predicate: str | None) -> dict[str, Term]:
-        if predicate in entities.properties:
-            return {predicate: entities.properties[predicate]}
-        terms = {
-            RDF_TYPE: link(F.lit(entities.rdf_class)),
-            **entities.properties,
-            "sourceSystem": literal(F.lit(self.name)),
-            "sourceIngestionTime": date_time(self.ingested_at),
-        }
-        return {name: term for name, term in terms.items() if predicate in (None, name)}
+        found = [part.triples(predicate) for part in self.parts if predicate in (None, *part.properties)]
+        return union_all(found) if found else self.triples(RDF_TYPE).limit(0)
+
+    def describe(self, predicates: Sequence[str]) -> DataFrame:
+        found = [part.describe(predicates) for part in self.parts if part.properties.keys() >= set(predicates)]
+        return union_all(found) if found else super().describe(predicates)
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that Spark does not compute it again inside later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,6 +1,7 @@
 """Which triples each relational table contributes to which domain's graph."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,102 +9,113 @@ from pyspark.sql import functions as F
 
 from clearloom.clock import DEFAULT_AS_OF
 from clearloom.functions.identity import DEFAULT_SCHEME, IriScheme
-from clearloom.functions.rdf import date_time, link, literal
-from clearloom.plans.graph.entities import Entities, MappedGraph
+from clearloom.functions.rdf import RDF_TYPE, Term, date_time, link, literal
+from clearloom.plans.graph.entities import Entities, MappedGraph, UniqueEntities
 from clearloom.plans.graph.people import with_known_customer
 
 ACCOUNTS, TRANSACTIONS, RISK = "accounts", "transactions", "risk_compliance"
 
-Tables = Mapping[str, DataFrame]
 
-
-def customers(tables: Tables, scheme: IriScheme) -> Entities:
-    properties = {
-        "customerName": literal("customer_name"),
-        "customerEmail": literal(F.lower("email")),
-        "customerStatus": literal("status"),
-    }
-    return Entities(tables["customers"], "Customer", scheme.customer("email", "kyc_id"), properties, from_unique_id=False)
-
-
-def accounts(tables: Tables, scheme: IriScheme) -> Entities:
-    """Only accounts with a registered owner: the domain that owns customers publishes no dangling links."""
-    owned = with_known_customer(tables["customer_accounts"], tables["customers"])
-    properties = {
-        "accountId": literal("account_id"),
-        "accountBalance": literal("balance", "decimal"),
-        "accountStatus": literal("status"),
-        "accountType": literal("account_type"),
-        "accountOwner": link(scheme.customer()),
-    }
-    return Entities(owned, "Account", scheme.entity("account", "account_id"), properties)
-
-
-def payments(tables: Tables, scheme: IriScheme) -> Entities:
-    """Links are minted from the payment's own keys, without a lookup, so they may dangle."""
-    properties = {
-        "transactionId": literal("transaction_id"),
-        "transactionAmount": literal("amount", "decimal"),
-        "transactionStatus": literal("status"),
-        "transactionDate": date_time("transaction_date"),
-        "transactionDebtor": link(scheme.customer()),
-        "transactionCreditor": link(scheme.entity("counterparty", "counterparty_id")),
-    }
-    return Entities(tables["payments"], "Transaction", scheme.entity("transaction", "transaction_id"), properties)
-
-
-def counterparties(tables: Tables, scheme: IriScheme) -> Entities:
-    properties = {
-        "counterpartyId": literal("counterparty_id"),
-        "counterpartyName": literal("counterparty_name"),
-        "counterpartyType": literal("counterparty_type"),
-    }
-    subject = scheme.entity("counterparty", "counterparty_id")
-    return Entities(tables["counterparties"], "Counterparty", subject, properties)
-
-
-def risk_profiles(tables: Tables, scheme: IriScheme) -> Entities:
-    properties = {
-        "riskProfileId": literal("risk_id"),
-        "riskScore": literal("risk_score", "decimal"),
-        "riskLevel": literal("risk_level"),
-        "complianceStatus": literal("compliance_status"),
-        "kycStatus": literal("kyc_status"),
-        "fraudFlagsCount": literal("fraud_flags_count", "integer"),
-        "lastReviewDate": date_time("last_review_date"),
-        "nextReviewDate": date_time("next_review_date"),
-        "reviewNotes": literal("review_notes"),
-        "forCustomer": link(scheme.customer()),
-    }
-    return Entities(tables["risk_profiles"], "RiskProfile", scheme.entity("risk-profile", "risk_id"), properties)
-
-
-def support_tickets(tables: Tables, scheme: IriScheme) -> Entities:
-    """Tickets carry only a customer id, so the keys behind the customer's IRI are looked up."""
-    filers = tables["customers"].select("customer_id", scheme.customer("email", "kyc_id").alias("filer"))
-    properties = {
-        "ticketReason": literal("reason"),
-        "createdDate": date_time("created_date"),
-        "escalationFlag": literal("escalation_flag", "boolean"),
-        "forCustomer": link(F.col("filer")),
-    }
-    tickets = tables["support_tickets"].join(filers, "customer_id", "left")
-    return Entities(tickets, "SupportTicket", scheme.entity("ticket", "ticket_id"), properties, from_unique_id=False)
+@dataclass(frozen=True)
+class Mapper:
+    """Maps one run's tables. All entities get the same ``ingested_at``, so a repeated run yields the same triples."""
+
+    tables: Mapping[str, DataFrame]
+    scheme: IriScheme
+    ingested_at: datetime
+
+    def customers(self) -> Entities:
+        properties = self._provenance(ACCOUNTS, "Customer") | {
+            "customerName": literal("customer_name"),
+            "customerEmail": literal(F.lower("email")),
+            "customerStatus": literal("status"),
+        }
+        return Entities(ACCOUNTS, self.tables["customers"], self.scheme.customer("email", "kyc_id"), properties)
+
+    def accounts(self) -> Entities:
+        """Only accounts with a registered owner: the domain that owns customers publishes no dangling links."""
+        owned = with_known_customer(self.tables["customer_accounts"], self.tables["customers"])
+        properties = self._provenance(ACCOUNTS, "Account") | {
+            "accountId": literal("account_id"),
+            "accountBalance": literal("balance", "decimal"),
+            "accountStatus": literal("status"),
+            "accountType": literal("account_type"),
+            "accountOwner": link(self.scheme.customer()),
+        }
+        return UniqueEntities(ACCOUNTS, owned, self.scheme.entity("account", "account_id"), properties)
+
+    def payments(self) -> Entities:
+        """Links are minted from the payment's own keys, without a lookup, so they may dangle."""
+        properties = self._provenance(TRANSACTIONS, "Transaction") | {
+            "transactionId": literal("transaction_id"),
+            "transactionAmount": literal("amount", "decimal"),
+            "transactionStatus": literal("status"),
+            "transactionDate": date_time("transaction_date"),
+            "transactionDebtor": link(self.scheme.customer()),
+            "transactionCreditor": link(self.scheme.entity("counterparty", "counterparty_id")),
+        }
+        subject = self.scheme.entity("transaction", "transaction_id")
+        return UniqueEntities(TRANSACTIONS, self.tables["payments"], subject, properties)
+
+    def counterparties(self) -> Entities:
+        properties = self._provenance(TRANSACTIONS, "Counterparty") | {
+            "counterpartyId": literal("counterparty_id"),
+            "counterpartyName": literal("counterparty_name"),
+            "counterpartyType": literal("counterparty_type"),
+        }
+        subject = self.scheme.entity("counterparty", "counterparty_id")
+        return Entities(TRANSACTIONS, self.tables["counterparties"], subject, properties)
+
+    def risk_profiles(self) -> Entities:
+        properties = self._provenance(RISK, "RiskProfile") | {
+            "riskProfileId": literal("risk_id"),
+            "riskScore": literal("risk_score", "decimal"),
+            "riskLevel": literal("risk_level"),
+            "complianceStatus": literal("compliance_status"),
+            "kycStatus": literal("kyc_status"),
+            "fraudFlagsCount": literal("fraud_flags_count", "integer"),
+            "lastReviewDate": date_time("last_review_date"),
+            "nextReviewDate": date_time("next_review_date"),
+            "reviewNotes": literal("review_notes"),
+            "forCustomer": link(self.scheme.customer()),
+        }
+        subject = self.scheme.entity("risk-profile", "risk_id")
+        return UniqueEntities(RISK, self.tables["risk_profiles"], subject, properties)
+
+    def support_tickets(self) -> Entities:
+        """Tickets carry only a customer id, so the keys behind the customer's IRI are looked up."""
+        filers = self.tables["customers"].select("customer_id", self.scheme.customer("email", "kyc_id").alias("filer"))
+        properties = self._provenance(RISK, "SupportTicket") | {
+            "ticketReason": literal("reason"),
+            "createdDate": date_time("created_date"),
+            "escalationFlag": literal("escalation_flag", "boolean"),
+            "forCustomer": link(F.col("filer")),
+        }
+        tickets = self.tables["support_tickets"].join(filers, "customer_id", "left")
+        return Entities(RISK, tickets, self.scheme.entity("ticket", "ticket_id"), properties)
+
+    def _provenance(self, graph: str, rdf_class: str) -> dict[str, Term]:
+        return {
+            RDF_TYPE: link(F.lit(rdf_class)),
+            "sourceSystem": literal(F.lit(graph)),
+            "sourceIngestionTime": date_time(self.ingested_at),
+        }
 
 
 MAPPINGS = {
-    ACCOUNTS: {"customers": customers, "customer_accounts": accounts},
-    TRANSACTIONS: {"payments": payments, "counterparties": counterparties},
-    RISK: {"risk_profiles": risk_profiles, "support_tickets": support_tickets},
+    ACCOUNTS: {"customers": Mapper.customers, "customer_accounts": Mapper.accounts},
+    TRANSACTIONS: {"payments": Mapper.payments, "counterparties": Mapper.counterparties},
+    RISK: {"risk_profiles": Mapper.risk_profiles, "support_tickets": Mapper.support_tickets},
 }
 
 
 def map_graphs(
-    tables: Tables, scheme: IriScheme = DEFAULT_SCHEME, ingested_at: datetime = DEFAULT_AS_OF
+    tables: Mapping[str, DataFrame], scheme: IriScheme = DEFAULT_SCHEME, ingested_at: datetime = DEFAULT_AS_OF
 ) -> dict[str, MappedGraph]:
     """The graphs, by name, that the given tables make up."""
-    entities = {
-        graph: [mapping(tables, scheme) for table, mapping in mappings.items() if table in tables]
+    mapper = Mapper(tables, scheme, ingested_at)
+    parts = {
+        graph: [mapping(mapper) for table, mapping in mappings.items() if table in tables]
         for graph, mappings in MAPPINGS.items()
     }
-    return {graph: MappedGraph(graph, mapped, ingested_at) for graph, mapped in entities.items() if mapped}
+    return {graph: MappedGraph(graph, mapped) for graph, mapped in parts.items() if mapped}

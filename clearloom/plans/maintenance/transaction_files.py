@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from clearloom.functions.payloads import STRICT_JSON
 from clearloom.functions.times import utc_day
-from clearloom.operators.payloads import Field
 from clearloom.operators.shapes import conform
 from clearloom.plans.maintenance import layout
 from clearloom.sources.schemas import TRANSACTION_COLUMNS
-from clearloom.sources.topics import TRANSACTIONS, well_formed
+from clearloom.sources.topics import TRANSACTIONS, decode
 from clearloom.sources.versioned import VersionedTable
 from clearloom.sources.warehouse import BY_BOOKING_DAY, Layout
 
 # Old producers send the category code as mcc; new ones add a score of their own.
 FORMER_NAMES = {"merchant_category_code": "mcc"}
-_OTHER_VERSIONS_FIELDS = (Field("mcc"), Field("fraud_risk_score", "number"))
+_OTHER_VERSIONS_FIELDS = "mcc string, fraud_risk_score double"
 _SOURCE = ("origin", "partition_id", "source_position")
 
 
@@ -47,7 +47,8 @@ def evolve(raw_transactions: DataFrame, messages: DataFrame, table: VersionedTab
         F.col("record_id").alias("source_position"),
         *TRANSACTION_COLUMNS,
     )
-    published = well_formed(messages, TRANSACTIONS, _OTHER_VERSIONS_FIELDS)
+    other_fields = F.inline(F.array(F.from_json("payload", _OTHER_VERSIONS_FIELDS, STRICT_JSON)))
+    published = decode(messages, TRANSACTIONS).where(F.col("reason").isNull()).select("*", other_fields)
     schema = StructType([*old.schema, StructField("fraud_risk_score", DoubleType())])
     new = conform(published.withColumnRenamed("message_offset", "source_position"), schema, FORMER_NAMES, {"origin": "topic"})
     if table.versions():

@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation costs a millisecond each when building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,8 +28,8 @@ SQL_DEFAULTS = {
 def build_session(
     app_name: str = "clearloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` and anything the cluster already sets win over the defaults."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    """Start a session. ``settings``, and anything the cluster already sets, win over ``SQL_DEFAULTS``."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

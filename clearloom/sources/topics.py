@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearloom.operators.payloads import Field, parse, schema_fault
+from clearloom.functions.payloads import Field, decode_payload, payload_fault
 from clearloom.sources.tables import stream_table
 
 KAFKA_SCHEME = "kafka://"
@@ -148,28 +148,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def decode(messages: DataFrame, topic: Topic, extra_fields: Sequence[Field] = ()) -> DataFrame:
-    """A topic's messages with their typed fields and a ``reason`` that is null if they are well formed.
-
-    ``extra_fields`` are read too, but never fail a message.
-    """
-    fields = (*topic.fields, *extra_fields)
-    return parse(messages.where(F.col("topic") == topic.name), fields).select(
-        *ENVELOPE,
-        *(field.value().alias(field.name) for field in fields),
-        schema_fault(topic.fields).alias("reason"),
-    )
+def decode(messages: DataFrame, topic: Topic) -> DataFrame:
+    """A topic's messages with their typed fields and a ``reason`` that is null if they are well formed."""
+    return messages.where(F.col("topic") == topic.name).select(*ENVELOPE, F.inline(decode_payload(topic.fields)))
 
 
-def well_formed(messages: DataFrame, topic: Topic, extra_fields: Sequence[Field] = ()) -> DataFrame:
+def well_formed(messages: DataFrame, topic: Topic) -> DataFrame:
     """The position, publication time and typed fields of a topic's well-formed messages."""
-    return decode(messages, topic, extra_fields).where(F.col("reason").isNull()).drop("topic", "payload", "reason")
+    return decode(messages, topic).where(F.col("reason").isNull()).drop("topic", "payload", "reason")
 
 
 def validate(messages: DataFrame) -> DataFrame:
     """Messages of any topic with a ``reason`` that is null if they fit their own topic's fields."""
-    reason = F.when(~F.col("topic").isin([topic.name for topic in TOPICS]), "unknown_topic")
-    for topic in TOPICS:
-        reason = reason.when(F.col("topic") == topic.name, schema_fault(topic.fields))
-    every_field = (field for topic in TOPICS for field in topic.fields)
-    return parse(messages, every_field).select(*ENVELOPE, reason.alias("reason"))
+    by_topic = (F.when(F.col("topic") == topic.name, payload_fault(topic.fields)) for topic in TOPICS)
+    return messages.select(*ENVELOPE, F.explode(F.coalesce(*by_topic, F.lit(["unknown_topic"]))).alias("reason"))
