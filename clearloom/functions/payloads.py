@@ -11,32 +11,31 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clearloom.functions.numbers import MONEY
-
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
-
 
 class _Kind(NamedTuple):
-    """The type to parse a field as, and SQL over the parsed value ``{0}``: the field's value, and whether it fits."""
+    """The type to parse a field as, and SQL that judges and converts the parsed value ``{0}``."""
 
     parsed_as: str
     value: str = "{0}"
     fits: str = "true"
+    is_missing: str = "{0} IS NULL"
 
 
 _KINDS = {
     "text": _Kind("string"),
     "number": _Kind("double"),
     "boolean": _Kind("boolean"),
-    "millis": _Kind("bigint", "timestamp_millis({0})", f"{{0}} >= 0 AND {{0}} <= {_LAST_MILLISECOND_OF_9999}"),
+    # From the start of 1970 to the end of 9999.
+    "millis": _Kind("bigint", value="timestamp_millis({0})", fits="{0} >= 0 AND {0} <= 253402300799999"),
     # A variant keeps both every digit and whether the number was quoted.
     "money": _Kind(
         "variant",
-        f"cast({{0}} AS {MONEY})",
-        "CASE substring_index(schema_of_variant({0}), '(', 1) WHEN 'VOID' THEN true WHEN 'STRING' THEN false "
-        f"WHEN 'BOOLEAN' THEN false ELSE {{0}} IS NULL OR try_cast({{0}} AS {MONEY}) IS NOT NULL END",
+        value="cast({0} AS decimal(15,2))",
+        fits="""{0} IS NULL OR is_variant_null({0})
+            OR schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN') AND try_cast({0} AS decimal(15,2)) IS NOT NULL""",
+        is_missing="{0} IS NULL OR is_variant_null({0})",
     ),
 }
 
@@ -49,6 +48,10 @@ class Field:
     kind: Literal["text", "money", "number", "millis", "boolean"] = "text"
     required: bool = True
 
+    def sql(self, aspect: Literal["value", "fits", "is_missing"], body: str) -> str:
+        """One of its kind's expressions, applied to this field of the parsed struct ``body``."""
+        return "(" + getattr(_KINDS[self.kind], aspect).format(f"{body}.`{self.name}`") + ")"
+
 
 def decode_payload(fields: Sequence[Field]) -> Column:
     """The column ``payload`` as an array of one struct: the typed fields, or else the ``reason`` why not.
@@ -56,10 +59,7 @@ def decode_payload(fields: Sequence[Field]) -> Column:
     Unpack it with ``inline``. Spark pushes no filter through a generator, so the payload is parsed once
     however many of its fields are tested afterwards.
     """
-    values = (
-        f"'{field.name}', if(p.reason IS NULL, {_KINDS[field.kind].value.format(f'p.body.`{field.name}`')}, NULL)"
-        for field in fields
-    )
+    values = (f"'{field.name}', if(p.reason IS NULL, {field.sql('value', 'p.body')}, NULL)" for field in fields)
     return F.expr(f"transform({_judged(fields)}, p -> named_struct({', '.join(values)}, 'reason', p.reason))")
 
 
@@ -75,9 +75,9 @@ def _judged(fields: Sequence[Field]) -> str:
     fields, to tell which of the two it was.
     """
     body = "get(parsed.pair, 0)"
-    fits = " AND ".join(f"({_KINDS[field.kind].fits.format(f'{body}.`{field.name}`')})" for field in fields)
-    missing = " OR ".join(f"{body}.`{field.name}` IS NULL" for field in fields if field.required)
-    is_one_object = f"get(parsed.pair, 1)._seal <=> xxhash64(payload) AND {body} IS NOT NULL"
+    fits = " AND ".join(field.sql("fits", body) for field in fields)
+    missing = " OR ".join(field.sql("is_missing", body) for field in fields if field.required)
+    is_one_object = f"get(parsed.pair, 1)._seal <=> string(xxhash64(payload)) AND {body} IS NOT NULL"
     return f"""transform({_parsed(fields)}, parsed -> named_struct('body', {body}, 'reason', CASE
         WHEN parsed.corrupt IS NOT NULL
             THEN if(exists({_parsed(())}, parsed -> {is_one_object}), 'wrong_type', 'not_json_object')
@@ -97,5 +97,5 @@ def _parsed(fields: Sequence[Field]) -> str:
     options = STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"}
     return f"""array(from_json(
         concat('{{"pair":[', payload, ',{{"_seal":', xxhash64(payload), '}}]}}'),
-        'pair array<struct<{members}_seal bigint>>, corrupt string',
+        'pair array<struct<{members}_seal string>>, corrupt string',
         map({", ".join(f"'{name}', '{value}'" for name, value in options.items())})))"""

@@ -5,27 +5,32 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearloom.sources.workspace import materialize, new_folder
+from clearloom.operators.joins import splittable_join
+from clearloom.sources.workspace import materialize
+
+# Starting a job costs more than following a few edges in vain, so each step goes this far.
+_HOPS_PER_STEP = 4
 
 
 def shortest_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` reachable from each ``origin`` along ``source`` -> ``target`` edges, with its ``distance``.
 
-    There is no depth limit; the search ends when a step finds nothing new, so cycles are harmless. Each
-    step extends only the previous step's finds and is written to the shared folder, which keeps the plan
-    flat and means that a lost executor costs at most one step.
+    There is no depth limit; the search ends when it finds nothing new, so cycles are harmless. Each step
+    extends only the farthest finds of the one before and is written to the shared folder, which keeps the
+    plan flat and means that a lost executor costs at most one step.
     """
-    spark = edges.sparkSession
-    folder = new_folder(spark, "reachability")
     edges = materialize(edges.select(F.col("source").alias("node"), "target").dropna().distinct())
-    found = origins.select("origin", F.col("origin").alias("node")).distinct()
-    reader = spark.read.schema(found.withColumn("distance", F.lit(0)).schema)
-    steps = []
-    for distance in count():
-        steps.append(f"{folder}/step-{distance}")
-        found.withColumn("distance", F.lit(distance)).write.parquet(steps[-1])
-        frontier, visited = reader.parquet(steps[-1]), reader.parquet(*steps)
-        if frontier.isEmpty():
-            return visited.where(F.col("distance") > 0)
-        neighbours = frontier.join(edges, "node").select("origin", F.col("target").alias("node"))
-        found = neighbours.distinct().join(visited, ["origin", "node"], "left_anti")
+    frontier = reached = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("distance")).distinct()
+    for distance in count(1):
+        frontier = (
+            splittable_join(frontier, edges, ["node"])
+            .select("origin", F.col("target").alias("node"), F.lit(distance).alias("distance"))
+            .distinct()
+        )
+        reached = reached.union(frontier)
+        if distance % _HOPS_PER_STEP == 0:
+            reached = materialize(reached.groupBy("origin", "node").agg(F.min("distance").alias("distance")))
+            frontier = reached.where(F.col("distance") == distance)
+            if frontier.isEmpty():
+                break
+    return reached.where(F.col("distance") > 0)

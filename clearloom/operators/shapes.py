@@ -1,6 +1,6 @@
 """Bringing tables to one shape and stacking them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,15 @@ def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def side_by_side(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Rejoin tables that split the columns of the same rows among them. A repeated column is taken once."""
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.drop(*(name for name in left.columns if name not in keys)), list(keys))
+
+    return reduce(join, tables)
+
+
 def conform(
     rows: DataFrame,
     schema: StructType,

@@ -12,12 +12,13 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS_SETTING = "spark.clearloom.timeline.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+# The session setting for the fewest rows that are worth a slice of their own.
+SLICE_ROWS_SETTING = "spark.clearloom.timeline.minSliceRows"
+DEFAULT_SLICE_ROWS = 20_000
 
-# Slices grow once a table would need more than this many. It bounds the sample, the cuts that reach the
-# application master and both broadcasts, whatever the size of the table.
+# Bounds the sample, the collected cuts and both broadcasts, whatever the size of the table.
 MAX_SLICES = 65_536
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 20
 
 Measures = Mapping[str, Column]
@@ -122,10 +123,11 @@ def _windowed(
 def _cut_hot_keys(rows: DataFrame, key: Column, position: Column) -> tuple[DataFrame, int] | None:
     """The sorted cut positions of every key too large for one task, and the length of the longest list."""
     spark = rows.sparkSession
-    total = rows.count()
-    slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), math.ceil(total / MAX_SLICES))
-    if total <= slice_rows:
+    total, smallest = rows.count(), int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if total <= smallest * _SLICES_PER_TASK:
         return None
+    slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_TASK, MAX_SLICES)
+    slice_rows = max(smallest, math.ceil(total / slices))
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = (
         rows.select(key.alias("_key"), position.alias("_position"))

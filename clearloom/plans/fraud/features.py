@@ -22,17 +22,18 @@ def payment_features(payments: DataFrame, counterparties: DataFrame) -> DataFram
     The future count, the mean and the deviation look ahead of the payment. They suit investigation, but
     would leak into a model that must score payments as they happen; ``model`` has its own features.
     """
-    by_payee = scan(payments, ["counterparty_id"], ["transaction_date"], running={"payee_count": F.lit(1)})
     by_payer = scan(
-        by_payee,
+        payments.drop("created_at", "is_fraud"),
         CUSTOMER,
         PAYMENT_ORDER,
         running={"place": F.lit(1)},
         previous={"last_transaction_date": F.col("transaction_date")},
         overall={"payer_count": F.count("*"), "payer_total": F.sum("amount"), "spread": F.stddev_samp("amount")},
-        like=payments,
     )
-    features = by_payer.select(
+    by_payee = scan(
+        by_payer, ["counterparty_id"], ["transaction_date"], running={"payee_count": F.lit(1)}, like=payments
+    )
+    features = by_payee.select(
         "transaction_id",
         *CUSTOMER,
         "counterparty_id",

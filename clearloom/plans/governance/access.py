@@ -4,6 +4,7 @@ A rule is a named Boolean column. A null never satisfies one, so whatever is not
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,24 @@ def decide(audit_log: DataFrame, rules: Mapping[str, Column], *extra: Column) ->
     return requests(audit_log, *(_holds(rule).alias(name) for name, rule in rules.items()), *extra)
 
 
+def audit_trail(audit_log: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The requests from ``start`` until before ``end`` that must be audited, with their outcome."""
+    in_period = (F.col("requested_at") >= start) & (F.col("requested_at") < end)
+    unmasked = F.array_except(*(F.coalesce(name, F.array()) for name in ("columns_requested", "columns_masked")))
+    return requests(
+        audit_log.where(in_period & governance_rules()["audit_required"]),
+        "requested_at",
+        "user_id",
+        "user_role",
+        "data_table",
+        "data_classification",
+        "status",
+        F.col("approval.decided_by").alias("decided_by"),
+        F.sort_array(unmasked).alias("columns_unmasked"),
+        "rows_returned",
+    )
+
+
 def violations(audit_log: DataFrame) -> DataFrame:
     """Per table, the unlawful retention settings and unmasked personal columns seen in requests."""
     days = F.col("table_retention_days")

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clearloom.clock import DEFAULT_AS_OF
+from clearloom.clock import DEFAULT_AS_OF, midnight
 from clearloom.parallel import for_each
 from clearloom.plans.governance import access, erasure, extracts, lineage, retention
 from clearloom.plans.governance.access import EXTERNAL_ANALYST
 from clearloom.plans.governance.masking import PLATFORM_POLICY, apply_masks
+from clearloom.sources.lake import current_scores
 from clearloom.sources.schemas import LAKE_SCHEMAS
 from clearloom.sources.tables import read_named_tables, read_table, read_tables, small_table
 from clearloom.sources.versioned import VersionedTable, publish
@@ -22,6 +24,18 @@ def masked_account_balances(spark: SparkSession, data_dir: str, role: str = EXTE
     return apply_masks(balances, PLATFORM_POLICY.masks_for("accounts.account_balances", role))
 
 
+def masked_fraud_scores(spark: SparkSession, data_dir: str, role: str = EXTERNAL_ANALYST) -> DataFrame:
+    """Each transaction's current fraud score, masked as the platform's policy demands for a role."""
+    scores = current_scores(read_table(spark, data_dir, "fraud_scores")).select(
+        "transaction_id",
+        "account_id",
+        F.col("fraud_score").try_cast("decimal(9,4)").alias("fraud_score"),
+        "risk_level",
+        "evaluated_at",
+    )
+    return apply_masks(scores, PLATFORM_POLICY.masks_for("risk_compliance.fraud_scores", role))
+
+
 def external_analyst_extract(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +66,13 @@ def access_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("request_id", "allowed", "approval_hours", "escalate", "mask_card", "audit_required")
 
 
+def sensitive_access_trail(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 90
+) -> DataFrame:
+    """For auditors: who read personal, confidential or restricted data in the past days, and what they saw."""
+    return access.audit_trail(read_table(spark, data_dir, "audit_log"), midnight(as_of, days), as_of)
+
+
 def policy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables that were used with an unlawful retention period or an unmasked personal column."""
     return access.violations(read_table(spark, data_dir, "audit_log"))

@@ -140,6 +140,17 @@ def graph_entity_counts(spark: SparkSession, data_dir: str, store: str | None =
     return questions.entity_counts(open_graphs(spark, data_dir, store, *CORE_TABLES))
 
 
+def graph_link_audit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The customer IRIs at which queries across the graphs silently lose rows, because no customer has them."""
+    graphs = open_graphs(spark, data_dir, store, "customers", "payments", "risk_profiles", "support_tickets")
+    return questions.link_audit(graphs)
+
+
+def counterparty_directory(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The counterparties in the transactions graph, with where and when each was taken from."""
+    return questions.counterparty_directory(open_graphs(spark, data_dir, store, "counterparties"))
+
+
 def customer_overview(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each customer's identity, risk ratings and number of payments, from three domains."""
     return questions.overview(open_graphs(spark, data_dir, store, "customers", "payments", "risk_profiles"))

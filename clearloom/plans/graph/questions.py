@@ -26,15 +26,39 @@ COMPLIANCE = Var("compliance_status")
 
 def entity_counts(graphs: Graphs) -> DataFrame:
     """Per graph and class, the number of instances and of triples about them."""
+    classes = F.collect_set(F.when(F.col("predicate") == RDF_TYPE, F.col("object")))
+    return (
+        union_all(graph.triples() for graph in graphs.values())
+        .groupBy("graph", "subject")
+        .agg(classes.alias("classes"), F.count("*").alias("triples"))
+        .select("graph", F.explode("classes").alias("entity_class"), "triples")
+        .groupBy("graph", "entity_class")
+        .agg(F.count("*").alias("entity_count"), F.sum("triples").alias("triple_count"))
+    )
 
-    def count_graph(triples: DataFrame, types: DataFrame) -> DataFrame:
-        return (
-            types.join(triples.groupBy("subject").count(), "subject")
-            .groupBy("graph", F.col("object").alias("entity_class"))
-            .agg(F.count("*").alias("entity_count"), F.sum("count").alias("triple_count"))
-        )
 
-    return union_all(count_graph(graph.triples(), graph.triples(RDF_TYPE)) for graph in graphs.values())
+def link_audit(graphs: Graphs) -> DataFrame:
+    """The customer IRIs that other domains link to but the accounts graph does not know, with their link counts."""
+    links = union_all([graphs[TRANSACTIONS].triples("transactionDebtor"), graphs[RISK].triples("forCustomer")])
+    return (
+        links.groupBy("graph", "predicate", F.col("object").alias("customer"))
+        .agg(F.count("*").alias("link_count"), F.min("subject").alias("first_subject"))
+        .join(match(*about(graphs[ACCOUNTS], CUSTOMER, "Customer")), "customer", "left_anti")
+    )
+
+
+def counterparty_directory(graphs: Graphs) -> DataFrame:
+    """The named counterparties with their provenance, and their type if it is known."""
+    transactions = graphs[TRANSACTIONS]
+    named = about(
+        transactions,
+        COUNTERPARTY,
+        "Counterparty",
+        counterpartyName=Var("counterparty_name"),
+        sourceSystem=Var("source_system"),
+        sourceIngestionTime=Var("ingested_at", "timestamp"),
+    )
+    return optional(match(*named), *about(transactions, COUNTERPARTY, counterpartyType=Var("counterparty_type")))
 
 
 def overview(graphs: Graphs) -> DataFrame:

@@ -71,3 +71,13 @@ LOG_SCHEMAS = {
 }
 
 SCHEMAS = LAKE_SCHEMAS | RELATIONAL_SCHEMAS | LOG_SCHEMAS
+
+# The catalog tables that hold each input table.
+CATALOG_TABLES = {
+    "raw_transactions": ["transactions.raw_transactions"],
+    "fraud_scores": ["risk_compliance.fraud_scores"],
+    "account_updates": ["accounts.accounts", "accounts.account_balances"],
+    "fx_rates": ["market_data.fx_rates"],
+    **{name: [f"relational.{name}"] for name in RELATIONAL_SCHEMAS},
+    **{name: [f"platform.{name}"] for name in LOG_SCHEMAS},
+}

@@ -1,15 +1,30 @@
-"""Opening input tables: ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+"""Opening input tables.
 
-from collections.abc import Iterable, Sequence
+A ``data_dir`` is a folder in which each table is either ``<name>.parquet``, a file or a folder of files, or
+``<name>``, a versioned table as the retention and erasure jobs write it. Or it is ``catalog://``, followed
+by the namespace prefix if there is one, for the catalog tables that the ingest and load jobs fill.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clearloom.sources.schemas import SCHEMAS
+from clearloom.operators.shapes import conform, side_by_side
+from clearloom.sources.schemas import CATALOG_TABLES, SCHEMAS
+from clearloom.sources.versioned import VersionedTable
+
+CATALOG_SCHEME = "catalog://"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if data_dir.startswith(CATALOG_SCHEME):
+        return _from_catalog(spark.read.table, data_dir, name)
+    rewritten = VersionedTable(spark, f"{data_dir}/{name}")
+    if versions := rewritten.versions():
+        return rewritten.read(StructType.fromDDL(SCHEMAS[name]), versions)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -23,10 +38,11 @@ def read_named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[s
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's present and future files as a stream."""
+    reader = spark.readStream.options(**{"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+    if data_dir.startswith(CATALOG_SCHEME):
+        return _from_catalog(reader.table, data_dir, name)
     # Without a long maxFileAge, a backfilled file over a week older than the newest would be skipped.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -37,3 +53,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     rows = list(rows)
     values = {name: [row[place] for row in rows] for place, name in enumerate(columns.names)}
     return spark.createDataFrame(pyarrow.table(values), columns)
+
+
+def _from_catalog(open_table: Callable[[str], DataFrame], data_dir: str, name: str) -> DataFrame:
+    """A catalog table in the shape that the jobs expect. Topics delete nothing, and a commit is one batch."""
+    prefix = data_dir.removeprefix(CATALOG_SCHEME)
+    rows = side_by_side([open_table(prefix + table) for table in CATALOG_TABLES[name]], ["record_id"])
+    if "ingest_timestamp" in rows.columns and "batch_id" not in rows.columns:
+        rows = rows.withColumn("batch_id", F.unix_millis("ingest_timestamp"))
+    return conform(rows, StructType.fromDDL(SCHEMAS[name]), defaults={"is_deleted": False})

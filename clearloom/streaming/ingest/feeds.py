@@ -3,13 +3,13 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearloom.clock import MINUTE
 from clearloom.operators.rules import Rules, broken_rules
+from clearloom.operators.shapes import side_by_side
 from clearloom.plans.quality import rulebook
 from clearloom.sources import topics
 from clearloom.sources.topics import ENVELOPE, MESSAGE_POSITION, Topic, decode
@@ -18,11 +18,12 @@ from clearloom.streaming.runner import StreamJob, StreamOptions
 
 BY_PUBLICATION_DAY = Layout("published_at", {"published_day": "day"})
 _BY_PUBLICATION_MONTH = Layout("published_at", {"published_month": "month"})
+_MAX_TOPIC_PARTITIONS = 2**16
 
 
 @dataclass(frozen=True)
 class Destination:
-    """A table that gets one row per accepted message: its position and the listed ``columns``.
+    """A table that gets one row per accepted message: its position, load time and the listed ``columns``.
 
     ``sources`` names the payload field behind each column that is called something else.
     """
@@ -33,7 +34,7 @@ class Destination:
     sources: Mapping[str, str] = field(default_factory=dict)
 
     def project(self, accepted: DataFrame) -> DataFrame:
-        stored = dict.fromkeys((*MESSAGE_POSITION, *self.columns, self.layout.time))
+        stored = dict.fromkeys(("record_id", *MESSAGE_POSITION, *self.columns, self.layout.time, "ingest_timestamp"))
         return accepted.select(*(F.col(self.sources.get(name, name)).alias(name) for name in stored))
 
 
@@ -65,13 +66,12 @@ ACCOUNTS = Feed(
                 "status",
                 "opened_date",
                 "last_updated",
-                "ingest_timestamp",
             ),
             Layout("last_updated", {"updated_day": "day"}),
         ),
         Destination(
             "accounts.account_balances",
-            ("account_id", "balance", "available_balance", "snapshot_date"),
+            ("account_id", "balance", "available_balance", "snapshot_date", "ingest_timestamp"),
             Layout("snapshot_date", {"snapshot_day": "day"}),
             sources={"snapshot_date": "last_updated"},
         ),
@@ -150,15 +150,10 @@ def run_feed(spark: SparkSession, feed: Feed, source: str, options: StreamOption
     """Ingest a feed, and return its tables side by side with one row per message."""
     job = StreamJob(spark, f"ingest-{feed.topic.name}", source, options, feed.commit_every)
     accepted = accept(job, feed.topic, feed.destinations[0].table, feed.rules())
-    stamped = accepted.withColumn("ingest_timestamp", F.current_timestamp())
+    record_id = F.col("message_offset") * _MAX_TOPIC_PARTITIONS + F.col("partition_id")
+    stamped = accepted.withColumns({"record_id": record_id, "ingest_timestamp": F.current_timestamp()})
     for destination in feed.destinations:
         job.append(destination.project(stamped), destination.table, destination.layout)
     job.run()
     tables = (job.warehouse.read(each.table).select(*MESSAGE_POSITION, *each.columns) for each in feed.destinations)
-    combined = reduce(_side_by_side, tables)
-    return combined.select(*sorted(combined.columns, key=lambda name: name == "ingest_timestamp"))
-
-
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    repeated = (name for name in left.columns if name not in MESSAGE_POSITION)
-    return left.join(right.drop(*repeated), list(MESSAGE_POSITION))
+    return side_by_side(tables, MESSAGE_POSITION)
