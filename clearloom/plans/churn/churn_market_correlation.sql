@@ -10,7 +10,8 @@ WITH contacts AS (
 ),
 churn AS (
     SELECT day, avg(CASE WHEN troubled THEN risk_score ELSE 0 END) AS churn_risk
-    FROM contacts JOIN (SELECT customer, max(risk_score) AS risk_score FROM customer_scores GROUP BY ALL) USING (customer)
+    FROM contacts
+        JOIN (SELECT customer, max(risk_score) AS risk_score FROM customer_scores GROUP BY ALL) USING (customer)
     GROUP BY ALL
 ),
 market AS (

@@ -4,7 +4,8 @@ SELECT DISTINCT * FROM (
     FROM failed_payments
     UNION ALL SELECT customer, unnest(['hasEscalation', 'hasDissatisfactionSignal']), ticket FROM escalated_tickets
     UNION ALL SELECT customer, 'tag', 'at_risk' FROM failed_payments GROUP BY 1 HAVING count(DISTINCT payment) >= 2
-    UNION ALL SELECT customer, 'tag', 'dissatisfied' FROM escalated_tickets GROUP BY 1 HAVING count(DISTINCT ticket) >= 3
+    UNION ALL SELECT customer, 'tag', 'dissatisfied' FROM escalated_tickets
+    GROUP BY 1 HAVING count(DISTINCT ticket) >= 3
     UNION ALL SELECT customer, 'tag', 'churn_risk' FROM customer_scores SEMI JOIN failed_payments USING (customer)
     WHERE risk_score > 0.8
 )

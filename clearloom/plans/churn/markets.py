@@ -21,9 +21,12 @@ def daily_churn_risk(graphs: Graphs, start: datetime, end: datetime) -> DataFram
     A customer counts with their highest risk score on a day with a failed payment or an escalation, and
     with 0 on an untroubled one. Being a mean, the figure does not rise merely because the business grows.
     """
-    happened_at = Var("happened_at", "timestamp")
     paid = about(
-        graphs[TRANSACTIONS], PAYMENT, transactionDate=happened_at, transactionStatus=Var("status"), transactionDebtor=CUSTOMER
+        graphs[TRANSACTIONS],
+        PAYMENT,
+        transactionDate=Var("happened_at", "timestamp"),
+        transactionStatus=Var("status"),
+        transactionDebtor=CUSTOMER,
     )
     contacts = (
         match(*paid)

@@ -72,7 +72,8 @@ def summary(report: DataFrame) -> DataFrame:
 
 def candidates(graphs: Graphs, since: datetime) -> DataFrame:
     """Every high score of a customer with a payment that failed strictly after ``since``."""
-    return _named_high_scores(graphs, count_per_customer(signals.failures(graphs), F.col("happened_at") > since, FAILURES))
+    failed = count_per_customer(signals.failures(graphs), F.col("happened_at") > since, FAILURES)
+    return _named_high_scores(graphs, failed)
 
 
 def with_escalations(graphs: Graphs, since: datetime) -> DataFrame:

@@ -25,7 +25,9 @@ def high_risk(payments: DataFrame, counterparties: DataFrame, delayed_as_of: dat
     if delayed_as_of:
         wanted |= has_status("pending") & (F.col("transaction_date") < delayed_as_of - DELAYED_AFTER)
     category = (
-        F.when(F.col("amount") > HIGH_AMOUNT, "HIGH_AMOUNT").when(has_status("failed"), "FAILED_TXN").otherwise("DELAYED")
+        F.when(F.col("amount") > HIGH_AMOUNT, "HIGH_AMOUNT")
+        .when(has_status("failed"), "FAILED_TXN")
+        .otherwise("DELAYED")
     )
     risky = payments.where(wanted).select(
         "transaction_id",

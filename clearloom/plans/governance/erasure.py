@@ -46,9 +46,12 @@ def requested_subjects(audit_log: DataFrame, customers: DataFrame) -> DataFrame:
 
 def mark_requested(rows: DataFrame, table: PersonalTable, subjects: DataFrame) -> DataFrame:
     """Add ``erased_for``: the id of a request that covers the row, or null if the row stays."""
-    marked, lookups = rows, {"_by_id": ("customer_id",)} if table.has_customer_id else {}
+    marked, lookups = rows, {}
+    if table.has_customer_id:
+        lookups["_by_id"] = ["customer_id"]
     if table.person_columns:
-        marked, lookups = rows.withColumns(person_key(*table.person_columns)), lookups | {"_by_key": PERSON_KEY}
+        lookups["_by_key"] = PERSON_KEY
+        marked = rows.withColumns(person_key(*table.person_columns))
     for request, keys in lookups.items():
         marked = splittable_join(marked, subjects.groupBy(*keys).agg(F.min("request_id").alias(request)), keys, "left")
     return marked.select(*rows.columns, F.coalesce(*lookups).alias("erased_for"))
@@ -79,5 +82,6 @@ def tally(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> Da
     return (
         stack(sizes, "stage")
         .groupBy("table_name")
-        .agg(rows_before.alias("rows_before"), (rows_before - rows_kept).alias("rows_erased"), rows_kept.alias("rows_kept"))
+        .agg(rows_before, rows_before - rows_kept, rows_kept)
+        .toDF("table_name", "rows_before", "rows_erased", "rows_kept")
     )

@@ -12,7 +12,9 @@ from clearloom.sources.versioned import VersionedTable, publish
 
 def cross_domain_view(raw_transactions: DataFrame, fraud_scores: DataFrame, counterparties: DataFrame) -> DataFrame:
     """Every current transaction with its merchant and risk level where known, unmasked."""
-    merchants = counterparties.select(F.col("counterparty_id").alias("merchant_id"), "counterparty_name", "credit_limit")
+    merchants = counterparties.select(
+        F.col("counterparty_id").alias("merchant_id"), "counterparty_name", "credit_limit"
+    )
     return (
         current_transactions(raw_transactions)
         .join(current_scores(fraud_scores).select("transaction_id", "risk_level"), "transaction_id", "left")

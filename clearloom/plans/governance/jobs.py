@@ -9,6 +9,7 @@ from clearloom.clock import DEFAULT_AS_OF, midnight
 from clearloom.parallel import for_each
 from clearloom.plans.governance import access, erasure, extracts, lineage, retention
 from clearloom.plans.governance.access import EXTERNAL_ANALYST
+from clearloom.plans.governance.erasure import PERSONAL_TABLES
 from clearloom.plans.governance.masking import PLATFORM_POLICY, apply_masks
 from clearloom.sources.lake import current_scores
 from clearloom.sources.schemas import LAKE_SCHEMAS
@@ -49,9 +50,9 @@ def external_analyst_extract(
     The extract is written to ``<target>/analyst_extract``. ``<target>/audit_trail`` records the ``user`` it
     is for (by default whoever runs the job), the masked columns and the number of rows.
     """
-    view = extracts.cross_domain_view(*read_tables(spark, data_dir, "raw_transactions", "fraud_scores", "counterparties"))
-    user = user or spark.sparkContext.sparkUser()
-    return extracts.hand_out(view, target or new_folder(spark, "extract"), "analyst_extract", user, role, as_of)
+    target, user = target or new_folder(spark, "extract"), user or spark.sparkContext.sparkUser()
+    tables = read_tables(spark, data_dir, "raw_transactions", "fraud_scores", "counterparties")
+    return extracts.hand_out(extracts.cross_domain_view(*tables), target, "analyst_extract", user, role, as_of)
 
 
 def access_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +104,10 @@ def erase_customers(
     Each erased row gets an entry in ``<target>/deletion_log``. Returns the row counts per table.
     """
     target = target or new_folder(spark, "erase_customers")
-    tables = read_named_tables(spark, data_dir, *erasure.PERSONAL_TABLES)
+    tables = read_named_tables(spark, data_dir, *PERSONAL_TABLES)
     # Once stored, the subjects have a known size; while that is small, no table is shuffled to meet them.
     subjects = materialize(erasure.requested_subjects(read_table(spark, data_dir, "audit_log"), tables["customers"]))
-    marked = {name: erasure.mark_requested(tables[name], how, subjects) for name, how in erasure.PERSONAL_TABLES.items()}
+    marked = {name: erasure.mark_requested(tables[name], how, subjects) for name, how in PERSONAL_TABLES.items()}
     written = for_each(spark, marked, lambda name: publish(erasure.remaining(marked[name]), target, name))
     VersionedTable(spark, f"{target}/deletion_log").append(erasure.deletion_log(marked, as_of))
     return erasure.tally(tables, written)

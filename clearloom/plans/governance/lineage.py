@@ -19,4 +19,5 @@ def ingested_tables(audit_log: DataFrame) -> DataFrame:
 
 def impact(lineage: DataFrame, changed_tables: DataFrame) -> DataFrame:
     """Every other table downstream of each changed one, and the fewest steps that lead there."""
-    return shortest_distances(lineage, changed_tables.toDF("origin")).toDF("changed_table", "affected_table", "distance")
+    reached = shortest_distances(lineage, changed_tables.toDF("origin"))
+    return reached.toDF("changed_table", "affected_table", "distance")

@@ -34,8 +34,8 @@ class Entities(Graph):
 
     def _statements(self, rows: DataFrame, predicate: str | None) -> DataFrame:
         stated = (
-            F.struct(F.lit(name).alias("predicate"), term.lexical.alias("object"), F.lit(term.datatype).alias("datatype"))
-            for name, term in self.properties.items()
+            F.struct(F.lit(name).alias("predicate"), text.alias("object"), F.lit(datatype).alias("datatype"))
+            for name, (text, datatype) in self.properties.items()
             if predicate in (None, name)
         )
         triples = rows.select(F.lit(self.graph).alias("graph"), "subject", F.inline(F.array(*stated)))
@@ -60,8 +60,8 @@ class UniqueEntities(Entities):
         for predicate, (name, value) in zip(predicates, objects.items()):
             is_minted = predicate != RDF_TYPE and self.properties[predicate].datatype == IRI
             alone = _computed_once(alone, name, value) if is_minted else alone.withColumn(name, value)
-            sharing = sharing.withColumn(name, F.explode(name))
-        return alone.select("subject", *objects).where(" AND ".join(f"{name} IS NOT NULL" for name in objects)).union(sharing)
+            alone, sharing = alone.where(f"{name} IS NOT NULL"), sharing.withColumn(name, F.explode(name))
+        return alone.select("subject", *objects).union(sharing)
 
     @cached_property
     def _split(self) -> tuple[DataFrame, DataFrame]:

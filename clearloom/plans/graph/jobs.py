@@ -19,7 +19,6 @@ from clearloom.plans.graph import ontology, people, questions
 from clearloom.plans.graph.entities import MappedGraph
 from clearloom.plans.graph.mappings import ACCOUNTS, RISK, TRANSACTIONS, map_graphs
 from clearloom.plans.graph.store import TripleStore, open_graphs, write_n_triples, write_turtle
-from clearloom.sources.files import read_csv
 from clearloom.sources.tables import read_named_tables
 from clearloom.sources.versioned import publish
 from clearloom.sources.workspace import new_folder
@@ -128,11 +127,8 @@ def ontology_conformance(
     ``declarations`` names a CSV file of predicate, domain and range to use in place of the shared ontology.
     """
     graphs = open_graphs(spark, data_dir, store, *CORE_TABLES, "support_tickets").values()
-    return ontology.violations(
-        union_all(graph.triples() for graph in graphs),
-        union_all(graph.triples(RDF_TYPE) for graph in graphs),
-        read_csv(spark, declarations, ontology.DECLARATION_SCHEMA) if declarations else ontology.shared_declarations(spark),
-    )
+    triples, types = (union_all(graph.triples(predicate) for graph in graphs) for predicate in (None, RDF_TYPE))
+    return ontology.violations(triples, types, ontology.read_declarations(spark, declarations))
 
 
 def graph_entity_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

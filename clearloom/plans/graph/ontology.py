@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from clearloom.functions.rdf import IRI, RDF_TYPE
 from clearloom.operators.joins import splittable_join
+from clearloom.sources.files import read_csv
 from clearloom.sources.tables import small_table
+from clearloom.sources.workspace import materialize
 
 DECLARATION_SCHEMA = "predicate string, domain string, range string"
 
@@ -28,7 +30,11 @@ ONTOLOGY = {
         "transactionDebtor": "Customer",
         "transactionCreditor": "Counterparty",
     },
-    "Counterparty": {"counterpartyId": "xsd:string", "counterpartyName": "xsd:string", "counterpartyType": "xsd:string"},
+    "Counterparty": {
+        "counterpartyId": "xsd:string",
+        "counterpartyName": "xsd:string",
+        "counterpartyType": "xsd:string",
+    },
     "RiskProfile": {
         "riskProfileId": "xsd:string",
         "riskScore": "xsd:decimal",
@@ -44,7 +50,10 @@ ONTOLOGY = {
 }
 
 
-def shared_declarations(spark: SparkSession) -> DataFrame:
+def read_declarations(spark: SparkSession, csv_path: str | None = None) -> DataFrame:
+    """The declarations in a CSV file, or else those of the shared ontology."""
+    if csv_path:
+        return read_csv(spark, csv_path, DECLARATION_SCHEMA)
     rows = ((predicate, domain, range_) for domain, ranges in ONTOLOGY.items() for predicate, range_ in ranges.items())
     return small_table(spark, rows, DECLARATION_SCHEMA)
 
@@ -52,16 +61,16 @@ def shared_declarations(spark: SparkSession) -> DataFrame:
 def violations(triples: DataFrame, types: DataFrame, declarations: DataFrame) -> DataFrame:
     """Each triple with each way in which it breaks the declarations: undeclared, domain or range.
 
-    Every triple raises its possible violations together with the node and class that would clear them. A
-    single anti-join against the ``rdf:type`` triples in ``types`` then leaves the real ones. The others,
-    which no type can clear, ask for a class that is null.
+    Every triple raises its possible violations together with the node and class that would clear them; one
+    that no type can clear asks for the class "". The distinct demands, about one per entity, are checked
+    against the ``rdf:type`` triples in ``types``, and only those left unmet are traced back to their triples.
     """
     domain, range_, datatype = F.col("domain"), F.col("range"), F.col("datatype")
     links_to_class = (datatype == IRI) & ~range_.startswith("xsd:")
     suspicions = {
-        "undeclared": (F.col("declared").isNull(), "subject", F.lit(None).cast("string")),
+        "undeclared": (F.col("declared").isNull(), "subject", F.lit("")),
         "domain": (domain.isNotNull(), "subject", domain),
-        "range": (range_ != datatype, "object", F.when(links_to_class, range_)),
+        "range": (range_ != datatype, "object", F.when(links_to_class, range_).otherwise("")),
     }
     raised = (
         F.when(applies, F.struct(F.lit(name).alias("violation"), F.col(node).alias("node"), needs.alias("rdf_class")))
@@ -73,5 +82,7 @@ def violations(triples: DataFrame, types: DataFrame, declarations: DataFrame) ->
         .select(*triple, F.inline(F.array(*raised)))
         .where(F.col("violation").isNotNull())
     )
-    instances = types.select(F.col("subject").alias("node"), F.col("object").alias("rdf_class"))
-    return splittable_join(suspects, instances, ["node", "rdf_class"], "left_anti").select(*triple, "violation").distinct()
+    demand = ("node", "rdf_class")
+    unmet = materialize(suspects.select(*demand).distinct().subtract(types.select("subject", "object")))
+    traced = splittable_join(suspects, unmet, demand, "left_semi")
+    return traced.select(*triple, "violation").distinct()

@@ -56,7 +56,8 @@ def compact(stored: DataFrame, path: str, layout: Layout, target_file_bytes: int
         files(laid_out, partitions)
         .withColumn("bytes", F.col("file_size") * share_of_file)
         .groupBy(F.struct(*partitions).alias("_partition"))
-        .agg(F.greatest(F.floor(F.sum("bytes") / target_file_bytes), F.lit(1)).alias("_files"), F.sum("bytes").alias("_bytes"))
+        .agg(F.sum("bytes").alias("_bytes"))
+        .withColumn("_files", F.greatest(F.floor(F.col("_bytes") / target_file_bytes), F.lit(1)))
     )
     total_bytes = plan.agg(F.sum("_bytes")).first()[0] or 0
     tasks = max(int(total_bytes // target_file_bytes) + 1, stored.sparkSession.sparkContext.defaultParallelism)

@@ -50,7 +50,7 @@ def evolve(raw_transactions: DataFrame, messages: DataFrame, table: VersionedTab
     other_fields = F.inline(F.array(F.from_json("payload", _OTHER_VERSIONS_FIELDS, STRICT_JSON)))
     published = decode(messages, TRANSACTIONS).where(F.col("reason").isNull()).select("*", other_fields)
     schema = StructType([*old.schema, StructField("fraud_risk_score", DoubleType())])
-    new = conform(published.withColumnRenamed("message_offset", "source_position"), schema, FORMER_NAMES, {"origin": "topic"})
+    new = conform(published, schema, FORMER_NAMES | {"source_position": "message_offset"}, {"origin": "topic"})
     if table.versions():
         new = new.join(table.read(schema).where(F.col("origin") == "topic"), list(_SOURCE), "left_anti")
     else:

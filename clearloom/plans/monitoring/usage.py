@@ -43,6 +43,7 @@ def daily_usage(audit_log: DataFrame) -> DataFrame:
 
 
 def masked_columns(audit_log: DataFrame) -> DataFrame:
+    """Requests and users per masked column. Grouping by user first replaces three distinct counts."""
     served = requests(
         audit_log.where(is_query() & succeeded()),
         "data_table",
@@ -53,7 +54,11 @@ def masked_columns(audit_log: DataFrame) -> DataFrame:
     )
     return (
         served.groupBy("data_table", "column_name", "user_id")
-        .agg(F.count("*").alias("requests"), F.bool_or("external").alias("external"), F.max("requested_at").alias("last"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.bool_or("external").alias("external"),
+            F.max("requested_at").alias("last"),
+        )
         .groupBy("data_table", "column_name")
         .agg(
             F.sum("requests").alias("request_count"),

@@ -1,9 +1,8 @@
-"""Output folders that can be replaced, appended to and merged into without harming their readers.
+"""Output folders that can be replaced and appended to without harming their readers.
 
-Spark's ``overwrite`` mode deletes the old files before it writes the new, and plain Parquet has no
-``MERGE``. So every write here goes to a new numbered sub-folder, which counts only once Spark has put its
-``_SUCCESS`` marker there. A failed write leaves the table as it was, and nothing is ever deleted. A table
-has one writer at a time.
+Spark's ``overwrite`` mode deletes the old files before it writes the new. Here every write goes to a new
+numbered sub-folder instead, which counts only once Spark has put its ``_SUCCESS`` marker there. A failed
+write leaves the table as it was, and nothing is ever deleted. A table has one writer at a time.
 """
 
 import re
@@ -11,10 +10,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clearloom.operators.versions import earliest, latest
 from clearloom.sources.workspace import new_folder
 
 _FOLDER_NAME = re.compile(r"version=(\d+)_from_(\d+)(?:_(.+))?")
@@ -33,24 +30,27 @@ class Version:
         return f"{self.number:08d}_from_{self.since:08d}" + (f"_{self.tag}" if self.tag else "")
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
+    """The versions under one folder."""
+
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    # Once this object has written, it is the one writer and need not list the folder again for every batch.
+    _known: list[Version] = field(default_factory=list, init=False, repr=False)
 
     def replace(self, rows: DataFrame, since: int = 0) -> DataFrame:
         """Store rows in place of all versions, or those numbered from ``since``, and read them back."""
-        return self._write(rows, Version(self._next_number(), since))
+        return self._write(rows, since)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows and read them back. Repeating the last write's ``tag`` adds nothing, which makes retries safe."""
         if tag and (last := next(filter(self._is_complete, reversed(self._listed())), None)) and last.tag == tag:
             return self.read(rows.schema, [last])
-        number = self._next_number()
-        return self._write(rows, Version(number, number, tag))
+        return self._write(rows, tag=tag)
 
     def read(self, schema: StructType | None = None, versions: Sequence[Version] | None = None) -> DataFrame:
         """The table's rows, or those of the given versions. Without a schema, the files' schemas are merged."""
@@ -85,15 +85,18 @@ class VersionedTable:
         file_system, path = self._locate(self.folder(version))
         return file_system.getContentSummary(path).getLength()
 
-    def _write(self, rows: DataFrame, version: Version) -> DataFrame:
+    def _write(self, rows: DataFrame, since: int | None = None, tag: str = "") -> DataFrame:
+        self._known = self._listed()
+        number = self._known[-1].number + 1 if self._known else 1
+        version = Version(number, number if since is None else since, tag)
+        self._known.append(version)
         writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(self.folder(version), self.file_format, partitionBy=list(self.partition_by))
         return self.read(rows.schema, [version])
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self._listed()), default=0) + 1
-
     def _listed(self) -> list[Version]:
+        if self._known:
+            return self._known
         file_system, path = self._locate(self.path)
         if not file_system.exists(path):
             return []
@@ -109,69 +112,6 @@ class VersionedTable:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key that absorbs batches of changes.
-
-    Of all rows ever given for a key, the last in ``order`` wins, or the first with ``keep_first``. So the
-    content does not depend on how changes are batched, and merging a batch twice is harmless.
-
-    A merge writes only the batch, then folds it into the newest versions of comparable size. Versions thus
-    at least double in size going back: a read opens O(log n) of them and a row is rewritten O(log n)
-    times, where rewriting the table would cost its full size on every batch.
-    """
-
-    storage: VersionedTable
-    schema: StructType
-    keys: Sequence[str]
-    order: Sequence[str]
-    keep_first: bool = False
-
-    def merge(self, changes: DataFrame) -> None:
-        self.storage.append(self._for_writing(changes.select(*self.schema.names)))
-        *older, newest = self.storage.versions()
-        folded, size = [newest], self.storage.size_in_bytes(newest) if older else 0
-        while older and (next_size := self.storage.size_in_bytes(older[-1])) <= 2 * size:
-            folded.insert(0, older.pop())
-            size += next_size
-        if len(folded) > 1:
-            self.storage.replace(self._for_writing(self.storage.read(self.schema, folded)), folded[0].since)
-
-    def start_from(self, rows: DataFrame) -> DataFrame:
-        """Give a new table its first rows, one per key. Returns the rows that the table started with."""
-        if first := self.storage.first_version():
-            return self.storage.read(self.schema, [first])
-        return self.storage.replace(rows.select(*self.schema.names))
-
-    def read(self) -> DataFrame:
-        versions = self.storage.versions()
-        if not versions:
-            return self.storage.spark.createDataFrame([], self.schema)
-        rows = self.storage.read(self.schema, versions)
-        return rows if len(versions) == 1 else self._winners(rows)
-
-    def as_sql(self) -> str:
-        """A query for the present content, from which a catalog view can be made."""
-        versions = self.storage.versions()
-        if not versions or not self.storage.read(self.schema, versions).inputFiles():
-            nulls = (f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in self.schema)
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        ranking = ", ".join(f"{name} {'ASC' if self.keep_first else 'DESC'}" for name in self.order)
-        return f"""
-            SELECT {", ".join(self.schema.names)} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {", ".join(self.keys)} ORDER BY {ranking}) AS _place
-                FROM parquet.`{self.storage.path}`
-                WHERE version IN ({", ".join(f"'{version.name}'" for version in versions)})
-            ) WHERE _place = 1"""
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return (earliest if self.keep_first else latest)(rows, self.keys, self.order)
-
-    def _for_writing(self, rows: DataFrame) -> DataFrame:
-        winners, partition_by = self._winners(rows), self.storage.partition_by
-        return winners.hint("rebalance", *map(F.col, partition_by)) if partition_by else winners
-
-
 def publish(
     rows: DataFrame, target: str | None, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearloom.clock import MINUTE
-from clearloom.operators.shapes import conform
 from clearloom.sources.lake import SCORE_ORDER, current_accounts, current_transactions
 from clearloom.sources.tables import read_table
 from clearloom.sources.topics import ACCOUNTS, MESSAGE_POSITION, PUBLICATION_ORDER, TRANSACTIONS, well_formed
@@ -28,10 +27,12 @@ def merge_transactions(
     """
     job = StreamJob(spark, "merge-transactions", source, options, 5 * MINUTE)
     changes = well_formed(job.messages(TRANSACTIONS), TRANSACTIONS)
-    table = job.merge(changes, "transactions.current_transactions", ["transaction_id"], PUBLICATION_ORDER)
     lake = current_transactions(read_table(spark, lake_dir or source, "raw_transactions"))
-    started_with = table.start_from(conform(lake, changes.schema)).select("transaction_id", F.lit(True).alias("existed"))
+    table = job.merge(
+        changes, "transactions.current_transactions", ["transaction_id"], PUBLICATION_ORDER, starting_rows=lake
+    )
     job.run()
+    started_with = table.starting_rows().select("transaction_id", F.lit(True).alias("existed"))
     action = F.when(F.col("published_at").isNull(), "kept").when(F.col("existed"), "updated").otherwise("inserted")
     merged = table.read().join(started_with, "transaction_id", "left")
     return merged.select(*TRANSACTIONS.columns, action.alias("merge_action"))
@@ -47,8 +48,9 @@ def upsert_accounts(
     """
     job = StreamJob(spark, "upsert-accounts", source, options, 10 * MINUTE)
     changes = well_formed(job.messages(ACCOUNTS), ACCOUNTS)
-    table = job.merge(changes, "accounts.current_accounts", ["account_id"], ["last_updated", *MESSAGE_POSITION])
-    table.start_from(conform(current_accounts(read_table(spark, lake_dir or source, "account_updates")), changes.schema))
+    lake = current_accounts(read_table(spark, lake_dir or source, "account_updates"))
+    order = ("last_updated", *MESSAGE_POSITION)
+    table = job.merge(changes, "accounts.current_accounts", ["account_id"], order, starting_rows=lake)
     job.run()
     origin = F.when(F.col("message_offset").isNull(), "table").otherwise("topic")
     return table.read().select(*ACCOUNTS.columns, origin.alias("origin"))

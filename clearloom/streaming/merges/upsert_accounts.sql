@@ -6,4 +6,5 @@ FROM (
     UNION ALL BY NAME SELECT *, 'topic' AS origin FROM account_messages
 )
 QUALIFY row_number() OVER (
-    PARTITION BY account_id ORDER BY last_updated DESC, origin = 'topic' DESC, partition_id DESC, message_offset DESC) = 1
+    PARTITION BY account_id
+    ORDER BY last_updated DESC, origin = 'topic' DESC, partition_id DESC, message_offset DESC) = 1

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from clearloom.clock import MINUTE
+from clearloom.sources.keyed import KeyedTable
 from clearloom.sources.tables import stream_table
 from clearloom.sources.topics import Topic, stream_messages
-from clearloom.sources.versioned import KeyedTable, VersionedTable
+from clearloom.sources.versioned import VersionedTable
 from clearloom.sources.warehouse import Layout, open_warehouse
 from clearloom.streaming.lateness import with_grace
 
@@ -73,6 +74,8 @@ class StreamJob:
     def within_horizon(self, rows: DataFrame, event_time: str, period: timedelta = timedelta()) -> DataFrame:
         """Apply the state horizon, if any. Where ``event_time`` is the start of a ``period``, its end counts."""
         horizon = self._options.state_horizon
+        if horizon is None and self._options.keep_running:
+            log.warning("Streaming job %s has no state horizon, so its state will keep growing", self._name)
         return rows if horizon is None else with_grace(rows, event_time, horizon + period)
 
     def storage(self, table: str, partition_by: Sequence[str] = ()) -> VersionedTable:
@@ -95,6 +98,7 @@ class StreamJob:
         order: Sequence[str],
         keep_first: bool = False,
         layout: Layout | None = None,
+        starting_rows: DataFrame | None = None,
     ) -> KeyedTable:
         """Merge each micro-batch, or each update of an aggregate, into a table with one row per key.
 
@@ -108,8 +112,9 @@ class StreamJob:
             keyed.merge(changes)
             self.warehouse.replace_view(table, keyed.as_sql())
 
-        if not self.warehouse.exists(table):
-            self.warehouse.replace_view(table, keyed.as_sql())
+        if starting_rows is not None:
+            keyed.start_from(starting_rows)
+        self.warehouse.replace_view(table, keyed.as_sql())
         self._starters.append(self._writer(rows, table).outputMode("update").foreachBatch(merge_batch).start)
         return keyed
 

@@ -37,8 +37,8 @@ def assert_matches_spec(job: Callable, result: DataFrame, data_dir: str) -> int:
 def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | pyarrow.Table) -> None:
     """Equal as multisets, except that doubles may differ in their last digits."""
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
-    for actual_row, expected_row in zip(actual_rows, expected_rows):
-        assert actual_row == expected_row or all(map(_close, actual_row, expected_row)), f"{actual_row} != {expected_row}"
+    for found, wanted in zip(actual_rows, expected_rows):
+        assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, expected {len(expected_rows)}"
 
 

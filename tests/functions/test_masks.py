@@ -21,7 +21,10 @@ CASES = {
         {"acct_001": "acct...9185c685", "abcd": MASKED, None: MASKED, "😀" * 5: f"😀😀😀😀...{digest('😀' * 5)[:8]}"},
     ),
     "salted hash": (partial(masks.hash_mask, visible=1, salt="pepper"), {"ab": f"a...{digest('pepperab')[:8]}"}),
-    "partial": (masks.partial_mask, {"-1234.50": "-1****50", "abcde": "ab*de", "0.50": MASKED, "": MASKED, None: MASKED}),
+    "partial": (
+        masks.partial_mask,
+        {"-1234.50": "-1****50", "abcde": "ab*de", "0.50": MASKED, "": MASKED, None: MASKED},
+    ),
     "partial, nothing visible": (partial(masks.partial_mask, visible=0), {"secret": "******"}),
     "full": (masks.full_mask, {"anything": MASKED, None: MASKED}),
     "none": (masks.no_mask, {"anything": "anything", None: None}),

@@ -46,7 +46,10 @@ PAYLOADS = {
         *map(with_field, ['"flag": 1', '"flag": "true"']),
         '{"amount": "and the id is missing too"}',
     ],
-    "missing_field": ["{}", '{"id": "a"}', with_amount("null"), '{"id": null, "amount": 1}', '{"ID": "a", "amount": 1}'],
+    "missing_field": [
+        *("{}", '{"id": "a"}', '{"ID": "a", "amount": 1}'),
+        *(with_amount("null"), '{"id": null, "amount": 1}'),
+    ],
 }
 
 

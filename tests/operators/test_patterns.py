@@ -29,7 +29,8 @@ def triples():
 
 @pytest.fixture(scope="module")
 def graphs(spark, triples):
-    return [TripleTable(small_table(spark, each, "subject string, predicate string, object string")) for each in triples]
+    schema = "subject string, predicate string, object string"
+    return [TripleTable(small_table(spark, each, schema)) for each in triples]
 
 
 def brute_force(triples, query):

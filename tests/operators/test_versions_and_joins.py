@@ -52,7 +52,8 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, how):
 def test_flagging_neither_multiplies_rows_nor_matches_nulls(spark):
     rows = small_table(spark, [(1, "a"), (2, "b"), (3, None)], "id int, key string")
     others = small_table(spark, [("a",), ("a",), (None,)], "key string")
-    assert sorted(values(flag_matches(rows, others, ["key"], "found"), "id", "found")) == [(1, True), (2, False), (3, False)]
+    flagged = flag_matches(rows, others, ["key"], "found")
+    assert sorted(values(flagged, "id", "found")) == [(1, True), (2, False), (3, False)]
 
 
 def test_conform_prefers_the_current_name_then_the_former_then_the_default(spark):

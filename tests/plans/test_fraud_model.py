@@ -44,12 +44,15 @@ def test_training_ranks_held_out_fraud_and_reports_its_quality(spark, sample_dir
     assert_same_rows(scores.select("transaction_id"), held_out.select("transaction_id"))
     auc = roc_auc(spark, sample_dir, scores)
     assert auc >= 0.75
-    assert values(VersionedTable(spark, f"{tmp_path}/fraud_model_quality").read(), "roc_auc") == [pytest.approx(auc, abs=1e-3)]
+    quality = VersionedTable(spark, f"{tmp_path}/fraud_model_quality").read()
+    assert values(quality, "roc_auc") == [pytest.approx(auc, abs=1e-3)]
     assert "in_burst" in FraudModel.load(spark, f"{tmp_path}/fraud_model").features
 
 
 def test_neither_held_out_labels_nor_later_payments_change_a_probability(spark, payments, tmp_path):
-    relabelled = [row | {"is_fraud": not row["is_fraud"]} if row["transaction_date"] >= CUTOFF else row for row in payments]
+    relabelled = [
+        row | {"is_fraud": not row["is_fraud"]} if row["transaction_date"] >= CUTOFF else row for row in payments
+    ]
     later = [row | {"transaction_id": f"later_{row['transaction_id']}", "transaction_date": NOW} for row in payments]
     before, after = (
         dict(values(fraud_model_training(spark, write_tables(tmp_path / name, payments=rows, counterparties=[]))))
@@ -61,7 +64,8 @@ def test_neither_held_out_labels_nor_later_payments_change_a_probability(spark,
 @pytest.mark.parametrize("label", [None, False, True])
 def test_training_without_both_classes_still_scores(spark, tmp_path, label):
     rows = [{"transaction_date": CUTOFF + days * DAY, "is_fraud": label} for days in (-2, -1, 0)]
-    (probability,) = values(fraud_model_training(spark, write_tables(tmp_path, payments=rows, counterparties=[])), "fraud_probability")
+    scores = fraud_model_training(spark, write_tables(tmp_path, payments=rows, counterparties=[]))
+    (probability,) = values(scores, "fraud_probability")
     assert 0 < probability < 1
 
 
@@ -74,9 +78,10 @@ def test_live_scores_rank_fraud_and_carry_their_level(spark, sample_dir):
 
 def test_live_scores_do_not_depend_on_restarts(spark, payments, tmp_path, stream_options):
     in_order = sorted(payments, key=lambda row: row["transaction_date"])
-    fraud_model_scoring_stream(spark, write_tables(tmp_path, payments=in_order[:220], counterparties=[]), stream_options)
-    source = write_tables(tmp_path, payments=in_order[220:])
-    assert_same_rows(fraud_model_scoring_stream(spark, source, stream_options), fraud_model_scoring_stream(spark, source))
+    for arrived in (in_order[:220], in_order[220:]):
+        source = write_tables(tmp_path, payments=arrived, counterparties=[])
+        resumed = fraud_model_scoring_stream(spark, source, stream_options)
+    assert_same_rows(resumed, fraud_model_scoring_stream(spark, source))
 
 
 def test_a_stream_refuses_a_model_that_needs_history(spark, empty_dir, tmp_path):

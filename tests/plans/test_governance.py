@@ -86,7 +86,10 @@ def test_erasure_follows_a_person_across_spellings_and_logs_each_row(spark, tmp_
             {"customer_id": "cus_3", "kyc_id": "kyc_3"},
             {"customer_id": "cus_keyless", "kyc_id": None},
         ],
-        payments=[{"transaction_id": "gone", "customer_kyc_id": "KYC_1"}, {"transaction_id": "stays", "customer_kyc_id": "kyc_3"}],
+        payments=[
+            {"transaction_id": "gone", "customer_kyc_id": "KYC_1"},
+            {"transaction_id": "stays", "customer_kyc_id": "kyc_3"},
+        ],
         risk_profiles=[{"customer_kyc_id": None}],
         support_tickets=[{"ticket_id": "t"}] * 2,
         account_updates=[],
@@ -94,7 +97,8 @@ def test_erasure_follows_a_person_across_spellings_and_logs_each_row(spark, tmp_
     )
     jobs.erase_customers(spark, data_dir, target=str(tmp_path))
     assert values(VersionedTable(spark, f"{tmp_path}/payments").read(), "transaction_id") == ["stays"]
-    assert sorted(values(VersionedTable(spark, f"{tmp_path}/deletion_log").read(), "table_name", "row_id", "request_id")) == [
+    log = VersionedTable(spark, f"{tmp_path}/deletion_log").read()
+    assert sorted(values(log, "table_name", "row_id", "request_id")) == [
         ("customers", "cus_1", "req_1"),
         ("customers", "cus_again", "req_1"),
         ("customers", "cus_keyless", "req_4"),

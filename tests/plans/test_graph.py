@@ -9,7 +9,7 @@ from clearloom.functions.identity import IriScheme
 from clearloom.plans.churn import jobs as churn
 from clearloom.plans.graph import jobs, ontology
 from clearloom.plans.graph.mappings import map_graphs
-from clearloom.plans.graph.store import TripleStore
+from clearloom.plans.graph.store import TRIPLE_SCHEMA, TripleStore
 from clearloom.sources.schemas import RELATIONAL_SCHEMAS
 from clearloom.sources.tables import read_named_tables, small_table
 from clearloom.sources.versioned import VersionedTable
@@ -47,9 +47,10 @@ def store(spark, awkward_dir, tmp_path_factory):
 
 def test_triples_per_complete_row(spark):
     reviewed = {"last_review_date": at("2026-01-01"), "next_review_date": at("2027-01-01"), "review_notes": ""}
+    reviewed |= {"kyc_status": "VERIFIED", "fraud_flags_count": 0}
     tables = {name: table(spark, name, {}) for name in RELATIONAL_SCHEMAS}
     tables["customers"] = table(spark, "customers", {"customer_id": "cus_1"})
-    tables["risk_profiles"] = table(spark, "risk_profiles", {"kyc_status": "VERIFIED", "fraud_flags_count": 0} | reviewed)
+    tables["risk_profiles"] = table(spark, "risk_profiles", reviewed)
     subjects = [subject for graph in map_graphs(tables).values() for subject in values(graph.triples(), "subject")]
     kinds = [re.search(r"([\w-]+)#", subject)[1] for subject in subjects]
     expected = {"customer": 6, "account": 8, "transaction": 9, "counterparty": 6, "risk-profile": 13, "ticket": 7}
@@ -57,8 +58,8 @@ def test_triples_per_complete_row(spark):
 
 
 def test_publishing_again_adds_only_what_is_new(spark, tmp_path):
-    data_dir, path = write_tables(tmp_path, payments=[{"transaction_id": "a"}], counterparties=[]), str(tmp_path / "store")
-    settings = {"store": path, "scheme": IriScheme("https://bank.test"), "as_of": at("2030-01-01")}
+    data_dir = write_tables(tmp_path, payments=[{"transaction_id": "a"}], counterparties=[])
+    settings = {"store": str(tmp_path / "store"), "scheme": IriScheme("https://bank.test"), "as_of": at("2030-01-01")}
     assert [jobs.transactions_graph(spark, data_dir, **settings).count() for _ in range(2)] == [9, 9]
     write_tables(tmp_path, payments=[{"transaction_id": "A", "status": "failed"}])
     stored = values(jobs.transactions_graph(spark, data_dir, **settings), "subject", "object")
@@ -107,7 +108,7 @@ def test_churn_actions_begin_strictly_above_their_thresholds(spark, tmp_path):
     ]
 
 
-def test_each_kind_of_ontology_violation(spark):
+def test_each_kind_of_ontology_violation(spark, tmp_path):
     stated = [
         ("g1", "ada", "rdf:type", "Person", "@id"),
         ("g2", "ada", "age", "36", "xsd:integer"),
@@ -118,10 +119,11 @@ def test_each_kind_of_ontology_violation(spark):
         ("g2", "rock", "knows", "stone", "@id"),
         ("g2", "ada", "likes", "tea", "xsd:string"),
     ]
-    declared = [("rdf:type", None, None), ("age", "Person", "xsd:integer"), ("knows", "Person", "Person")]
-    triples = small_table(spark, stated, "graph string, subject string, predicate string, object string, datatype string")
+    declared = tmp_path / "ontology.csv"
+    declared.write_text("predicate,domain,range\nrdf:type,,\nage,Person,xsd:integer\nknows,Person,Person\n")
+    triples = small_table(spark, stated, TRIPLE_SCHEMA.toDDL())
     found = ontology.violations(
-        triples, triples.where("predicate = 'rdf:type'"), small_table(spark, declared, ontology.DECLARATION_SCHEMA)
+        triples, triples.where("predicate = 'rdf:type'"), ontology.read_declarations(spark, str(declared))
     )
     assert sorted(values(found, "predicate", "object", "violation")) == [
         ("age", "ada", "range"),

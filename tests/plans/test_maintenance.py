@@ -34,7 +34,8 @@ def test_the_layout_report_agrees_with_the_disk(spark, fragmented):
 @pytest.mark.parametrize(("grain", "folders"), [("day", 2), ("month", 1)])
 def test_compaction_keeps_every_row_in_one_file_per_small_partition(spark, fragmented, tmp_path, grain, folders):
     report = jobs.compact_transaction_files(spark, str(fragmented), str(tmp_path), grain)
-    assert sorted(values(report, "row_count", "record_count", "files_before", "files_after")) == [(1, 1, 1, 1), (420, 1, 21, 1)]
+    counts = values(report, "row_count", "record_count", "files_before", "files_after")
+    assert sorted(counts) == [(1, 1, 1, 1), (420, 1, 21, 1)]
     assert len(list(tmp_path.glob(f"transactions/*/booking_{grain}=*/*.parquet"))) == folders
     before = spark.read.parquet(str(fragmented))
     assert_same_rows(VersionedTable(spark, f"{tmp_path}/transactions").read().select(*before.columns), before)

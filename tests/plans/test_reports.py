@@ -45,7 +45,8 @@ def test_the_daily_run_writes_all_five_reports(spark, awkward_dir, tmp_path):
 def test_fees_and_net_are_each_rounded_from_the_exact_value(spark):
     terms = table(spark, "counterparties", {"counterparty_id": "cp_1", "settlement_period": 1, "fee_percentage": "0.5"})
     cleared = table(spark, "raw_transactions", {"status": "CLEARED", "amount": 1})
-    assert values(payouts.net_payouts(terms, cleared, NOW), "fees", "net_settlement") == [(Decimal("0.01"), Decimal("1.00"))]
+    payout = payouts.net_payouts(terms, cleared, NOW)
+    assert values(payout, "fees", "net_settlement") == [(Decimal("0.01"), Decimal("1.00"))]
 
 
 def test_delayed_payments_are_high_risk_only_on_request(spark):
@@ -64,10 +65,8 @@ def test_trailing_counts_include_both_ends(spark):
 
 def test_a_gap_after_the_last_minute_of_a_day_belongs_to_the_next(spark):
     quotes = ({"tick_time": at(f"2026-05-{time}")} for time in ("01T23:59:30", "03T23:59", "04T00:05"))
-    assert sorted(values(feed_health.gaps(table(spark, "fx_rates", *quotes)), "missing_minutes", "day_completeness_pct")) == [
-        (5, 100 / 1440),
-        (2879, 0.0),
-    ]
+    gaps = feed_health.gaps(table(spark, "fx_rates", *quotes))
+    assert sorted(values(gaps, "missing_minutes", "day_completeness_pct")) == [(5, 100 / 1440), (2879, 0.0)]
 
 
 def test_a_batch_checksum_ignores_order_and_notices_any_change(spark):
@@ -80,7 +79,8 @@ def test_a_batch_checksum_ignores_order_and_notices_any_change(spark):
         [first, second | {"amount": "10.01"}],
         [first, second | {"account_id": "x", "account_holder_name": None}],
     ]
-    original, *others = (values(states.commits(table(spark, "raw_transactions", *rows)), "checksum")[0] for rows in batches)
+    histories = (states.commits(table(spark, "raw_transactions", *rows)) for rows in batches)
+    original, *others = (history.first().checksum for history in histories)
     assert original == others[0]
     assert len(set(others)) == len(others)
 

@@ -101,7 +101,8 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pyarrow.Table:
     completed = []
     for number, row in enumerate(rows, start=1):
         assert row.keys() <= set(schema.names)
-        row = {schema[0].name: number if pyarrow.types.is_integer(schema[0].type) else f"id_{number}"} | _DEFAULTS[name] | row
+        own_id = number if pyarrow.types.is_integer(schema[0].type) else f"id_{number}"
+        row = {schema[0].name: own_id} | _DEFAULTS[name] | row
         completed.append({k: Decimal(str(v)) if k in decimals and v is not None else v for k, v in row.items()})
     return pyarrow.Table.from_pylist(completed, schema)
 

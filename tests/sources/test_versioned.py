@@ -6,8 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clearloom.sources.keyed import KeyedTable
 from clearloom.sources.tables import small_table
-from clearloom.sources.versioned import KeyedTable, VersionedTable
+from clearloom.sources.versioned import VersionedTable
+from tests.plan_text import executed_plan
 from tests.rows import values
 
 
@@ -74,10 +76,11 @@ def test_merged_batches_leave_each_key_its_winner_in_few_versions(spark, stored,
     assert len(stored.versions()) <= 3
 
 
-def test_a_small_merge_does_not_rewrite_a_large_table(spark, stored):
+def test_a_small_merge_neither_rewrites_nor_shuffles_a_large_table(spark, stored):
     large = spark.range(50_000).select(F.col("id").alias("key"), F.lit(1).alias("revision"))
     keyed = KeyedTable(stored, large.schema, ["key"], ["revision"])
     keyed.start_from(large)
     keyed.merge(large.where("key = 7").withColumn("revision", F.lit(2)))
     assert stored.versions()[0] == stored.first_version()
+    assert "LeftAnti, BuildRight" in executed_plan(keyed.read())
     assert values(keyed.read().agg(F.count("*"), F.sum("revision"))) == [(50_000, 50_001)]

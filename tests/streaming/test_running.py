@@ -36,7 +36,8 @@ def test_every_message_lands_or_is_dead_lettered(spark, awkward_dir, stream_opti
     name = feed.destinations[0].table
     landed, dead = (spark.table(f"{stream_options.namespace_prefix}{name}{suffix}") for suffix in ("", "_dead_letters"))
     published = read_table(spark, awkward_dir, "topic_messages").where(f"topic = '{feed.topic.name}'")
-    assert sorted(values(landed, "message_offset") + values(dead, "message_offset")) == values(published, "message_offset")
+    written = values(landed, "message_offset") + values(dead, "message_offset")
+    assert sorted(written) == values(published, "message_offset")
     assert set(values(dead, "message_offset", "payload")) < set(values(published, "message_offset", "payload"))
     assert set(values(dead, "reason")) > own_reasons
     assert list(Path(stream_options.target, *name.split(".")).glob(f"{folders}/*.parquet"))
@@ -55,7 +56,8 @@ def test_a_merged_table_is_current_in_the_catalog_even_when_a_row_changes_day(sp
         sent = message(topics.SETTLEMENTS, status=status, booking_timestamp=offset * 86_400_000)
         source = write_tables(tmp_path, topic_messages=[sent | {"message_offset": offset}])
         ingest.ingest_settlement_status(spark, source, stream_options)
-        assert values(spark.table(f"{stream_options.namespace_prefix}transactions.settlement_status"), "status") == [status]
+        current = spark.table(f"{stream_options.namespace_prefix}transactions.settlement_status")
+        assert values(current, "status") == [status]
 
 
 def test_each_commit_is_recorded_and_an_idle_restart_writes_nothing(spark, tmp_path, stream_options):
@@ -102,7 +104,8 @@ def test_a_job_left_running_picks_up_new_files_until_stopped(spark, tmp_path, st
 
 
 @pytest.mark.parametrize(
-    "job", [live.fx_bars_stream, live.velocity_alerts_stream, live.ingest_throughput_stream, live.fraud_decisions_stream]
+    "job",
+    [live.fx_bars_stream, live.velocity_alerts_stream, live.ingest_throughput_stream, live.fraud_decisions_stream],
 )
 def test_a_state_horizon_loses_nothing_that_is_on_time(spark, awkward_dir, run_ahead, job):
     options = StreamOptions(state_horizon=MINUTE)

@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -40,3 +42,8 @@ def test_a_stream_takes_source_target_and_checkpoint(spark, tmp_path, stream_opt
 def test_a_bad_option_is_refused_before_spark_starts(option):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["pending_sla_breaches", "anywhere", *option])
+
+
+def test_the_job_list_in_the_docs_is_complete():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(all_jobs())
