@@ -37,8 +37,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clearloom", description="Run one of the platform's Spark jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+        about = _described(job)
+        command = commands.add_parser(
+            name, help=about.partition("\n")[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         _spark, source, *settings = inspect.signature(job).parameters.values()
         command.add_argument("input", metavar=source.name)
@@ -62,9 +64,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def _described(documented: Callable) -> str:
+    return inspect.getdoc(documented).replace("``", "")
+
+
 def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     kind, flag = setting.annotation, f"--{setting.name.replace('_', '-')}"
     if dataclasses.is_dataclass(kind):
+        command.epilog = _described(kind)
         for part in inspect.signature(kind).parameters.values():
             _add_option(command, part)
     elif kind is bool:

@@ -24,6 +24,7 @@ def load(export_dir: str, warehouse: Warehouse, line_separator: str = "\n") -> d
         for name, schema in RELATIONAL_SCHEMAS.items()
     }
     for_each(spark, UNIQUE_IDS, lambda name: require_unique(exports[name], UNIQUE_IDS[name], name))
-    warehouse.create_namespace("relational.payments")
+    for name in exports:
+        warehouse.claim(f"relational.{name}")
     for_each(spark, exports, lambda name: warehouse.replace(f"relational.{name}", exports[name]))
     return {name: warehouse.read(f"relational.{name}") for name in exports}

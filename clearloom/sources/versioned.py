@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clearloom.sources import paths
 from clearloom.sources.workspace import new_folder
 
 _FOLDER_NAME = re.compile(r"version=(\d+)_from_(\d+)(?:_(.+))?")
@@ -82,8 +83,7 @@ class VersionedTable:
         return f"{self.path}/version={version.name}"
 
     def size_in_bytes(self, version: Version) -> int:
-        file_system, path = self._locate(self.folder(version))
-        return file_system.getContentSummary(path).getLength()
+        return paths.size_in_bytes(self.spark, self.folder(version))
 
     def _write(self, rows: DataFrame, since: int | None = None, tag: str = "") -> DataFrame:
         self._known = self._listed()
@@ -97,19 +97,11 @@ class VersionedTable:
     def _listed(self) -> list[Version]:
         if self._known:
             return self._known
-        file_system, path = self._locate(self.path)
-        if not file_system.exists(path):
-            return []
-        names = (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in file_system.listStatus(path))
+        names = map(_FOLDER_NAME.fullmatch, paths.child_names(self.spark, self.path))
         return sorted(Version(int(name[1]), int(name[2]), name[3] or "") for name in names if name)
 
     def _is_complete(self, version: Version) -> bool:
-        file_system, marker = self._locate(f"{self.folder(version)}/_SUCCESS")
-        return file_system.exists(marker)
-
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return paths.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
 
 
 def publish(

@@ -4,11 +4,13 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearloom.functions.times import utc_clock, utc_day
+from clearloom.sources import paths
 from clearloom.sources.versioned import VersionedTable
 from clearloom.sources.workspace import new_folder
 
@@ -69,10 +71,17 @@ class Warehouse:
         return name
 
     def location(self, table: str) -> str:
-        return f"{self.root}/{table.replace('.', '/')}"
+        """An absolute path, because the catalog would resolve a relative one against the namespace's folder."""
+        return paths.absolute(self.spark, f"{self.root}/{table.replace('.', '/')}")
 
-    def create_namespace(self, table: str) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.catalog_name(table).rpartition('.')[0]}")
+    def claim(self, table: str) -> None:
+        """Create the table's namespace, and make sure that its name does not stand for files stored elsewhere."""
+        name = self.catalog_name(table)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rpartition('.')[0]}")
+        if self.exists(table):
+            stored = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+            if stored and not f"{unquote(stored.data_type)}/".startswith(f"{self.location(table)}/"):
+                raise ValueError(f"{name} is already stored at {stored.data_type}; use another namespace prefix")
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.catalog_name(table))
@@ -83,7 +92,7 @@ class Warehouse:
         return self.spark.table(name)
 
     def append(self, table: str, rows: DataFrame, layout: Layout) -> None:
-        self.create_namespace(table)
+        self.claim(table)
         layout.arrange(rows).write.saveAsTable(
             self.catalog_name(table), self.table_format, "append", list(layout.partitions), path=self.location(table)
         )
@@ -94,14 +103,14 @@ class Warehouse:
         storage.replace(rows)
         name, folder = self.catalog_name(table), storage.folder(storage.versions()[-1])
         location = "'{}'".format(re.sub(r"['\\]", r"\\\g<0>", folder))
-        self.create_namespace(table)
+        self.claim(table)
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
             self.spark.catalog.createTable(name, folder, "parquet", rows.schema)
 
     def replace_view(self, table: str, query: str) -> None:
-        self.create_namespace(table)
+        self.claim(table)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(table)} AS {query}")
 
 

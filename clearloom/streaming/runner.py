@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from clearloom.clock import MINUTE
+from clearloom.sources import paths
 from clearloom.sources.keyed import KeyedTable
 from clearloom.sources.tables import stream_table
 from clearloom.sources.topics import Topic, stream_messages
@@ -83,11 +84,16 @@ class StreamJob:
 
     def append(self, rows: DataFrame, table: str, layout: Layout | None = None) -> None:
         """Append to a catalog table, created if absent. The sink's commit log makes this exactly-once."""
-        writer = self._writer(layout.arrange(rows) if layout else rows, table).format(self.warehouse.table_format)
-        writer = writer.option("path", self.warehouse.location(table))
+        self.warehouse.claim(table)
+        location = self.warehouse.location(table)
+        is_resumed = paths.exists(self._spark, self._checkpoint(table))
+        if paths.child_names(self._spark, f"{location}/_spark_metadata") and not is_resumed:
+            # The sink would take the new run's batch numbers for replays and silently write nothing.
+            raise ValueError(f"{location} was written with another checkpoint than {self._checkpoint(table)}")
+        writer = self._writer(layout.arrange(rows) if layout else rows, table)
+        writer = writer.format(self.warehouse.table_format).option("path", location)
         if layout:
             writer = writer.partitionBy(*layout.partitions)
-        self.warehouse.create_namespace(table)
         self._starters.append(lambda: writer.toTable(self.warehouse.catalog_name(table)))
 
     def merge(
@@ -145,9 +151,12 @@ class StreamJob:
                     query.stop()
         log.info("Streaming job %s ended; its tables are under %s", self._name, self.warehouse.root)
 
+    def _checkpoint(self, label: str) -> str:
+        root = self._options.checkpoint or f"{self.warehouse.root}/_checkpoints"
+        return f"{root}/{self._name}/{label}"
+
     def _writer(self, rows: DataFrame, label: str) -> DataStreamWriter:
-        checkpoints = self._options.checkpoint or f"{self.warehouse.root}/_checkpoints"
-        writer = rows.writeStream.option("checkpointLocation", f"{checkpoints}/{self._name}/{label}")
+        writer = rows.writeStream.option("checkpointLocation", self._checkpoint(label))
         if self._options.keep_running:
             return writer.trigger(processingTime=f"{self._commit_every.total_seconds()} seconds")
         return writer.trigger(availableNow=True)

@@ -68,9 +68,13 @@ def test_replacing_moves_a_catalog_table_to_its_new_rows(spark, warehouse):
         assert warehouse.read("sales.numbers").count() == size
 
 
+def test_a_relative_root_is_taken_from_the_working_folder(spark):
+    assert Warehouse(spark, "lake").location("sales.orders") == f"file:{Path.cwd()}/lake/sales/orders"
+
+
 def test_a_table_name_cannot_carry_sql(warehouse):
     with pytest.raises(ValueError, match="namespace.table"):
-        warehouse.create_namespace("a; DROP TABLE b.c")
+        warehouse.claim("a; DROP TABLE b.c")
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -120,6 +120,15 @@ def test_a_state_horizon_drops_only_events_beyond_it(spark, tmp_path, stream_opt
     assert sorted(values(bars, "bar_start")) == [NOW - HOUR, NOW]
 
 
+@pytest.mark.parametrize(("moved", "complaint"), [("target", "already stored"), ("checkpoint", "another checkpoint")])
+def test_a_restart_that_would_lose_messages_is_refused(spark, tmp_path, stream_options, moved, complaint):
+    source = write_tables(tmp_path, topic_messages=[message(topics.MERCHANTS)])
+    first = ingest.ingest_merchants(spark, source, stream_options)
+    with pytest.raises(ValueError, match=complaint):
+        ingest.ingest_merchants(spark, source, replace(stream_options, **{moved: str(tmp_path / "elsewhere")}))
+    assert first.count() == 1
+
+
 def test_a_checkpoint_without_its_target_is_refused():
     with pytest.raises(ValueError, match="target"):
         StreamOptions(checkpoint="somewhere")
