@@ -48,41 +48,37 @@ def date_time(time: Instant) -> Term:
 
 def statement(ontology: str, abbreviate: bool = False) -> Column:
     """A triple row as one line of N-Triples or, abbreviated with the ``turtle_prefixes``, of Turtle."""
-
-    def name(column: str) -> Column:
-        return _turtle_name(F.col(column), ontology) if abbreviate else _bracketed(F.col(column), ontology)
-
+    subject, predicate, linked, datatype = (_name(F.col(part), ontology, abbreviate) for part in TRIPLE_COLUMNS[1:])
     escaped = F.col("object")
     for character, escape in _LITERAL_ESCAPES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    datatype = F.when(F.col("datatype") == "xsd:string", "").otherwise(F.concat(F.lit("^^"), name("datatype")))
-    quoted = F.concat(F.lit('"'), escaped, F.lit('"'), datatype)
-    value = F.when(F.col("datatype") == IRI, name("object")).otherwise(quoted)
-    return F.concat_ws(" ", name("subject"), name("predicate"), value, F.lit("."))
+    suffix = F.when(F.col("datatype") == "xsd:string", "").otherwise(F.concat(F.lit("^^"), datatype))
+    value = F.when(F.col("datatype") == IRI, linked).otherwise(F.concat(F.lit('"'), escaped, F.lit('"'), suffix))
+    return F.concat_ws(" ", subject, predicate, value, F.lit("."))
 
 
 def turtle_prefixes(ontology: str) -> str:
     return "".join(f"@prefix {prefix}: <{iri}> .\n" for prefix, iri in {"": ontology, **NAMESPACES}.items())
 
 
-def _bracketed(name: Column, ontology: str) -> Column:
-    full = F.when(~name.contains(":"), F.concat(F.lit(ontology), name))
+def _name(name: Column, ontology: str, abbreviate: bool) -> Column:
+    """Vocabulary names come from code and are safe. Full IRIs come from data and may need percent-encoding."""
+
+    def vocabulary(prefix: str, namespace: str, local_name: Column) -> Column:
+        if abbreviate:
+            return F.concat(F.lit(f"{prefix}:"), local_name)
+        return F.concat(F.lit(f"<{namespace}"), local_name, F.lit(">"))
+
+    written = F.when(~name.contains(":"), vocabulary("", ontology, name))
     for prefix, namespace in NAMESPACES.items():
-        full = full.when(name.startswith(f"{prefix}:"), F.overlay(name, F.lit(namespace), 1, len(prefix) + 1))
-    full = full.otherwise(name)
-    encoded = F.transform(
-        F.split(full, ""),
-        lambda character: F.when(
-            character.rlike(_FORBIDDEN_IN_IRI), F.format_string("%%%02X", F.ascii(character))
-        ).otherwise(character),
-    )
-    safe = F.when(name.rlike(_FORBIDDEN_IN_IRI), F.array_join(encoded, "")).otherwise(full)
-    return F.concat(F.lit("<"), safe, F.lit(">"))
-
-
-def _turtle_name(name: Column, ontology: str) -> Column:
-    return (
-        F.when(name.rlike(r"\A\w+\z"), F.concat(F.lit(":"), name))
-        .when(name.rlike(rf"\A({'|'.join(NAMESPACES)}):\w+\z"), name)
-        .otherwise(_bracketed(name, ontology))
-    )
+        local_name = F.substring_index(name, ":", -1)
+        written = written.when(name.startswith(f"{prefix}:"), vocabulary(prefix, namespace, local_name))
+    return written.otherwise(F.concat(F.lit("<"), _percent_encoded(name), F.lit(">")))
+
+
+def _percent_encoded(iri: Column) -> Column:
+    def encode(character: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_FORBIDDEN_IN_IRI), code).otherwise(character)
+
+    return F.when(iri.rlike(_FORBIDDEN_IN_IRI), F.array_join(F.transform(F.split(iri, ""), encode), "")).otherwise(iri)

@@ -50,11 +50,12 @@ def scan(
     if hot_keys is None:
         return rows.withColumns(_windowed(keys, order, running, previous, overall))
 
-    sliced = _assign_slices(rows.withColumn("_key", key), position, *hot_keys)
+    sliced = _assign_slices(rows.withColumns({"_key": key, "_position": position}), *hot_keys)
     # Rows lying exactly on a cut are all tied, so they need no window and can be scattered.
-    scatter = F.when(F.col("_on_cut"), F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_SLICES)))
-    local = sliced.withColumns(_windowed([*keys, "_slice", scatter], order, running, previous, overall))
-    carried = _carry(sliced.where(F.col("_slice").isNotNull()), position, running, previous, overall)
+    scattered = -F.pmod(F.hash(*rows.columns), F.lit(MAX_SLICES)) - 1
+    local = sliced.withColumn("_part", F.when(F.col("_on_cut"), scattered).otherwise(F.col("_slice")))
+    local = local.withColumns(_windowed([*keys, "_part"], order, running, previous, overall))
+    carried = _carry(sliced.where(F.col("_hot_key").isNotNull()), running, previous, overall)
 
     merged = {name: F.coalesce(name, f"_before_{name}") for name in previous}
     for name in running:
@@ -62,7 +63,7 @@ def scan(
         merged[name] = F.coalesce(own + F.col(f"_before_{name}"), own, f"_before_{name}")
     for name in overall:
         merged[name] = F.when(F.col("_slice").isNull(), F.col(name)).otherwise(F.col(f"_overall_{name}"))
-    return local.join(F.broadcast(carried), ["_key", "_slice"], "left").select(
+    return local.join(F.broadcast(carried), "_slice", "left").select(
         *rows.columns,
         *(merged[name].cast(local.schema[name].dataType).alias(name) for name in running),
         *(merged[name].alias(name) for name in (*previous, *overall)),
@@ -121,7 +122,7 @@ def _windowed(
 
 
 def _cut_hot_keys(rows: DataFrame, key: Column, position: Column) -> tuple[DataFrame, int] | None:
-    """The sorted cut positions of every key too large for one task, and the length of the longest list."""
+    """Every key too large for one task with its number and sorted cuts, and the length of the longest list."""
     spark = rows.sparkSession
     total, smallest = rows.count(), int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if total <= smallest * _SLICES_PER_TASK:
@@ -136,6 +137,8 @@ def _cut_hot_keys(rows: DataFrame, key: Column, position: Column) -> tuple[DataF
         .where(F.col("_place") % stride == 0)
         .groupBy("_key")
         .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+        .coalesce(1)
+        .withColumn("_hot_key", F.monotonically_increasing_id())
     )
     # Fixing the cuts here means that a retried task slices its rows exactly as the lost one did.
     fixed = cuts.toArrow()
@@ -144,37 +147,39 @@ def _cut_hot_keys(rows: DataFrame, key: Column, position: Column) -> tuple[DataF
     return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
 
 
-def _assign_slices(rows: DataFrame, position: Column, cuts: DataFrame, longest: int) -> DataFrame:
-    """Add ``_slice``, rising with the position and null for ordinary keys, and ``_on_cut``.
+def _assign_slices(rows: DataFrame, cuts: DataFrame, longest: int) -> DataFrame:
+    """Add ``_on_cut`` and ``_slice``, which is null for ordinary keys and otherwise rises with key and position.
 
     The binary search is unrolled into projections to keep it in generated code, where the list of cuts
     is read in place and not copied for each row.
     """
-    passed, own_cuts = F.col("_passed"), F.col("_cuts")
-    rows = rows.join(F.broadcast(cuts), "_key", "left").withColumn("_passed", F.when(own_cuts.isNotNull(), 0))
+    passed, own_cuts, position = F.col("_passed"), F.col("_cuts"), F.col("_position")
+    rows = rows.join(F.broadcast(cuts), "_key", "left").withColumn("_passed", F.lit(0))
     for step in (2**power for power in reversed(range(longest.bit_length()))):
         reached = F.get(own_cuts, passed + step - 1) <= position
         rows = rows.withColumn("_passed", passed + F.when(reached, step).otherwise(0))
+    first_slice = F.col("_hot_key") * (2 * longest + 1)
     return (
         rows.withColumn("_on_cut", F.get(own_cuts, passed - 1).eqNullSafe(position))
-        .withColumn("_slice", 2 * passed - F.col("_on_cut").cast("int"))
+        .withColumn("_slice", first_slice + 2 * passed - F.col("_on_cut").cast("int"))
         .drop("_cuts", "_passed")
     )
 
 
-def _carry(hot: DataFrame, position: Column, running: Measures, previous: Measures, overall: Measures) -> DataFrame:
+def _carry(hot: DataFrame, running: Measures, previous: Measures, overall: Measures) -> DataFrame:
     """One row per slice of a hot key: its own totals, those of the slices before it, and the key's."""
     within = {name: F.sum(value) for name, value in running.items()}
-    within |= {name: F.max_by(value, F.when(value.isNotNull(), position)) for name, value in previous.items()}
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = {name: F.sum(f"_within_{name}") for name in running}
-    before |= {name: F.last(f"_within_{name}", ignorenulls=True) for name in previous}
+    for name, value in previous.items():
+        within[name] = F.max_by(value, F.when(value.isNotNull(), F.col("_position")))
+        before[name] = F.last(f"_within_{name}", ignorenulls=True)
+    earlier = Window.partitionBy("_hot_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (
-        hot.groupBy("_key", "_slice")
-        .agg(F.count("*").alias("_rows"), *(value.alias(f"_within_{name}") for name, value in within.items()))
+        hot.groupBy("_slice")
+        .agg(F.max("_hot_key").alias("_hot_key"), *(value.alias(f"_within_{name}") for name, value in within.items()))
         .withColumns({f"_before_{name}": value.over(earlier) for name, value in before.items()})
     )
     if not overall:
         return slices
-    whole_keys = hot.groupBy("_key").agg(*(value.alias(f"_overall_{name}") for name, value in overall.items()))
-    return slices.join(whole_keys, "_key")
+    whole_keys = hot.groupBy("_hot_key").agg(*(value.alias(f"_overall_{name}") for name, value in overall.items()))
+    return slices.join(whole_keys, "_hot_key")
