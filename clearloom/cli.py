@@ -46,6 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input", metavar=source.name)
         for setting in settings:
             _add_option(command, setting)
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="sort the job's result")
         command.add_argument("--output", help="write the job's result under this folder instead of showing some of it")
         command.add_argument("--output-format", choices=list(EXPORT_OPTIONS), default="parquet")
     return parser
@@ -55,9 +56,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clearloom").setLevel(logging.INFO)
     given = vars(build_parser().parse_args(arguments))
-    given.setdefault("as_of", datetime.now(UTC))
     job = given["job"]
     result = job(build_session(f"clearloom {job.__name__}"), given["input"], **_keywords(job, given))
+    if order := given["order_by"]:
+        columns = [column.removesuffix(":desc") for column in order]
+        result = result.orderBy(columns, ascending=[not column.endswith(":desc") for column in order])
     if given["output"]:
         print(export(result, given["output"], given["output_format"]))
     else:
@@ -78,12 +81,14 @@ def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) ->
         command.add_argument(flag, action="store_true", default=argparse.SUPPRESS)
     elif typing.get_origin(kind) is typing.Literal:
         command.add_argument(flag, choices=typing.get_args(kind), default=argparse.SUPPRESS)
+    elif setting.name == "as_of":
+        command.add_argument(flag, type=instant, default=datetime.now(UTC), help="default: now")
+    elif kind is datetime:
+        command.add_argument(flag, type=instant, required=True)
     else:
         kind, *_ = typing.get_args(kind) or (kind,)
-        parse = {datetime: instant, timedelta: duration}.get(kind, kind)
-        default = "now" if setting.name == "as_of" else setting.default
-        hint = None if default in (None, "") else f"default: {default}"
-        command.add_argument(flag, type=parse, default=argparse.SUPPRESS, help=hint)
+        hint = None if setting.default in (None, "") else f"default: {setting.default}"
+        command.add_argument(flag, type=duration if kind is timedelta else kind, default=argparse.SUPPRESS, help=hint)
 
 
 def _keywords(function: Callable, given: dict[str, object]) -> dict[str, object]:

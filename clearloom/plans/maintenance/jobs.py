@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearloom.operators.shapes import stack
 from clearloom.plans.maintenance import layout, relational, transaction_files
-from clearloom.sources.tables import read_tables
+from clearloom.sources.tables import read_folder, read_tables
 from clearloom.sources.versioned import VersionedTable
 from clearloom.sources.warehouse import BY_BOOKING_DAY, Grain, Layout, open_warehouse
 from clearloom.sources.workspace import new_folder
@@ -35,7 +35,7 @@ def load_csv_exports(
 
 def inspect_table_files(spark: SparkSession, table_dir: str, partition_column: str = "booking_day") -> DataFrame:
     """Rows, files and bytes per partition of a stored Parquet table, flagging skew and fragmentation."""
-    return layout.report(spark.read.parquet(table_dir), [partition_column])
+    return layout.report(read_folder(spark, table_dir), [partition_column])
 
 
 def compact_transaction_files(
@@ -44,4 +44,4 @@ def compact_transaction_files(
     """Rewrite a stored transaction table to ``<target>/transactions`` in few large files per booking period."""
     new_layout = Layout(BY_BOOKING_DAY.time, {f"booking_{grain}": grain}, BY_BOOKING_DAY.sort_by)
     path = f"{target or new_folder(spark, 'compacted')}/transactions"
-    return transaction_files.compact_by_day(spark.read.parquet(table_dir), path, new_layout)
+    return transaction_files.compact_by_day(read_folder(spark, table_dir), path, new_layout)

@@ -8,6 +8,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, path = _locate(spark, location)

@@ -1,11 +1,11 @@
 """Opening input tables.
 
-A ``data_dir`` is a folder in which each table is either ``<name>.parquet``, a file or a folder of files, or
-``<name>``, a versioned table as the retention and erasure jobs write it. Or it is ``catalog://``, followed
-by the namespace prefix if there is one, for the catalog tables that the ingest and load jobs fill.
+A ``data_dir`` is a folder that holds each table as ``<name>.parquet``, a file or a folder of files. It may
+also be the ``target`` of ingest, load, retention or erasure jobs, so that jobs can be chained. Or it is
+``catalog://``, followed by the namespace prefix if there is one, for the tables in Spark's catalog.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clearloom.operators.shapes import conform, side_by_side
+from clearloom.sources import paths
 from clearloom.sources.schemas import CATALOG_TABLES, SCHEMAS
 from clearloom.sources.versioned import VersionedTable
 
@@ -21,11 +22,14 @@ CATALOG_SCHEME = "catalog://"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if data_dir.startswith(CATALOG_SCHEME):
-        return _from_catalog(spark.read.table, data_dir, name)
-    rewritten = VersionedTable(spark, f"{data_dir}/{name}")
-    if versions := rewritten.versions():
-        return rewritten.read(StructType.fromDDL(SCHEMAS[name]), versions)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+        return _as_input(name, map(spark.read.table, _catalog_names(data_dir, name)))
+    if paths.exists(spark, f"{data_dir}/{name}.parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    for tables in ([name], CATALOG_TABLES[name]):
+        folders = [f"{data_dir}/{table.replace('.', '/')}" for table in tables]
+        if paths.exists(spark, folders[0]):
+            return _as_input(name, (read_folder(spark, folder) for folder in folders))
+    raise FileNotFoundError(f"there is no table {name} in {data_dir}")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, ...]:
@@ -36,15 +40,25 @@ def read_named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[s
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The Parquet table in a folder; if it is versioned, only its current content."""
+    table = VersionedTable(spark, folder)
+    return table.read() if table.versions() else spark.read.parquet(folder)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table's present and future files as a stream."""
-    reader = spark.readStream.options(**{"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-    if data_dir.startswith(CATALOG_SCHEME):
-        return _from_catalog(reader.table, data_dir, name)
+    """The present and future rows of ``<name>.parquet``, or of a catalog table, as a stream."""
     # Without a long maxFileAge, a backfilled file over a week older than the newest would be skipped.
-    reader = reader.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if data_dir.startswith(CATALOG_SCHEME):
+        return _as_input(name, map(reader.table, _catalog_names(data_dir, name)))
+    path = f"{data_dir}/{name}.parquet"
+    if paths.is_file(spark, path):
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -55,10 +69,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pyarrow.table(values), columns)
 
 
-def _from_catalog(open_table: Callable[[str], DataFrame], data_dir: str, name: str) -> DataFrame:
-    """A catalog table in the shape that the jobs expect. Topics delete nothing, and a commit is one batch."""
-    prefix = data_dir.removeprefix(CATALOG_SCHEME)
-    rows = side_by_side([open_table(prefix + table) for table in CATALOG_TABLES[name]], ["record_id"])
+def _catalog_names(data_dir: str, name: str) -> list[str]:
+    return [data_dir.removeprefix(CATALOG_SCHEME) + table for table in CATALOG_TABLES[name]]
+
+
+def _as_input(name: str, stored: Iterable[DataFrame]) -> DataFrame:
+    """What other jobs stored, in the shape of an input table. Topics delete nothing, and a commit is one batch."""
+    rows = side_by_side(stored, ["record_id"])
     if "ingest_timestamp" in rows.columns and "batch_id" not in rows.columns:
         rows = rows.withColumn("batch_id", F.unix_millis("ingest_timestamp"))
     return conform(rows, StructType.fromDDL(SCHEMAS[name]), defaults={"is_deleted": False})

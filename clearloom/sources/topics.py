@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,7 @@ def stream_messages(
     """One topic's messages, or all, as a stream.
 
     Args:
-        source: ``kafka://host:port[,host:port]``, or a folder holding a ``topic_messages`` table.
+        source: ``kafka://host:port[,host:port][?option=value&...]``, or a folder with a ``topic_messages`` table.
         batch_limit: the most offsets (Kafka) or files (folder) to take per micro-batch.
     """
     if source.startswith(KAFKA_SCHEME):
@@ -126,13 +127,16 @@ def stream_messages(
 
 
 def kafka_options(source: str, topics: Sequence[Topic], batch_limit: int | None = None) -> dict[str, str]:
-    """Reader options. A new job starts at the earliest offset, so that all its tables see the same messages."""
+    """Reader options. By default a new job starts at the earliest offset, so all its tables see the same messages."""
+    servers, _, overrides = source.removeprefix(KAFKA_SCHEME).partition("?")
     options = {
-        "kafka.bootstrap.servers": source.removeprefix(KAFKA_SCHEME),
+        "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topic.name for topic in topics),
         "startingOffsets": "earliest",
     }
-    return options | ({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {})
+    if batch_limit:
+        options["maxOffsetsPerTrigger"] = str(batch_limit)
+    return options | dict(parse_qsl(overrides))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

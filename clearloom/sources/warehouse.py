@@ -76,11 +76,12 @@ class Warehouse:
 
     def claim(self, table: str) -> None:
         """Create the table's namespace, and make sure that its name does not stand for files stored elsewhere."""
-        name = self.catalog_name(table)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rpartition('.')[0]}")
+        name, location = self.catalog_name(table), self.location(table)
+        namespace, namespace_folder = name.rpartition(".")[0], location.rpartition("/")[0]
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder", {"folder": namespace_folder})
         if self.exists(table):
             stored = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-            if stored and not f"{unquote(stored.data_type)}/".startswith(f"{self.location(table)}/"):
+            if stored and not f"{unquote(stored.data_type)}/".startswith(f"{location}/"):
                 raise ValueError(f"{name} is already stored at {stored.data_type}; use another namespace prefix")
 
     def exists(self, table: str) -> bool:
@@ -102,10 +103,9 @@ class Warehouse:
         storage = VersionedTable(self.spark, self.location(table))
         storage.replace(rows)
         name, folder = self.catalog_name(table), storage.folder(storage.versions()[-1])
-        location = "'{}'".format(re.sub(r"['\\]", r"\\\g<0>", folder))
         self.claim(table)
         if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
         else:
             self.spark.catalog.createTable(name, folder, "parquet", rows.schema)
 

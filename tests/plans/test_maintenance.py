@@ -37,6 +37,8 @@ def test_compaction_keeps_every_row_in_one_file_per_small_partition(spark, fragm
     counts = values(report, "row_count", "record_count", "files_before", "files_after")
     assert sorted(counts) == [(1, 1, 1, 1), (420, 1, 21, 1)]
     assert len(list(tmp_path.glob(f"transactions/*/booking_{grain}=*/*.parquet"))) == folders
+    inspected = jobs.inspect_table_files(spark, f"{tmp_path}/transactions", f"booking_{grain}")
+    assert values(inspected, "file_count") == [1] * folders
     before = spark.read.parquet(str(fragmented))
     assert_same_rows(VersionedTable(spark, f"{tmp_path}/transactions").read().select(*before.columns), before)
 

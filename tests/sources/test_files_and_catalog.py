@@ -3,10 +3,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from clearloom.sources import topics
 from clearloom.sources.files import export, export_table, read_csv, write_csv
-from clearloom.sources.tables import small_table
+from clearloom.sources.tables import read_table, small_table, stream_table
 from clearloom.sources.warehouse import Layout, Warehouse
 from clearloom.sources.workspace import materialize, shared_root
 from tests.comparison import assert_same_rows
@@ -68,6 +69,13 @@ def test_replacing_moves_a_catalog_table_to_its_new_rows(spark, warehouse):
         assert warehouse.read("sales.numbers").count() == size
 
 
+def test_a_missing_table_is_an_error_for_batches_and_streams(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table payments"):
+        read_table(spark, str(tmp_path), "payments")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "payments")
+
+
 def test_a_relative_root_is_taken_from_the_working_folder(spark):
     assert Warehouse(spark, "lake").location("sales.orders") == f"file:{Path.cwd()}/lake/sales/orders"
 
@@ -102,9 +110,11 @@ def test_kafka_records_decode_like_logged_messages(spark):
 
 
 def test_kafka_options_come_from_the_source_address():
-    assert topics.kafka_options("kafka://a:9092,b:9092", [topics.FX_RATES, topics.BOND_PRICES], 500) == {
+    source = "kafka://a:9092,b:9092?failOnDataLoss=false"
+    assert topics.kafka_options(source, [topics.FX_RATES, topics.BOND_PRICES], 500) == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "market-rates-raw,market-prices-raw",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "500",
+        "failOnDataLoss": "false",
     }

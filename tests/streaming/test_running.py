@@ -145,6 +145,7 @@ def test_reports_and_streams_read_what_ingest_wrote(spark, tmp_path, stream_opti
     source, lake = write_tables(tmp_path, topic_messages=sent), f"catalog://{stream_options.namespace_prefix}"
     for job in (ingest.ingest_transactions, ingest.ingest_accounts, ingest.ingest_risk_scores):
         job(spark, source, stream_options)
-    assert values(fraud_decisions(spark, lake), "amount", "decision") == [(25, "BLOCK")]
-    assert values(account_velocity(spark, lake), "balance", "total_spent_7d") == [(70, 25)]
+    for data_dir in (lake, stream_options.target):
+        assert values(fraud_decisions(spark, data_dir), "amount", "decision") == [(25, "BLOCK")]
+        assert values(account_velocity(spark, data_dir), "balance", "total_spent_7d") == [(70, 25)]
     assert sorted(values(live.masked_transaction_feed(spark, lake), "amount")) == [10, 25]

@@ -21,12 +21,13 @@ def test_every_job_is_a_command_with_a_description(capsys):
 
 
 def test_options_are_typed_and_the_result_is_exported(spark, tmp_path, capsys):
-    pending = [{"status": "pending", "transaction_date": NOW - hours * HOUR} for hours in (1, 3)]
+    pending = [{"status": "pending", "transaction_date": NOW - hours * HOUR} for hours in (1, 2, 4, 3)]
     data_dir = write_tables(tmp_path, payments=pending, counterparties=[])
     options = ["--as-of", "2026-05-30T14:00+02:00", "--deadline", "90m", "--output-format", "json"]
-    cli.main(["pending_sla_breaches", data_dir, *options, "--output", str(tmp_path / "out")])
+    order = ["--order-by", "amount", "hours_pending:desc"]
+    cli.main(["pending_sla_breaches", data_dir, *options, *order, "--output", str(tmp_path / "out")])
     (written,) = tmp_path.glob("out/*/*.json")
-    assert json.loads(written.read_text())["hours_pending"] == 3
+    assert [json.loads(line)["hours_pending"] for line in written.read_text().splitlines()] == [4, 3, 2]
     assert capsys.readouterr().out.strip() == str(written.parent)
 
 
