@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clearloom.functions.rdf import RDF_TYPE
 from clearloom.functions.times import parse_iso
 from clearloom.operators.joins import splittable_join
+from clearloom.operators.shapes import side_by_side
 
 
 class Graph(ABC):
@@ -21,13 +22,13 @@ class Graph(ABC):
 
     def describe(self, predicates: Sequence[str]) -> DataFrame:
         """Each subject that has all the predicates, once per combination of their objects, in as many columns."""
-        described, *others = (
-            self.triples(predicate).select("subject", F.col("object").alias(f"object_{place}"))
+        # All the joins share one partitioning. Leading with a hash spares their sorts the IRIs' common prefix.
+        keys = (F.xxhash64("subject").alias("_digest"), "subject")
+        objects = (
+            self.triples(predicate).select(*keys, F.col("object").alias(f"object_{place}"))
             for place, predicate in enumerate(predicates)
         )
-        for objects in others:
-            described = splittable_join(described, objects, ["subject"])
-        return described
+        return side_by_side(objects, ["_digest", "subject"]).drop("_digest")
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,7 +87,7 @@ def optional(bindings: DataFrame, *patterns: Pattern, default: object = None) ->
     extension = match(*patterns)
     shared = _shared_variables(bindings, extension)
     added = (F.coalesce(name, F.lit(default)).alias(name) for name in extension.columns if name not in shared)
-    return bindings.join(extension, shared, "left").select(*bindings.columns, *added)
+    return splittable_join(bindings, extension, shared, "left").select(*bindings.columns, *added)
 
 
 def _shared_variables(left: DataFrame, right: DataFrame) -> list[str]:

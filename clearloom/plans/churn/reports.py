@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from clearloom.functions.numbers import mean_amount, or_zero
 from clearloom.functions.risk import grade
 from clearloom.operators.joins import splittable_join
-from clearloom.operators.patterns import about, match
 from clearloom.operators.versions import top_per_key
 from clearloom.plans.churn import signals
-from clearloom.plans.churn.signals import HIGH_SCORE, MANY_ESCALATIONS, count_per_customer, known_customers
-from clearloom.plans.graph.mappings import ACCOUNTS
-from clearloom.plans.graph.questions import COMPLIANCE, CUSTOMER, EMAIL, NAME, RISK_LEVEL
+from clearloom.plans.churn.signals import HIGH_SCORE, MANY_ESCALATIONS, count_per_customer
+from clearloom.plans.graph.questions import COMPLIANCE, NAME, RISK_LEVEL, emails, known_customers
 from clearloom.plans.graph.store import Graphs
 
 # The score above which each action is recommended.
@@ -34,12 +32,11 @@ def riskiest(graphs: Graphs, since: datetime, limit: int = 50) -> DataFrame:
     ratings = signals.scores(graphs, riskLevel=RISK_LEVEL, complianceStatus=COMPLIANCE)
     ratings = ratings.where(F.col("risk_score") > HIGH_SCORE).distinct()
     names = known_customers(graphs, customerName=NAME)
-    emails = match(*about(graphs[ACCOUNTS], CUSTOMER, customerEmail=EMAIL))
     return (
         count_per_customer(signals.failures(graphs), F.col("happened_at") > since, FAILURES)
         .join(top_per_key(ratings, ["customer"], rating_order, limit), "customer")
         .join(top_per_key(names, ["customer"], ["customer_name"], limit), "customer")
-        .join(top_per_key(emails, ["customer"], ["customer_email"], limit), "customer")
+        .join(top_per_key(emails(graphs), ["customer"], ["customer_email"], limit), "customer")
         .select(
             "customer",
             "customer_name",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clearloom.operators.joins import splittable_join
 from clearloom.operators.patterns import Var, about, match
 from clearloom.operators.shapes import stack
-from clearloom.plans.graph.mappings import ACCOUNTS, RISK, TRANSACTIONS
-from clearloom.plans.graph.questions import CUSTOMER, PROFILE, RISK_SCORE
+from clearloom.plans.graph.mappings import RISK, TRANSACTIONS
+from clearloom.plans.graph.questions import CUSTOMER, PROFILE, RISK_SCORE, known_customers
 from clearloom.plans.graph.store import Graphs
 
 HIGH_SCORE = Decimal("0.8")
@@ -21,10 +21,6 @@ SUPER_PROPERTIES = {"hasFailedTransaction": "hasRiskSignal", "hasEscalation": "h
 _EVENT, _HAPPENED_AT = Var("event"), Var("happened_at", "timestamp")
 
 
-def known_customers(graphs: Graphs, **properties: Var) -> DataFrame:
-    return match(*about(graphs[ACCOUNTS], CUSTOMER, "Customer", **properties))
-
-
 def scores(graphs: Graphs, **properties: Var) -> DataFrame:
     """The ``risk_score`` and further properties of each ``customer``'s profiles."""
     profiles = about(graphs[RISK], PROFILE, riskScore=RISK_SCORE, forCustomer=CUSTOMER, **properties)

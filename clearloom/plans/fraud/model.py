@@ -25,7 +25,8 @@ HISTORY_FEATURES = ("in_burst", "first_payment", "above_usual")
 
 _NIGHT_ENDS_AT_HOUR = 5
 _BURST_GAP_MINUTES = 10
-_PENALTY = 0.001
+# Weights are pulled toward zero as if by this many examples, which matters only while labels are scarce.
+_PRIOR_EXAMPLES = 10
 _MODEL_SCHEMA = "intercept double, features array<string>, weights array<double>"
 
 
@@ -43,12 +44,12 @@ class FraudModel:
         labelled = examples.where(F.col("is_fraud").isNotNull()).select(
             F.array(*features).alias("features"), F.col("is_fraud").cast("double").alias("label")
         )
-        # One neutral example of each class is a weak prior that keeps the fit finite when a class is missing.
-        prior = examples.sparkSession.range(2, numPartitions=1).select(
+        # One neutral example of each class keeps the fit finite when a class is missing.
+        neutral = examples.sparkSession.range(2, numPartitions=1).select(
             F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double")
         )
-        training = labelled.union(prior).withColumn("features", array_to_vector("features"))
-        fitted = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(training)
+        training = labelled.union(neutral).withColumn("features", array_to_vector("features"))
+        fitted = LogisticRegression(regParam=_PRIOR_EXAMPLES / training.count(), tol=1e-5).fit(training)
         # The last bits depend on the order in which tasks finish; rounding makes training repeatable.
         weights = [round(float(weight), 6) for weight in fitted.coefficients.toArray()]
         return cls(round(fitted.intercept, 6), list(features), weights)

@@ -24,6 +24,15 @@ PROFILE, RISK_SCORE, RISK_LEVEL = Var("risk_profile"), Var("risk_score", SCORE),
 COMPLIANCE = Var("compliance_status")
 
 
+def known_customers(graphs: Graphs, **properties: Var) -> DataFrame:
+    """Each registered ``customer``, with the given properties."""
+    return match(*about(graphs[ACCOUNTS], CUSTOMER, "Customer", **properties))
+
+
+def emails(graphs: Graphs) -> DataFrame:
+    return match(*about(graphs[ACCOUNTS], CUSTOMER, customerEmail=EMAIL))
+
+
 def entity_counts(graphs: Graphs) -> DataFrame:
     """Per graph and class, the number of instances and of triples about them."""
     classes = F.collect_set(F.when(F.col("predicate") == RDF_TYPE, F.col("object")))
@@ -43,7 +52,7 @@ def link_audit(graphs: Graphs) -> DataFrame:
     return (
         links.groupBy("graph", "predicate", F.col("object").alias("customer"))
         .agg(F.count("*").alias("link_count"), F.min("subject").alias("first_subject"))
-        .join(match(*about(graphs[ACCOUNTS], CUSTOMER, "Customer")), "customer", "left_anti")
+        .join(known_customers(graphs), "customer", "left_anti")
     )
 
 
@@ -63,14 +72,14 @@ def counterparty_directory(graphs: Graphs) -> DataFrame:
 
 def overview(graphs: Graphs) -> DataFrame:
     """Customers with each of their rated profiles. Payments are counted first, so profiles cannot multiply them."""
-    people = match(*about(graphs[ACCOUNTS], CUSTOMER, "Customer", customerName=NAME, customerEmail=EMAIL))
+    people = splittable_join(known_customers(graphs, customerName=NAME), emails(graphs), ["customer"])
     ratings = match(*about(graphs[RISK], PROFILE, forCustomer=CUSTOMER, riskLevel=RISK_LEVEL, riskScore=RISK_SCORE))
     activity = (
         match(*about(graphs[TRANSACTIONS], PAYMENT, transactionDebtor=CUSTOMER))
         .groupBy("customer")
         .agg(F.count("*").alias("transaction_count"))
     )
-    return splittable_join(people.join(activity, "customer"), ratings, ["customer"]).select(
+    return splittable_join(people, splittable_join(ratings, activity, ["customer"]), ["customer"]).select(
         *people.columns, "risk_profile", "risk_level", "risk_score", "transaction_count"
     )
 
@@ -112,9 +121,8 @@ def repeat_failures(graphs: Graphs) -> DataFrame:
         .agg(F.count("*").alias("failure_count"))
         .where(F.col("failure_count") > 1)
     )
-    customers = match(*about(graphs[ACCOUNTS], CUSTOMER, "Customer"))
     payees = match(*about(transactions, COUNTERPARTY, "Counterparty", counterpartyName=Var("name")))
-    of_customers = splittable_join(pairs, customers, ["customer"], "left_semi")
+    of_customers = splittable_join(pairs, known_customers(graphs), ["customer"], "left_semi")
     return splittable_join(of_customers, payees, ["counterparty"], "left_semi").select(*pairs.columns)
 
 
@@ -125,9 +133,8 @@ def watchlist(graphs: Graphs, levels: Sequence[str] = ("HIGH", "CRITICAL")) -> D
     profiles = profiles.where(F.col("risk_level").isin(*levels))
     profiles = optional(profiles, *about(risk, PROFILE, fraudFlagsCount=Var("fraud_flags_count", "int")))
     profiles = optional(profiles, *about(risk, PROFILE, lastReviewDate=Var("last_review_date", "timestamp")))
-    emails = match(*about(graphs[ACCOUNTS], CUSTOMER, customerEmail=EMAIL))
     return (
-        splittable_join(profiles, emails, ["customer"])
+        splittable_join(profiles, emails(graphs), ["customer"])
         .select("risk_profile", "customer_email", "risk_level", "risk_score", "fraud_flags_count", "last_review_date")
         .distinct()
     )

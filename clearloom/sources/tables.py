@@ -19,6 +19,9 @@ from clearloom.sources.versioned import VersionedTable
 
 CATALOG_SCHEME = "catalog://"
 
+# A long backlog is committed in steps of this many files, so that a failure does not repeat all of it.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if data_dir.startswith(CATALOG_SCHEME):
@@ -49,9 +52,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The present and future rows of ``<name>.parquet``, or of a catalog table, as a stream."""
     # Without a long maxFileAge, a backfilled file over a week older than the newest would be skipped.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH)
     if data_dir.startswith(CATALOG_SCHEME):
         return _as_input(name, map(reader.table, _catalog_names(data_dir, name)))
     path = f"{data_dir}/{name}.parquet"

@@ -16,7 +16,7 @@ from tests.rows import NOW, at, message, table, values
 SCHEMA = "text string, amount decimal(15,2), time timestamp, last string"
 TEXTS = [
     *(None, "", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "\\N", "null"),
-    *("a\nb", "a\r\nb", "\r", "#", "é😀", "x" * 70_000),
+    *("a\nb", "a\r\nb", "\r", "#", '\0"', "é😀", "x" * 70_000),
 ]
 
 
