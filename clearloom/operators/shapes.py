@@ -1,9 +1,9 @@
-"""Bringing tables to one shape and stacking them."""
+"""Reshaping, stacking and rejoining tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,11 @@ def side_by_side(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(join, tables)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` through a generator, so that the optimizer does not copy a costly value into filters and joins."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def conform(
     rows: DataFrame,
     schema: StructType,

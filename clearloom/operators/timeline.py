@@ -12,6 +12,8 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clearloom.operators.shapes import computed_once
+
 # The session setting for the fewest rows that are worth a slice of their own.
 SLICE_ROWS_SETTING = "spark.clearloom.timeline.minSliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -52,9 +54,8 @@ def scan(
 
     sliced = _assign_slices(rows.withColumns({"_key": key, "_position": position}), *hot_keys)
     # Rows lying exactly on a cut are all tied, so they need no window and can be scattered.
-    scattered = -F.pmod(F.hash(*rows.columns), F.lit(MAX_SLICES)) - 1
-    local = sliced.withColumn("_part", F.when(F.col("_on_cut"), scattered).otherwise(F.col("_slice")))
-    local = local.withColumns(_windowed([*keys, "_part"], order, running, previous, overall))
+    local = sliced.withColumn("_salt", F.when(F.col("_on_cut"), F.hash(*rows.columns)))
+    local = local.withColumns(_windowed([*keys, "_slice", "_salt"], order, running, previous, overall))
     carried = _carry(sliced.where(F.col("_hot_key").isNotNull()), running, previous, overall)
 
     merged = {name: F.coalesce(name, f"_before_{name}") for name in previous}
@@ -109,7 +110,7 @@ def forbidden_changes(
 
 
 def _windowed(
-    partition: Sequence[Column | str], order: Sequence[str], running: Measures, previous: Measures, overall: Measures
+    partition: Sequence[str], order: Sequence[str], running: Measures, previous: Measures, overall: Measures
 ) -> dict[str, Column]:
     ordered = Window.partitionBy(*partition).orderBy(*order)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -158,12 +159,9 @@ def _assign_slices(rows: DataFrame, cuts: DataFrame, longest: int) -> DataFrame:
     for step in (2**power for power in reversed(range(longest.bit_length()))):
         reached = F.get(own_cuts, passed + step - 1) <= position
         rows = rows.withColumn("_passed", passed + F.when(reached, step).otherwise(0))
+    rows = rows.withColumn("_on_cut", F.get(own_cuts, passed - 1).eqNullSafe(position)).drop("_cuts")
     first_slice = F.col("_hot_key") * (2 * longest + 1)
-    return (
-        rows.withColumn("_on_cut", F.get(own_cuts, passed - 1).eqNullSafe(position))
-        .withColumn("_slice", first_slice + 2 * passed - F.col("_on_cut").cast("int"))
-        .drop("_cuts", "_passed")
-    )
+    return computed_once(rows, "_slice", first_slice + 2 * passed - F.col("_on_cut").cast("int"))
 
 
 def _carry(hot: DataFrame, running: Measures, previous: Measures, overall: Measures) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clearloom.functions.rdf import IRI, RDF_TYPE, Term
 from clearloom.operators.patterns import Graph
-from clearloom.operators.shapes import union_all
+from clearloom.operators.shapes import computed_once, union_all
 from clearloom.sources.workspace import materialize
 
 
@@ -30,7 +30,7 @@ class Entities(Graph):
 
     @cached_property
     def _subjects(self) -> DataFrame:
-        return _computed_once(self.rows, "subject", self.subject).where("subject IS NOT NULL")
+        return computed_once(self.rows, "subject", self.subject).where("subject IS NOT NULL")
 
     def _statements(self, rows: DataFrame, predicate: str | None) -> DataFrame:
         stated = (
@@ -59,7 +59,7 @@ class UniqueEntities(Entities):
         sharing = sharing.groupBy("subject").agg(*(F.collect_set(value).alias(name) for name, value in objects.items()))
         for predicate, (name, value) in zip(predicates, objects.items()):
             is_minted = predicate != RDF_TYPE and self.properties[predicate].datatype == IRI
-            alone = _computed_once(alone, name, value) if is_minted else alone.withColumn(name, value)
+            alone = computed_once(alone, name, value) if is_minted else alone.withColumn(name, value)
             alone, sharing = alone.where(f"{name} IS NOT NULL"), sharing.withColumn(name, F.explode(name))
         return alone.select("subject", *objects).union(sharing)
 
@@ -85,8 +85,3 @@ class MappedGraph(Graph):
     def describe(self, predicates: Sequence[str]) -> DataFrame:
         found = [part.describe(predicates) for part in self.parts if part.properties.keys() >= set(predicates)]
         return union_all(found) if found else super().describe(predicates)
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that Spark does not compute it again inside later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from clearloom.operators.shapes import conform
 from clearloom.operators.versions import earliest, latest
-from clearloom.sources.versioned import Version, VersionedTable
+from clearloom.sources.versioned import PINNED, Version, VersionedTable
 
 # Changes count as few if they are stored in at most this many bytes and this share of the oldest version's.
 _FEW_CHANGES_BYTES, _FEW_CHANGES_SHARE = 64 * 2**20, 0.05
@@ -32,10 +32,10 @@ class KeyedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its first rows, one per key, unless it has been written before."""
         if not self.storage.versions():
-            self.storage.replace(conform(rows, self.schema))
+            self.storage.append(conform(rows, self.schema), PINNED)
 
     def starting_rows(self) -> DataFrame:
-        return self.storage.read(self.schema, [self.storage.first_version()])
+        return self.storage.read(self.schema, self.storage.pinned_versions())
 
     def merge(self, changes: DataFrame) -> None:
         """Write the batch, then fold it into the newest versions of comparable size.

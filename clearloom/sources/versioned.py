@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from clearloom.sources import paths
 from clearloom.sources.workspace import new_folder
 
+# The tag of a version that is still needed after it has been replaced.
+PINNED = "pinned"
+
 _FOLDER_NAME = re.compile(r"version=(\d+)_from_(\d+)(?:_(.+))?")
 
 
@@ -71,13 +74,13 @@ class VersionedTable:
                 through = version.since - 1
         return live[::-1]
 
-    def first_version(self) -> Version | None:
-        return next(filter(self._is_complete, self._listed()), None)
+    def pinned_versions(self) -> list[Version]:
+        return [version for version in self._listed() if version.tag == PINNED and self._is_complete(version)]
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and failed writes, which the storage's owner may remove once no reader needs them."""
-        live = self.versions()
-        return [self.folder(each) for each in self._listed() if live and each < live[-1] and each not in live]
+        needed = self.pinned_versions() + self.versions()
+        return [self.folder(each) for each in self._listed() if needed and each < needed[-1] and each not in needed]
 
     def folder(self, version: Version) -> str:
         return f"{self.path}/version={version.name}"

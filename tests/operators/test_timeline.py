@@ -60,6 +60,13 @@ def test_a_misleading_stand_in_changes_no_result(spark, rows):
     assert dict(values(next(results), "id", "count")) == dict(values(next(results), "id", "count"))
 
 
+def test_results_stay_exact_with_the_many_slices_of_a_large_cluster(spark, configure):
+    configure({SLICE_ROWS_SETTING: "2", "spark.sql.shuffle.partitions": "2000"})
+    one_key = spark.range(30_000).withColumn("key", F.lit("hot"))
+    result = scan(one_key, ["key"], ["id"], running={"place": F.lit(1)}, previous={"before": F.col("id")})
+    assert result.where("place = id + 1 AND before <=> nullif(id - 1, -1)").count() == 30_000
+
+
 @pytest.mark.parametrize("time", ["id", "0"], ids=["spread over time", "all at one instant"])
 def test_no_task_gets_all_of_a_hot_key(spark, configure, time):
     configure({SLICE_ROWS_SETTING: "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -58,7 +58,7 @@ def test_evolving_again_rewrites_no_file_and_repeats_no_row(spark, awkward_dir,
     assert_matches_spec(jobs.evolve_transaction_schema, evolved, awkward_dir)
     assert all(file.read_bytes() == content for file, content in files.items())
     stored = VersionedTable(spark, f"{tmp_path}/transactions")
-    assert "fraud_risk_score" not in stored.read(versions=[stored.first_version()]).columns
+    assert "fraud_risk_score" not in stored.read(versions=stored.versions()[:1]).columns
 
 
 def test_csv_exports_load_unchanged_unless_an_id_repeats(spark, awkward_dir, tmp_path, stream_options):

@@ -81,6 +81,16 @@ def test_a_small_merge_neither_rewrites_nor_shuffles_a_large_table(spark, stored
     keyed = KeyedTable(stored, large.schema, ["key"], ["revision"])
     keyed.start_from(large)
     keyed.merge(large.where("key = 7").withColumn("revision", F.lit(2)))
-    assert stored.versions()[0] == stored.first_version()
+    assert stored.versions()[:1] == stored.pinned_versions()
     assert "LeftAnti, BuildRight" in executed_plan(keyed.read())
     assert values(keyed.read().agg(F.count("*"), F.sum("revision"))) == [(50_000, 50_001)]
+
+
+def test_the_starting_rows_are_never_listed_as_obsolete(spark, stored):
+    first, second = (small_table(spark, [(1, revision)], "key int, revision int") for revision in (1, 2))
+    keyed = KeyedTable(stored, first.schema, ["key"], ["revision"])
+    keyed.start_from(first)
+    keyed.merge(second)
+    keyed.start_from(second)
+    assert len(stored.versions()) == len(stored.obsolete_folders()) == 1
+    assert (values(keyed.starting_rows()), values(keyed.read())) == ([(1, 1)], [(1, 2)])
