@@ -1,7 +1,7 @@
 """Jobs that act on events as they arrive.
 
-Those with windows or joins keep all state by default, so that their result is the same for any order of
-arrival. Give them a ``state_horizon`` when they are left running.
+A backlog is finite and may come in any order, so while catching up no event is late and all state is kept.
+A job that keeps running has no end, so if its state grows with the traffic it forgets after ``LIVE_HORIZON``.
 """
 
 from datetime import datetime, timedelta
@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearloom.clock import DEFAULT_AS_OF, HOUR, MINUTE, SECOND, midnight
+from clearloom.clock import DAY, DEFAULT_AS_OF, HOUR, MINUTE, SECOND, midnight
 from clearloom.functions.risk import risk_band
 from clearloom.functions.times import floor_time, shifted
 from clearloom.plans.fraud.model import OWN_FEATURES, FraudModel, with_own_features
@@ -22,6 +22,7 @@ from clearloom.streaming.lateness import drop_repeats, drop_stale
 from clearloom.streaming.live import decisions, windows
 from clearloom.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
+LIVE_HORIZON = 7 * DAY
 _PROMPTLY = 5 * SECOND
 
 
@@ -48,11 +49,12 @@ def velocity_alerts_stream(
     """Raise an alert in ``transactions.velocity_alerts`` once a customer pays too often in a clock hour.
 
     The alert is updated as the hour goes on. Payments loaded too late to act on are left to the batch report.
+    Left running, the job has a state horizon of seven days unless it is given another.
     """
     job = StreamJob(spark, "velocity-alerts", source, options, _PROMPTLY)
     payments = drop_stale(job.rows_of("payments"), "transaction_date", "created_at", stale_after)
     payments = payments.withColumn("transaction_hour", floor_time("transaction_date", HOUR))
-    alerts = windows.busy_hours(job.within_horizon(payments, "transaction_hour", HOUR), more_than)
+    alerts = windows.busy_hours(job.within_horizon(payments, "transaction_hour", HOUR, LIVE_HORIZON), more_than)
     table = job.merge(alerts, "transactions.velocity_alerts", windows.CUSTOMER_HOUR, ["transactions_per_hour"])
     job.run()
     return table.read()
@@ -68,11 +70,14 @@ def ingest_throughput_stream(spark: SparkSession, source: str, options: StreamOp
 
 
 def fraud_decisions_stream(spark: SparkSession, source: str, options: StreamOptions = CATCH_UP) -> DataFrame:
-    """Block or allow each transaction as soon as its score arrives, appending to ``risk_compliance.decisions``."""
+    """Block or allow each transaction as soon as its score arrives, appending to ``risk_compliance.decisions``.
+
+    Left running, the job has a state horizon of seven days unless it is given another.
+    """
     table = "risk_compliance.decisions"
     job = StreamJob(spark, "fraud-decisions", source, options, _PROMPTLY)
     transactions, scores = (
-        job.within_horizon(well_formed(job.messages(topic), topic), "published_at")
+        job.within_horizon(well_formed(job.messages(topic), topic), "published_at", when_live=LIVE_HORIZON)
         for topic in (TRANSACTIONS, RISK_SCORES)
     )
     job.append(decisions.decide(transactions, scores), table)

@@ -34,7 +34,8 @@ class StreamOptions:
         keep_running: commit at the job's own interval until stopped, instead of ending once caught up.
         batch_limit: the most files, or Kafka offsets, per micro-batch.
         state_horizon: lets windows and joins forget events this much older than the newest, and drop any
-            that arrive later still. Without it nothing is late and state is kept for good.
+            that arrive later still. Without it nothing is late, unless a job names a default of its own for
+            when it keeps running.
         table_format: the provider of append-only tables.
         namespace_prefix: put before every catalog namespace.
     """
@@ -72,12 +73,20 @@ class StreamJob:
     def rows_of(self, table: str) -> DataFrame:
         return stream_table(self._spark, self._source, table, self._options.batch_limit)
 
-    def within_horizon(self, rows: DataFrame, event_time: str, period: timedelta = timedelta()) -> DataFrame:
-        """Apply the state horizon, if any. Where ``event_time`` is the start of a ``period``, its end counts."""
+    def within_horizon(
+        self, rows: DataFrame, event_time: str, period: timedelta = timedelta(), when_live: timedelta | None = None
+    ) -> DataFrame:
+        """Apply the caller's state horizon or else, in a job that keeps running, the horizon ``when_live``.
+
+        Where ``event_time`` is the start of a ``period``, the horizon counts from the period's end.
+        """
         horizon = self._options.state_horizon
         if horizon is None and self._options.keep_running:
-            log.warning("Streaming job %s has no state horizon, so its state will keep growing", self._name)
-        return rows if horizon is None else with_grace(rows, event_time, horizon + period)
+            horizon = when_live
+        if horizon is None:
+            return rows
+        log.info("Streaming job %s drops events whose %s trails the newest by %s", self._name, event_time, horizon)
+        return with_grace(rows, event_time, horizon + period)
 
     def storage(self, table: str, partition_by: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self._spark, self.warehouse.location(table), partition_by)

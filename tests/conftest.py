@@ -18,6 +18,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -7,6 +7,8 @@ from random import Random
 import pytest
 
 from clearloom.clock import DAY, HOUR
+from clearloom.plans.churn import markets
+from clearloom.plans.compliance.jobs import suspicious_activity_filing
 from clearloom.plans.fraud import features, signals
 from clearloom.plans.history import states
 from clearloom.plans.market import feed_health
@@ -16,6 +18,7 @@ from clearloom.plans.payments import jobs as payments
 from clearloom.plans.scores.jobs import risky_merchants
 from clearloom.plans.settlement import jobs as settlement
 from clearloom.plans.settlement import payouts
+from clearloom.sources.tables import small_table
 from clearloom.sources.versioned import VersionedTable
 from tests.awkward import TICK
 from tests.comparison import assert_matches_spec
@@ -49,6 +52,38 @@ def test_fees_and_net_are_each_rounded_from_the_exact_value(spark):
     assert values(payout, "fees", "net_settlement") == [(Decimal("0.01"), Decimal("1.00"))]
 
 
+def test_a_filing_rests_on_the_score_history_as_known_at_the_time(spark, tmp_path):
+    histories = {"raised": (0.2, 0.95), "withdrawn": (0.95, 0.2), "small": (0.95, 0.95), "never": (0.9, 0.9)}
+    data_dir = write_tables(
+        tmp_path,
+        raw_transactions=[
+            {"transaction_id": case, "account_id": case, "amount": "4999.99" if case == "small" else -5000}
+            for case in histories
+        ],
+        fraud_scores=[
+            {"transaction_id": case, "fraud_score": score, "evaluated_at": time, "ingest_timestamp": time}
+            for case, scores in histories.items()
+            for score, time in zip((*scores, 0.99), (NOW - HOUR, NOW, NOW + TICK))
+        ],
+        account_updates=[],
+    )
+    cases = suspicious_activity_filing(spark, data_dir, NOW, target=str(tmp_path))
+    dispositions = dict(values(cases, "account_id", "disposition"))
+    assert dispositions == {"raised": "FILE", "withdrawn": "CLOSE", "small": "MONITOR"}
+    assert list(tmp_path.glob("suspicious_activity/*/quarter_start=2026-04-01/*.parquet"))
+
+
+def test_the_market_correlation_finds_a_planted_lag(spark):
+    draw, first_day = Random(0), NOW.date()
+    market = [("EURUSD", first_day + days * DAY, draw.random()) for days in range(60)]
+    churn = [(day + 2 * DAY, volatility + draw.gauss(0, 0.05)) for _, day, volatility in market]
+    found = markets.correlate(
+        small_table(spark, market, "currency_pair string, day date, volatility double"),
+        small_table(spark, churn, "day date, churn_risk double"),
+    )
+    assert values(found.where("correlation > 0.9 OR abs(t_statistic) > 4"), "lag_days", "day_count") == [(2, 60)]
+
+
 def test_delayed_payments_are_high_risk_only_on_request(spark):
     pending = ({"status": "pending", "transaction_date": NOW - age} for age in (2 * HOUR, 2 * HOUR + TICK))
     rows = table(spark, "payments", *pending, {"amount": 5000}, {"amount": "5000.01", "status": "failed"})

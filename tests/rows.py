@@ -114,8 +114,11 @@ def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Add one file of rows to each named table in a data folder."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pyarrow.parquet.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        # Spark ignores names that start with an underscore, so a running stream never sees half a file.
+        hidden = folder / f"{name}.parquet" / f"_{uuid.uuid4().hex}.parquet"
+        hidden.parent.mkdir(parents=True, exist_ok=True)
+        pyarrow.parquet.write_table(arrow_table(name, rows), hidden)
+        hidden.rename(hidden.with_name(hidden.name[1:]))
     return str(folder)
 
 

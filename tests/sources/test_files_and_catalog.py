@@ -36,6 +36,12 @@ def test_csv_round_trip_loses_nothing(spark, tricky, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), SCHEMA), tricky)
 
 
+def test_csv_from_another_system_may_have_its_own_line_ends_and_plain_times(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b'time,note\r\n2026-05-30 12:00:00,"a\r\nb"\r\n,""\r\n')
+    rows = read_csv(spark, str(tmp_path), "time timestamp, note string", line_separator="\r\n")
+    assert values(rows) == [(NOW, "a\r\nb"), (None, "")]
+
+
 @pytest.mark.parametrize("content", ["id,amount\n1,much\n", "id,amount\n1\n", "id,amount\n1,2,3\n", "amount,id\n1,2\n"])
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
     (tmp_path / "bad.csv").write_text(content)

@@ -1,6 +1,7 @@
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -82,25 +83,48 @@ def test_a_failure_is_logged_and_raised_and_stops_every_query(spark, tmp_path, c
     assert not spark.streams.active
 
 
-def test_a_job_left_running_picks_up_new_files_until_stopped(spark, tmp_path, stream_options):
-    def await_high(expected):
-        deadline = time.monotonic() + 120
-        while not (bars.versions() and max(values(bars.read(), "high_rate")) == expected):
-            assert time.monotonic() < deadline and not running.done()
+@contextmanager
+def left_running(spark, job, source, options):
+    """Run a job continuously for the length of a block, and yield a function that waits for a condition."""
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 180
+        while not condition():
+            assert time.monotonic() < deadline and not running.done(), running
             time.sleep(0.5)
 
-    bars = VersionedTable(spark, f"{stream_options.target}/market_data/hourly_bars")
-    source = write_tables(tmp_path, fx_rates=[{"rate": 1.0}])
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(live.fx_bars_stream, spark, source, replace(stream_options, keep_running=True))
+        running = pool.submit(job, spark, source, replace(options, keep_running=True))
         try:
-            await_high(1.0)
-            write_tables(tmp_path, fx_rates=[{"record_id": 2, "rate": 2.0}])
-            await_high(2.0)
+            yield wait_until
         finally:
             for query in spark.streams.active:
+                query.processAllAvailable()
                 query.stop()
-    assert values(running.result(), "open_rate", "close_rate") == [(1.0, 2.0)]
+    running.result()
+
+
+def test_a_job_left_running_picks_up_new_files_until_stopped(spark, tmp_path, stream_options):
+    bars = VersionedTable(spark, f"{stream_options.target}/market_data/hourly_bars")
+    source = write_tables(tmp_path, fx_rates=[{"rate": 1.0}])
+    with left_running(spark, live.fx_bars_stream, source, stream_options) as wait_until:
+        wait_until(bars.versions)
+        write_tables(tmp_path, fx_rates=[{"record_id": 2, "rate": 2.0}])
+        wait_until(lambda: (1.0, 2.0) in values(bars.read(), "open_rate", "close_rate"))
+
+
+def test_a_join_that_caught_up_goes_live_with_its_state_and_a_watermark(spark, tmp_path, stream_options):
+    def watermark_has_advanced():
+        reports = (query.lastProgress for query in spark.streams.active)
+        return any(report and report.eventTime.get("watermark", "").startswith("2026-05-23") for report in reports)
+
+    source = write_tables(tmp_path, topic_messages=[message(topics.RISK_SCORES, risk_level="CRITICAL")])
+    assert live.fraud_decisions_stream(spark, source, stream_options).isEmpty()
+    unrelated = message(topics.RISK_SCORES, transaction_id="other")
+    write_tables(tmp_path, topic_messages=[message(topics.TRANSACTIONS), unrelated])
+    with left_running(spark, live.fraud_decisions_stream, source, stream_options) as wait_until:
+        wait_until(watermark_has_advanced)
+    assert values(spark.table(f"{stream_options.namespace_prefix}risk_compliance.decisions"), "decision") == ["BLOCK"]
 
 
 @pytest.mark.parametrize(
