@@ -20,7 +20,8 @@ def kyc_expiring(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF + DAY, days: int = 30
 ) -> DataFrame:
     """Approved identity checks that need renewal soon or are overdue for it."""
-    return kyc.expiring(well_formed(read_table(spark, data_dir, "topic_messages"), KYC_VERDICTS), as_of, days)
+    messages = read_table(spark, data_dir, "topic_messages", spread=True)
+    return kyc.expiring(well_formed(messages, KYC_VERDICTS), as_of, days)
 
 
 def invalid_kyc_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

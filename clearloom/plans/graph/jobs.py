@@ -57,7 +57,7 @@ def transactions_graph(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Publish payments and counterparties as the transactions graph, with ``as_of`` as the ingestion time."""
-    tables = read_named_tables(spark, data_dir, "payments", "counterparties")
+    tables = read_named_tables(spark, data_dir, "payments", "counterparties", spread=True)
     return _publish_graph(spark, map_graphs(tables, scheme, as_of)[TRANSACTIONS], store)
 
 
@@ -69,7 +69,7 @@ def risk_graph(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Publish risk profiles as the risk graph, with ``as_of`` as the ingestion time."""
-    tables = read_named_tables(spark, data_dir, "risk_profiles")
+    tables = read_named_tables(spark, data_dir, "risk_profiles", spread=True)
     return _publish_graph(spark, map_graphs(tables, scheme, as_of)[RISK], store)
 
 
@@ -97,7 +97,7 @@ def graph_export(
     Replaces the earlier export, and returns the N-Triples lines.
     """
     target = target or new_folder(spark, "graph_export")
-    graphs = map_graphs(read_named_tables(spark, data_dir, *CORE_TABLES), scheme, as_of)
+    graphs = map_graphs(read_named_tables(spark, data_dir, *CORE_TABLES, spread=True), scheme, as_of)
     triples = {name: graph.triples() for name, graph in graphs.items()}
     writers = {"n_triples": write_n_triples, "turtle": write_turtle}
 
@@ -126,14 +126,14 @@ def ontology_conformance(
 
     ``declarations`` names a CSV file of predicate, domain and range to use in place of the shared ontology.
     """
-    graphs = open_graphs(spark, data_dir, store, *CORE_TABLES, "support_tickets").values()
+    graphs = open_graphs(spark, data_dir, store, *CORE_TABLES, "support_tickets", spread=True).values()
     triples, types = (union_all(graph.triples(predicate) for graph in graphs) for predicate in (None, RDF_TYPE))
     return ontology.violations(triples, types, ontology.read_declarations(spark, declarations))
 
 
 def graph_entity_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How many entities of each class, and triples about them, each graph holds."""
-    return questions.entity_counts(open_graphs(spark, data_dir, store, *CORE_TABLES))
+    return questions.entity_counts(open_graphs(spark, data_dir, store, *CORE_TABLES, spread=True))
 
 
 def graph_link_audit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -160,7 +160,7 @@ def account_payment_paths(spark: SparkSession, data_dir: str, store: str | None
 
 def graph_recent_payments(spark: SparkSession, data_dir: str, store: str | None = None, newest: int = 20) -> DataFrame:
     """Each debtor's newest payments, with their properties and source system."""
-    return questions.recent_payments(open_graphs(spark, data_dir, store, "payments"), newest)
+    return questions.recent_payments(open_graphs(spark, data_dir, store, "payments", spread=True), newest)
 
 
 def repeat_failures(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

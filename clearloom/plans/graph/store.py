@@ -56,10 +56,10 @@ def open_graph(spark: SparkSession, location: str) -> TripleTable:
     return TripleTable(VersionedTable(spark, location).read(TRIPLE_SCHEMA))
 
 
-def open_graphs(spark: SparkSession, data_dir: str, store: str | None, *tables: str) -> Graphs:
+def open_graphs(spark: SparkSession, data_dir: str, store: str | None, *tables: str, spread: bool = False) -> Graphs:
     """The graphs that hold the given tables' entities: from a store if one is named, else mapped on the fly."""
     if store is None:
-        return map_graphs(read_named_tables(spark, data_dir, *tables))
+        return map_graphs(read_named_tables(spark, data_dir, *tables, spread=spread))
     needed = (name for name, mapped in MAPPINGS.items() if any(table in mapped for table in tables))
     return {name: TripleStore(spark, store).graph(name) for name in needed}
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearloom.operators.shapes import stack
 from clearloom.plans.maintenance import layout, relational, transaction_files
-from clearloom.sources.tables import read_folder, read_tables
+from clearloom.sources.tables import read_folder, read_table
 from clearloom.sources.versioned import VersionedTable
 from clearloom.sources.warehouse import BY_BOOKING_DAY, Grain, Layout, open_warehouse
 from clearloom.sources.workspace import new_folder
@@ -13,7 +13,8 @@ from clearloom.sources.workspace import new_folder
 def evolve_transaction_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store transactions of old and new producers in ``<target>/transactions`` and read them under one schema."""
     table = VersionedTable(spark, f"{target or new_folder(spark, 'evolve')}/transactions")
-    evolved = transaction_files.evolve(*read_tables(spark, data_dir, "raw_transactions", "topic_messages"), table)
+    messages = read_table(spark, data_dir, "topic_messages", spread=True)
+    evolved = transaction_files.evolve(read_table(spark, data_dir, "raw_transactions"), messages, table)
     return evolved.select(
         "origin",
         "partition_id",

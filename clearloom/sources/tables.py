@@ -21,13 +21,16 @@ CATALOG_SCHEME = "catalog://"
 
 # A long backlog is committed in steps of this many files, so that a failure does not repeat all of it.
 FILES_PER_BATCH = 10_000
+_BYTES_WORTH_A_TASK = 256 * 2**10
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """An input table. Ask to ``spread`` it if much work per row comes before the first shuffle."""
     if data_dir.startswith(CATALOG_SCHEME):
         return _as_input(name, map(spark.read.table, _catalog_names(data_dir, name)))
-    if paths.exists(spark, f"{data_dir}/{name}.parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if paths.exists(spark, path := f"{data_dir}/{name}.parquet"):
+        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+        return _spread_single_file(rows, path) if spread else rows
     for tables in ([name], CATALOG_TABLES[name]):
         folders = [f"{data_dir}/{table.replace('.', '/')}" for table in tables]
         if paths.exists(spark, folders[0]):
@@ -39,8 +42,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFr
     return tuple(read_table(spark, data_dir, name) for name in names)
 
 
-def read_named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+def read_named_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = False) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name, spread) for name in names}
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,17 +52,19 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return table.read() if table.versions() else spark.read.parquet(folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, spread: bool = False
+) -> DataFrame:
     """The present and future rows of ``<name>.parquet``, or of a catalog table, as a stream."""
     # Without a long maxFileAge, a backfilled file over a week older than the newest would be skipped.
     reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH)
     if data_dir.startswith(CATALOG_SCHEME):
         return _as_input(name, map(reader.table, _catalog_names(data_dir, name)))
     path = f"{data_dir}/{name}.parquet"
-    if paths.is_file(spark, path):
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    return reader.schema(SCHEMAS[name]).parquet(path)
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    pattern = f"{data_dir}/{{{name}.parquet}}" if paths.is_file(spark, path) else path
+    rows = reader.schema(SCHEMAS[name]).parquet(pattern)
+    return _spread_single_file(rows, path) if spread else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -70,6 +75,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pyarrow.table(values), columns)
 
 
+def _spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a table that is one file, whose few row groups would leave most cores idle. Folders are left alone."""
+    spark = rows.sparkSession
+    if not paths.is_file(spark, path):
+        return rows
+    tasks = min(paths.size_in_bytes(spark, path) // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
 def _catalog_names(data_dir: str, name: str) -> list[str]:
     return [data_dir.removeprefix(CATALOG_SCHEME) + table for table in CATALOG_TABLES[name]]
 

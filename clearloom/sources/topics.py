@@ -122,7 +122,7 @@ def stream_messages(
     if source.startswith(KAFKA_SCHEME):
         options = kafka_options(source, [topic] if topic else TOPICS, batch_limit)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
-    messages = stream_table(spark, source, "topic_messages", batch_limit)
+    messages = stream_table(spark, source, "topic_messages", batch_limit, spread=True)
     return messages.where(F.col("topic") == topic.name) if topic else messages
 
 
