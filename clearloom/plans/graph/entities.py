@@ -42,13 +42,16 @@ class Entities(Graph):
         return triples.where("object IS NOT NULL")
 
 
+@dataclass(frozen=True, eq=False)
 class UniqueEntities(Entities):
     """Entities whose subject is minted from their table's unique id.
 
-    Only the few rows that spell one id in several ways share a subject. They are found by shuffling eight
-    bytes per row. Every other row is a whole entity, whose triples need neither deduplication nor joining.
+    Only the few rows that spell one id in several ways share a subject, and ``shared`` lists those subjects.
+    Every other row is a whole entity, whose triples need neither deduplication nor joining.
     """
 
+    shared: DataFrame
+
     def triples(self, predicate: str | None = None) -> DataFrame:
         alone, sharing = self._split
         return self._statements(alone, predicate).union(self._statements(sharing, predicate).distinct())
@@ -65,10 +68,17 @@ class UniqueEntities(Entities):
 
     @cached_property
     def _split(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that have a subject to themselves, and the rest. A hash collision only adds to the rest."""
+        """The rows that have a subject to themselves, and the rest."""
         hashed = self._subjects.withColumn("_hash", F.xxhash64("subject"))
-        repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
-        return hashed.join(repeated, "_hash", "left_anti"), hashed.join(repeated, "_hash", "left_semi")
+        return hashed.join(self.shared, "_hash", "left_anti"), hashed.join(self.shared, "_hash", "left_semi")
+
+
+def shared_subjects(rows: DataFrame, subject: Column) -> DataFrame:
+    """The hashes of the subjects that several rows have, found by shuffling eight bytes per row.
+
+    A hash collision lists a subject needlessly, which costs a little time and changes no result.
+    """
+    return materialize(rows.groupBy(F.xxhash64(subject).alias("_hash")).count().where("count > 1").drop("count"))
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,6 +1,6 @@
 """Which triples each relational table contributes to which domain's graph."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from clearloom.clock import DEFAULT_AS_OF
 from clearloom.functions.identity import DEFAULT_SCHEME, IriScheme
 from clearloom.functions.rdf import RDF_TYPE, Term, date_time, link, literal
-from clearloom.plans.graph.entities import Entities, MappedGraph, UniqueEntities
+from clearloom.parallel import for_each
+from clearloom.plans.graph.entities import Entities, MappedGraph, UniqueEntities, shared_subjects
 from clearloom.plans.graph.people import with_known_customer
 
 ACCOUNTS, TRANSACTIONS, RISK = "accounts", "transactions", "risk_compliance"
@@ -34,7 +35,7 @@ class Mapper:
 
     def accounts(self) -> Entities:
         """Only accounts with a registered owner: the domain that owns customers publishes no dangling links."""
-        owned = with_known_customer(self.tables["customer_accounts"], self.tables["customers"])
+        rows, subject = self.tables["customer_accounts"], self.scheme.entity("account", "account_id")
         properties = self._provenance(ACCOUNTS, "Account") | {
             "accountId": literal("account_id"),
             "accountBalance": literal("balance", "decimal"),
@@ -42,10 +43,12 @@ class Mapper:
             "accountType": literal("account_type"),
             "accountOwner": link(self.scheme.customer()),
         }
-        return UniqueEntities(ACCOUNTS, owned, self.scheme.entity("account", "account_id"), properties)
+        owned = with_known_customer(rows, self.tables["customers"])
+        return UniqueEntities(ACCOUNTS, owned, subject, properties, shared_subjects(rows, subject))
 
     def payments(self) -> Entities:
         """Links are minted from the payment's own keys, without a lookup, so they may dangle."""
+        rows, subject = self.tables["payments"], self.scheme.entity("transaction", "transaction_id")
         properties = self._provenance(TRANSACTIONS, "Transaction") | {
             "transactionId": literal("transaction_id"),
             "transactionAmount": literal("amount", "decimal"),
@@ -54,8 +57,7 @@ class Mapper:
             "transactionDebtor": link(self.scheme.customer()),
             "transactionCreditor": link(self.scheme.entity("counterparty", "counterparty_id")),
         }
-        subject = self.scheme.entity("transaction", "transaction_id")
-        return UniqueEntities(TRANSACTIONS, self.tables["payments"], subject, properties)
+        return UniqueEntities(TRANSACTIONS, rows, subject, properties, shared_subjects(rows, subject))
 
     def counterparties(self) -> Entities:
         properties = self._provenance(TRANSACTIONS, "Counterparty") | {
@@ -67,6 +69,7 @@ class Mapper:
         return Entities(TRANSACTIONS, self.tables["counterparties"], subject, properties)
 
     def risk_profiles(self) -> Entities:
+        rows, subject = self.tables["risk_profiles"], self.scheme.entity("risk-profile", "risk_id")
         properties = self._provenance(RISK, "RiskProfile") | {
             "riskProfileId": literal("risk_id"),
             "riskScore": literal("risk_score", "decimal"),
@@ -79,8 +82,7 @@ class Mapper:
             "reviewNotes": literal("review_notes"),
             "forCustomer": link(self.scheme.customer()),
         }
-        subject = self.scheme.entity("risk-profile", "risk_id")
-        return UniqueEntities(RISK, self.tables["risk_profiles"], subject, properties)
+        return UniqueEntities(RISK, rows, subject, properties, shared_subjects(rows, subject))
 
     def support_tickets(self) -> Entities:
         """Tickets carry only a customer id, so the keys behind the customer's IRI are looked up."""
@@ -102,20 +104,28 @@ class Mapper:
         }
 
 
+# The graph that each table's entities belong to, and how they are mapped.
 MAPPINGS = {
-    ACCOUNTS: {"customers": Mapper.customers, "customer_accounts": Mapper.accounts},
-    TRANSACTIONS: {"payments": Mapper.payments, "counterparties": Mapper.counterparties},
-    RISK: {"risk_profiles": Mapper.risk_profiles, "support_tickets": Mapper.support_tickets},
+    "customers": (ACCOUNTS, Mapper.customers),
+    "customer_accounts": (ACCOUNTS, Mapper.accounts),
+    "payments": (TRANSACTIONS, Mapper.payments),
+    "counterparties": (TRANSACTIONS, Mapper.counterparties),
+    "risk_profiles": (RISK, Mapper.risk_profiles),
+    "support_tickets": (RISK, Mapper.support_tickets),
 }
 
 
+def graph_names(tables: Collection[str]) -> list[str]:
+    return list(dict.fromkeys(graph for table, (graph, _) in MAPPINGS.items() if table in tables))
+
+
 def map_graphs(
     tables: Mapping[str, DataFrame], scheme: IriScheme = DEFAULT_SCHEME, ingested_at: datetime = DEFAULT_AS_OF
 ) -> dict[str, MappedGraph]:
     """The graphs, by name, that the given tables make up."""
-    mapper = Mapper(tables, scheme, ingested_at)
-    parts = {
-        graph: [mapping(mapper) for table, mapping in mappings.items() if table in tables]
-        for graph, mappings in MAPPINGS.items()
-    }
-    return {graph: MappedGraph(graph, mapped) for graph, mapped in parts.items() if mapped}
+    if not tables:
+        return {}
+    spark, mapper = next(iter(tables.values())).sparkSession, Mapper(tables, scheme, ingested_at)
+    mappings = [mapping for table, (_, mapping) in MAPPINGS.items() if table in tables]
+    parts = for_each(spark, mappings, lambda mapping: mapping(mapper)).values()
+    return {name: MappedGraph(name, [part for part in parts if part.graph == name]) for name in graph_names(tables)}

@@ -12,7 +12,7 @@ from clearloom.operators.joins import splittable_join
 from clearloom.operators.patterns import Graph, TripleTable
 from clearloom.operators.shapes import stack, union_all
 from clearloom.parallel import for_each
-from clearloom.plans.graph.mappings import MAPPINGS, map_graphs
+from clearloom.plans.graph.mappings import graph_names, map_graphs
 from clearloom.sources.tables import read_named_tables
 from clearloom.sources.versioned import VersionedTable
 
@@ -60,8 +60,7 @@ def open_graphs(spark: SparkSession, data_dir: str, store: str | None, *tables:
     """The graphs that hold the given tables' entities: from a store if one is named, else mapped on the fly."""
     if store is None:
         return map_graphs(read_named_tables(spark, data_dir, *tables, spread=spread))
-    needed = (name for name, mapped in MAPPINGS.items() if any(table in mapped for table in tables))
-    return {name: TripleStore(spark, store).graph(name) for name in needed}
+    return {name: TripleStore(spark, store).graph(name) for name in graph_names(tables)}
 
 
 def write_n_triples(triples: DataFrame, path: str, ontology: str) -> DataFrame:

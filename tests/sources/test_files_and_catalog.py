@@ -1,7 +1,9 @@
+import uuid
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -11,7 +13,8 @@ from clearloom.sources.tables import read_table, small_table, stream_table
 from clearloom.sources.warehouse import Layout, Warehouse
 from clearloom.sources.workspace import materialize, shared_root
 from tests.comparison import assert_same_rows
-from tests.rows import NOW, at, message, table, values
+from tests.plan_text import executed_plan
+from tests.rows import NOW, arrow_table, at, message, table, values, write_tables
 
 SCHEMA = "text string, amount decimal(15,2), time timestamp, last string"
 TEXTS = [
@@ -75,6 +78,16 @@ def test_replacing_moves_a_catalog_table_to_its_new_rows(spark, warehouse):
         assert warehouse.read("sales.numbers").count() == size
 
 
+def test_only_a_table_that_is_one_large_file_is_spread(spark, tmp_path):
+    rows = [{"customer_name": uuid.uuid4().hex} for _ in range(20_000)]
+    pyarrow.parquet.write_table(arrow_table("customers", rows), tmp_path / "customers.parquet")
+    folder = write_tables(tmp_path / "folder", customers=rows)
+    as_file, as_folder = (read_table(spark, path, "customers", spread=True) for path in (str(tmp_path), folder))
+    assert as_file.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
+    assert "Exchange" not in executed_plan(as_folder)
+    assert_same_rows(as_file, as_folder)
+
+
 def test_a_missing_table_is_an_error_for_batches_and_streams(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table payments"):
         read_table(spark, str(tmp_path), "payments")
