@@ -49,6 +49,9 @@ PLATFORM_POLICY = MaskingPolicy(
     roles={EXTERNAL_ANALYST},
 )
 
+# The roles inside the company, whose extracts are not masked.
+STAFF_ROLES = ("internal-analyst", "analyst", "fraud-team", "data-owner", "admin", "privacy-officer", *CARD_ROLES)
+
 # The masks that the owning domains require when their columns leave the platform, by role and column.
 EXTRACT_MASKS: dict[str, dict[str, Mask]] = {
     EXTERNAL_ANALYST: {
@@ -75,8 +78,12 @@ EXTRACT_MASKS: dict[str, dict[str, Mask]] = {
 
 
 def extract_masks(role: str) -> dict[str, Mask]:
-    """A role's masks for an extract. Only the payments team sees whole card numbers."""
-    return EXTRACT_MASKS.get(role, {}) | ({} if role in CARD_ROLES else {"card_number": masks.card_mask})
+    """A role's masks for an extract.
+
+    An unknown or misspelled role is treated as an outsider. Only the payments team sees whole card numbers.
+    """
+    own = {} if role in STAFF_ROLES else EXTRACT_MASKS.get(role, EXTRACT_MASKS[EXTERNAL_ANALYST])
+    return own if role in CARD_ROLES else own | {"card_number": masks.card_mask}
 
 
 def masked_columns(rows: DataFrame, column_masks: Mapping[str, Mask]) -> list[str]:

@@ -1,8 +1,8 @@
 """Publishing and querying the domains' graphs.
 
 Publishing jobs add to the triple store at ``store``, by default a new one in the shared work folder, and
-return the stored graph. Querying jobs read the ``store`` if given one, and otherwise map the tables in
-``data_dir`` on the fly.
+return the stored graph. A rerun with the same ``as_of`` adds nothing; another adds an ingestion time to every
+entity. Querying jobs read the ``store`` if given one, and otherwise map the tables in ``data_dir`` on the fly.
 """
 
 from datetime import datetime

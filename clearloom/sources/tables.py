@@ -1,8 +1,9 @@
 """Opening input tables.
 
 A ``data_dir`` is a folder that holds each table as ``<name>.parquet``, a file or a folder of files. It may
-also be the ``target`` of ingest, load, retention or erasure jobs, so that jobs can be chained. Or it is
-``catalog://``, followed by the namespace prefix if there is one, for the tables in Spark's catalog.
+also be the ``target`` of ingest, load, retention or erasure jobs, so that jobs can be chained; a table
+that was rewritten there wins over the original. Or it is ``catalog://``, followed by the namespace prefix
+if there is one, for the tables in Spark's catalog.
 """
 
 from collections.abc import Iterable, Sequence
@@ -28,13 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """An input table. Ask to ``spread`` it if much work per row comes before the first shuffle."""
     if data_dir.startswith(CATALOG_SCHEME):
         return _as_input(name, map(spark.read.table, _catalog_names(data_dir, name)))
+    rewritten = VersionedTable(spark, f"{data_dir}/{name}")
+    if versions := rewritten.versions():
+        return rewritten.read(StructType.fromDDL(SCHEMAS[name]), versions)
     if paths.exists(spark, path := f"{data_dir}/{name}.parquet"):
         rows = spark.read.schema(SCHEMAS[name]).parquet(path)
         return _spread_single_file(rows, path) if spread else rows
-    for tables in ([name], CATALOG_TABLES[name]):
-        folders = [f"{data_dir}/{table.replace('.', '/')}" for table in tables]
-        if paths.exists(spark, folders[0]):
-            return _as_input(name, (read_folder(spark, folder) for folder in folders))
+    folders = [f"{data_dir}/{table.replace('.', '/')}" for table in CATALOG_TABLES[name]]
+    if paths.exists(spark, folders[0]):
+        return _as_input(name, (read_folder(spark, folder) for folder in folders))
     raise FileNotFoundError(f"there is no table {name} in {data_dir}")
 
 

@@ -4,7 +4,7 @@ from clearloom.clock import DAY
 from clearloom.functions.masks import MASKED
 from clearloom.plans.governance import jobs, retention
 from clearloom.plans.governance.extracts import hand_out
-from clearloom.plans.governance.masking import PLATFORM_POLICY, MaskingPolicy, apply_masks
+from clearloom.plans.governance.masking import PLATFORM_POLICY, MaskingPolicy, apply_masks, extract_masks
 from clearloom.sources.schemas import LAKE_SCHEMAS
 from clearloom.sources.tables import read_table, small_table
 from clearloom.sources.versioned import VersionedTable
@@ -38,6 +38,11 @@ def test_extracts_mask_cards_by_role_and_leave_a_trail(spark, tmp_path):
     ]
 
 
+def test_a_misspelled_role_gets_no_more_than_an_outsider():
+    assert extract_masks("external_analysts") == extract_masks("external-analyst")
+    assert extract_masks("fraud-team").keys() == {"card_number"}
+
+
 def test_test_traffic_expires_early_and_fraud_evidence_late(spark):
     ages = {
         "test_kept": 30 * DAY,
@@ -73,7 +78,7 @@ def test_the_sweep_writes_what_it_reports_as_kept(spark, awkward_dir, tmp_path):
 
 def test_erasure_follows_a_person_across_spellings_and_logs_each_row(spark, tmp_path):
     data_dir = write_tables(
-        tmp_path / "data",
+        tmp_path,
         audit_log=[
             DELETION | {"request_id": "req_1", "subject_id": "cus_1"},
             DELETION | {"request_id": "req_2", "subject_id": "cus_1"},
@@ -96,7 +101,7 @@ def test_erasure_follows_a_person_across_spellings_and_logs_each_row(spark, tmp_
         customer_accounts=[],
     )
     jobs.erase_customers(spark, data_dir, target=str(tmp_path))
-    assert values(VersionedTable(spark, f"{tmp_path}/payments").read(), "transaction_id") == ["stays"]
+    assert values(read_table(spark, data_dir, "payments"), "transaction_id") == ["stays"]
     log = VersionedTable(spark, f"{tmp_path}/deletion_log").read()
     assert sorted(values(log, "table_name", "row_id", "request_id")) == [
         ("customers", "cus_1", "req_1"),
@@ -105,7 +110,7 @@ def test_erasure_follows_a_person_across_spellings_and_logs_each_row(spark, tmp_
         ("payments", "gone", "req_1"),
         *[("support_tickets", "t", "req_1")] * 2,
     ]
-    assert read_table(spark, data_dir, "payments").count() == 2
+    assert spark.read.parquet(f"{data_dir}/payments.parquet").count() == 2
 
 
 def test_impact_of_one_named_table(spark, tmp_path):
