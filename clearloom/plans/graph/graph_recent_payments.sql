@@ -1,8 +1,10 @@
 -- uses: keyed_payments
 SELECT *, 'transactions' AS source_system
 FROM (
-    SELECT DISTINCT a.customer, payment, b.amount, c.status, d.transaction_date
-    FROM keyed_payments a JOIN keyed_payments b USING (payment) JOIN keyed_payments c USING (payment)
-        JOIN keyed_payments d USING (payment)
+    SELECT customer, payment, amount, status, transaction_date
+    FROM (SELECT DISTINCT payment, customer FROM keyed_payments)
+        JOIN (SELECT DISTINCT payment, amount FROM keyed_payments) USING (payment)
+        JOIN (SELECT DISTINCT payment, status FROM keyed_payments) USING (payment)
+        JOIN (SELECT DISTINCT payment, transaction_date FROM keyed_payments) USING (payment)
 )
 QUALIFY row_number() OVER (PARTITION BY customer ORDER BY transaction_date DESC, payment, status, amount) <= 20

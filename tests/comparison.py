@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
 import math
+import tempfile
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -14,7 +16,9 @@ from clearloom.specs import spec_for
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
-    connection = duckdb.connect()
+    # By default DuckDB spills into the working directory, which is the repository.
+    spill_dir = Path(tempfile.gettempdir(), f"duckdb-{uuid.uuid4().hex}")
+    connection = duckdb.connect(config={"temp_directory": str(spill_dir)})
     connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
