@@ -12,6 +12,9 @@ from clearloom.operators.patterns import Graph
 from clearloom.operators.shapes import computed_once, union_all
 from clearloom.sources.workspace import materialize
 
+# The most rows of one subject whose values may be gathered into arrays.
+MAX_GATHERED_ROWS = 1000
+
 
 @dataclass(frozen=True, eq=False)
 class Entities(Graph):
@@ -57,14 +60,27 @@ class UniqueEntities(Entities):
         return self._statements(alone, predicate).union(self._statements(sharing, predicate).distinct())
 
     def describe(self, predicates: Sequence[str]) -> DataFrame:
-        alone, sharing = self._split
+        alone, _ = self._split
         objects = {f"object_{place}": self.properties[name].lexical for place, name in enumerate(predicates)}
-        sharing = sharing.groupBy("subject").agg(*(F.collect_set(value).alias(name) for name, value in objects.items()))
         for predicate, (name, value) in zip(predicates, objects.items()):
             is_minted = predicate != RDF_TYPE and self.properties[predicate].datatype == IRI
             alone = computed_once(alone, name, value) if is_minted else alone.withColumn(name, value)
-            alone, sharing = alone.where(f"{name} IS NOT NULL"), sharing.withColumn(name, F.explode(name))
-        return alone.select("subject", *objects).union(sharing)
+            alone = alone.where(f"{name} IS NOT NULL")
+        return alone.select("subject", *objects).union(self._describe_shared(predicates, objects))
+
+    def _describe_shared(self, predicates: Sequence[str], objects: Mapping[str, Column]) -> DataFrame:
+        """One aggregation if every shared subject is known to be small; otherwise joins, which Spark can split."""
+        _, sharing = self._split
+        if self._has_crowded_subject:
+            return Entities(self.graph, sharing, F.col("subject"), self.properties).describe(predicates)
+        sharing = sharing.groupBy("subject").agg(*(F.collect_set(value).alias(name) for name, value in objects.items()))
+        for name in objects:
+            sharing = sharing.withColumn(name, F.explode(name))
+        return sharing
+
+    @cached_property
+    def _has_crowded_subject(self) -> bool:
+        return not self.shared.where(F.col("count") > MAX_GATHERED_ROWS).isEmpty()
 
     @cached_property
     def _split(self) -> tuple[DataFrame, DataFrame]:
@@ -74,11 +90,11 @@ class UniqueEntities(Entities):
 
 
 def shared_subjects(rows: DataFrame, subject: Column) -> DataFrame:
-    """The hashes of the subjects that several rows have, found by shuffling eight bytes per row.
+    """The hash and row ``count`` of each subject that several rows have, found without shuffling any text.
 
     A hash collision lists a subject needlessly, which costs a little time and changes no result.
     """
-    return materialize(rows.groupBy(F.xxhash64(subject).alias("_hash")).count().where("count > 1").drop("count"))
+    return materialize(rows.groupBy(F.xxhash64(subject).alias("_hash")).count().where("count > 1"))
 
 
 @dataclass(frozen=True, eq=False)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clearloom.functions.numbers import MONEY_TOTAL
 from clearloom.plans.payments.parties import CUSTOMER
+from clearloom.streaming.lateness import first_appearances
 
 THROUGHPUT_WINDOW_SECONDS = 300
 MAX_ERROR_RATIO = 0.005
@@ -34,7 +35,7 @@ def busy_hours(payments: DataFrame, more_than: int) -> DataFrame:
     Streams cannot count distinct values, and a set per hour would grow without bound for a hot customer.
     So a payee's first appearance in the hour becomes an event of its own, and those events are counted.
     """
-    new_payees = payments.select(*CUSTOMER_HOUR, "counterparty_id").dropDuplicates()
+    new_payees = first_appearances(payments, [*CUSTOMER_HOUR, "counterparty_id"], "transaction_id")
     return (
         payments.select(*CUSTOMER_HOUR, "amount")
         .unionByName(new_payees, allowMissingColumns=True)
