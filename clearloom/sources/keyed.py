@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +71,17 @@ class KeyedTable:
         )
         return self._winners(changes.unionByName(touched)).unionByName(untouched)
 
+    def read_with_actions(self, is_change: Column) -> DataFrame:
+        """``read`` with each row's ``merge_action`` since the starting rows: kept, updated or inserted.
+
+        ``is_change``, which is never null, tells merged rows from starting rows. Only they are looked up
+        among the starting keys, so the bulk of the table bypasses the join.
+        """
+        rows = self.read()
+        started_with = self.starting_rows().select(*self.keys, F.lit("updated").alias("merge_action"))
+        changed = rows.where(is_change).join(started_with, list(self.keys), "left").fillna({"merge_action": "inserted"})
+        return rows.where(~is_change).withColumn("merge_action", F.lit("kept")).unionByName(changed)
+
     def as_sql(self) -> str:
         """A query for the present content, from which a catalog view can be made."""
         folders = [self.storage.folder(version) for version in self.storage.versions() if self._has_files(version)]

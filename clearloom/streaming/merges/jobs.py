@@ -32,10 +32,7 @@ def merge_transactions(
         changes, "transactions.current_transactions", ["transaction_id"], PUBLICATION_ORDER, starting_rows=lake
     )
     job.run()
-    started_with = table.starting_rows().select("transaction_id", F.lit(True).alias("existed"))
-    action = F.when(F.col("published_at").isNull(), "kept").when(F.col("existed"), "updated").otherwise("inserted")
-    merged = table.read().join(started_with, "transaction_id", "left")
-    return merged.select(*TRANSACTIONS.columns, action.alias("merge_action"))
+    return table.read_with_actions(F.col("published_at").isNotNull()).select(*TRANSACTIONS.columns, "merge_action")
 
 
 def upsert_accounts(

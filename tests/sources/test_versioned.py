@@ -94,3 +94,12 @@ def test_the_starting_rows_are_never_listed_as_obsolete(spark, stored):
     keyed.start_from(second)
     assert len(stored.versions()) == len(stored.obsolete_folders()) == 1
     assert (values(keyed.starting_rows()), values(keyed.read())) == ([(1, 1)], [(1, 2)])
+
+
+def test_each_row_is_reported_as_kept_updated_or_inserted(spark, stored):
+    first = small_table(spark, [(1, None), (2, None)], "key int, revision int")
+    keyed = KeyedTable(stored, first.schema, ["key"], ["revision"])
+    keyed.start_from(first)
+    keyed.merge(small_table(spark, [(2, 1), (3, 1), (3, 2)], "key int, revision int"))
+    actions = values(keyed.read_with_actions(F.col("revision").isNotNull()))
+    assert sorted(actions) == [(1, None, "kept"), (2, 1, "updated"), (3, 2, "inserted")]
