@@ -13,7 +13,8 @@ from clearloom.sources.tables import read_table
 
 def fx_volatility(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """How much each currency pair's rate varied over the last full days."""
-    return prices.volatility(ticks(read_table(spark, data_dir, "fx_rates")), midnight(as_of, days), midnight(as_of))
+    start = midnight(as_of, days)
+    return prices.volatility(ticks(read_table(spark, data_dir, "fx_rates", since=start)), start, midnight(as_of))
 
 
 def fx_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,8 @@ def fx_large_moves(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, above: float = 0.02
 ) -> DataFrame:
     """The hours since the start of yesterday in which a pair moved sharply."""
-    recent = read_table(spark, data_dir, "fx_rates").where(F.col("tick_time") > midnight(as_of, 1))
+    yesterday = midnight(as_of, 1)
+    recent = read_table(spark, data_dir, "fx_rates", since=yesterday).where(F.col("tick_time") > yesterday)
     return prices.large_moves(prices.bars(ticks(recent)), above)
 
 

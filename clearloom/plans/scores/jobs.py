@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearloom.clock import DEFAULT_AS_OF, midnight, previous_month
+from clearloom.clock import DAY, DEFAULT_AS_OF, midnight, previous_month
 from clearloom.plans.scores import reports
 from clearloom.sources.tables import read_table, read_tables
 from clearloom.sources.versioned import publish
@@ -31,8 +31,10 @@ def fraud_analysis_export(
 
 def fraud_decisions(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Block or allow each of the past week's transactions, by a score from the past 30 days."""
-    transactions, scores = read_tables(spark, data_dir, "raw_transactions", "fraud_scores")
-    return reports.decisions(transactions, scores, midnight(as_of, 7), midnight(as_of, 30))
+    evaluated_after = midnight(as_of, 30)
+    transactions = read_table(spark, data_dir, "raw_transactions")
+    scores = read_table(spark, data_dir, "fraud_scores", since=evaluated_after)
+    return reports.decisions(transactions, scores, midnight(as_of, 7), evaluated_after)
 
 
 def fraud_audit(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, above: float = 0.9) -> DataFrame:
@@ -43,12 +45,12 @@ def fraud_audit(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS
 
 def daily_risk_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """How many of today's scored transactions are high or critical risk."""
-    return reports.day_summary(read_table(spark, data_dir, "fraud_scores"), as_of)
+    return reports.day_summary(read_table(spark, data_dir, "fraud_scores", since=midnight(as_of)), as_of)
 
 
 def score_distribution(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """How often each fraud score and level was given in the past 24 hours."""
-    return reports.distribution(read_table(spark, data_dir, "fraud_scores"), as_of)
+    return reports.distribution(read_table(spark, data_dir, "fraud_scores", since=as_of - DAY), as_of)
 
 
 def risky_merchants(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

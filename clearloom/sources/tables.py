@@ -7,6 +7,7 @@ if there is one, for the tables in Spark's catalog.
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from clearloom.operators.shapes import conform, side_by_side
 from clearloom.sources import paths
 from clearloom.sources.schemas import CATALOG_TABLES, SCHEMAS
 from clearloom.sources.versioned import VersionedTable
+from clearloom.sources.warehouse import BY_EVALUATION_DAY, BY_TICK_HOUR
 
 CATALOG_SCHEME = "catalog://"
 
@@ -24,20 +26,37 @@ CATALOG_SCHEME = "catalog://"
 FILES_PER_BATCH = 10_000
 _BYTES_WORTH_A_TASK = 256 * 2**10
 
+# The tables that may be cut off by event time before their versions are resolved, and how ingest stores them.
+# Transactions may not: a correction can move a booking to an earlier day, and the cut would revive the old version.
+_TIME_SERIES = {"fraud_scores": BY_EVALUATION_DAY, "fx_rates": BY_TICK_HOUR}
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, since: datetime | None = None
+) -> DataFrame:
+    """An input table.
+
+    Args:
+        spread: ask for this if much work per row comes before the first shuffle.
+        since: for scores and quotes, the earliest event time wanted. Earlier days' folders are not opened.
+    """
+    if since and name not in _TIME_SERIES:
+        raise ValueError(f"{name} cannot be cut off by event time")
+
+    def recent(stored: DataFrame) -> DataFrame:
+        return _TIME_SERIES[name].since(stored, since) if since else stored
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """An input table. Ask to ``spread`` it if much work per row comes before the first shuffle."""
     if data_dir.startswith(CATALOG_SCHEME):
-        return _as_input(name, map(spark.read.table, _catalog_names(data_dir, name)))
+        return _as_input(name, (recent(spark.read.table(table)) for table in _catalog_names(data_dir, name)))
     rewritten = VersionedTable(spark, f"{data_dir}/{name}")
     if versions := rewritten.versions():
-        return rewritten.read(StructType.fromDDL(SCHEMAS[name]), versions)
+        return recent(rewritten.read(StructType.fromDDL(SCHEMAS[name]), versions))
     if paths.exists(spark, path := f"{data_dir}/{name}.parquet"):
-        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+        rows = recent(spark.read.schema(SCHEMAS[name]).parquet(path))
         return _spread_single_file(rows, path) if spread else rows
     folders = [f"{data_dir}/{table.replace('.', '/')}" for table in CATALOG_TABLES[name]]
     if paths.exists(spark, folders[0]):
-        return _as_input(name, (read_folder(spark, folder) for folder in folders))
+        return _as_input(name, (recent(read_folder(spark, folder)) for folder in folders))
     raise FileNotFoundError(f"there is no table {name} in {data_dir}")
 
 

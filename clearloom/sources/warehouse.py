@@ -3,20 +3,21 @@
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearloom.functions.times import utc_clock, utc_day
+from clearloom.functions.times import Instant, utc_clock, utc_day
 from clearloom.sources import paths
 from clearloom.sources.versioned import VersionedTable
 from clearloom.sources.workspace import new_folder
 
 Grain = Literal["year", "month", "day", "hour"]
 
-_GRAINS: dict[Grain, Callable[[str], Column]] = {
+_GRAINS: dict[Grain, Callable[[Instant], Column]] = {
     "year": lambda time: F.year(utc_day(time)),
     "month": lambda time: F.trunc(utc_day(time), "month"),
     "day": utc_day,
@@ -39,6 +40,17 @@ class Layout:
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: _GRAINS[grain](self.time) for name, grain in self.partitions.items()})
 
+    def since(self, stored: DataFrame, start: datetime) -> DataFrame:
+        """The rows whose time is ``start`` or later, without opening the folders of earlier periods.
+
+        Spark cannot tell that partition columns derive from the time, so those that ``stored`` has get the
+        bound as well. The hour does not, because it starts over every day.
+        """
+        for name, grain in self.partitions.items():
+            if grain != "hour" and name in stored.columns:
+                stored = stored.where(F.col(name) >= _GRAINS[grain](start))
+        return stored.where(F.col(self.time) >= start)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Rows ready to write: small partitions gathered into one file, large ones split over many tasks."""
         balanced = self.with_partition_columns(rows).hint("rebalance", *map(F.col, self.partitions))
@@ -48,6 +60,8 @@ class Layout:
 
 
 BY_BOOKING_DAY = Layout("booking_timestamp", {"booking_day": "day"}, sort_by=("account_id",))
+BY_EVALUATION_DAY = Layout("evaluated_at", {"evaluated_day": "day"})
+BY_TICK_HOUR = Layout("tick_time", {"tick_day": "day", "tick_hour": "hour"})
 
 
 @dataclass(frozen=True)

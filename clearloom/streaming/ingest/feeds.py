@@ -13,7 +13,7 @@ from clearloom.operators.shapes import side_by_side
 from clearloom.plans.quality import rulebook
 from clearloom.sources import topics
 from clearloom.sources.topics import ENVELOPE, MESSAGE_POSITION, Topic, decode
-from clearloom.sources.warehouse import BY_BOOKING_DAY, Layout
+from clearloom.sources.warehouse import BY_BOOKING_DAY, BY_EVALUATION_DAY, BY_TICK_HOUR, Layout
 from clearloom.streaming.runner import StreamJob, StreamOptions
 
 BY_PUBLICATION_DAY = Layout("published_at", {"published_day": "day"})
@@ -84,7 +84,7 @@ RISK_SCORES = Feed(
         Destination(
             "risk_compliance.fraud_scores",
             ("transaction_id", "account_id", "fraud_score", "risk_level", "evaluated_at"),
-            Layout("evaluated_at", {"evaluated_day": "day"}),
+            BY_EVALUATION_DAY,
         ),
         Destination(
             "risk_compliance.kyc_verdicts",
@@ -112,7 +112,7 @@ FX_RATES = Feed(
         Destination(
             "market_data.fx_rates",
             ("currency_pair", "rate", "tick_time", "rate_source"),
-            Layout("tick_time", {"tick_day": "day", "tick_hour": "hour"}),
+            BY_TICK_HOUR,
             sources={"tick_time": "timestamp", "rate_source": "source"},
         )
     ],
