@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from clearloom.functions import ColumnOrName
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows of each key in the given order.
 
     Spark plans this as a partial and a final ``WindowGroupLimit``: every input task cuts each key to
-    ``count`` rows before the shuffle, so a hot key never gathers in one task. That holds for counts up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).
+    ``count`` rows before the shuffle, so a hot key never gathers in one task. For counts above
+    ``GROUP_LIMIT_SETTING`` (1000 by default) Spark does not, and a shuffle of its own makes the same cut.
     """
+    if count > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        rows = _first_rows(rows.withColumn("_task", F.spark_partition_id()), [*keys, "_task"], order, count)
+    return _first_rows(rows.drop("_task"), keys, order, count)
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
@@ -38,18 +46,22 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], where: Co
     return top_per_key(rows.where(F.col(order[0]) >= oldest_match), keys, newest_first, 1).where(where)
 
 
-def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def diff(before: DataFrame, after: DataFrame, keys: Sequence[str], is_removal: Column | None = None) -> DataFrame:
     """The keys on which two states, each with one row per key, differ. Two nulls are equal.
 
     Returns the keys, the other columns as the structs ``old`` and ``new`` (null where a state lacks the
     key) and ``change_type``: added, removed or changed.
+
+    Given ``is_removal``, ``after`` need not be a whole state. It is the last write of each key written since
+    ``before``: a key that it lacks is unchanged, and a write that meets ``is_removal`` deletes its key.
     """
-    values = F.struct(*(name for name in after.columns if name not in keys))
+    values = F.struct(*(name for name in before.columns if name not in keys))
+    new_values, how = (values, "full") if is_removal is None else (F.when(~is_removal, values), "right")
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
         before.select(*keys, values.alias("old"))
-        .join(after.select(*keys, values.alias("new")), list(keys), "full")
+        .join(after.select(*keys, new_values.alias("new")), list(keys), how)
         .where(~old.eqNullSafe(new))
         .withColumn("change_type", change)
     )

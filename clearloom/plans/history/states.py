@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clearloom.functions.numbers import or_zero
 from clearloom.functions.times import elapsed
 from clearloom.operators.timeline import scan
-from clearloom.operators.versions import diff
-from clearloom.sources.lake import committed_by, current_transactions
+from clearloom.operators.versions import diff, latest
+from clearloom.sources.lake import TRANSACTION_ORDER, committed_by, current_transactions
 from clearloom.sources.schemas import TRANSACTION_COLUMNS
 from clearloom.sources.workspace import materialize
 
@@ -19,10 +19,13 @@ def state_at(raw_transactions: DataFrame, moment: datetime) -> DataFrame:
 
 
 def changes_since(raw_transactions: DataFrame, moment: datetime) -> DataFrame:
-    """The transactions that differ between a past state and the present. A change that was undone is none."""
+    """The transactions that differ between a past state and the present. A change that was undone is none.
+
+    Only a transaction committed again since can differ, so each version is shuffled for just one side.
+    """
     before = state_at(raw_transactions, moment).select(*TRANSACTION_COLUMNS)
-    after = current_transactions(raw_transactions).select(*TRANSACTION_COLUMNS)
-    return diff(before, after, ["transaction_id"]).select(
+    written = latest(raw_transactions.where(F.col("ingest_timestamp") > moment), ["transaction_id"], TRANSACTION_ORDER)
+    return diff(before, written, ["transaction_id"], is_removal=F.col("is_deleted")).select(
         "transaction_id",
         "change_type",
         *(F.col(side)[name].alias(f"{side}_{name}") for name in ("amount", "status") for side in ("old", "new")),

@@ -25,6 +25,24 @@ def test_each_key_is_cut_before_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* 100, Partial", plan)
 
 
+def test_a_count_beyond_the_planned_limit_is_still_cut_per_task_and_exact(spark):
+    rows = spark.range(0, 20_000, numPartitions=4).withColumn("key", F.col("id") >= 10)
+    top = top_per_key(rows, ["key"], [F.desc("id")], 1500)
+    assert top.columns == rows.columns
+    assert sorted(values(top, "id")) == [*range(10), *range(18_500, 20_000)]
+    assert re.search(r"Exchange hashpartitioning\(key#\d+, _task", executed_plan(top))
+
+
+def test_diff_against_only_the_later_writes(spark):
+    stored = [(key, 1) for key in ("untouched", "rewritten", "changed", "removed")]
+    writes = [("rewritten", 1, False), ("changed", None, False), ("added", None, False)]
+    writes += [("removed", 1, True), ("never stored", 1, True)]
+    before = small_table(spark, stored, "key string, value int")
+    written = small_table(spark, writes, "key string, value int, deletes boolean")
+    changes = dict(values(diff(before, written, ["key"], F.col("deletes")), "key", "change_type"))
+    assert changes == {kind: kind for kind in ("added", "changed", "removed")}
+
+
 def test_diff_treats_nulls_as_equal_and_as_different_from_absence(spark):
     before = small_table(spark, [("same", None), ("changed", None), ("removed", None)], "key string, value int")
     after = small_table(spark, [("same", None), ("changed", 1), ("added", None)], "key string, value int")
