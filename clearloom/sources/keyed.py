@@ -13,6 +13,8 @@ from clearloom.sources.versioned import PINNED, Version, VersionedTable
 
 # Changes count as few if they are stored in at most this many bytes and this share of the oldest version's.
 _FEW_CHANGES_BYTES, _FEW_CHANGES_SHARE = 64 * 2**20, 0.05
+# Stored keys may be highly compressed, so their size in memory is measured before they are broadcast.
+MAX_BROADCAST_BYTES, _OVERHEAD_BYTES_PER_KEY = 128 * 2**20, 64
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class KeyedTable:
             return settled
         changes = self.storage.read(self.schema, newer)
         few = min(_FEW_CHANGES_BYTES, _FEW_CHANGES_SHARE * self.storage.size_in_bytes(oldest))
-        if sum(map(self.storage.size_in_bytes, newer)) > few:
+        if sum(map(self.storage.size_in_bytes, newer)) > few or self._key_bytes(changes) > MAX_BROADCAST_BYTES:
             return self._winners(settled.union(changes))
         touched, untouched = (
             settled.join(F.broadcast(changes.select(*self.keys)), list(self.keys), how)
@@ -94,6 +96,10 @@ class KeyedTable:
         place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {ranking})"
         return f"SELECT {columns} FROM (SELECT *, {place} AS _place FROM ({stored})) WHERE _place = 1"
 
+    def _key_bytes(self, rows: DataFrame) -> int:
+        lengths = (F.octet_length(F.col(name).cast("string")) for name in self.keys)
+        return rows.agg(F.sum(sum(lengths, F.lit(_OVERHEAD_BYTES_PER_KEY)))).first()[0] or 0
+
     def _has_files(self, version: Version) -> bool:
         """A partitioned write of no rows leaves no file from which a view could learn the schema."""
         return not self.storage.partition_by or bool(self.storage.read(self.schema, [version]).inputFiles())

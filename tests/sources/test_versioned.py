@@ -103,3 +103,14 @@ def test_each_row_is_reported_as_kept_updated_or_inserted(spark, stored):
     keyed.merge(small_table(spark, [(2, 1), (3, 1), (3, 2)], "key int, revision int"))
     actions = values(keyed.read_with_actions(F.col("revision").isNotNull()))
     assert sorted(actions) == [(1, None, "kept"), (2, 1, "updated"), (3, 2, "inserted")]
+
+
+def test_keys_that_are_small_only_when_compressed_are_not_broadcast(spark, stored, monkeypatch):
+    monkeypatch.setattr("clearloom.sources.keyed.MAX_BROADCAST_BYTES", 10_000)
+    large = spark.range(50_000).selectExpr("md5(string(id)) AS key", "1 AS revision")
+    keyed = KeyedTable(stored, large.schema, ["key"], ["revision"])
+    keyed.start_from(large)
+    keyed.merge(small_table(spark, [("k" * 20_000, 2)], "key string, revision int"))
+    assert stored.size_in_bytes(stored.versions()[-1]) < 10_000
+    assert "Broadcast" not in executed_plan(keyed.read())
+    assert values(keyed.read().agg(F.count("*"), F.sum("revision"))) == [(50_001, 50_002)]
