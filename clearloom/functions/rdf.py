@@ -28,10 +28,16 @@ _LITERAL_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}
 
 
 class Term(NamedTuple):
-    """The object of a triple: its text, and ``IRI`` or an XSD type."""
+    """The object of a triple: its text, ``IRI`` or an XSD type, and whether it is the same in every row."""
 
     lexical: Column
     datatype: str
+    is_constant: bool = False
+
+
+def constant(term: Term) -> Term:
+    """Mark a term that reads no column and is not null."""
+    return term._replace(is_constant=True)
 
 
 def link(iri: Column) -> Term:

@@ -93,5 +93,5 @@ def churn_market_correlation(
     """How closely customers' daily churn risk follows each currency pair's volatility, at lags of a few days."""
     period = midnight(as_of, days), midnight(as_of)
     churn_risk = markets.daily_churn_risk(open_graphs(spark, data_dir, store, *_WITH_TICKETS), *period)
-    volatility = markets.daily_volatility(ticks(read_table(spark, data_dir, "fx_rates")), *period)
+    volatility = markets.daily_volatility(ticks(read_table(spark, data_dir, "fx_rates", since=period[0])), *period)
     return markets.correlate(volatility, churn_risk, max_lag_days)

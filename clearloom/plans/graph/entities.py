@@ -31,6 +31,14 @@ class Entities(Graph):
     def triples(self, predicate: str | None = None) -> DataFrame:
         return self._statements(self._subjects, predicate).distinct()
 
+    def describe(self, predicates: Sequence[str]) -> DataFrame:
+        """Only the properties that vary are joined. Constant ones, such as the class, are filled in."""
+        terms = [self.properties[name] for name in predicates]
+        varying = [place for place, term in enumerate(terms) if not term.is_constant] or [0]
+        joined = {place: F.col(f"object_{number}") for number, place in enumerate(varying)}
+        objects = (joined.get(place, term.lexical).alias(f"object_{place}") for place, term in enumerate(terms))
+        return super().describe([predicates[place] for place in varying]).select("subject", *objects)
+
     @cached_property
     def _subjects(self) -> DataFrame:
         return computed_once(self.rows, "subject", self.subject).where("subject IS NOT NULL")
@@ -38,7 +46,7 @@ class Entities(Graph):
     def _statements(self, rows: DataFrame, predicate: str | None) -> DataFrame:
         stated = (
             F.struct(F.lit(name).alias("predicate"), text.alias("object"), F.lit(datatype).alias("datatype"))
-            for name, (text, datatype) in self.properties.items()
+            for name, (text, datatype, _) in self.properties.items()
             if predicate in (None, name)
         )
         triples = rows.select(F.lit(self.graph).alias("graph"), "subject", F.inline(F.array(*stated)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clearloom.clock import DEFAULT_AS_OF
 from clearloom.functions.identity import DEFAULT_SCHEME, IriScheme
-from clearloom.functions.rdf import RDF_TYPE, Term, date_time, link, literal
+from clearloom.functions.rdf import RDF_TYPE, Term, constant, date_time, link, literal
 from clearloom.parallel import for_each
 from clearloom.plans.graph.entities import Entities, MappedGraph, UniqueEntities, shared_subjects
 from clearloom.plans.graph.people import with_known_customer
@@ -98,9 +98,9 @@ class Mapper:
 
     def _provenance(self, graph: str, rdf_class: str) -> dict[str, Term]:
         return {
-            RDF_TYPE: link(F.lit(rdf_class)),
-            "sourceSystem": literal(F.lit(graph)),
-            "sourceIngestionTime": date_time(self.ingested_at),
+            RDF_TYPE: constant(link(F.lit(rdf_class))),
+            "sourceSystem": constant(literal(F.lit(graph))),
+            "sourceIngestionTime": constant(date_time(self.ingested_at)),
         }
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from clearloom.functions.identity import IriScheme
+from clearloom.operators.patterns import Var, about, match
 from clearloom.plans.churn import jobs as churn
 from clearloom.plans.graph import jobs, ontology
 from clearloom.plans.graph.mappings import map_graphs
@@ -57,6 +58,18 @@ def test_triples_per_complete_row(spark):
     assert {kind: kinds.count(kind) for kind in kinds} == expected
 
 
+def test_constant_properties_mix_with_repeated_ones(spark):
+    graph = map_graphs({"customers": table(spark, "customers", {"customer_name": "A"}, {"customer_name": "B"})})
+    person = (graph["accounts"], Var("person"))
+    found = match(
+        *about(*person, "Customer", customerName=Var("name"), sourceSystem=Var("source")),
+        *about(*person, customerName=Var("other")),
+    )
+    assert sorted(values(found, "name", "other", "source")) == [(a, b, "accounts") for a in "AB" for b in "AB"]
+    assert match(*about(*person, "Account", customerName=Var("name"))).isEmpty()
+    assert "Join" not in executed_plan(match(*about(*person, "Customer", customerName=Var("name"))))
+
+
 def test_publishing_again_adds_only_what_is_new(spark, tmp_path):
     data_dir = write_tables(tmp_path, payments=[{"transaction_id": "a"}], counterparties=[])
     settings = {"store": str(tmp_path / "store"), "scheme": IriScheme("https://bank.test"), "as_of": at("2030-01-01")}
