@@ -165,7 +165,7 @@ def dual_coordinate_descent(
     weights, bias, duals = np.zeros(width), 0.0, np.zeros(len(rows))
     shuffler = np.random.default_rng(0)
     for _ in range(max_epochs):
-        largest_step = 0.0
+        steepest = 0.0
         for example in shuffler.permutation(len(rows)):
             (present, values), sign = rows[example], signs[example]
             gradient = sign * (weights[present] @ values + bias) - 1
@@ -174,8 +174,8 @@ def dual_coordinate_descent(
                 duals[example] += step
                 weights[present] += step * sign * values
                 bias += step * sign
-                largest_step = max(largest_step, abs(step))
-        if largest_step < 0.01:
+                steepest = max(steepest, abs(gradient))
+        if steepest < 0.02:
             break
     return weights, float(bias)
 
