@@ -64,11 +64,25 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
     placed.select("shard", "slot", F.col("carried").alias("document")).write.partitionBy("shard").parquet(path)
 
 
+def order_heavy_groups(sizes: dict[int, int], fair_share: float) -> list[tuple[int, int]]:
+    """(key, size) in runs that each come close to a fair share, so that cuts between heavy groups waste little."""
+    runs: list[list[tuple[int, int]]] = []
+    room: list[float] = []
+    for key, size in sorted(sizes.items(), key=lambda group: (-group[1], group[0])):
+        place = next((place for place, left in enumerate(room) if size <= left), len(runs))
+        if place == len(runs):
+            runs.append([])
+            room.append(fair_share)
+        runs[place].append((key, size))
+        room[place] -= size
+    return [group for run in runs for group in run]
+
+
 def _shard_of_key(groups: DataFrame, shards: int, split_bits: int) -> Column:
     total = groups.agg(F.sum("size")).first()[0] or 0
     is_heavy = F.col("size") > total // (shards * HEAVY_FRACTION)
-    heavy = [_Stretch(key, 0, 1, size) for key, size in groups.filter(is_heavy).collect()]
-    heavy.sort(key=lambda group: (-group.size, group.last_key))
+    heavy = order_heavy_groups(dict(groups.filter(is_heavy).collect()), total / shards)
+    heavy = [_Stretch(key, 0, 1, size) for key, size in heavy]
     light, unresolved = [], {_Stretch(0, _KEY_BITS, 0, 0)}
     while unresolved:
         light = sorted({*light} - unresolved | _split(groups.filter(~is_heavy), unresolved, split_bits))

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from clearloom.llm import jobs
-from clearloom.llm.sharding import HEAVY_FRACTION, assign_shards, write_shards
+from clearloom.llm.sharding import HEAVY_FRACTION, assign_shards, order_heavy_groups, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -42,8 +42,8 @@ def test_the_largest_shard_is_the_smallest_possible(spark, split_bits):
         assert row.size == len(content) + 1
         sizes[xxhash.xxh64_intdigest(content, 42)] += row.size
         homes[content].add(row.shard)
-    heavy = sizes.total() // (4 * HEAVY_FRACTION)
-    order = sorted(sizes, key=lambda key: (-sizes[key] * (sizes[key] > heavy), key))
+    heavy = {key: size for key, size in sizes.items() if size > sizes.total() // (4 * HEAVY_FRACTION)}
+    order = [*dict(order_heavy_groups(heavy, sizes.total() / 4)), *sorted(sizes.keys() - heavy)]
     assert len(rows) == len(texts) and all(len(shards) == 1 for shards in homes.values())
     assert max(loads_of(rows)) == least_capacity([sizes[key] for key in order], 4)
 
