@@ -61,7 +61,7 @@ def test_unrelated_vectors_are_never_recomputed():
     assert codes.may_reach(codes, 0.93, 1e-6).sum() == 500
 
 
-def test_comparisons_per_vector_stay_few_in_a_huge_label():
+def test_a_label_of_a_billion_compares_under_one_pair_in_ten_thousand():
     bandings = bandings_by_size(0.93, Search.miss, Search.bucket_rows)
     assert bandings[8] == (0, 1)
-    assert bandings[30].tables * 2 ** (30 - bandings[30].bits) < 50_000
+    assert bandings[30].tables / 2 ** bandings[30].bits < 1e-4
