@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from clearloom.sources.workspace import materialize
 
 _KEY_BITS = 60
-# A group is heavy if it has over this fraction of a mean shard, so there are fewer than 16 per shard.
-HEAVY_FRACTION = 16
+# A group is heavy if it has over this fraction of a mean shard, so there are fewer than 64 per shard.
+HEAVY_FRACTION = 64
 # Slots are numbered in this many independent cells, so that no shard has to pass through one task.
 _CELLS = 2**14
 
