@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**20
 _ROW_BYTES = 64
+_NEW_WORDS = 2**14
 
 
 def text_function(
@@ -30,11 +31,15 @@ def text_function(
 
 
 def slices(rows: pa.Array, sizes: pa.Array, slice_size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of rows whose sizes add up to about ``slice_size``. No row is cut."""
+    """Consecutive runs of rows whose sizes add up to about ``slice_size``. No row is cut.
+
+    What was freed while working on a run goes back to the system, since a worker outlives its task.
+    """
     ends = np.cumsum(sizes.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
     cuts = np.flatnonzero(np.diff(ends // slice_size)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(rows)]):
         yield rows.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 class _Pickled:
@@ -81,21 +86,23 @@ def chain_hashes(earlier: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 class WordMemo:
-    """Remembers what a function returns for the first ``capacity`` distinct words, which include the common ones.
+    """Remembers what one function returns for the first ``capacity`` distinct words, which include the common ones.
 
     Later words are computed once per call, so the capacity affects only speed.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType, capacity: int) -> None:
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, result_type: pa.DataType, capacity: int) -> None:
+        self._capacity = capacity
         self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def __call__(self, compute: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
         results = self._results
         if len(coded.dictionary) > known:
-            results = pa.concat_arrays([results, self._compute(coded.dictionary.slice(known))])
+            firsts = range(known, len(coded.dictionary), _NEW_WORDS)
+            results = pa.concat_arrays([results, *(compute(coded.dictionary.slice(at, _NEW_WORDS)) for at in firsts)])
         if len(results) <= self._capacity:
             self._words, self._results = coded.dictionary, results
         return results.take(coded.indices.slice(known))

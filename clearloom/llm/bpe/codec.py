@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from clearloom.llm.batches import WordMemo, lists_of
 from clearloom.llm.bpe.merging import GONE, Merges, merge_words
 
-_REMEMBERED_CHUNKS = 800_000
+_REMEMBERED_CHUNKS = 600_000
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -66,7 +66,7 @@ class Codec:
         self._merges = Merges([(vocabulary[one], vocabulary[two], vocabulary[one + two]) for one, two in pairs])
         self._special_ids = {token["content"]: token["id"] for token in added}
         self._special = "|".join(map(re.escape, sorted(self._special_ids, key=len, reverse=True))) or r"[^\s\S]"
-        self._chunk_ids = WordMemo(self._encode_chunks, pa.list_(pa.int32()), _REMEMBERED_CHUNKS)
+        self._chunk_ids = WordMemo(pa.list_(pa.int32()), _REMEMBERED_CHUNKS)
 
         self._decodes_bytes = settings["decoder"] is not None
         names = {number: token for token, number in (vocabulary | self._special_ids).items()}
@@ -78,7 +78,7 @@ class Codec:
             chunks = pc.ascii_split_whitespace(texts)
         else:
             chunks = pa.array(map(_BEFORE_SPACE.split, texts.to_pylist()), pa.list_(pa.string()))
-        return _concatenated(self._chunk_ids(chunks.flatten()), chunks)
+        return _concatenated(self._chunk_ids(self._encode_chunks, chunks.flatten()), chunks)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Ids that the vocabulary lacks are skipped. If it names no decoder, tokens are joined by spaces."""

@@ -52,6 +52,7 @@ def pack_documents(
             pieces = _place(rows["doc_id"], ids, capacity, end_id, max_padding, next_sequence)
             next_sequence = pc.max(pieces["sequence_id"]).as_py() + 1
             yield pieces
+        pa.default_memory_pool().release_unused()
 
     pooled = texts.withColumn("pool", pool).repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
     return pooled.groupBy("pool").applyInArrow(pack, PIECE_SCHEMA)

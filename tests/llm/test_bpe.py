@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +88,6 @@ def test_a_vocabulary_with_other_rules_is_refused():
 
 
 def test_a_full_memo_still_answers():
-    memo = WordMemo(pa.compute.utf8_upper, pa.string(), capacity=3)
+    memo = WordMemo(pa.string(), capacity=3)
     for words in (["a", "b", "a"], ["c", "d", "b", "e"], [], ["e", "a"]):
-        assert memo(pa.array(words, pa.string())).to_pylist() == [word.upper() for word in words]
+        assert memo(pc.utf8_upper, pa.array(words, pa.string())).to_pylist() == [word.upper() for word in words]
