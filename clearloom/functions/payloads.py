@@ -74,10 +74,12 @@ def _judged(fields: Sequence[Field]) -> str:
     Any syntax or type error marks the parse as corrupt. Only then is the payload parsed again, without
     fields, to tell which of the two it was.
     """
-    body = "get(parsed.pair, 0)"
+    body = "get(parsed.sealed, 1)"
     fits = " AND ".join(field.sql("fits", body) for field in fields)
     missing = " OR ".join(field.sql("is_missing", body) for field in fields if field.required)
-    is_one_object = f"get(parsed.pair, 1)._seal <=> string(xxhash64(payload)) AND {body} IS NOT NULL"
+    opening, closing = (f"get(parsed.sealed, {place})._seal" for place in (0, 2))
+    is_between_seals = f"size(parsed.sealed) <=> 3 AND {opening} <=> md5(payload) AND {closing} <=> {opening}"
+    is_one_object = f"{is_between_seals} AND {body} IS NOT NULL"
     return f"""transform({_parsed(fields)}, parsed -> named_struct('body', {body}, 'reason', CASE
         WHEN parsed.corrupt IS NOT NULL
             THEN if(exists({_parsed(())}, parsed -> {is_one_object}), 'wrong_type', 'not_json_object')
@@ -90,12 +92,12 @@ def _judged(fields: Sequence[Field]) -> str:
 def _parsed(fields: Sequence[Field]) -> str:
     """SQL for an array of one parse result, so that a lambda can name it and it is computed once.
 
-    The payload is parsed as the first of a pair. The second, which carries the payload's hash and so cannot
-    be imitated, is reached only if exactly one complete value comes before it.
+    The payload is parsed between two seals that carry its digest, which it cannot contain itself. Both are found,
+    one place apart, only if it is exactly one value; a payload that closes or reopens the list loses one of them.
     """
     members = "".join(f"`{field.name}` {_KINDS[field.kind].parsed_as}, " for field in fields)
     options = STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"}
     return f"""array(from_json(
-        concat('{{"pair":[', payload, ',{{"_seal":', xxhash64(payload), '}}]}}'),
-        'pair array<struct<{members}_seal string>>, corrupt string',
+        format_string('{{"sealed":[{{"_seal":"%1$s"}},%2$s,{{"_seal":"%1$s"}}]}}', md5(payload), payload),
+        'sealed array<struct<{members}_seal string>>, corrupt string',
         map({", ".join(f"'{name}', '{value}'" for name, value in options.items())})))"""

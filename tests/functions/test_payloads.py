@@ -1,6 +1,8 @@
 """The payloads here, many of them deliberately corrupted, are made up for the tests."""
 
+import json
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +86,16 @@ def test_values_are_typed_and_text_takes_anything(spark):
         ('"é😀\n', at("2026-05-28T20:26:40.123"), 2.0, True),
         ("42", None, None, None),
     ]
+
+
+def test_a_payload_wrapped_in_fragments_is_accepted_only_if_it_is_one_object(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    fragments = ["", " ", ",", "]", "[", "}", "]}", '{"a":1}', '{"a":', '],"pair":[', '],"sealed":[', '],"x":[0', "%s"]
+    payloads = sorted({f"{a}{b}{GOOD}{c}{d}" for a, b, c, d in product(fragments, repeat=4)})
+    found = values(decoded(spark, payloads), "payload", "reason")
+    assert [payload for payload, reason in found if (reason != "not_json_object") != is_object(payload)] == []
