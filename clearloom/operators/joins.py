@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES, _OVERHEAD_BYTES_PER_KEY = 128 * 2**20, 64
+
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, keys, how)``, shaped so that Spark can spread a hot key over many tasks.
@@ -26,3 +28,9 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     """Add the Boolean column ``flag``: whether ``others`` has the row's keys. Null keys match nothing."""
     known = others.select(*keys).distinct().withColumn(flag, F.lit(True))
     return splittable_join(rows, known, keys, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
+def fits_a_broadcast(keys: DataFrame) -> bool:
+    """Stored keys may be highly compressed, so this measures the size that they would have in memory."""
+    lengths = (F.octet_length(F.col(name).cast("string")) for name in keys.columns)
+    return (keys.agg(F.sum(sum(lengths, F.lit(_OVERHEAD_BYTES_PER_KEY)))).first()[0] or 0) <= MAX_BROADCAST_BYTES

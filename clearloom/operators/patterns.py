@@ -12,7 +12,30 @@ from pyspark.sql import functions as F
 from clearloom.functions.rdf import RDF_TYPE
 from clearloom.functions.times import parse_iso
 from clearloom.operators.joins import splittable_join
-from clearloom.operators.shapes import side_by_side
+from clearloom.operators.versions import top_per_key
+
+
+@dataclass(frozen=True)
+class Var:
+    """A variable, which becomes a result column of the given Spark type.
+
+    Attributes:
+        optional: a subject without the property still matches, with null. Not for a subject's first pattern.
+        needed: promises that only so many of a subject's smallest values matter, or its largest if negative.
+            The others may then be left out before values are combined.
+    """
+
+    name: str
+    type: str = "string"
+    optional: bool = False
+    needed: int | None = None
+
+    def typed(self, column: str | None = None) -> Column:
+        column = column or self.name
+        return parse_iso(column) if self.type == "timestamp" else F.col(column).try_cast(self.type)
+
+
+Wanted = Sequence[tuple[str, Var]]
 
 
 class Graph(ABC):
@@ -20,15 +43,17 @@ class Graph(ABC):
     def triples(self, predicate: str | None = None) -> DataFrame:
         """The distinct triples, or only those of one predicate."""
 
-    def describe(self, predicates: Sequence[str]) -> DataFrame:
-        """Each subject that has all the predicates, once per combination of their objects, in as many columns."""
-        # All the joins share one partitioning. Leading with a hash spares their sorts the IRIs' common prefix.
-        keys = (F.xxhash64("subject").alias("_digest"), "subject")
-        objects = (
-            self.triples(predicate).select(*keys, F.col("object").alias(f"object_{place}"))
-            for place, predicate in enumerate(predicates)
-        )
-        return side_by_side(objects, ["_digest", "subject"]).drop("_digest")
+    def describe(self, wanted: Wanted) -> DataFrame:
+        """Each subject that has the wanted predicates, once per combination of their objects, in as many columns."""
+        described = None
+        for place, (predicate, variable) in enumerate(wanted):
+            objects = self.triples(predicate).select("subject", F.col("object").alias(f"object_{place}"))
+            if needed := variable.needed:
+                value = variable.typed(f"object_{place}")
+                objects = top_per_key(objects, ["subject"], [value if needed > 0 else value.desc()], abs(needed))
+            how = "left" if variable.optional else "inner"
+            described = objects if described is None else splittable_join(described, objects, ["subject"], how)
+        return described
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,18 +66,6 @@ class TripleTable(Graph):
         return self.rows if predicate is None else self.rows.where(F.col("predicate") == predicate)
 
 
-@dataclass(frozen=True)
-class Var:
-    """A variable, which becomes a result column of the given Spark type."""
-
-    name: str
-    type: str = "string"
-
-    def typed(self) -> Column:
-        value = parse_iso(self.name) if self.type == "timestamp" else F.col(self.name).try_cast(self.type)
-        return value.alias(self.name)
-
-
 class Pattern(NamedTuple):
     """A triple to look for in one graph. Any position may be a variable."""
 
@@ -79,7 +92,7 @@ def match(*patterns: Pattern) -> DataFrame:
     for further in others:
         bindings = splittable_join(bindings, further, _shared_variables(bindings, further))
     variables = {term.name: term for pattern in patterns for term in pattern if isinstance(term, Var)}
-    return bindings.select(*(variable.typed() for variable in variables.values()))
+    return bindings.select(*(variable.typed().alias(name) for name, variable in variables.items()))
 
 
 def optional(bindings: DataFrame, *patterns: Pattern, default: object = None) -> DataFrame:
@@ -102,7 +115,8 @@ def _bind(run: Sequence[Pattern]) -> DataFrame:
     if isinstance(predicate, Var):
         found, terms = graph.triples().select("subject", "predicate", "object"), (subject, predicate, value)
     else:
-        found, terms = graph.describe([each.predicate for each in run]), (subject, *(each.object for each in run))
+        wanted = [(each.predicate, each.object if isinstance(each.object, Var) else Var("fixed")) for each in run]
+        found, terms = graph.describe(wanted), (subject, *(each.object for each in run))
     bound: dict[str, Column] = {}
     for column, term in zip(map(F.col, found.columns), terms):
         if not isinstance(term, Var):

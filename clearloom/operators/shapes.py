@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,3 +48,7 @@ def conform(
         candidates = (*map(F.col, stored), F.lit(defaults.get(field.name)))
         columns.append(F.coalesce(*(value.cast(field.dataType) for value in candidates)).alias(field.name))
     return rows.select(*columns)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return conform(spark.range(0).select(), schema)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearloom.operators.shapes import computed_once
+from clearloom.operators.versions import latest
+from clearloom.sources.workspace import materialize
 
 # The session setting for the fewest rows that are worth a slice of their own.
 SLICE_ROWS_SETTING = "spark.clearloom.timeline.minSliceRows"
@@ -44,7 +46,8 @@ def scan(
             such a value must not tie with other rows.
         overall: aggregate functions over all of the key's rows.
         like: a cheaper table with a similar spread of ``keys`` and ``order``, such as the stored table
-            that ``rows`` derives from. It is counted and sampled in place of ``rows``.
+            that ``rows`` derives from. It is counted and sampled in place of ``rows``, which are then
+            computed only once.
     """
     running, previous, overall = running or {}, previous or {}, overall or {}
     key, position = F.struct(*keys), F.struct(*order)
@@ -52,6 +55,7 @@ def scan(
     if hot_keys is None:
         return rows.withColumns(_windowed(keys, order, running, previous, overall))
 
+    rows = rows if like is None else materialize(rows)
     sliced = _assign_slices(rows.withColumns({"_key": key, "_position": position}), *hot_keys)
     # Rows lying exactly on a cut are all tied, so they need no window and can be scattered.
     local = sliced.withColumn("_salt", F.when(F.col("_on_cut"), F.hash(*rows.columns)))
@@ -89,6 +93,21 @@ def next_event(
     return found.where("_is_row").select("_row.*", event_time)
 
 
+def as_of_join(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], row_time: str, event_order: Sequence[str]
+) -> DataFrame:
+    """Add the struct ``event``: the key's last one whose time, the first of ``event_order``, is not after the row's."""
+
+    def timeline(happened: DataFrame) -> DataFrame:
+        asking = rows.select(*keys, F.col(row_time).alias("_time"), F.struct("*").alias("_row"))
+        answering = happened.select(*keys, F.col(event_order[0]).alias("_time"), F.struct("*").alias("event"))
+        return asking.unionByName(answering, allowMissingColumns=True).withColumn("_is_row", F.isnull("event"))
+
+    decisive = timeline(latest(events, [*keys, event_order[0]], event_order))
+    found = scan(decisive, keys, ["_time", "_is_row"], previous={"_last": F.col("event")}, like=timeline(events))
+    return found.where("_is_row").select("_row.*", F.col("_last").alias("event"))
+
+
 def forbidden_changes(
     rows: DataFrame,
     keys: Sequence[str],

@@ -9,7 +9,7 @@ from clearloom.functions.numbers import or_zero
 from clearloom.functions.times import elapsed
 from clearloom.operators.timeline import scan
 from clearloom.operators.versions import diff, latest
-from clearloom.sources.lake import TRANSACTION_ORDER, committed_by, current_transactions
+from clearloom.sources.lake import committed_by, current_transactions, transaction_order
 from clearloom.sources.schemas import TRANSACTION_COLUMNS
 from clearloom.sources.workspace import materialize
 
@@ -24,7 +24,8 @@ def changes_since(raw_transactions: DataFrame, moment: datetime) -> DataFrame:
     Only a transaction committed again since can differ, so each version is shuffled for just one side.
     """
     before = state_at(raw_transactions, moment).select(*TRANSACTION_COLUMNS)
-    written = latest(raw_transactions.where(F.col("ingest_timestamp") > moment), ["transaction_id"], TRANSACTION_ORDER)
+    later = raw_transactions.where(F.col("ingest_timestamp") > moment)
+    written = latest(later, ["transaction_id"], transaction_order(later))
     return diff(before, written, ["transaction_id"], is_removal=F.col("is_deleted")).select(
         "transaction_id",
         "change_type",

@@ -13,7 +13,7 @@ from clearloom.sources.workspace import new_folder
 def evolve_transaction_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store transactions of old and new producers in ``<target>/transactions`` and read them under one schema."""
     table = VersionedTable(spark, f"{target or new_folder(spark, 'evolve')}/transactions")
-    messages = read_table(spark, data_dir, "topic_messages", spread=True)
+    messages = read_table(spark, data_dir, "topic_messages")
     evolved = transaction_files.evolve(read_table(spark, data_dir, "raw_transactions"), messages, table)
     return evolved.select(
         "origin",

@@ -76,5 +76,5 @@ def topic_lake_reconciliation(
 
     ``overlap`` is how far before ``as_of`` the topic's retained messages begin.
     """
-    published = well_formed(read_table(spark, data_dir, "topic_messages", spread=True), TRANSACTIONS)
+    published = well_formed(read_table(spark, data_dir, "topic_messages"), TRANSACTIONS)
     return transactions.reconcile(published, read_table(spark, data_dir, "raw_transactions"), as_of - overlap)

@@ -12,7 +12,8 @@ from clearloom.operators.rules import broken_rules, check, repeated_keys
 from clearloom.operators.shapes import stack
 from clearloom.operators.timeline import forbidden_changes
 from clearloom.plans.quality.rulebook import SETTLEMENT_STEPS, transaction_rules
-from clearloom.sources.lake import TRANSACTION_ORDER
+from clearloom.sources.lake import transaction_order
+from clearloom.sources.warehouse import BY_BOOKING_DAY
 
 # The pass rates, in percent, below which a rule is in trouble.
 CRITICAL_PASS_PCT, WARNING_PASS_PCT = 99, 99.5
@@ -64,9 +65,11 @@ def duplicates(raw_transactions: DataFrame) -> DataFrame:
 
 
 def illegal_status_changes(raw_transactions: DataFrame) -> DataFrame:
-    records = raw_transactions.where(~F.col("is_deleted")).select("transaction_id", "status", *TRANSACTION_ORDER)
+    order = transaction_order(raw_transactions)
+    columns = dict.fromkeys(("transaction_id", "status", "ingest_timestamp", "record_id", *order))
+    records = raw_transactions.where(~F.col("is_deleted")).select(*columns)
     return forbidden_changes(
-        records.distinct(), ["transaction_id"], TRANSACTION_ORDER, "status", SETTLEMENT_STEPS, like=raw_transactions
+        records.distinct(), ["transaction_id"], order, "status", SETTLEMENT_STEPS, like=raw_transactions
     ).select(
         "record_id",
         "transaction_id",
@@ -80,7 +83,7 @@ def reconcile(published: DataFrame, stored: DataFrame, since: datetime) -> DataF
     """Compare the transaction ids on the topic and in the lake per booking hour, in one shuffle of the ids."""
     hour = floor_time("booking_timestamp", HOUR).alias("booking_hour")
     sides = {
-        side: rows.where(F.col("booking_timestamp") >= since).select(hour, "transaction_id")
+        side: BY_BOOKING_DAY.since(rows, since).select(hour, "transaction_id")
         for side, rows in (("topic", published), ("lake", stored))
     }
     on_topic, in_lake = F.col("topic"), F.col("lake")

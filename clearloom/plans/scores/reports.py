@@ -13,7 +13,7 @@ from clearloom.functions.numbers import rounded_percent
 from clearloom.functions.risk import fraud_decision, grade
 from clearloom.operators.joins import splittable_join
 from clearloom.operators.timeline import scan
-from clearloom.sources.lake import SCORE_ORDER, committed_by, current_scores, current_transactions
+from clearloom.sources.lake import SCORE_ORDER, Bookings, committed_by, current_scores
 
 # The analysts' export grades scores itself, on a coarser scale than the scoring service's.
 EXPORT_LEVELS = {"CRITICAL": 0.9, "HIGH": 0.7}
@@ -23,9 +23,9 @@ _MEAN_TOLERANCE = 1e-9
 
 
 def largest(raw_transactions: DataFrame, since: datetime, above: float = 1000, limit: int = 100) -> DataFrame:
-    wanted = (F.col("booking_timestamp") > since) & (F.col("amount") > above)
     return (
-        current_transactions(raw_transactions, wanted)
+        Bookings.after(raw_transactions, since, F.col("amount") > above)
+        .transactions()
         .select("transaction_id", "amount", "merchant_id", "status")
         .orderBy(F.desc("amount"), "transaction_id")
         .limit(limit)
@@ -38,8 +38,8 @@ def highest_scoring(
     """The top scores, graded by ``EXPORT_LEVELS`` whatever level was supplied."""
     level = grade("fraud_score", EXPORT_LEVELS, otherwise="LOW")
     return (
-        current_transactions(raw_transactions, F.col("booking_timestamp") > booked_after)
-        .join(current_scores(fraud_scores), "transaction_id")
+        Bookings.after(raw_transactions, booked_after)
+        .scored(fraud_scores)
         .select("transaction_id", "amount", "merchant_id", "fraud_score", level.alias("risk_level"))
         .orderBy(F.desc("fraud_score"), "transaction_id")
         .limit(limit)
@@ -51,8 +51,8 @@ def decisions(
 ) -> DataFrame:
     """BLOCK or ALLOW for each scored transaction. The supplied level decides, whatever the score."""
     return (
-        current_transactions(raw_transactions, F.col("booking_timestamp") > booked_after)
-        .join(current_scores(fraud_scores.where(F.col("evaluated_at") > evaluated_after)), "transaction_id")
+        Bookings.after(raw_transactions, booked_after)
+        .scored(fraud_scores.where(F.col("evaluated_at") > evaluated_after))
         .select("transaction_id", "merchant_id", "amount", "fraud_score", "risk_level")
         .withColumn("decision", fraud_decision("risk_level"))
     )
@@ -62,10 +62,10 @@ def audit(
     raw_transactions: DataFrame, fraud_scores: DataFrame, start: datetime, end: datetime, above: float = 0.9
 ) -> DataFrame:
     """Transactions booked from ``start`` until before ``end`` whose score, after corrections, is high."""
-    booked = F.col("booking_timestamp")
     return (
-        current_transactions(raw_transactions, (booked >= start) & (booked < end))
-        .join(current_scores(fraud_scores).where(F.col("fraud_score") > above), "transaction_id")
+        Bookings(raw_transactions, start, end)
+        .scored(fraud_scores)
+        .where(F.col("fraud_score") > above)
         .select("transaction_id", "amount", "fraud_score", "evaluated_at")
     )
 
@@ -101,8 +101,8 @@ def suspect_merchants(
 ) -> DataFrame:
     """Exposed merchants whose last 24 hours score high. Unscored transactions count, but not toward the mean."""
     activity = (
-        current_transactions(raw_transactions, F.col("booking_timestamp") > as_of - DAY)
-        .join(current_scores(fraud_scores), "transaction_id", "left")
+        Bookings.after(raw_transactions, as_of - DAY)
+        .scored(fraud_scores, "left")
         .groupBy(F.col("merchant_id").alias("counterparty_id"))
         .agg(
             F.count("*").alias("transaction_count_24h"),

@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clearloom.operators.joins import fits_a_broadcast
 from clearloom.operators.shapes import conform
 from clearloom.operators.versions import earliest, latest
 from clearloom.sources.versioned import PINNED, Version, VersionedTable
 
 # Changes count as few if they are stored in at most this many bytes and this share of the oldest version's.
 _FEW_CHANGES_BYTES, _FEW_CHANGES_SHARE = 64 * 2**20, 0.05
-# Stored keys may be highly compressed, so their size in memory is measured before they are broadcast.
-MAX_BROADCAST_BYTES, _OVERHEAD_BYTES_PER_KEY = 128 * 2**20, 64
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,7 @@ class KeyedTable:
             return settled
         changes = self.storage.read(self.schema, newer)
         few = min(_FEW_CHANGES_BYTES, _FEW_CHANGES_SHARE * self.storage.size_in_bytes(oldest))
-        if sum(map(self.storage.size_in_bytes, newer)) > few or self._key_bytes(changes) > MAX_BROADCAST_BYTES:
+        if sum(map(self.storage.size_in_bytes, newer)) > few or not fits_a_broadcast(changes.select(*self.keys)):
             return self._winners(settled.union(changes))
         touched, untouched = (
             settled.join(F.broadcast(changes.select(*self.keys)), list(self.keys), how)
@@ -85,20 +84,26 @@ class KeyedTable:
         return rows.where(~is_change).withColumn("merge_action", F.lit("kept")).unionByName(changed)
 
     def as_sql(self) -> str:
-        """A query for the present content, from which a catalog view can be made."""
+        """A query for the present content, from which a catalog view can be made.
+
+        Only keys that changed since the oldest version are ranked, so filters reach the scan of all the others.
+        """
         folders = [self.storage.folder(version) for version in self.storage.versions() if self._has_files(version)]
         if not folders:
             nulls = (f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in self.schema)
             return f"SELECT {', '.join(nulls)} WHERE false"
         columns = ", ".join(self.schema.names)
-        stored = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders)
+        settled, *newer = (f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders)
+        if not newer:
+            return settled
+        changes, keys = " UNION ALL ".join(newer), ", ".join(self.keys)
+        touched, untouched = (
+            f"SELECT {columns} FROM ({settled}) {how} JOIN ({changes}) USING ({keys})" for how in ("SEMI", "ANTI")
+        )
         ranking = ", ".join(f"{name} {'ASC' if self.keep_first else 'DESC'}" for name in self.order)
-        place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {ranking})"
-        return f"SELECT {columns} FROM (SELECT *, {place} AS _place FROM ({stored})) WHERE _place = 1"
-
-    def _key_bytes(self, rows: DataFrame) -> int:
-        lengths = (F.octet_length(F.col(name).cast("string")) for name in self.keys)
-        return rows.agg(F.sum(sum(lengths, F.lit(_OVERHEAD_BYTES_PER_KEY)))).first()[0] or 0
+        place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {ranking})"
+        ranked = f"SELECT *, {place} AS _place FROM ({changes} UNION ALL {touched})"
+        return f"{untouched} UNION ALL SELECT {columns} FROM ({ranked}) WHERE _place = 1"
 
     def _has_files(self, version: Version) -> bool:
         """A partitioned write of no rows leaves no file from which a view could learn the schema."""

@@ -5,9 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearloom.operators.joins import fits_a_broadcast
 from clearloom.operators.versions import earliest, latest
+from clearloom.sources.schemas import PUBLICATION_ORDER
+from clearloom.sources.warehouse import BY_BOOKING_DAY
 
-TRANSACTION_ORDER = ("ingest_timestamp", "record_id")
+_COMMIT_ORDER = ("ingest_timestamp", "record_id")
 SCORE_ORDER = ("evaluated_at", "record_id")
 ACCOUNT_ORDER = ("last_updated", "record_id")
 
@@ -21,9 +24,45 @@ def committed_by(versions: DataFrame, moment: datetime) -> DataFrame:
     return versions.where(F.col("ingest_timestamp") <= moment)
 
 
+def transaction_order(raw_transactions: DataFrame) -> tuple[str, ...]:
+    """What orders a transaction's versions. Offsets of different topic partitions do not, but publication does."""
+    return PUBLICATION_ORDER if set(PUBLICATION_ORDER) <= set(raw_transactions.columns) else _COMMIT_ORDER
+
+
 def current_transactions(raw_transactions: DataFrame, where: Column | None = None) -> DataFrame:
-    """Each transaction's last committed version, unless that version deletes it."""
-    return latest(raw_transactions, ["transaction_id"], TRANSACTION_ORDER, where).where(~F.col("is_deleted"))
+    """Each transaction's last version, unless that version deletes it."""
+    last = latest(raw_transactions, ["transaction_id"], transaction_order(raw_transactions), where)
+    return last.where(~F.col("is_deleted")).drop(*PUBLICATION_ORDER, *BY_BOOKING_DAY.partitions)
+
+
+class Bookings:
+    """The transactions whose current version is booked from ``start`` until before ``end`` and meets ``where``.
+
+    Candidates come from the period's day folders alone. Corrections and scores may lie anywhere, so the other
+    reads are thinned to the candidates' ids before they are shuffled, provided that those fit a broadcast.
+    """
+
+    def __init__(
+        self, raw_transactions: DataFrame, start: datetime, end: datetime | None = None, where: Column | None = None
+    ) -> None:
+        self._versions = raw_transactions
+        self._wanted = BY_BOOKING_DAY.covers(raw_transactions, start, end) & (F.lit(True) if where is None else where)
+        ids = raw_transactions.where(self._wanted).select("transaction_id")
+        self._ids = F.broadcast(ids) if fits_a_broadcast(ids) else None
+
+    @classmethod
+    def after(cls, raw_transactions: DataFrame, moment: datetime, where: Column | None = None) -> "Bookings":
+        return cls(raw_transactions, moment + moment.resolution, where=where)
+
+    def transactions(self) -> DataFrame:
+        return current_transactions(self._thinned(self._versions), self._wanted)
+
+    def scored(self, fraud_scores: DataFrame, how: str = "inner") -> DataFrame:
+        """The transactions joined to their current scores."""
+        return self.transactions().join(current_scores(self._thinned(fraud_scores)), "transaction_id", how)
+
+    def _thinned(self, rows: DataFrame) -> DataFrame:
+        return rows if self._ids is None else rows.join(self._ids, "transaction_id", "left_semi")
 
 
 def current_scores(fraud_scores: DataFrame) -> DataFrame:

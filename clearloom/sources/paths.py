@@ -19,6 +19,11 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     file_system, path = _locate(spark, location)
     return file_system.getContentSummary(path).getLength()

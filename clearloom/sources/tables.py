@@ -1,9 +1,9 @@
 """Opening input tables.
 
 A ``data_dir`` is a folder that holds each table as ``<name>.parquet``, a file or a folder of files. It may
-also be the ``target`` of ingest, load, retention or erasure jobs, so that jobs can be chained; a table
-that was rewritten there wins over the original. Or it is ``catalog://``, followed by the namespace prefix
-if there is one, for the tables in Spark's catalog.
+also be the ``target`` of ingest, load, retention or erasure jobs, so that jobs can be chained. A folder
+with two copies of a table is refused, since either might lack rows or hold erased ones. Or it is
+``catalog://``, followed by the namespace prefix if there is one, for the tables in Spark's catalog.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,56 +16,44 @@ from pyspark.sql.types import StructType
 
 from clearloom.operators.shapes import conform, side_by_side
 from clearloom.sources import paths
-from clearloom.sources.schemas import CATALOG_TABLES, SCHEMAS
+from clearloom.sources.schemas import CATALOG_TABLES, PUBLICATION_ORDER, SCHEMAS
 from clearloom.sources.versioned import VersionedTable
-from clearloom.sources.warehouse import BY_EVALUATION_DAY, BY_TICK_HOUR
+from clearloom.sources.warehouse import BY_BOOKING_DAY, BY_EVALUATION_DAY, BY_TICK_HOUR
 
 CATALOG_SCHEME = "catalog://"
 
 # A long backlog is committed in steps of this many files, so that a failure does not repeat all of it.
 FILES_PER_BATCH = 10_000
-_BYTES_WORTH_A_TASK = 256 * 2**10
 
 # The tables that may be cut off by event time before their versions are resolved, and how ingest stores them.
 # Transactions may not: a correction can move a booking to an earlier day, and the cut would revive the old version.
 _TIME_SERIES = {"fraud_scores": BY_EVALUATION_DAY, "fx_rates": BY_TICK_HOUR}
+# Stored transactions keep these columns if they have them: they order versions and let reports skip days.
+_TRANSACTION_EXTRAS = (*PUBLICATION_ORDER, *BY_BOOKING_DAY.partitions)
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread: bool = False, since: datetime | None = None
-) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, since: datetime | None = None) -> DataFrame:
     """An input table.
 
     Args:
-        spread: ask for this if much work per row comes before the first shuffle.
         since: for scores and quotes, the earliest event time wanted. Earlier days' folders are not opened.
     """
     if since and name not in _TIME_SERIES:
         raise ValueError(f"{name} cannot be cut off by event time")
-
-    def recent(stored: DataFrame) -> DataFrame:
-        return _TIME_SERIES[name].since(stored, since) if since else stored
-
     if data_dir.startswith(CATALOG_SCHEME):
-        return _as_input(name, (recent(spark.read.table(table)) for table in _catalog_names(data_dir, name)))
-    rewritten = VersionedTable(spark, f"{data_dir}/{name}")
-    if versions := rewritten.versions():
-        return recent(rewritten.read(StructType.fromDDL(SCHEMAS[name]), versions))
-    if paths.exists(spark, path := f"{data_dir}/{name}.parquet"):
-        rows = recent(spark.read.schema(SCHEMAS[name]).parquet(path))
-        return _spread_single_file(rows, path) if spread else rows
-    folders = [f"{data_dir}/{table.replace('.', '/')}" for table in CATALOG_TABLES[name]]
-    if paths.exists(spark, folders[0]):
-        return _as_input(name, (recent(read_folder(spark, folder)) for folder in folders))
-    raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+        parts = map(spark.read.table, _catalog_names(data_dir, name))
+    else:
+        parts = (spark.read.schema(schema).parquet(path) for path, schema in _locate(spark, data_dir, name))
+    recent = (_TIME_SERIES[name].since(stored, since) if since else stored for stored in parts)
+    return _as_input(name, recent, _TRANSACTION_EXTRAS if name == "raw_transactions" else ())
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, ...]:
     return tuple(read_table(spark, data_dir, name) for name in names)
 
 
-def read_named_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = False) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name, spread) for name in names}
+def read_named_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in names}
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,19 +62,26 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return table.read() if table.versions() else spark.read.parquet(folder)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, spread: bool = False
-) -> DataFrame:
-    """The present and future rows of ``<name>.parquet``, or of a catalog table, as a stream."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The present and future rows of the table that ``read_table`` reads, as a stream."""
     # Without a long maxFileAge, a backfilled file over a week older than the newest would be skipped.
     reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH)
     if data_dir.startswith(CATALOG_SCHEME):
         return _as_input(name, map(reader.table, _catalog_names(data_dir, name)))
-    path = f"{data_dir}/{name}.parquet"
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = f"{data_dir}/{{{name}.parquet}}" if paths.is_file(spark, path) else path
-    rows = reader.schema(SCHEMAS[name]).parquet(pattern)
-    return _spread_single_file(rows, path) if spread else rows
+
+    def pattern(path: str) -> str:
+        """A file stream refuses the path of a single file, but takes a pattern that matches it."""
+        folder, _, file = path.rpartition("/")
+        return f"{folder}/{{{file}}}" if paths.is_file(spark, path) else path
+
+    located = _locate(spark, data_dir, name)
+    return _as_input(name, (reader.schema(schema).parquet(pattern(path)) for path, schema in located))
+
+
+def require_other_folder(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Refuse to rewrite tables into the folder that they are read from, which would then hold both copies."""
+    if not data_dir.startswith(CATALOG_SCHEME) and paths.absolute(spark, data_dir) == paths.absolute(spark, target):
+        raise ValueError(f"{target} holds the job's own input; give another target")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -97,22 +92,38 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pyarrow.table(values), columns)
 
 
-def _spread_single_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a table that is one file, whose few row groups would leave most cores idle. Folders are left alone."""
-    spark = rows.sparkSession
-    if not paths.is_file(spark, path):
-        return rows
-    tasks = min(paths.size_in_bytes(spark, path) // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 else rows
+def _locate(spark: SparkSession, data_dir: str, name: str) -> list[tuple[str, StructType]]:
+    """The path and schema of each part of a table's one copy in a folder: given, rewritten or ingested."""
+    declared, given = StructType.fromDDL(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
+    rewritten = f"{data_dir}/{name}"
+    ingested = [f"{data_dir}/{table.replace('.', '/')}" for table in CATALOG_TABLES[name]]
+    copies = [[rewritten]] if VersionedTable(spark, rewritten).versions() else []
+    copies += [folders for folders in ([given], ingested) if paths.exists(spark, folders[0])]
+    if not copies:
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+    if len(copies) > 1:
+        raise ValueError(f"there are several copies of {name}: {', '.join(folders[0] for folders in copies)}")
+
+    def current(folder: str) -> tuple[str, StructType]:
+        table = VersionedTable(spark, folder)
+        path = table.folder(versions[-1]) if (versions := table.versions()) else folder
+        has_files = spark.read.schema(declared).parquet(path).inputFiles()
+        return path, spark.read.parquet(path).schema if has_files else declared
+
+    return [(given, declared)] if copies == [[given]] else [current(folder) for folder in copies[0]]
 
 
 def _catalog_names(data_dir: str, name: str) -> list[str]:
     return [data_dir.removeprefix(CATALOG_SCHEME) + table for table in CATALOG_TABLES[name]]
 
 
-def _as_input(name: str, stored: Iterable[DataFrame]) -> DataFrame:
+def _as_input(name: str, stored: Iterable[DataFrame], extras: Sequence[str] = ()) -> DataFrame:
     """What other jobs stored, in the shape of an input table. Topics delete nothing, and a commit is one batch."""
     rows = side_by_side(stored, ["record_id"])
-    if "ingest_timestamp" in rows.columns and "batch_id" not in rows.columns:
+    if name == "raw_transactions" and "batch_id" not in rows.columns:
         rows = rows.withColumn("batch_id", F.unix_millis("ingest_timestamp"))
-    return conform(rows, StructType.fromDDL(SCHEMAS[name]), defaults={"is_deleted": False})
+    declared = StructType.fromDDL(SCHEMAS[name])
+    if rows.schema == declared:
+        return rows
+    wanted = StructType([*declared, *(field for field in rows.schema if field.name in extras)])
+    return conform(rows, wanted, defaults={"is_deleted": False})

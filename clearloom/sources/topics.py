@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearloom.functions.payloads import Field, decode_payload, payload_fault
+from clearloom.sources.schemas import MESSAGE_POSITION
 from clearloom.sources.tables import stream_table
 
 KAFKA_SCHEME = "kafka://"
 
-MESSAGE_POSITION = ("partition_id", "message_offset")
-PUBLICATION_ORDER = ("published_at", *MESSAGE_POSITION)
 ENVELOPE = ("topic", *MESSAGE_POSITION, "published_at", "payload")
 
 
@@ -122,7 +121,7 @@ def stream_messages(
     if source.startswith(KAFKA_SCHEME):
         options = kafka_options(source, [topic] if topic else TOPICS, batch_limit)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
-    messages = stream_table(spark, source, "topic_messages", batch_limit, spread=True)
+    messages = stream_table(spark, source, "topic_messages", batch_limit)
     return messages.where(F.col("topic") == topic.name) if topic else messages
 
 

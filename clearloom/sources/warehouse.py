@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clearloom.functions.times import Instant, utc_clock, utc_day
 from clearloom.sources import paths
-from clearloom.sources.versioned import VersionedTable
+from clearloom.sources.versioned import VersionedTable, publish
 from clearloom.sources.workspace import new_folder
 
 Grain = Literal["year", "month", "day", "hour"]
@@ -40,16 +40,21 @@ class Layout:
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: _GRAINS[grain](self.time) for name, grain in self.partitions.items()})
 
-    def since(self, stored: DataFrame, start: datetime) -> DataFrame:
-        """The rows whose time is ``start`` or later, without opening the folders of earlier periods.
+    def covers(self, stored: DataFrame, start: datetime, end: datetime | None = None) -> Column:
+        """True for times from ``start`` until before ``end``, in a way that leaves other periods' folders unopened.
 
         Spark cannot tell that partition columns derive from the time, so those that ``stored`` has get the
-        bound as well. The hour does not, because it starts over every day.
+        bounds as well. The hour does not, because it starts over every day.
         """
+        inside = (F.col(self.time) >= start) & (F.col(self.time) < end if end else F.lit(True))
         for name, grain in self.partitions.items():
             if grain != "hour" and name in stored.columns:
-                stored = stored.where(F.col(name) >= _GRAINS[grain](start))
-        return stored.where(F.col(self.time) >= start)
+                inside &= F.col(name) >= _GRAINS[grain](start)
+                inside &= F.col(name) <= _GRAINS[grain](end) if end else F.lit(True)
+        return inside
+
+    def since(self, stored: DataFrame, start: datetime) -> DataFrame:
+        return stored.where(self.covers(stored, start))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Rows ready to write: small partitions gathered into one file, large ones split over many tasks."""
@@ -58,10 +63,21 @@ class Layout:
             return balanced
         return balanced.sortWithinPartitions(*self.partitions, *self.sort_by)
 
+    def publish(self, rows: DataFrame, target: str, name: str) -> DataFrame:
+        """Make rows the content of ``<target>/<name>`` in this layout, and read them back."""
+        return publish(self.arrange(rows), target, name, list(self.partitions))
+
 
 BY_BOOKING_DAY = Layout("booking_timestamp", {"booking_day": "day"}, sort_by=("account_id",))
 BY_EVALUATION_DAY = Layout("evaluated_at", {"evaluated_day": "day"})
+BY_UPDATE_DAY = Layout("last_updated", {"updated_day": "day"})
 BY_TICK_HOUR = Layout("tick_time", {"tick_day": "day", "tick_hour": "hour"})
+LAKE_LAYOUTS = {
+    "raw_transactions": BY_BOOKING_DAY,
+    "fraud_scores": BY_EVALUATION_DAY,
+    "account_updates": BY_UPDATE_DAY,
+    "fx_rates": Layout("tick_time", {"tick_day": "day"}, sort_by=("tick_time",)),
+}
 
 
 @dataclass(frozen=True)

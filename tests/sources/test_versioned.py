@@ -106,7 +106,7 @@ def test_each_row_is_reported_as_kept_updated_or_inserted(spark, stored):
 
 
 def test_keys_that_are_small_only_when_compressed_are_not_broadcast(spark, stored, monkeypatch):
-    monkeypatch.setattr("clearloom.sources.keyed.MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr("clearloom.operators.joins.MAX_BROADCAST_BYTES", 10_000)
     large = spark.range(50_000).selectExpr("md5(string(id)) AS key", "1 AS revision")
     keyed = KeyedTable(stored, large.schema, ["key"], ["revision"])
     keyed.start_from(large)
