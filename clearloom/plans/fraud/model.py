@@ -8,17 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clearloom.clock import MINUTE
+from clearloom.clock import HOUR, MINUTE
 from clearloom.functions.times import elapsed, utc_clock
 from clearloom.operators.timeline import scan
 from clearloom.plans.fraud.features import PAYMENT_ORDER
 from clearloom.plans.payments.parties import CUSTOMER, has_status, with_counterparty
 from clearloom.sources.tables import small_table
 from clearloom.sources.versioned import VersionedTable
+from clearloom.sources.workspace import materialize
 
 OWN_FEATURES = ("log_amount", "failed", "at_night", "to_exchange", "to_unknown_payee")
 HISTORY_FEATURES = ("in_burst", "first_payment", "above_usual")
@@ -82,7 +83,7 @@ def with_own_features(payments: DataFrame, counterparties: DataFrame) -> DataFra
 
 
 def with_history_features(payments: DataFrame) -> DataFrame:
-    """Add ``HISTORY_FEATURES``, which compare a payment with the customer's earlier ones."""
+    """Add ``HISTORY_FEATURES``, which compare a payment with the customer's earlier ones, and its gap in hours."""
     history = scan(
         payments,
         CUSTOMER,
@@ -92,6 +93,7 @@ def with_history_features(payments: DataFrame) -> DataFrame:
     )
     return history.select(
         *payments.columns,
+        elapsed("_last_date", "transaction_date", HOUR).alias("hours_since_last_transaction"),
         _indicator(elapsed("_last_date", "transaction_date", MINUTE) <= _BURST_GAP_MINUTES).alias("in_burst"),
         _indicator(F.col("_count") == 1).alias("first_payment"),
         (_log_amount() - F.col("_log_total").cast("double") / F.col("_count")).alias("above_usual"),
@@ -99,21 +101,19 @@ def with_history_features(payments: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame, score: str) -> DataFrame:
-    """One row on how well a score ranks the labelled rows: their counts, ``roc_auc`` and ``brier_score``.
-
-    Scores are ranked to four decimal places, so at most 10,001 rows are left to put in order.
-    """
+    """One row on how well a score ranks the labelled rows: their counts, ``roc_auc`` and ``brier_score``."""
     label = F.col("is_fraud")
-    steps = (
+    steps = materialize(
         scored.where(label.isNotNull())
-        .groupBy(F.round(score, 4).alias("step"))
+        .groupBy(F.lit("all").alias("ranking"), F.col(score).alias("step"))
         .agg(
             F.count_if(label).alias("frauds"),
             F.count_if(~label).alias("legitimate"),
             F.sum((F.col(score) - label.cast("double")) ** 2).alias("squared_error"),
         )
-        .withColumn("outranked", F.sum("legitimate").over(Window.orderBy("step")) - F.col("legitimate") / 2)
     )
+    ranked = scan(steps, ["ranking"], ["step"], running={"so_far": F.col("legitimate")})
+    steps = ranked.withColumn("outranked", F.col("so_far") - F.col("legitimate") / 2)
     frauds, legitimate = (F.coalesce(F.sum(name), F.lit(0)) for name in ("frauds", "legitimate"))
     return steps.agg(
         frauds.alias("fraud_count"),

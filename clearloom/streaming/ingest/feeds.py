@@ -12,8 +12,9 @@ from clearloom.operators.rules import Rules, broken_rules
 from clearloom.operators.shapes import side_by_side
 from clearloom.plans.quality import rulebook
 from clearloom.sources import topics
-from clearloom.sources.topics import ENVELOPE, MESSAGE_POSITION, Topic, decode
-from clearloom.sources.warehouse import BY_BOOKING_DAY, BY_EVALUATION_DAY, BY_TICK_HOUR, Layout
+from clearloom.sources.schemas import MESSAGE_POSITION, PUBLICATION_ORDER
+from clearloom.sources.topics import ENVELOPE, Topic, decode
+from clearloom.sources.warehouse import BY_BOOKING_DAY, BY_EVALUATION_DAY, BY_TICK_HOUR, BY_UPDATE_DAY, Layout
 from clearloom.streaming.runner import StreamJob, StreamOptions
 
 BY_PUBLICATION_DAY = Layout("published_at", {"published_day": "day"})
@@ -23,7 +24,7 @@ _MAX_TOPIC_PARTITIONS = 2**16
 
 @dataclass(frozen=True)
 class Destination:
-    """A table that gets one row per accepted message: its position, load time and the listed ``columns``.
+    """A table with a row per accepted message: its position, times of publication and loading, and ``columns``.
 
     ``sources`` names the payload field behind each column that is called something else.
     """
@@ -34,7 +35,7 @@ class Destination:
     sources: Mapping[str, str] = field(default_factory=dict)
 
     def project(self, accepted: DataFrame) -> DataFrame:
-        stored = dict.fromkeys(("record_id", *MESSAGE_POSITION, *self.columns, self.layout.time, "ingest_timestamp"))
+        stored = dict.fromkeys(("record_id", *PUBLICATION_ORDER, *self.columns, self.layout.time, "ingest_timestamp"))
         return accepted.select(*(F.col(self.sources.get(name, name)).alias(name) for name in stored))
 
 
@@ -67,7 +68,7 @@ ACCOUNTS = Feed(
                 "opened_date",
                 "last_updated",
             ),
-            Layout("last_updated", {"updated_day": "day"}),
+            BY_UPDATE_DAY,
         ),
         Destination(
             "accounts.account_balances",
@@ -141,17 +142,22 @@ def accept(job: StreamJob, topic: Topic, table: str, rules: Rules | None = None)
     decoded = decode(job.messages(topic), topic)
     if rules:
         decoded = decoded.withColumn("reason", F.coalesce("reason", broken_rules(rules)))
+    unless_accepted = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    decoded = job.stage(decoded.withColumn("payload", unless_accepted), "decoded")
     rejected = decoded.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason")
     job.append(rejected, f"{table}_dead_letters", BY_PUBLICATION_DAY)
     return decoded.where(F.col("reason").isNull()).drop("topic", "payload", "reason")
 
 
+def stamp(accepted: DataFrame) -> DataFrame:
+    record_id = F.col("message_offset") * _MAX_TOPIC_PARTITIONS + F.col("partition_id")
+    return accepted.withColumns({"record_id": record_id, "ingest_timestamp": F.current_timestamp()})
+
+
 def run_feed(spark: SparkSession, feed: Feed, source: str, options: StreamOptions) -> DataFrame:
     """Ingest a feed, and return its tables side by side with one row per message."""
     job = StreamJob(spark, f"ingest-{feed.topic.name}", source, options, feed.commit_every)
-    accepted = accept(job, feed.topic, feed.destinations[0].table, feed.rules())
-    record_id = F.col("message_offset") * _MAX_TOPIC_PARTITIONS + F.col("partition_id")
-    stamped = accepted.withColumns({"record_id": record_id, "ingest_timestamp": F.current_timestamp()})
+    stamped = stamp(accept(job, feed.topic, feed.destinations[0].table, feed.rules()))
     for destination in feed.destinations:
         job.append(destination.project(stamped), destination.table, destination.layout)
     job.run()

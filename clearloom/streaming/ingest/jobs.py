@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearloom.clock import MINUTE
-from clearloom.sources.topics import PUBLICATION_ORDER, SETTLEMENTS, validate
+from clearloom.sources.schemas import PUBLICATION_ORDER
+from clearloom.sources.topics import SETTLEMENTS, validate
 from clearloom.sources.warehouse import BY_BOOKING_DAY
 from clearloom.streaming.ingest import feeds, ledger
 from clearloom.streaming.runner import CATCH_UP, StreamJob, StreamOptions

@@ -4,17 +4,12 @@ Judging a row by its own arrival time gives the same answer on every replay. A w
 it depends on what came before, but only a watermark lets Spark discard state.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clearloom.functions.times import Instant, micros, micros_between
 
-# The most rows of one key that ``first_appearances`` lets meet in one task.
-SALTS = 256
-
 
 def drop_stale(rows: DataFrame, event_time: str, arrival: Instant, stale_after: timedelta) -> DataFrame:
     """Drop the rows that were ``stale_after`` old, or older, on arrival. An unknown arrival counts as on time."""
@@ -25,18 +20,3 @@ def drop_stale(rows: DataFrame, event_time: str, arrival: Instant, stale_after:
 def with_grace(stream: DataFrame, event_time: str, grace: timedelta) -> DataFrame:
     """Have later stateful steps accept events up to ``grace`` behind the newest one, and forget older state."""
     return stream.withWatermark(event_time, f"{micros(grace)} microseconds")
-
-
-def drop_repeats(stream: DataFrame, keys: Sequence[str], event_time: str, within: timedelta) -> DataFrame:
-    """Pass each key once, remembering it for ``within`` of event time, so that state stays bounded."""
-    return with_grace(stream, event_time, within).dropDuplicatesWithinWatermark(list(keys))
-
-
-def first_appearances(stream: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Each combination of ``keys`` once, in the micro-batch where it first occurs.
-
-    A stream's ``dropDuplicates`` has no partial step, so all rows of a hot key would go to one task. They
-    are thinned out first in ``SALTS`` groups chosen by ``row_id``. A watermarked key bounds both states.
-    """
-    salt = F.pmod(F.xxhash64(row_id), F.lit(SALTS))
-    return stream.select(*keys, salt.alias("_salt")).dropDuplicates().drop("_salt").dropDuplicates()

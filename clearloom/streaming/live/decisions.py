@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from clearloom.clock import MINUTE
 from clearloom.functions.risk import fraud_decision
 from clearloom.functions.times import floor_time, shifted
+from clearloom.sources.schemas import PUBLICATION_ORDER
 
 MAX_SCORE_DELAY = 10 * MINUTE
 
 
-def decide(transactions: DataFrame, scores: DataFrame, apart: timedelta = MAX_SCORE_DELAY) -> DataFrame:
-    """A decision for each transaction and score of one id published at most ``apart``, in either order.
+def as_events(transactions: DataFrame, scores: DataFrame) -> DataFrame:
+    """Both kinds of message in one stream. Only scores have a ``fraud_score``."""
+    return transactions.select(*PUBLICATION_ORDER, "transaction_id", "merchant_id", "amount").unionByName(
+        scores.select(*PUBLICATION_ORDER, "transaction_id", "fraud_score", "risk_level"), allowMissingColumns=True
+    )
+
+
+def decide(events: DataFrame, apart: timedelta = MAX_SCORE_DELAY) -> DataFrame:
+    """A decision for each transaction and score of one id published at most ``apart``, if either ``is_new``.
 
     The join key includes a time slot twice that long, and a score is entered in both slots that it can
     reach. An id that recurs all day is thus spread over many tasks and compared only with its neighbours.
     """
+    is_score = F.col("fraud_score").isNotNull()
+    transactions, scores = events.where(~is_score), events.where(is_score)
     slot_length = 2 * apart
     reachable = (floor_time(shifted("published_at", offset), slot_length) for offset in (-apart, apart))
     left = transactions.select(
@@ -27,6 +37,7 @@ def decide(transactions: DataFrame, scores: DataFrame, apart: timedelta = MAX_SC
         "merchant_id",
         "amount",
         "published_at",
+        "is_new",
         floor_time("published_at", slot_length).alias("slot"),
     )
     right = scores.select(
@@ -36,6 +47,7 @@ def decide(transactions: DataFrame, scores: DataFrame, apart: timedelta = MAX_SC
         "fraud_score",
         fraud_decision("risk_level").alias("decision"),
         F.col("published_at").alias("scored_at"),
+        F.col("is_new").alias("score_is_new"),
         F.explode(F.array(*reachable)).alias("score_slot"),
     )
     published = F.col("published_at")
@@ -43,6 +55,7 @@ def decide(transactions: DataFrame, scores: DataFrame, apart: timedelta = MAX_SC
         (F.col("transaction_id") == F.col("scored_id"))
         & (F.col("slot") == F.col("score_slot"))
         & F.col("scored_at").between(published - apart, published + apart)
+        & (F.col("is_new") | F.col("score_is_new"))
     )
     return left.join(right, belong_together).select(
         "transaction_partition",

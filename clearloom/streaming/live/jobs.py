@@ -1,28 +1,33 @@
 """Jobs that act on events as they arrive.
 
-A backlog is finite and may come in any order, so while catching up no event is late and all state is kept.
-A job that keeps running has no end, so if its state grows with the traffic it forgets after ``LIVE_HORIZON``.
+No event is late unless the caller sets a state horizon. Jobs whose memory would grow with the traffic keep it in
+tables, not in stream state.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearloom.clock import DAY, DEFAULT_AS_OF, HOUR, MINUTE, SECOND, midnight
+from clearloom.clock import DEFAULT_AS_OF, HOUR, MINUTE, SECOND, midnight
 from clearloom.functions.risk import risk_band
-from clearloom.functions.times import floor_time, shifted
+from clearloom.functions.times import floor_time, shifted, utc_day
+from clearloom.plans.fraud.jobs import fraud_model_training
 from clearloom.plans.fraud.model import OWN_FEATURES, FraudModel, with_own_features
-from clearloom.plans.fraud.signals import MAX_PAYMENTS_PER_HOUR
+from clearloom.plans.fraud.signals import MAX_PAYMENTS_PER_HOUR, busy_hours
 from clearloom.plans.governance.access import EXTERNAL_ANALYST
 from clearloom.plans.governance.masking import PLATFORM_POLICY, apply_masks
-from clearloom.sources.tables import read_tables
+from clearloom.plans.payments.parties import CUSTOMER
+from clearloom.sources.schemas import PUBLICATION_ORDER
+from clearloom.sources.tables import read_table, read_tables
 from clearloom.sources.topics import RISK_SCORES, TRANSACTIONS, validate, well_formed
-from clearloom.streaming.lateness import drop_repeats, drop_stale
-from clearloom.streaming.live import decisions, windows
+from clearloom.streaming.lateness import drop_stale
+from clearloom.streaming.live import decisions, velocity, windows
 from clearloom.streaming.runner import CATCH_UP, StreamJob, StreamOptions
+from clearloom.streaming.shelves import Shelves
 
-LIVE_HORIZON = 7 * DAY
+_PAYER_SHELVES = 64
 _PROMPTLY = 5 * SECOND
 
 
@@ -49,15 +54,15 @@ def velocity_alerts_stream(
     """Raise an alert in ``transactions.velocity_alerts`` once a customer pays too often in a clock hour.
 
     The alert is updated as the hour goes on. Payments loaded too late to act on are left to the batch report.
-    Left running, the job has a state horizon of seven days unless it is given another.
     """
     job = StreamJob(spark, "velocity-alerts", source, options, _PROMPTLY)
     payments = drop_stale(job.rows_of("payments"), "transaction_date", "created_at", stale_after)
-    payments = payments.withColumn("transaction_hour", floor_time("transaction_date", HOUR))
-    alerts = windows.busy_hours(job.within_horizon(payments, "transaction_hour", HOUR, LIVE_HORIZON), more_than)
-    table = job.merge(alerts, "transactions.velocity_alerts", windows.CUSTOMER_HOUR, ["transactions_per_hour"])
+    events = payments.drop("created_at", "is_fraud").withColumn("hour", floor_time("transaction_date", HOUR))
+    shelves = Shelves(F.unix_date(utc_day("hour")), ["hour", *CUSTOMER])
+    count = partial(busy_hours, more_than=more_than)
+    table = job.revise(events, shelves, count, "transactions.velocity_alerts", [*CUSTOMER, "transaction_hour"])
     job.run()
-    return table.read()
+    return table.read().drop("revision")
 
 
 def ingest_throughput_stream(spark: SparkSession, source: str, options: StreamOptions = CATCH_UP) -> DataFrame:
@@ -70,19 +75,14 @@ def ingest_throughput_stream(spark: SparkSession, source: str, options: StreamOp
 
 
 def fraud_decisions_stream(spark: SparkSession, source: str, options: StreamOptions = CATCH_UP) -> DataFrame:
-    """Block or allow each transaction as soon as its score arrives, appending to ``risk_compliance.decisions``.
-
-    Left running, the job has a state horizon of seven days unless it is given another.
-    """
-    table = "risk_compliance.decisions"
+    """Block or allow each transaction as soon as its score arrives, appending to ``risk_compliance.decisions``."""
     job = StreamJob(spark, "fraud-decisions", source, options, _PROMPTLY)
-    transactions, scores = (
-        job.within_horizon(well_formed(job.messages(topic), topic), "published_at", when_live=LIVE_HORIZON)
-        for topic in (TRANSACTIONS, RISK_SCORES)
-    )
-    job.append(decisions.decide(transactions, scores), table)
+    events = decisions.as_events(*(well_formed(job.messages(topic), topic) for topic in (TRANSACTIONS, RISK_SCORES)))
+    shelves = Shelves(F.floor(F.unix_seconds("published_at") / HOUR.total_seconds()), ["transaction_id"], reach=1)
+    pair = ["transaction_partition", "transaction_offset", "score_partition", "score_offset"]
+    table = job.revise(events, shelves, decisions.decide, "risk_compliance.decisions", pair)
     job.run()
-    return job.warehouse.read(table)
+    return table.read().drop("revision")
 
 
 def fraud_model_scoring_stream(
@@ -107,7 +107,7 @@ def fraud_model_scoring_stream(
         FraudModel.fit(examples, OWN_FEATURES).save(spark, own_model.path)
     model = FraudModel.load(spark, model_path or own_model.path)
     if needs_history := set(model.features) - set(OWN_FEATURES):
-        raise ValueError(f"a stream cannot compute the model's features {sorted(needs_history)}")
+        raise ValueError(f"use fraud_velocity_scoring_stream for a model with the features {sorted(needs_history)}")
     scores = (
         with_own_features(job.rows_of("payments").where(is_live), counterparties)
         .select("transaction_id", model.probability().alias("fraud_score"))
@@ -118,6 +118,37 @@ def fraud_model_scoring_stream(
     return job.warehouse.read(table)
 
 
+def fraud_velocity_scoring_stream(
+    spark: SparkSession,
+    source: str,
+    options: StreamOptions = CATCH_UP,
+    live_from: datetime = midnight(DEFAULT_AS_OF, 14),
+    model_path: str | None = None,
+) -> DataFrame:
+    """Score payments with the trained model and live velocity features, in ``risk_compliance.velocity_scores``.
+
+    A payment that arrives late, however late, revises the scores of its payer's later ones. Those now above 0.9
+    are kept in ``risk_compliance.manual_review``. ``model_path`` is where the training job saved its model;
+    without it, the first run calls that job on the labels before ``live_from``.
+    """
+    job = StreamJob(spark, "fraud-velocity-scoring", source, options)
+    training = job.warehouse.location("risk_compliance.velocity_training")
+    if not model_path and not job.storage("risk_compliance.velocity_training.fraud_model").versions():
+        fraud_model_training(spark, source, live_from, held_out_days=0, target=training)
+    model = FraudModel.load(spark, model_path or f"{training}/fraud_model")
+    counterparties = read_table(spark, source, "counterparties")
+    table = job.revise(
+        job.rows_of("payments").drop("created_at", "is_fraud"),
+        Shelves(F.pmod(F.xxhash64(*CUSTOMER), _PAYER_SHELVES), CUSTOMER),
+        partial(velocity.rescore, counterparties=counterparties, model=model, live_from=live_from),
+        "risk_compliance.velocity_scores",
+        ["transaction_id"],
+        lambda scores: job.warehouse.replace("risk_compliance.manual_review", scores.read().where("flagged")),
+    )
+    job.run()
+    return table.read().drop("revision")
+
+
 def masked_transaction_feed(
     spark: SparkSession, source: str, options: StreamOptions = CATCH_UP, role: str = EXTERNAL_ANALYST
 ) -> DataFrame:
@@ -130,18 +161,16 @@ def masked_transaction_feed(
     return job.warehouse.read(table)
 
 
-def transaction_changes_stream(
-    spark: SparkSession, source: str, options: StreamOptions = CATCH_UP, resent_within: timedelta = 48 * HOUR
-) -> DataFrame:
-    """Append each version of a transaction once to ``transactions.changes``, for consumers that act on each.
+def transaction_changes_stream(spark: SparkSession, source: str, options: StreamOptions = CATCH_UP) -> DataFrame:
+    """Keep each distinct version of a transaction once in ``transactions.changes``, for consumers that act on each.
 
-    Status changes and corrections pass; messages resent within ``resent_within`` do not. State is dropped
-    after that time, and so is a message that trails the newest by more.
+    Status changes and corrections pass, and resent messages do not, however late either comes. A version carries
+    the time and position of its first message, by which consumers can order them.
     """
-    table = "transactions.changes"
     job = StreamJob(spark, "transaction-changes", source, options, _PROMPTLY)
-    versions = well_formed(job.messages(TRANSACTIONS), TRANSACTIONS)
-    once = drop_repeats(versions, TRANSACTIONS.columns, "published_at", resent_within)
-    job.append(once.select(*TRANSACTIONS.columns), table)
+    content = F.sha2(F.to_json(F.struct(*TRANSACTIONS.columns), {"timeZone": "UTC"}), 256).alias("content")
+    messages = well_formed(job.messages(TRANSACTIONS), TRANSACTIONS)
+    versions = messages.select(*TRANSACTIONS.columns, *PUBLICATION_ORDER, content)
+    table = job.merge(versions, "transactions.changes", ["content"], PUBLICATION_ORDER, keep_first=True)
     job.run()
-    return job.warehouse.read(table)
+    return table.read().drop("content")

@@ -7,15 +7,9 @@ grows, by which the output table tells a window's latest revision.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearloom.functions.numbers import MONEY_TOTAL
-from clearloom.plans.payments.parties import CUSTOMER
-from clearloom.streaming.lateness import first_appearances
-
 THROUGHPUT_WINDOW_SECONDS = 300
 MAX_ERROR_RATIO = 0.005
 
-CUSTOMER_HOUR = (*CUSTOMER, "transaction_hour")
-
 
 def price_bars(quotes: DataFrame) -> DataFrame:
     """Open, high, low and close per ``currency_pair`` and ``bar_start``."""
@@ -29,27 +23,6 @@ def price_bars(quotes: DataFrame) -> DataFrame:
     )
 
 
-def busy_hours(payments: DataFrame, more_than: int) -> DataFrame:
-    """Each customer's ``transaction_hour`` with too many payments.
-
-    Streams cannot count distinct values, and a set per hour would grow without bound for a hot customer.
-    So a payee's first appearance in the hour becomes an event of its own, and those events are counted.
-    """
-    new_payees = first_appearances(payments, [*CUSTOMER_HOUR, "counterparty_id"], "transaction_id")
-    return (
-        payments.select(*CUSTOMER_HOUR, "amount")
-        .unionByName(new_payees, allowMissingColumns=True)
-        .groupBy(*CUSTOMER_HOUR)
-        .agg(
-            F.count("amount").alias("transactions_per_hour"),
-            F.sum("amount").cast(MONEY_TOTAL).alias("total_amount_per_hour"),
-            F.max("amount").alias("max_amount"),
-            F.count("counterparty_id").alias("unique_counterparties"),
-        )
-        .where(F.col("transactions_per_hour") > more_than)
-    )
-
-
 def throughput(validated: DataFrame) -> DataFrame:
     """Message and error rates per topic, over windows that start every minute."""
     records, errors = F.col("record_count"), F.col("error_count")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clearloom.clock import MINUTE
 from clearloom.sources.lake import SCORE_ORDER, current_accounts, current_transactions
+from clearloom.sources.schemas import MESSAGE_POSITION, PUBLICATION_ORDER
 from clearloom.sources.tables import read_table
-from clearloom.sources.topics import ACCOUNTS, MESSAGE_POSITION, PUBLICATION_ORDER, TRANSACTIONS, well_formed
+from clearloom.sources.topics import ACCOUNTS, TRANSACTIONS, well_formed
 from clearloom.streaming.lateness import drop_stale
 from clearloom.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 

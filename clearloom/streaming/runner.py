@@ -6,21 +6,26 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from clearloom.clock import MINUTE
+from clearloom.operators.shapes import no_rows
 from clearloom.sources import paths
 from clearloom.sources.keyed import KeyedTable
 from clearloom.sources.tables import stream_table
 from clearloom.sources.topics import Topic, stream_messages
 from clearloom.sources.versioned import VersionedTable
 from clearloom.sources.warehouse import Layout, open_warehouse
+from clearloom.sources.workspace import materialize
 from clearloom.streaming.lateness import with_grace
+from clearloom.streaming.shelves import Shelves
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
+_STAGINGS_PER_COMMIT = 5
 
 
 @dataclass(frozen=True)
@@ -33,9 +38,8 @@ class StreamOptions:
             again with the same target and checkpoint resumes without loss or repeats.
         keep_running: commit at the job's own interval until stopped, instead of ending once caught up.
         batch_limit: the most files, or Kafka offsets, per micro-batch.
-        state_horizon: lets windows and joins forget events this much older than the newest, and drop any
-            that arrive later still. Without it nothing is late, unless a job names a default of its own for
-            when it keeps running.
+        state_horizon: lets price bars and throughput windows forget events this much older than the newest,
+            and drop any that arrive later still. Without it nothing is late. No other job keeps stream state.
         table_format: the provider of append-only tables.
         namespace_prefix: put before every catalog namespace.
     """
@@ -65,6 +69,7 @@ class StreamJob:
         self.warehouse = open_warehouse(spark, options.target, options.namespace_prefix, options.table_format)
         self._spark, self._name, self._source = spark, name, source
         self._options, self._commit_every = options, commit_every
+        self._stagers: list[Callable[[], StreamingQuery]] = []
         self._starters: list[Callable[[], StreamingQuery]] = []
 
     def messages(self, topic: Topic | None = None) -> DataFrame:
@@ -73,16 +78,9 @@ class StreamJob:
     def rows_of(self, table: str) -> DataFrame:
         return stream_table(self._spark, self._source, table, self._options.batch_limit)
 
-    def within_horizon(
-        self, rows: DataFrame, event_time: str, period: timedelta = timedelta(), when_live: timedelta | None = None
-    ) -> DataFrame:
-        """Apply the caller's state horizon or else, in a job that keeps running, the horizon ``when_live``.
-
-        Where ``event_time`` is the start of a ``period``, the horizon counts from the period's end.
-        """
+    def within_horizon(self, rows: DataFrame, event_time: str, period: timedelta = timedelta()) -> DataFrame:
+        """Apply the caller's state horizon, if any. If ``event_time`` starts a ``period``, it counts from the end."""
         horizon = self._options.state_horizon
-        if horizon is None and self._options.keep_running:
-            horizon = when_live
         if horizon is None:
             return rows
         log.info("Streaming job %s drops events whose %s trails the newest by %s", self._name, event_time, horizon)
@@ -91,14 +89,23 @@ class StreamJob:
     def storage(self, table: str, partition_by: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self._spark, self.warehouse.location(table), partition_by)
 
+    def stage(self, rows: DataFrame, label: str) -> DataFrame:
+        """The same stream, but computed once into ``<target>/_staged`` however many tables it then feeds.
+
+        All those tables see the same messages, and after a crash each resumes from the staged files.
+        """
+        location = f"{self.warehouse.root}/_staged/{self._name}/{label}"
+        self._require_own_checkpoint(location, label)
+        paths.make_folder(self._spark, f"{location}/_spark_metadata")
+        writer = self._writer(rows, label, self._commit_every / _STAGINGS_PER_COMMIT)
+        self._stagers.append(lambda: writer.start(location, "parquet"))
+        return self._spark.readStream.option("maxFileAge", "36500d").schema(rows.schema).parquet(location)
+
     def append(self, rows: DataFrame, table: str, layout: Layout | None = None) -> None:
         """Append to a catalog table, created if absent. The sink's commit log makes this exactly-once."""
         self.warehouse.claim(table)
         location = self.warehouse.location(table)
-        is_resumed = paths.exists(self._spark, self._checkpoint(table))
-        if paths.child_names(self._spark, f"{location}/_spark_metadata") and not is_resumed:
-            # The sink would take the new run's batch numbers for replays and silently write nothing.
-            raise ValueError(f"{location} was written with another checkpoint than {self._checkpoint(table)}")
+        self._require_own_checkpoint(location, table)
         writer = self._writer(layout.arrange(rows) if layout else rows, table)
         writer = writer.format(self.warehouse.table_format).option("path", location)
         if layout:
@@ -127,12 +134,41 @@ class StreamJob:
             keyed.merge(changes)
             self.warehouse.replace_view(table, keyed.as_sql())
 
+        paths.make_folder(self._spark, storage.path)
         if starting_rows is not None:
             keyed.start_from(starting_rows)
         self.warehouse.replace_view(table, keyed.as_sql())
         self._starters.append(self._writer(rows, table).outputMode("update").foreachBatch(merge_batch).start)
         return keyed
 
+    def revise(
+        self,
+        events: DataFrame,
+        shelves: Shelves,
+        derive: Callable[[DataFrame], DataFrame],
+        table: str,
+        keys: Sequence[str],
+        afterwards: Callable[[KeyedTable], None] | None = None,
+    ) -> KeyedTable:
+        """Keep a table current by deriving anew, for each micro-batch, the rows that its events bear on.
+
+        ``derive`` gets what ``shelves`` recall. Nothing is held in stream state, so no event is ever too late.
+        """
+        columns = derive(no_rows(self._spark, events.schema).withColumn("is_new", F.lit(True))).schema
+        keyed = KeyedTable(self.storage(table), columns.add("revision", "long"), keys, ["revision"])
+
+        def revise_batch(batch: DataFrame, _batch_id: int) -> None:
+            recalled = shelves.file_and_recall(materialize(batch), self.warehouse.location(f"{table}_events"))
+            revision = max((version.number for version in keyed.storage.versions()), default=0)
+            keyed.merge(derive(recalled).withColumn("revision", F.lit(revision).cast("long")))
+            self.warehouse.replace_view(table, keyed.as_sql())
+            if afterwards:
+                afterwards(keyed)
+
+        self.warehouse.replace_view(table, keyed.as_sql())
+        self._starters.append(self._writer(events, table).foreachBatch(revise_batch).start)
+        return keyed
+
     def for_each_batch(self, rows: DataFrame, label: str, action: Callable[[DataFrame, str], None]) -> None:
         """Call ``action`` with each micro-batch and a tag that is the same when, and only when, it is retried."""
 
@@ -146,11 +182,13 @@ class StreamJob:
         """Run until all queries end. If one fails, log it, stop the others and raise its error."""
         queries: list[StreamingQuery] = []
         try:
-            for start in self._starters:
-                queries.append(start())
-            running = list(queries)
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            in_turn = self._stagers, self._starters
+            for starters in [self._stagers + self._starters] if self._options.keep_running else in_turn:
+                for start in starters:
+                    queries.append(start())
+                running = list(queries)
+                while running:
+                    running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         except Exception:
             log.exception("Streaming job %s failed", self._name)
             raise
@@ -160,12 +198,18 @@ class StreamJob:
                     query.stop()
         log.info("Streaming job %s ended; its tables are under %s", self._name, self.warehouse.root)
 
+    def _require_own_checkpoint(self, location: str, label: str) -> None:
+        """A file sink would take a new checkpoint's batch numbers for replays and silently write nothing."""
+        is_resumed = paths.exists(self._spark, self._checkpoint(label))
+        if paths.child_names(self._spark, f"{location}/_spark_metadata") and not is_resumed:
+            raise ValueError(f"{location} was written with another checkpoint than {self._checkpoint(label)}")
+
     def _checkpoint(self, label: str) -> str:
         root = self._options.checkpoint or f"{self.warehouse.root}/_checkpoints"
         return f"{root}/{self._name}/{label}"
 
-    def _writer(self, rows: DataFrame, label: str) -> DataStreamWriter:
+    def _writer(self, rows: DataFrame, label: str, interval: timedelta | None = None) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self._checkpoint(label))
         if self._options.keep_running:
-            return writer.trigger(processingTime=f"{self._commit_every.total_seconds()} seconds")
+            return writer.trigger(processingTime=f"{(interval or self._commit_every).total_seconds()} seconds")
         return writer.trigger(availableNow=True)

@@ -8,7 +8,7 @@ from clearloom.plans.fraud.jobs import fraud_model_training
 from clearloom.plans.fraud.model import FraudModel
 from clearloom.sources.tables import read_table
 from clearloom.sources.versioned import VersionedTable
-from clearloom.streaming.live.jobs import fraud_model_scoring_stream
+from clearloom.streaming.live.jobs import fraud_model_scoring_stream, fraud_velocity_scoring_stream
 from tests.comparison import assert_same_rows
 from tests.rows import NOW, at, values, write_tables
 
@@ -45,7 +45,7 @@ def test_training_ranks_held_out_fraud_and_reports_its_quality(spark, sample_dir
     auc = roc_auc(spark, sample_dir, scores)
     assert auc >= 0.75
     quality = VersionedTable(spark, f"{tmp_path}/fraud_model_quality").read()
-    assert values(quality, "roc_auc") == [pytest.approx(auc, abs=1e-3)]
+    assert values(quality, "roc_auc") == [pytest.approx(auc, abs=1e-12)]
     assert "in_burst" in FraudModel.load(spark, f"{tmp_path}/fraud_model").features
 
 
@@ -88,3 +88,22 @@ def test_a_stream_refuses_a_model_that_needs_history(spark, empty_dir, tmp_path)
     FraudModel(0.0, ["in_burst"], [1.0]).save(spark, str(tmp_path))
     with pytest.raises(ValueError, match="in_burst"):
         fraud_model_scoring_stream(spark, empty_dir, model_path=str(tmp_path))
+
+
+def test_late_payments_revise_live_scores_to_those_of_the_trained_model(spark, payments, tmp_path, stream_options):
+    whole = write_tables(tmp_path / "whole", payments=payments, counterparties=[])
+    in_batch = fraud_model_training(spark, whole, target=str(tmp_path))
+    for arrived in (payments[::2], payments[1::2]):
+        source = write_tables(tmp_path / "growing", payments=arrived, counterparties=[])
+        live = fraud_velocity_scoring_stream(spark, source, stream_options, model_path=f"{tmp_path}/fraud_model")
+    assert_same_rows(live.select(*in_batch.columns), in_batch)
+
+
+def test_a_payment_leaves_manual_review_when_an_earlier_one_explains_it(spark, tmp_path, stream_options):
+    FraudModel(-3.0, ["first_payment"], [9.0]).save(spark, f"{tmp_path}/model")
+    for name, time in (("second", NOW), ("first", NOW - DAY)):
+        payment = {"transaction_id": name, "transaction_date": time}
+        source = write_tables(tmp_path, payments=[payment], counterparties=[])
+        fraud_velocity_scoring_stream(spark, source, stream_options, model_path=f"{tmp_path}/model")
+        review = spark.table(f"{stream_options.namespace_prefix}risk_compliance.manual_review")
+        assert values(review, "transaction_id") == [name]

@@ -1,5 +1,6 @@
 import logging
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
@@ -19,6 +20,7 @@ from clearloom.streaming.ingest import jobs as ingest
 from clearloom.streaming.live import jobs as live
 from clearloom.streaming.runner import StreamOptions
 from tests.comparison import assert_matches_spec
+from tests.plan_text import executed_plan
 from tests.rows import NOW, message, values, write_tables
 
 
@@ -59,6 +61,7 @@ def test_a_merged_table_is_current_in_the_catalog_even_when_a_row_changes_day(sp
         ingest.ingest_settlement_status(spark, source, stream_options)
         current = spark.table(f"{stream_options.namespace_prefix}transactions.settlement_status")
         assert values(current, "status") == [status]
+        assert "PartitionFilters: [isnotnull(booking_day" in executed_plan(current.where("booking_day = '1970-01-02'"))
 
 
 def test_each_commit_is_recorded_and_an_idle_restart_writes_nothing(spark, tmp_path, stream_options):
@@ -113,18 +116,50 @@ def test_a_job_left_running_picks_up_new_files_until_stopped(spark, tmp_path, st
         wait_until(lambda: (1.0, 2.0) in values(bars.read(), "open_rate", "close_rate"))
 
 
-def test_a_join_that_caught_up_goes_live_with_its_state_and_a_watermark(spark, tmp_path, stream_options):
-    def watermark_has_advanced():
-        reports = (query.lastProgress for query in spark.streams.active)
-        return any(report and report.eventTime.get("watermark", "").startswith("2026-05-23") for report in reports)
-
-    source = write_tables(tmp_path, topic_messages=[message(topics.RISK_SCORES, risk_level="CRITICAL")])
+def test_a_join_left_running_still_pairs_messages_a_month_late(spark, tmp_path, stream_options):
+    long_ago = {"published_at": NOW - 30 * DAY}
+    scores = [message(topics.RISK_SCORES, risk_level="CRITICAL") | long_ago, message(topics.RISK_SCORES)]
+    source = write_tables(tmp_path, topic_messages=scores)
     assert live.fraud_decisions_stream(spark, source, stream_options).isEmpty()
-    unrelated = message(topics.RISK_SCORES, transaction_id="other")
-    write_tables(tmp_path, topic_messages=[message(topics.TRANSACTIONS), unrelated])
+    decided = f"{stream_options.namespace_prefix}risk_compliance.decisions"
+    write_tables(tmp_path, topic_messages=[message(topics.TRANSACTIONS) | long_ago])
     with left_running(spark, live.fraud_decisions_stream, source, stream_options) as wait_until:
-        wait_until(watermark_has_advanced)
-    assert values(spark.table(f"{stream_options.namespace_prefix}risk_compliance.decisions"), "decision") == ["BLOCK"]
+        wait_until(lambda: any(query.lastProgress for query in spark.streams.active))
+        assert [query.lastProgress.stateOperators for query in spark.streams.active] == [[]]
+    assert values(spark.table(decided), "decision") == ["BLOCK"]
+
+
+def test_alerts_keep_no_state_and_open_only_the_days_that_a_batch_touches(spark, tmp_path, stream_options):
+    def deliver(*ages):
+        payments = [{"transaction_id": uuid.uuid4().hex, "transaction_date": NOW - age * DAY} for age in ages]
+        return live.velocity_alerts_stream(spark, write_tables(tmp_path, payments=payments), stream_options)
+
+    deliver(30, 30, 30, 0)
+    # A deliberately corrupted file, made up for the test: a batch that opened the newest day would fail.
+    max(Path(stream_options.target).glob("*/velocity_alerts_events/*/*.parquet")).write_text("this is not Parquet")
+    assert values(deliver(30), "transaction_hour", "transactions_per_hour") == [(NOW - 30 * DAY, 4)]
+    assert not list(Path(stream_options.target).glob("_checkpoints/*/*/state/*"))
+
+
+def test_changes_pass_once_and_in_order_however_late(spark, tmp_path, stream_options):
+    for run, sent in enumerate([[(10, 2), (99, 1)], [(10, 0), (7, 30)]]):
+        messages = [
+            message(topics.TRANSACTIONS, amount=amount) | {"published_at": NOW - age * DAY, "partition_id": run}
+            for amount, age in sent
+        ]
+        source = write_tables(tmp_path, topic_messages=messages)
+        changes = live.transaction_changes_stream(spark, source, stream_options)
+    assert values(changes.orderBy("published_at"), "amount") == [7, 10, 99]
+
+
+def test_a_topic_is_read_once_and_a_crash_between_its_tables_is_made_good(spark, tmp_path, stream_options, monkeypatch):
+    source = write_tables(tmp_path, topic_messages=[message(topics.ACCOUNTS, balance=n) for n in (1, 2)])
+    with monkeypatch.context() as patch:
+        patch.setattr(feeds, "ACCOUNTS", replace(feeds.ACCOUNTS, destinations=feeds.ACCOUNTS.destinations[:1]))
+        ingest.ingest_accounts(spark, source, stream_options)
+    # A deliberately corrupted file, made up for the test: the second table must not need the topic again.
+    next(tmp_path.glob("topic_messages.parquet/*.parquet")).write_text("this is not Parquet")
+    assert sorted(values(ingest.ingest_accounts(spark, source, stream_options), "balance")) == [1, 2]
 
 
 @pytest.mark.parametrize(
