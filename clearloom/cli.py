@@ -45,7 +45,11 @@ def build_parser() -> argparse.ArgumentParser:
         _spark, source, *settings = inspect.signature(job).parameters.values()
         command.add_argument("input", metavar=source.name)
         for setting in settings:
-            _add_option(command, setting)
+            if setting.name == "as_of" and {"store", "scheme"} <= {each.name for each in settings}:
+                # A publishing job stamps its triples with this time, so a default of now would add some on every rerun.
+                command.add_argument("--as-of", type=instant, required=True)
+            else:
+                _add_option(command, setting)
         command.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="sort the job's result")
         command.add_argument("--output", help="write the job's result under this folder instead of showing some of it")
         command.add_argument("--output-format", choices=list(EXPORT_OPTIONS), default="parquet")

@@ -1,7 +1,7 @@
 """RDF terms as columns, and their text in N-Triples and Turtle.
 
 In a triple table, classes and properties of the platform's ontology are bare names such as ``Customer``,
-standard ones carry the prefix ``rdf:`` or ``xsd:``, and entities have full IRIs.
+standard ones carry the prefix ``rdf:``, ``rdfs:`` or ``xsd:``, and entities have full IRIs.
 """
 
 from typing import NamedTuple
@@ -19,6 +19,7 @@ TRIPLE_COLUMNS = ("graph", "subject", "predicate", "object", "datatype")
 # The W3C namespaces.
 NAMESPACES = {
     "rdf": "http://www.w3.org/1999/02/22-rdf-syntax-ns#",
+    "rdfs": "http://www.w3.org/2000/01/rdf-schema#",
     "xsd": "http://www.w3.org/2001/XMLSchema#",
 }
 

@@ -83,15 +83,9 @@ def inferred_customer_signals(spark: SparkSession, data_dir: str, store: str | N
 
 
 def churn_market_correlation(
-    spark: SparkSession,
-    data_dir: str,
-    store: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
-    days: int = 365,
-    max_lag_days: int = 3,
+    spark: SparkSession, data_dir: str, store: str | None = None, max_lag_days: int = 3
 ) -> DataFrame:
     """How closely customers' daily churn risk follows each currency pair's volatility, at lags of a few days."""
-    period = midnight(as_of, days), midnight(as_of)
-    churn_risk = markets.daily_churn_risk(open_graphs(spark, data_dir, store, *_WITH_TICKETS), *period)
-    volatility = markets.daily_volatility(ticks(read_table(spark, data_dir, "fx_rates", since=period[0])), *period)
+    churn_risk = markets.daily_churn_risk(open_graphs(spark, data_dir, store, *_WITH_TICKETS))
+    volatility = markets.daily_volatility(ticks(read_table(spark, data_dir, "fx_rates")))
     return markets.correlate(volatility, churn_risk, max_lag_days)

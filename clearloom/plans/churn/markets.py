@@ -1,25 +1,24 @@
 """Whether churn signals rise when currency markets are turbulent."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearloom.functions.numbers import mean_amount
 from clearloom.functions.times import utc_day
-from clearloom.operators.joins import splittable_join
 from clearloom.operators.patterns import Var, about, match
+from clearloom.operators.timeline import as_of_join
 from clearloom.plans.churn import signals
 from clearloom.plans.graph.mappings import TRANSACTIONS
 from clearloom.plans.graph.questions import CUSTOMER, PAYMENT
 from clearloom.plans.graph.store import Graphs
+from clearloom.sources.workspace import materialize
 
 
-def daily_churn_risk(graphs: Graphs, start: datetime, end: datetime) -> DataFrame:
+def daily_churn_risk(graphs: Graphs) -> DataFrame:
     """Per day, the mean risk of the rated customers who paid or escalated a ticket.
 
-    A customer counts with their highest risk score on a day with a failed payment or an escalation, and
-    with 0 on an untroubled one. Being a mean, the figure does not rise merely because the business grows.
+    On a day with a failed payment or an escalation, a customer counts with the score of their last review by
+    then; on an untroubled one with 0. Being a mean, the figure does not rise merely because the business grows.
     """
     paid = about(
         graphs[TRANSACTIONS],
@@ -28,24 +27,27 @@ def daily_churn_risk(graphs: Graphs, start: datetime, end: datetime) -> DataFram
         transactionStatus=Var("status"),
         transactionDebtor=CUSTOMER,
     )
-    contacts = (
+    contacts = materialize(
         match(*paid)
         .select("customer", "happened_at", (F.col("status") == "failed").alias("troubled"))
         .union(signals.escalations(graphs).select("customer", "happened_at", F.lit(True)))
-        .where((F.col("happened_at") >= start) & (F.col("happened_at") < end))
         .groupBy("customer", utc_day("happened_at").alias("day"))
         .agg(F.bool_or("troubled").alias("troubled"))
     )
-    rated = signals.highest_scores(graphs).join(signals.known_customers(graphs), "customer")
-    risk = F.when(F.col("troubled"), F.col("risk_score")).otherwise(0)
-    return splittable_join(contacts, rated, ["customer"]).groupBy("day").agg(mean_amount(risk).alias("churn_risk"))
+    reviews = materialize(
+        signals.scores(graphs, lastReviewDate=Var("reviewed_at", "timestamp"))
+        .join(signals.known_customers(graphs), "customer", "left_semi")
+        .withColumn("day", utc_day("reviewed_at"))
+    )
+    rated = as_of_join(contacts, reviews, ["customer"], "day", ["day", "reviewed_at", "risk_score"])
+    risk = F.when(F.col("troubled"), F.col("event.risk_score")).otherwise(0)
+    return rated.where(F.col("event").isNotNull()).groupBy("day").agg(mean_amount(risk).alias("churn_risk"))
 
 
-def daily_volatility(ticks: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def daily_volatility(ticks: DataFrame) -> DataFrame:
     """Per pair and day with at least two ticks, the rate's standard deviation relative to its mean."""
     return (
-        ticks.where((F.col("tick_time") >= start) & (F.col("tick_time") < end))
-        .groupBy("currency_pair", utc_day("tick_time").alias("day"))
+        ticks.groupBy("currency_pair", utc_day("tick_time").alias("day"))
         .agg((F.stddev_samp("rate") / F.avg("rate")).alias("volatility"))
         .dropna()
     )

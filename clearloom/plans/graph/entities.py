@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearloom.functions.rdf import IRI, RDF_TYPE, Term
-from clearloom.operators.patterns import Graph
+from clearloom.operators.patterns import Graph, Wanted
 from clearloom.operators.shapes import computed_once, union_all
 from clearloom.sources.workspace import materialize
 
-# The most rows of one subject whose values may be gathered into arrays.
-MAX_GATHERED_ROWS = 1000
+# The most combinations of one subject's values that a single task may multiply out.
+MAX_COMBINATIONS = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,13 +31,13 @@ class Entities(Graph):
     def triples(self, predicate: str | None = None) -> DataFrame:
         return self._statements(self._subjects, predicate).distinct()
 
-    def describe(self, predicates: Sequence[str]) -> DataFrame:
+    def describe(self, wanted: Wanted) -> DataFrame:
         """Only the properties that vary are joined. Constant ones, such as the class, are filled in."""
-        terms = [self.properties[name] for name in predicates]
+        terms = [self.properties[name] for name, _ in wanted]
         varying = [place for place, term in enumerate(terms) if not term.is_constant] or [0]
         joined = {place: F.col(f"object_{number}") for number, place in enumerate(varying)}
         objects = (joined.get(place, term.lexical).alias(f"object_{place}") for place, term in enumerate(terms))
-        return super().describe([predicates[place] for place in varying]).select("subject", *objects)
+        return super().describe([wanted[place] for place in varying]).select("subject", *objects)
 
     @cached_property
     def _subjects(self) -> DataFrame:
@@ -67,28 +67,28 @@ class UniqueEntities(Entities):
         alone, sharing = self._split
         return self._statements(alone, predicate).union(self._statements(sharing, predicate).distinct())
 
-    def describe(self, predicates: Sequence[str]) -> DataFrame:
+    def describe(self, wanted: Wanted) -> DataFrame:
         alone, _ = self._split
-        objects = {f"object_{place}": self.properties[name].lexical for place, name in enumerate(predicates)}
-        for predicate, (name, value) in zip(predicates, objects.items()):
+        objects = {f"object_{place}": self.properties[name].lexical for place, (name, _) in enumerate(wanted)}
+        for (predicate, variable), (name, value) in zip(wanted, objects.items()):
             is_minted = predicate != RDF_TYPE and self.properties[predicate].datatype == IRI
             alone = computed_once(alone, name, value) if is_minted else alone.withColumn(name, value)
-            alone = alone.where(f"{name} IS NOT NULL")
-        return alone.select("subject", *objects).union(self._describe_shared(predicates, objects))
+            alone = alone if variable.optional else alone.where(f"{name} IS NOT NULL")
+        return alone.select("subject", *objects).union(self._describe_shared(wanted, objects))
 
-    def _describe_shared(self, predicates: Sequence[str], objects: Mapping[str, Column]) -> DataFrame:
-        """One aggregation if every shared subject is known to be small; otherwise joins, which Spark can split."""
+    def _describe_shared(self, wanted: Wanted, objects: Mapping[str, Column]) -> DataFrame:
+        """One aggregation if no subject can have many combinations; otherwise joins, which Spark can split."""
         _, sharing = self._split
-        if self._has_crowded_subject:
-            return Entities(self.graph, sharing, F.col("subject"), self.properties).describe(predicates)
+        if self._most_rows ** sum(not self.properties[name].is_constant for name, _ in wanted) > MAX_COMBINATIONS:
+            return Entities(self.graph, sharing, F.col("subject"), self.properties).describe(wanted)
         sharing = sharing.groupBy("subject").agg(*(F.collect_set(value).alias(name) for name, value in objects.items()))
-        for name in objects:
-            sharing = sharing.withColumn(name, F.explode(name))
+        for (_, variable), name in zip(wanted, objects):
+            sharing = sharing.withColumn(name, F.explode_outer(name) if variable.optional else F.explode(name))
         return sharing
 
     @cached_property
-    def _has_crowded_subject(self) -> bool:
-        return not self.shared.where(F.col("count") > MAX_GATHERED_ROWS).isEmpty()
+    def _most_rows(self) -> int:
+        return self.shared.agg(F.max("count")).first()[0] or 1
 
     @cached_property
     def _split(self) -> tuple[DataFrame, DataFrame]:
@@ -116,6 +116,6 @@ class MappedGraph(Graph):
         found = [part.triples(predicate) for part in self.parts if predicate in (None, *part.properties)]
         return union_all(found) if found else self.triples(RDF_TYPE).limit(0)
 
-    def describe(self, predicates: Sequence[str]) -> DataFrame:
-        found = [part.describe(predicates) for part in self.parts if part.properties.keys() >= set(predicates)]
-        return union_all(found) if found else super().describe(predicates)
+    def describe(self, wanted: Wanted) -> DataFrame:
+        found = [part.describe(wanted) for part in self.parts if part.properties.keys() >= dict(wanted).keys()]
+        return union_all(found) if found else super().describe(wanted)

@@ -57,7 +57,7 @@ def transactions_graph(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Publish payments and counterparties as the transactions graph, with ``as_of`` as the ingestion time."""
-    tables = read_named_tables(spark, data_dir, "payments", "counterparties", spread=True)
+    tables = read_named_tables(spark, data_dir, "payments", "counterparties")
     return _publish_graph(spark, map_graphs(tables, scheme, as_of)[TRANSACTIONS], store)
 
 
@@ -69,7 +69,7 @@ def risk_graph(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Publish risk profiles as the risk graph, with ``as_of`` as the ingestion time."""
-    tables = read_named_tables(spark, data_dir, "risk_profiles", spread=True)
+    tables = read_named_tables(spark, data_dir, "risk_profiles")
     return _publish_graph(spark, map_graphs(tables, scheme, as_of)[RISK], store)
 
 
@@ -97,7 +97,7 @@ def graph_export(
     Replaces the earlier export, and returns the N-Triples lines.
     """
     target = target or new_folder(spark, "graph_export")
-    graphs = map_graphs(read_named_tables(spark, data_dir, *CORE_TABLES, spread=True), scheme, as_of)
+    graphs = map_graphs(read_named_tables(spark, data_dir, *CORE_TABLES), scheme, as_of)
     triples = {name: graph.triples() for name, graph in graphs.items()}
     writers = {"n_triples": write_n_triples, "turtle": write_turtle}
 
@@ -109,6 +109,27 @@ def graph_export(
     return stack({graph: written["n_triples", graph] for graph in graphs}, "graph")
 
 
+def ontology_export(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    declarations: str | None = None,
+    target: str | None = None,
+    scheme: IriScheme = DEFAULT_SCHEME,
+) -> DataFrame:
+    """Write the ontology's own triples under ``<target>/ontology``, and show how much each term is used.
+
+    They go to ``n_triples`` and ``turtle`` there and replace the earlier export. ``declarations`` names a CSV
+    file of predicate, domain and range to use in place of the shared ontology.
+    """
+    folder = f"{target or new_folder(spark, 'ontology_export')}/ontology"
+    declared = ontology.as_triples(ontology.read_declarations(spark, declarations))
+    write_turtle(declared, f"{folder}/turtle", scheme.ontology)
+    exported = ontology.read_back(write_n_triples(declared, f"{folder}/n_triples", scheme.ontology), scheme.ontology)
+    graphs = open_graphs(spark, data_dir, store, *CORE_TABLES).values()
+    return ontology.with_use_counts(exported, union_all(graph.triples() for graph in graphs))
+
+
 def customer_identity_map(spark: SparkSession, data_dir: str, scheme: IriScheme = DEFAULT_SCHEME) -> DataFrame:
     """Every person's IRI and row counts across the domains, showing where different people share an IRI."""
     return people.identity_map(read_named_tables(spark, data_dir, "customers", *people.REFERRING_TABLES), scheme)
@@ -126,14 +147,14 @@ def ontology_conformance(
 
     ``declarations`` names a CSV file of predicate, domain and range to use in place of the shared ontology.
     """
-    graphs = open_graphs(spark, data_dir, store, *CORE_TABLES, "support_tickets", spread=True).values()
+    graphs = open_graphs(spark, data_dir, store, *CORE_TABLES, "support_tickets").values()
     triples, types = (union_all(graph.triples(predicate) for graph in graphs) for predicate in (None, RDF_TYPE))
     return ontology.violations(triples, types, ontology.read_declarations(spark, declarations))
 
 
 def graph_entity_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How many entities of each class, and triples about them, each graph holds."""
-    return questions.entity_counts(open_graphs(spark, data_dir, store, *CORE_TABLES, spread=True))
+    return questions.entity_counts(open_graphs(spark, data_dir, store, *CORE_TABLES))
 
 
 def graph_link_audit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -160,7 +181,7 @@ def account_payment_paths(spark: SparkSession, data_dir: str, store: str | None
 
 def graph_recent_payments(spark: SparkSession, data_dir: str, store: str | None = None, newest: int = 20) -> DataFrame:
     """Each debtor's newest payments, with their properties and source system."""
-    return questions.recent_payments(open_graphs(spark, data_dir, store, "payments", spread=True), newest)
+    return questions.recent_payments(open_graphs(spark, data_dir, store, "payments"), newest)
 
 
 def repeat_failures(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

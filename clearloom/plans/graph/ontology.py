@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearloom.functions.rdf import IRI, RDF_TYPE
+from clearloom.functions.rdf import IRI, NAMESPACES, RDF_TYPE
 from clearloom.operators.joins import splittable_join
 from clearloom.sources.files import read_csv
 from clearloom.sources.tables import small_table
@@ -58,6 +58,37 @@ def read_declarations(spark: SparkSession, csv_path: str | None = None) -> DataF
     return small_table(spark, rows, DECLARATION_SCHEMA)
 
 
+def as_triples(declarations: DataFrame) -> DataFrame:
+    """The ontology's own triples: each class, and each property with its domain and range."""
+    name, domain, range_, is_a = F.col("predicate"), F.col("domain"), F.col("range"), F.lit(RDF_TYPE)
+    stated = (
+        (name, is_a, F.lit("rdf:Property")),
+        (name, F.lit("rdfs:domain"), domain),
+        (name, F.lit("rdfs:range"), range_),
+        (domain, is_a, F.lit("rdfs:Class")),
+        (F.when(~range_.startswith("xsd:"), range_), is_a, F.lit("rdfs:Class")),
+    )
+    triples = (F.struct(s.alias("subject"), p.alias("predicate"), o.alias("object")) for s, p, o in stated)
+    own = declarations.where(name != RDF_TYPE).select(F.inline(F.array(*triples)))
+    return own.dropna().distinct().withColumn("datatype", F.lit(IRI))
+
+
+def read_back(lines: DataFrame, namespace: str) -> DataFrame:
+    """The triples in N-Triples lines that hold only vocabulary terms, spelled as in a triple table."""
+    line = F.col("line")
+    for prefix, iri in {"": namespace, **{f"{prefix}:": iri for prefix, iri in NAMESPACES.items()}}.items():
+        line = F.replace(line, F.lit(f"<{iri}"), F.lit(prefix))
+    terms = F.split(line, "> ")
+    return lines.select(*(terms[place].alias(name) for place, name in enumerate(("subject", "predicate", "object"))))
+
+
+def with_use_counts(declared: DataFrame, triples: DataFrame) -> DataFrame:
+    """Add ``use_count``: the triples that have the declared subject as their predicate, or as their class."""
+    term = F.when(F.col("predicate") == RDF_TYPE, F.col("object")).otherwise(F.col("predicate"))
+    uses = triples.groupBy(term.alias("subject")).agg(F.count("*").alias("use_count"))
+    return declared.join(uses, "subject", "left").fillna({"use_count": 0})
+
+
 def violations(triples: DataFrame, types: DataFrame, declarations: DataFrame) -> DataFrame:
     """Each triple with each way in which it breaks the declarations: undeclared, domain or range.
 

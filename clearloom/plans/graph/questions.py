@@ -5,6 +5,7 @@ combination of values is then a row of its own.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from clearloom.functions.numbers import MONEY, SCORE
 from clearloom.functions.rdf import RDF_TYPE
 from clearloom.operators.joins import splittable_join
-from clearloom.operators.patterns import Var, about, match, optional
+from clearloom.operators.patterns import Var, about, match
 from clearloom.operators.shapes import union_all
 from clearloom.operators.versions import top_per_key
 from clearloom.plans.graph.mappings import ACCOUNTS, RISK, TRANSACTIONS
@@ -57,17 +58,19 @@ def link_audit(graphs: Graphs) -> DataFrame:
 
 
 def counterparty_directory(graphs: Graphs) -> DataFrame:
-    """The named counterparties with their provenance, and their type if it is known."""
-    transactions = graphs[TRANSACTIONS]
+    """The named counterparties with their latest provenance, and their type if it is known."""
     named = about(
-        transactions,
+        graphs[TRANSACTIONS],
         COUNTERPARTY,
         "Counterparty",
         counterpartyName=Var("counterparty_name"),
         sourceSystem=Var("source_system"),
         sourceIngestionTime=Var("ingested_at", "timestamp"),
+        counterpartyType=Var("counterparty_type", optional=True),
     )
-    return optional(match(*named), *about(transactions, COUNTERPARTY, counterpartyType=Var("counterparty_type")))
+    found = match(*named)
+    newest = found.groupBy(*found.drop("ingested_at").columns).agg(F.max("ingested_at").alias("ingested_at"))
+    return newest.select(*found.columns)
 
 
 def overview(graphs: Graphs) -> DataFrame:
@@ -99,9 +102,9 @@ def recent_payments(graphs: Graphs, newest: int = 20) -> DataFrame:
             graphs[TRANSACTIONS],
             PAYMENT,
             transactionDebtor=CUSTOMER,
-            transactionAmount=Var("amount", MONEY),
-            transactionStatus=Var("status"),
-            transactionDate=PAID_AT,
+            transactionAmount=Var("amount", MONEY, needed=newest),
+            transactionStatus=Var("status", needed=newest),
+            transactionDate=replace(PAID_AT, needed=-newest),
             sourceSystem=Var("source_system"),
         )
     )
@@ -128,11 +131,16 @@ def repeat_failures(graphs: Graphs) -> DataFrame:
 
 def watchlist(graphs: Graphs, levels: Sequence[str] = ("HIGH", "CRITICAL")) -> DataFrame:
     """Scored profiles of the given levels, once for each email that their customer is known by."""
-    risk = graphs[RISK]
-    profiles = match(*about(risk, PROFILE, riskLevel=RISK_LEVEL, riskScore=RISK_SCORE, forCustomer=CUSTOMER))
-    profiles = profiles.where(F.col("risk_level").isin(*levels))
-    profiles = optional(profiles, *about(risk, PROFILE, fraudFlagsCount=Var("fraud_flags_count", "int")))
-    profiles = optional(profiles, *about(risk, PROFILE, lastReviewDate=Var("last_review_date", "timestamp")))
+    described = about(
+        graphs[RISK],
+        PROFILE,
+        riskLevel=RISK_LEVEL,
+        riskScore=RISK_SCORE,
+        forCustomer=CUSTOMER,
+        fraudFlagsCount=Var("fraud_flags_count", "int", optional=True),
+        lastReviewDate=Var("last_review_date", "timestamp", optional=True),
+    )
+    profiles = match(*described).where(F.col("risk_level").isin(*levels))
     return (
         splittable_join(profiles, emails(graphs), ["customer"])
         .select("risk_profile", "customer_email", "risk_level", "risk_score", "fraud_flags_count", "last_review_date")
@@ -142,9 +150,12 @@ def watchlist(graphs: Graphs, levels: Sequence[str] = ("HIGH", "CRITICAL")) -> D
 
 def compliance_violations(graphs: Graphs, statuses: Sequence[str] = ("NON_COMPLIANT", "SUSPENDED")) -> DataFrame:
     """Profiles in one of the given statuses, with whatever else is known about them."""
-    risk = graphs[RISK]
-    profiles = match(*about(risk, PROFILE, complianceStatus=COMPLIANCE))
-    profiles = profiles.where(F.col("compliance_status").isin(*statuses))
-    profiles = optional(profiles, *about(risk, PROFILE, kycStatus=Var("kyc_status")))
-    profiles = optional(profiles, *about(risk, PROFILE, riskLevel=RISK_LEVEL))
-    return optional(profiles, *about(risk, PROFILE, reviewNotes=Var("review_notes")))
+    described = about(
+        graphs[RISK],
+        PROFILE,
+        complianceStatus=COMPLIANCE,
+        kycStatus=Var("kyc_status", optional=True),
+        riskLevel=replace(RISK_LEVEL, optional=True),
+        reviewNotes=Var("review_notes", optional=True),
+    )
+    return match(*described).where(F.col("compliance_status").isin(*statuses))

@@ -48,3 +48,8 @@ def test_a_bad_option_is_refused_before_spark_starts(option):
 def test_the_job_list_in_the_docs_is_complete():
     listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
     assert sorted(listed) == sorted(all_jobs())
+
+
+def test_publishing_a_graph_needs_its_ingestion_time():
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["transactions_graph", "anywhere", "--store", "elsewhere"])

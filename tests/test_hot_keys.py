@@ -4,20 +4,20 @@ from itertools import product
 
 import pytest
 
+from clearloom.clock import MINUTE
 from clearloom.plans.graph import jobs as graph
-from clearloom.plans.graph.entities import MAX_GATHERED_ROWS
-from clearloom.streaming.lateness import SALTS
+from clearloom.plans.graph.entities import MAX_COMBINATIONS
 from clearloom.streaming.live.jobs import velocity_alerts_stream
 from tests.comparison import assert_matches_spec
 from tests.plan_text import executed_plan
-from tests.rows import values, write_tables
+from tests.rows import NOW, values, write_tables
 
 
 @pytest.fixture(scope="module")
 def crowded_dir(spark, tmp_path_factory):
     """Tables in which a payment id and a profile id are each padded in more ways than may be gathered."""
     ids = [" " * before + "hot" + " " * after for before, after in product(range(33), repeat=2)]
-    assert len(ids) > MAX_GATHERED_ROWS
+    assert len(ids) > MAX_COMBINATIONS
     ids += ["pair", "PAIR", "alone"]
     payments = [{"transaction_id": each, "status": "failed", "amount": place % 3} for place, each in enumerate(ids)]
     profiles = [
@@ -38,9 +38,19 @@ def test_a_crowded_subject_is_joined_and_not_gathered(spark, crowded_dir, run_ah
     run_ahead(check, job)
 
 
-def test_a_hot_payee_counts_once_across_salts_and_restarts(spark, tmp_path, stream_options):
+def test_a_hot_payee_counts_once_across_restarts(spark, tmp_path, stream_options):
     for run, other_payee in enumerate(["cp_2", "CP_2"]):
-        payments = [{"transaction_id": f"{run}_{number}"} for number in range(4 * SALTS)]
+        payments = [{"transaction_id": f"{run}_{number}"} for number in range(1024)]
         payments.append({"transaction_id": f"{run}_other", "counterparty_id": other_payee})
         alerts = velocity_alerts_stream(spark, write_tables(tmp_path, payments=payments), stream_options)
-    assert values(alerts, "transactions_per_hour", "unique_counterparties") == [(8 * SALTS + 2, 3)]
+    assert values(alerts, "transactions_per_hour", "unique_counterparties") == [(2050, 3)]
+
+
+def test_a_billion_combinations_of_one_payment_are_never_built(spark, tmp_path):
+    spellings = (" " * before + "hot" + " " * after for before, after in product(range(32), repeat=2))
+    payments = [
+        {"transaction_id": each, "amount": place, "status": f"{place:04}", "transaction_date": NOW - place * MINUTE}
+        for place, each in enumerate(spellings)
+    ]
+    newest = graph.graph_recent_payments(spark, write_tables(tmp_path, payments=payments))
+    assert sorted(values(newest, "transaction_date", "status", "amount")) == [(NOW, "0000", n) for n in range(20)]
