@@ -15,7 +15,7 @@ from clearloom.functions.times import utc_day
 from clearloom.operators.joins import splittable_join
 from clearloom.operators.timeline import scan
 from clearloom.operators.versions import latest
-from clearloom.sources.lake import ACCOUNT_ORDER, current_accounts, current_transactions
+from clearloom.sources.lake import ACCOUNT_ORDER, Bookings, current_accounts, current_transactions
 
 # The transaction counts above which an account's week is graded.
 VELOCITY_LEVELS = {"HIGH": 50, "MEDIUM": 20}
@@ -36,7 +36,8 @@ def velocity(
 ) -> DataFrame:
     """Recent activity of every active account. An idle one has count 0 and a null total."""
     activity = (
-        current_transactions(raw_transactions, F.col("booking_timestamp") > as_of - span)
+        Bookings.after(raw_transactions, as_of - span)
+        .transactions()
         .groupBy("account_id")
         .agg(
             F.count("*").alias("transactions"),

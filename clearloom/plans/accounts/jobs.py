@@ -3,9 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clearloom.clock import DEFAULT_AS_OF
-from clearloom.plans.accounts import balances
+from clearloom.plans.accounts import balances, statements
 from clearloom.sources.tables import read_table, read_tables
 from clearloom.sources.versioned import publish
 
@@ -30,3 +31,10 @@ def daily_balance_verification(spark: SparkSession, data_dir: str, target: str |
     account_updates, raw_transactions = read_tables(spark, data_dir, "account_updates", "raw_transactions")
     snapshots = publish(balances.daily_snapshots(account_updates), target, "daily_balances")
     return balances.verify_snapshots(snapshots, raw_transactions)
+
+
+def account_statements(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write every account's weekly statement lines to ``<target>/statements``, one folder per week."""
+    tables = read_tables(spark, data_dir, "raw_transactions", "account_updates", "counterparties")
+    lines = statements.weekly_lines(*tables)
+    return publish(lines.hint("rebalance", F.col("week_start")), target, "statements", ["week_start"])

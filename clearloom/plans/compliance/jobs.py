@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clearloom.clock import DAY, DEFAULT_AS_OF
-from clearloom.plans.compliance import aml, kyc
+from clearloom.plans.compliance import aml, kyc, screening
 from clearloom.sources.tables import read_table, read_tables
 from clearloom.sources.topics import KYC_VERDICTS, well_formed
 from clearloom.sources.versioned import publish
+from clearloom.streaming import landed
 
 
 def kyc_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,10 +18,15 @@ def kyc_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kyc_expiring(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF + DAY, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF + DAY, days: int = 30, lake: str | None = None
 ) -> DataFrame:
-    """Approved identity checks that need renewal soon or are overdue for it."""
-    messages = read_table(spark, data_dir, "topic_messages", spread=True)
+    """Approved identity checks that need renewal soon or are overdue for it.
+
+    Given the ingest jobs' ``lake``, this reads the verdicts that landed there and not the raw messages.
+    """
+    if lake:
+        return kyc.expiring(landed.IDENTITY_VERDICTS.read(spark, lake), as_of, days)
+    messages = read_table(spark, data_dir, "topic_messages")
     return kyc.expiring(well_formed(messages, KYC_VERDICTS), as_of, days)
 
 
@@ -44,3 +50,14 @@ def suspicious_activity_filing(
     tables = read_tables(spark, data_dir, "raw_transactions", "fraud_scores", "account_updates")
     cases = aml.quarterly_filing(*tables, as_of)
     return publish(cases, target, "suspicious_activity", ["quarter_start"]) if target else cases
+
+
+def sanctions_kyc_screening(
+    spark: SparkSession, data_dir: str, lake: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Transactions booked while their account was sanctioned, flagged for laundering or not identified.
+
+    Reads the ingest jobs' ``lake``, or else ingests ``data_dir`` first. Writes ``<target>/screening_findings``.
+    """
+    tables = landed.read_landed(spark, data_dir, lake, landed.TRANSACTIONS, landed.SCREENINGS, landed.IDENTITY_VERDICTS)
+    return publish(screening.findings(*tables), target, "screening_findings")

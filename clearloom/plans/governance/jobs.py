@@ -1,6 +1,6 @@
 """Governance jobs. Those that remove rows write new tables under ``target`` and leave their input intact."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,17 @@ from clearloom.plans.governance.erasure import PERSONAL_TABLES
 from clearloom.plans.governance.masking import PLATFORM_POLICY, apply_masks
 from clearloom.sources.lake import current_scores
 from clearloom.sources.schemas import LAKE_SCHEMAS
-from clearloom.sources.tables import read_named_tables, read_table, read_tables, small_table
+from clearloom.sources.tables import read_named_tables, read_table, read_tables, require_other_folder, small_table
 from clearloom.sources.versioned import VersionedTable, publish
+from clearloom.sources.warehouse import LAKE_LAYOUTS
 from clearloom.sources.workspace import materialize, new_folder
+from clearloom.streaming import landed
+
+_SWEPT_LANDED_TABLES = {
+    "settlement_status": landed.SETTLEMENT_STATUS,
+    "kyc_verdicts": landed.SCREENINGS,
+    "identity_verdicts": landed.IDENTITY_VERDICTS,
+}
 
 
 def masked_account_balances(spark: SparkSession, data_dir: str, role: str = EXTERNAL_ANALYST) -> DataFrame:
@@ -84,12 +92,53 @@ def retention_sweep(
 ) -> DataFrame:
     """Rewrite the lake tables without the rows that outlived their retention period, and count both kinds."""
     target = target or new_folder(spark, "retention_sweep")
+    require_other_folder(spark, data_dir, target)
     tables = read_named_tables(spark, data_dir, *LAKE_SCHEMAS)
     kept = retention.kept_rows(tables, as_of)
-    for_each(spark, kept, lambda name: publish(kept[name], target, name))
+    for_each(spark, kept, lambda name: LAKE_LAYOUTS[name].publish(kept[name], target, name))
     return retention.sweep_report(tables, as_of)
 
 
+def sweep_ingested_tables(
+    spark: SparkSession,
+    data_dir: str,
+    lake: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    target: str | None = None,
+) -> DataFrame:
+    """Rewrite ingested settlement status and KYC verdicts without their expired rows, and count both kinds.
+
+    Reads the ingest jobs' ``lake``, or else ingests ``data_dir`` first. The tables keep their names and
+    partitions under ``target``, which can be the ``lake`` of later reports and sweeps.
+    """
+    lake = lake or landed.land(spark, data_dir, *_SWEPT_LANDED_TABLES.values())
+    target = target or new_folder(spark, "swept_lake")
+    require_other_folder(spark, lake, target)
+    tables = {name: table.read(spark, lake) for name, table in _SWEPT_LANDED_TABLES.items()}
+    kept = retention.kept_rows(tables, as_of)
+
+    def write(name: str) -> None:
+        table = _SWEPT_LANDED_TABLES[name]
+        table.layout.publish(kept[name], target, table.folder)
+
+    for_each(spark, kept, write)
+    return retention.sweep_report(tables, as_of, with_empty=True).select(F.lit(as_of).alias("as_of"), "*")
+
+
+def settlement_kyc_retention(
+    spark: SparkSession,
+    data_dir: str,
+    lake: str | None = None,
+    first_sweep: datetime = datetime(2033, 5, 28, 12, tzinfo=UTC),
+    second_sweep: datetime = datetime(2036, 5, 28, tzinfo=UTC),
+    target: str | None = None,
+) -> DataFrame:
+    """Two successive sweeps of ingested settlement status and KYC verdicts, showing what goes when each falls due."""
+    between = new_folder(spark, "swept_lake")
+    first = sweep_ingested_tables(spark, data_dir, lake, first_sweep, between)
+    return first.union(sweep_ingested_tables(spark, data_dir, between, second_sweep, target))
+
+
 def dormant_master_records(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Long-closed accounts and long-idle counterparties that are due for deletion."""
     tables = read_tables(spark, data_dir, "account_updates", "counterparties", "raw_transactions")
@@ -104,6 +153,7 @@ def erase_customers(
     Each erased row gets an entry in ``<target>/deletion_log``. Returns the row counts per table.
     """
     target = target or new_folder(spark, "erase_customers")
+    require_other_folder(spark, data_dir, target)
     tables = read_named_tables(spark, data_dir, *PERSONAL_TABLES)
     # Once stored, the subjects have a known size; while that is small, no table is shuffled to meet them.
     subjects = materialize(erasure.requested_subjects(read_table(spark, data_dir, "audit_log"), tables["customers"]))

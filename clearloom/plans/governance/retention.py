@@ -22,6 +22,7 @@ RETENTION_YEARS = {
     "account_updates": 3,
     "fraud_scores": 5,
     "kyc_verdicts": 10,
+    "identity_verdicts": 10,
     "counterparties": 2,
     "fx_rates": 1,
 }
@@ -31,7 +32,7 @@ FRAUD_EVIDENCE_YEARS = 10
 
 @dataclass(frozen=True)
 class Retention:
-    """Keep a row for ``days`` after its ``time``, or for the days of the first exception that it meets."""
+    """Keep a row for ``days`` after the SQL expression ``time``, or for those of the first exception that it meets."""
 
     time: str
     days: int
@@ -42,7 +43,7 @@ class Retention:
 
     def keeps(self, as_of: datetime) -> Column:
         """A period of 0 days means no limit, and a row without a time is never judged expired."""
-        age, period = micros_between(self.time, as_of), self.period()
+        age, period = micros_between(F.expr(self.time), as_of), self.period()
         return (period == 0) | age.isNull() | (age <= period.cast("bigint") * micros(DAY))
 
 
@@ -66,6 +67,7 @@ LAKE_POLICY = (
     | _statutory("account_updates", "last_updated")
     | _statutory("fraud_scores", "evaluated_at")
     | _statutory("kyc_verdicts", "verified_at")
+    | _statutory("identity_verdicts", "coalesce(approved_at, published_at)")
     | _statutory("fx_rates", "tick_time")
 )
 
@@ -100,19 +102,23 @@ def kept_rows(
 
 
 def sweep_report(
-    tables: Mapping[str, DataFrame], as_of: datetime, policy: Mapping[str, Retention] = LAKE_POLICY
+    tables: Mapping[str, DataFrame],
+    as_of: datetime,
+    policy: Mapping[str, Retention] = LAKE_POLICY,
+    with_empty: bool = False,
 ) -> DataFrame:
-    """The stored rows kept and expired per table and retention period."""
+    """The stored rows kept and expired per table and retention period; ``with_empty`` also lists empty tables."""
 
     def count(rows: DataFrame, rule: Retention) -> DataFrame:
         if is_fraud_evidence in dict(rule.exceptions):
             rows = mark_fraud_evidence(rows, tables["fraud_scores"])
-        kept = rule.keeps(as_of)
-        return rows.groupBy(rule.period().alias("retention_days")).agg(
+        kept, period = rule.keeps(as_of), rule.period().alias("retention_days")
+        counts = (
             F.count_if(kept).alias("kept_rows"),
             F.count_if(~kept).alias("expired_rows"),
-            F.min(F.when(kept, F.col(rule.time))).alias("oldest_kept"),
+            F.min(F.when(kept, F.expr(rule.time))).alias("oldest_kept"),
         )
+        return rows.agg(period, *counts) if with_empty and not rule.exceptions else rows.groupBy(period).agg(*counts)
 
     return stack({name: count(rows, policy[name]) for name, rows in tables.items() if name in policy}, "table_name")
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearloom.clock import DEFAULT_AS_OF, midnight
-from clearloom.plans.market import feed_health, prices
+from clearloom.plans.market import closes, feed_health, prices
 from clearloom.sources.lake import ticks
 from clearloom.sources.tables import read_table
+from clearloom.streaming import landed
 
 
 def fx_volatility(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
@@ -39,3 +40,17 @@ def fx_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_benchmark_deviations(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
     """Quotes that stray from the latest outside benchmark rate."""
     return feed_health.benchmark_deviations(read_table(spark, data_dir, "fx_rates"), tolerance)
+
+
+def bond_price_history(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """For auditors: each bond's daily closing price and yield, traced to its message.
+
+    Reads the ingest job's ``lake``, or else ingests ``data_dir`` first.
+    """
+    return closes.bond_closes(*landed.read_landed(spark, data_dir, lake, landed.BOND_PRICES))
+
+
+def currency_position_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balances held in each currency, valued in dollars at every trading day's closing rate."""
+    quotes = ticks(read_table(spark, data_dir, "fx_rates"))
+    return closes.value_positions(read_table(spark, data_dir, "account_updates"), quotes)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearloom.clock import DEFAULT_AS_OF, HOUR
 from clearloom.parallel import for_each
-from clearloom.plans.settlement import payouts, reconciliation
+from clearloom.plans.settlement import exposure, payouts, reconciliation
 from clearloom.sources.tables import read_tables
 from clearloom.sources.versioned import publish
+from clearloom.sources.workspace import new_folder
+from clearloom.streaming import landed
 
 
 def unsettled_payments(
@@ -43,12 +45,11 @@ def daily_reconciliation(
 ) -> DataFrame:
     """Counts and amounts executed, pending and failed per day.
 
-    With a ``target``, this is the whole daily run: the totals are written there together with the
-    unsettled, per-counterparty, pending and failed reports, each as a table of its own.
+    This is the whole daily run: the totals are written under ``target`` together with the unsettled,
+    per-counterparty, pending and failed reports, each as a table of its own.
     """
     payments, counterparties = read_tables(spark, data_dir, "payments", "counterparties")
-    if target is None:
-        return reconciliation.daily_totals(payments)
+    target = target or new_folder(spark, "daily_reconciliation")
     reports = reconciliation.all_reports(payments, counterparties, as_of)
     return for_each(spark, reports, lambda name: publish(reports[name], target, name))["daily_reconciliation"]
 
@@ -61,3 +62,23 @@ def net_settlement(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
 def fraud_settlement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily amounts by fraud decision and settlement status, exposing blocked money that cleared."""
     return payouts.outcomes_by_decision(*read_tables(spark, data_dir, "raw_transactions", "fraud_scores"))
+
+
+def settlement_discrepancies(
+    spark: SparkSession, data_dir: str, lake: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Every transaction on which the current table and the clearing house disagree.
+
+    Reads the merge and ingest jobs' ``lake``, or else runs them first. Writes ``<target>/settlement_discrepancies``.
+    """
+    tables = landed.read_landed(spark, data_dir, lake, landed.CURRENT_TRANSACTIONS, landed.SETTLEMENT_STATUS)
+    return publish(exposure.discrepancies(*tables), target, "settlement_discrepancies")
+
+
+def merchant_credit_exposure(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Each merchant's unsettled money against its latest credit limit.
+
+    Merchant updates come from the ingest job's ``lake``, or else are ingested from ``data_dir`` first.
+    """
+    (updates,) = landed.read_landed(spark, data_dir, lake, landed.MERCHANTS)
+    return exposure.credit_exposure(updates, *read_tables(spark, data_dir, "counterparties", "raw_transactions"))

@@ -6,12 +6,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearloom.clock import midnight
 from clearloom.functions.numbers import MONEY_TOTAL
 from clearloom.functions.risk import fraud_decision
 from clearloom.functions.times import utc_day
-from clearloom.sources.lake import current_scores, current_transactions
+from clearloom.sources.lake import Bookings, current_scores, current_transactions
 
 _TERMS = ("counterparty_id", "counterparty_name", "settlement_period", "fee_percentage")
+# Keeps the start of an absurd period within the calendar.
+_LONGEST_DATABLE_PERIOD = 700_000
 
 
 def net_payouts(counterparties: DataFrame, raw_transactions: DataFrame, as_of: datetime) -> DataFrame:
@@ -21,9 +24,11 @@ def net_payouts(counterparties: DataFrame, raw_transactions: DataFrame, as_of: d
     merchant brings only a few rows to the join. Fees and net are each rounded once, from exact values.
     """
     age_in_days = F.datediff(utc_day(as_of), utc_day("booking_timestamp"))
-    longest_period = counterparties.agg(F.max("settlement_period")).scalar()
+    longest_period = counterparties.agg(F.max("settlement_period")).first()[0] or 0
+    first_day = midnight(as_of, min(max(longest_period, 0), _LONGEST_DATABLE_PERIOD) - 1)
     per_day = (
-        current_transactions(raw_transactions, (F.col("status") == "CLEARED") & (age_in_days < longest_period))
+        Bookings(raw_transactions, first_day, where=F.col("status") == "CLEARED")
+        .transactions()
         .groupBy(F.col("merchant_id").alias("counterparty_id"), age_in_days.alias("age_in_days"))
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
     )

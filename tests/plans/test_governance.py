@@ -8,6 +8,7 @@ from clearloom.plans.governance.masking import PLATFORM_POLICY, MaskingPolicy, a
 from clearloom.sources.schemas import LAKE_SCHEMAS
 from clearloom.sources.tables import read_table, small_table
 from clearloom.sources.versioned import VersionedTable
+from clearloom.streaming.live.jobs import velocity_alerts_stream
 from tests.awkward import TICK
 from tests.rows import NOW, table, values, write_tables
 
@@ -100,9 +101,10 @@ def test_erasure_follows_a_person_across_spellings_and_logs_each_row(spark, tmp_
         account_updates=[],
         customer_accounts=[],
     )
-    jobs.erase_customers(spark, data_dir, target=str(tmp_path))
-    assert values(read_table(spark, data_dir, "payments"), "transaction_id") == ["stays"]
-    log = VersionedTable(spark, f"{tmp_path}/deletion_log").read()
+    jobs.erase_customers(spark, data_dir, target=f"{tmp_path}/erased")
+    assert values(read_table(spark, f"{tmp_path}/erased", "payments"), "transaction_id") == ["stays"]
+    assert values(velocity_alerts_stream(spark, f"{tmp_path}/erased", more_than=0), "customer_kyc_id") == ["kyc_3"]
+    log = VersionedTable(spark, f"{tmp_path}/erased/deletion_log").read()
     assert sorted(values(log, "table_name", "row_id", "request_id")) == [
         ("customers", "cus_1", "req_1"),
         ("customers", "cus_again", "req_1"),

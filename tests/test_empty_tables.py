@@ -12,6 +12,9 @@ TABLE_JOBS = [job for job in all_jobs().values() if {"data_dir", "source"} & ins
 FIXED_ROW_COUNTS = {
     "daily_risk_summary": 1,
     "erase_customers": 6,
+    "ontology_export": 90,
+    "sweep_ingested_tables": 3,
+    "settlement_kyc_retention": 6,
     "transaction_quality_checks": 6,
     "master_data_quality_checks": 8,
     "risk_quality_checks": 8,
