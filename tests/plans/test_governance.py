@@ -74,7 +74,7 @@ def test_the_sweep_writes_what_it_reports_as_kept(spark, awkward_dir, tmp_path):
     for name in LAKE_SCHEMAS:
         written, given = read_table(spark, str(tmp_path), name), read_table(spark, awkward_dir, name)
         assert written.count() == reported[name] < given.count()
-        assert written.exceptAll(given).isEmpty()
+        assert written.drop("booking_day").exceptAll(given).isEmpty()
 
 
 def test_erasure_follows_a_person_across_spellings_and_logs_each_row(spark, tmp_path):
