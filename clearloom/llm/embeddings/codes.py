@@ -75,7 +75,7 @@ class Codes:
         return self.rounded @ ((2 * others.signs.astype(np.float32) - 1) / scale[:, None]).T
 
     def may_reach(self, others: "Codes", threshold: float, miss: float) -> np.ndarray:
-        """False where a pair with a cosine of ``threshold`` would get so low an estimate with a chance under ``miss``."""
+        """False where a cosine of ``threshold`` would get so low an estimate with a chance under ``miss``."""
         by_rotation = (1 - threshold**2) * np.maximum(1 - others.factor**2, 0) / (self.signs.shape[1] - 1)
         by_rounding = self.step.max() ** 2 / 4
         margin = -NormalDist().inv_cdf(miss) * np.sqrt(by_rotation + by_rounding) / others.factor

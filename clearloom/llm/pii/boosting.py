@@ -16,7 +16,7 @@ _LEAF_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, a row each. From node ``n``, a value above the threshold goes to ``2n + 1``, else ``2n``."""
+    """Complete binary trees, a row each. From node n, a value above the threshold goes to 2n + 1, else to 2n."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -44,7 +44,8 @@ def fit_forest(rows: np.ndarray, positive: np.ndarray, trees: int = 40, depth: i
         weights = [np.repeat(values, columns) for values in (slopes, curvatures)]
         places = np.zeros(count, np.int64)
         for level in (2**step for step in range(depth)):
-            feature, last_bin = _best_splits((places[:, None] * columns * _BINS + cells).ravel(), weights, level, columns)
+            by_node = (places[:, None] * columns * _BINS + cells).ravel()
+            feature, last_bin = _best_splits(by_node, weights, level, columns)
             forest.features[tree, level : 2 * level] = feature
             forest.thresholds[tree, level : 2 * level] = edges[feature, last_bin]
             places = 2 * places + (bins[np.arange(count), feature[places]] > last_bin[places])

@@ -58,13 +58,16 @@ def busy_lines(text: str) -> Iterator[tuple[int, int]]:
 def propose(text: str, start: int, end: int) -> list[Span]:
     """The proposals of all generators on one line. They may overlap, and most are wrong."""
     return [
-        Span(kind, *match.span(1)) for kind, pattern in _PATTERNS.items() for match in pattern.finditer(text, start, end)
+        Span(kind, *match.span(1))
+        for kind, pattern in _PATTERNS.items()
+        for match in pattern.finditer(text, start, end)
     ]
 
 
 def describe(text: str, spans: Sequence[Span]) -> np.ndarray:
     """A row of features for each span."""
-    return np.array([[*_format(text[span.start : span.end], span.kind), *_context(text, span)] for span in spans], float)
+    rows = [[*_format(text[span.start : span.end], span.kind), *_context(text, span)] for span in spans]
+    return np.array(rows, float)
 
 
 def iban_remainder(compact: str) -> int:

@@ -13,10 +13,9 @@ from clearloom.llm.batches import text_function
 from clearloom.llm.calibration import Calibration, calibrate
 from clearloom.llm.pii.boosting import Forest, fit_forest
 from clearloom.llm.pii.candidates import LEARNED_KINDS, TRIGGER, busy_lines, describe, propose
-from clearloom.llm.pii.spans import BASE_KINDS, Span, base_spans, redact
+from clearloom.llm.pii.spans import ARROW_SPANS, BASE_KINDS, SPANS_TYPE, Span, base_spans, redact
 
 _KIND_ORDER = {kind: place for place, kind in enumerate(BASE_KINDS + LEARNED_KINDS)}
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _CALIBRATION_FOLDS = 4
 _CANDIDATES_AT_ONCE = 4096
 
@@ -93,9 +92,9 @@ def find_personal_data(detector: Detector, text: Column | str = "text") -> Colum
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([detector.find(text) if text else [] for text in _busy_texts(texts)], _SPANS)
+        return pa.array([detector.find(text) if text else [] for text in _busy_texts(texts)], ARROW_SPANS)
 
-    return text_function(find, "array<struct<kind string, start long, end long>>").asNondeterministic()(text)
+    return text_function(find, SPANS_TYPE).asNondeterministic()(text)
 
 
 def redact_personal_data(detector: Detector, text: Column | str = "text") -> Column:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clearloom.llm.pii.candidates import KEY_PREFIXES, iban_remainder
+from clearloom.llm.pii.spans import ARROW_SPANS, SPANS_TYPE
 
 # In a format, {d4} stands for four characters of the alphabet d, and {l3-8} for three to eight of l.
 _ALPHABETS = {
@@ -56,7 +57,6 @@ _CASES = (
 )
 
 _PLACEHOLDER = re.compile(r"\{(\w)(\d+)(?:-(\d+))?\}")
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
 def made_up_annotations(spark: SparkSession, sentences: int = 6000) -> DataFrame:
@@ -65,9 +65,9 @@ def made_up_annotations(spark: SparkSession, sentences: int = 6000) -> DataFrame
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, spans = zip(*map(_sentence, batch["id"].to_pylist()))
-            yield pa.record_batch({"text": texts, "spans": pa.array(spans, _SPANS)})
+            yield pa.record_batch({"text": texts, "spans": pa.array(spans, ARROW_SPANS)})
 
-    return spark.range(sentences).mapInArrow(write, "text string, spans array<struct<kind string, start long, end long>>")
+    return spark.range(sentences).mapInArrow(write, f"text string, spans {SPANS_TYPE}")
 
 
 def _sentence(seed: int) -> tuple[str, list[tuple[str, int, int]]]:

@@ -5,7 +5,11 @@ from collections.abc import Iterable, Iterator
 from string import ascii_letters, digits
 from typing import NamedTuple
 
+import pyarrow as pa
+
 BASE_KINDS = ("email", "ip", "card", "phone")
+SPANS_TYPE = "array<struct<kind string, start long, end long>>"
+ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 _LOCAL_CHARACTERS = ascii_letters + digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

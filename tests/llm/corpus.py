@@ -3,7 +3,6 @@
 import random
 import re
 
-import pyarrow
 from pyspark.sql import functions as F
 
 from clearloom.sources.tables import small_table
@@ -60,8 +59,7 @@ def with_clashing_columns(rows):
 
 
 def by_id(rows, key="doc_id"):
-    found = rows.toArrow() if not isinstance(rows, pyarrow.Table) else rows
-    return {row[key]: row for row in found.to_pylist()}
+    return {row[key]: row for row in rows.toArrow().to_pylist()}
 
 
 def smallest_reachable(nodes, links):

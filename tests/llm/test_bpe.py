@@ -1,6 +1,7 @@
 import hashlib
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,8 @@ from clearloom.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 FRAGMENTS = st.sampled_from(
-    ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", " ", "  ", "\n", "'s", "'LL", "ΟΔΟΣ", "e\u0301", "İ", "12", "\x1c"]
+    ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+    + [" ", "  ", "\n", "'s", "'LL", "ΟΔΟΣ", "e\u0301", "İ", "12", "\x1c"]
 )
 TEXTS = st.lists(FRAGMENTS | st.text(max_size=6) | st.text(st.characters(max_codepoint=0x260), max_size=9)).map("".join)
 
@@ -49,9 +51,9 @@ def test_ids_and_texts_equal_the_librarys(name):
 @given(st.lists(st.lists(st.integers(0, 2), max_size=20), max_size=40), st.permutations(range(6)))
 def test_the_tree_always_takes_the_leftmost_pair_of_the_lowest_rank(words, order):
     rules = [[(0, 0, 3), (0, 1, 4), (3, 1, 5), (1, 2, 6), (3, 3, 7), (4, 6, 8)][place] for place in order]
-    expected = []
+    ranks, expected = {rule[:2]: rank for rank, rule in enumerate(rules)}, []
     for word in map(list, words):
-        while found := [(r, i) for r, rule in enumerate(rules) for i in range(len(word)) if (*word[i : i + 2],) == rule[:2]]:
+        while found := [(ranks[pair], place) for place, pair in enumerate(pairwise(word)) if pair in ranks]:
             rank, place = min(found)
             word[place : place + 2] = [rules[rank][2]]
         expected += word

@@ -18,7 +18,7 @@ def codes_of(units, seed):
     return Codes.of(pa.table(encode(units @ random_rotation(units.shape[1], seed), np.arange(len(units)) + 9 * seed)))
 
 
-@pytest.mark.parametrize("search", [Search(block_rows=100), Search(block_rows=60, bucket_rows=10)], ids=["tiles", "buckets"])
+@pytest.mark.parametrize("search", [Search(block_rows=100), Search(block_rows=60, bucket_rows=10)])
 def test_links_match_a_brute_force_version(spark, search):
     draw = np.random.default_rng(6)
     centres = draw.normal(size=(60, 24))
@@ -34,8 +34,9 @@ def test_links_match_a_brute_force_version(spark, search):
 
 def test_unusable_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
-    rows = [(number, vector, 1) for number, vector in enumerate(odd, 1)] + [(13, [1.0, 2.0], None), (14, [1.0, 2.0], None)]
-    usable = [(20, [1e300, 2e300], 1), (21, [1e-300, 2e-300], 1), (22, [1.0, 2.0, 0.0], 1), (23, [5.0], 1), (23, [5.0], 1)]
+    rows = [(number, vector, 1) for number, vector in enumerate(odd, 1)]
+    rows += [(13, [1.0, 2.0], None), (14, [1.0, 2.0], None)]
+    usable = [(20, [1e300, 2e300], 1), (21, [1e-300, 2e-300], 1), (22, [1.0, 2.0, 0.0], 1), *[(23, [5.0], 1)] * 2]
     assert linked(spark, [(None, [1.0, 2.0], 1), *rows, *usable]) == [
         (None, 0, None, True),
         *((number, 0, number, True) for number in range(1, 15)),

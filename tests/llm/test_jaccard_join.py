@@ -22,7 +22,8 @@ def brute_force(texts, width, threshold):
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if a and len(a & b) >= Fraction(str(threshold)) * len(a | b)
     ]
-    return [(number, len(sets[number]), leader) for number, leader in smallest_reachable(range(len(sets)), links).items()]
+    leaders = smallest_reachable(range(len(sets)), links)
+    return [(number, len(sets[number]), leader) for number, leader in leaders.items()]
 
 
 @pytest.mark.parametrize("width, threshold", [(3, 0.9), (5, 0.8), (1, 0.7)])
@@ -44,8 +45,8 @@ def test_components_match_a_brute_force_version(spark, width, threshold):
 
 def test_one_row_of_each_group_stays_without_any_broadcast_of_ids(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_IDS", 0)
-    rows = [(5, prose(1)), (3, edited(prose(1), 1, 1)), (8, prose(2)), (8, prose(2)), (None, prose(2)), (1, ""), (2, None)]
-    docs = documents(spark, rows)
+    rows = [(5, prose(1)), (3, edited(prose(1), 1, 1)), (8, prose(2)), (8, prose(2)), (None, prose(2))]
+    docs = documents(spark, [*rows, (1, ""), (2, None)])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 2, 3, 8]
@@ -67,4 +68,5 @@ def test_lookup_equals_a_plain_join(spark):
     rows = spark.range(900).withColumn("key", F.when(F.col("id") < 300, 0).when(F.col("id") < 890, F.col("id") % 50))
     table = rows.groupBy("key").count().filter("key <> 7")
     for how in ("inner", "left"):
-        assert set(skew.lookup(rows, table, "key", "count", how).collect()) == set(rows.join(table, "key", how).collect())
+        found = skew.lookup(rows, table, "key", "count", how)
+        assert found.orderBy("id").collect() == rows.join(table, "key", how).orderBy("id").collect()

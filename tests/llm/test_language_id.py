@@ -41,7 +41,8 @@ def test_an_unseen_word_uses_only_its_longest_known_grams(model):
 
 
 def test_odd_texts(spark, model):
-    found = guesses(spark, model, [None, "", "12 - 34!", "日本語", "ZIŽI", "zi" * 200_000, "zizi " * 10 + "mama " * 90_000])
+    long_texts = ["zi" * 200_000, "zizi " * 10 + "mama " * 90_000]
+    found = guesses(spark, model, [None, "", "12 - 34!", "日本語", "ZIŽI", *long_texts])
     assert found[:4] == [("und", 0), ("und", 0), ("und", 0), ("aa", 0.5)]
     assert [lang for lang, score in found[4:] if 0.5 < score <= 1] == ["bb", "bb", "aa"]
     assert guesses(spark, model, []) == []

@@ -5,11 +5,12 @@ from tests.llm.corpus import documents, edited
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
-    labelled = read_corpus_table(spark, sample_dir, "documents").join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
-    plain = labelled.filter("n_chars > 3000 AND NOT text RLIKE '[0-9@]'").orderBy("doc_id")
+    samples, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    plain = samples.join(labels, "doc_id").filter("n_chars > 3000 AND NOT text RLIKE '[0-9@]'").orderBy("doc_id")
     first, second = (row.text for row in plain.filter("quality = 1").head(2))
     # The address is made up.
-    rows = [(1, first), (2, edited(first, 2, 0)), (3, f"{second} ann@example.com"), (4, plain.filter("quality = 0").first().text)]
+    rows = [(1, first), (2, edited(first, 2, 0)), (3, f"{second} ann@example.com")]
+    rows.append((4, plain.filter("quality = 0").first().text))
     docs = documents(spark, [*rows, rows[0], (5, first[:120]), (6, None), (7, "")])
     docs = docs.withColumn("n_chars", docs.doc_id)
 
@@ -22,7 +23,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     assert ids["quality_classifier"][:5] == [1, 1, 2, 3, 5]
     assert ids["quality_rules"] == [1, 1, 2, 3]
     assert ids["jaccard_join"] == [1, 3]
-    assert [(row.text, row.n_chars) for row in kept["pii"]] == [(text, len(text)) for text in (first, f"{second} [EMAIL]")]
+    redacted = first, f"{second} [EMAIL]"
+    assert [(row.text, row.n_chars) for row in kept["pii"]] == [(text, len(text)) for text in redacted]
     assert set(ids["packing"]) == {1, 3}
 
 

@@ -4,7 +4,15 @@ from collections import Counter
 import pytest
 
 from clearloom.llm import jobs
-from clearloom.llm.quality_rules import ABSTAIN, BAD, BASE_COUNTS, GOOD, assess_documents, filter_documents, fit_label_model
+from clearloom.llm.quality_rules import (
+    ABSTAIN,
+    BAD,
+    BASE_COUNTS,
+    GOOD,
+    assess_documents,
+    filter_documents,
+    fit_label_model,
+)
 from clearloom.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, junk, prose, words_of
 
@@ -62,6 +70,7 @@ def test_filtering_keeps_columns_repeated_rows_and_rows_without_an_id(spark):
 
 
 def test_verdicts_agree_with_the_sample_labels(spark, sample_dir):
-    judged = jobs.quality_rule_verdicts(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, sample_dir, "labels")
+    judged = jobs.quality_rule_verdicts(spark, sample_dir).join(labels, "doc_id")
     rows = judged.filter("n_words >= 50").collect()
     assert sum(row.kept == row.quality for row in rows) >= 0.99 * len(rows)

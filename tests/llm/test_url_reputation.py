@@ -36,7 +36,8 @@ def test_little_evidence_leans_on_the_domain_and_much_overrides_it(spark):
     def site(host, good, bad):
         return [(f"http://{host}/", True)] * good + [(f"http://{host}/", False)] * bad
 
-    outcomes = [page for n in range(12) for page in site(f"h{n}.fine{n % 3}.co.uk", 28, 2) + site(f"h{n}.spam.co.uk", 1, 19)]
+    outcomes = [page for n in range(12) for page in site(f"h{n}.fine{n % 3}.co.uk", 28, 2)]
+    outcomes += [page for n in range(12) for page in site(f"h{n}.spam.co.uk", 1, 19)]
     outcomes += site("unlucky.fine0.co.uk", 0, 1) + site("hacked.fine1.co.uk", 5, 400) + site("lucky.spam.co.uk", 1, 0)
     outcomes += site("awful.com", 0, 150)
     unlabelled = ["new.spam.co.uk", "new.fine2.co.uk", "me@hacked.fine1.co.uk.:8080", "10.0.0.1"]
@@ -45,7 +46,8 @@ def test_little_evidence_leans_on_the_domain_and_much_overrides_it(spark):
         for row in judged(spark, outcomes + [(f"http://{host}/", None) for host in unlabelled], URL_RULES)
     }
     assert [verdicts[host] for host in unlabelled] == ["block", "allow", "block", "allow"]
-    assert [verdicts[f"{name}.co.uk"] for name in ("unlucky.fine0", "hacked.fine1", "h1.fine1")] == ["allow", "block", "allow"]
+    labelled = ["unlucky.fine0.co.uk", "hacked.fine1.co.uk", "h1.fine1.co.uk"]
+    assert [verdicts[host] for host in labelled] == ["allow", "block", "allow"]
     assert verdicts["awful.com"] == "allow"
 
 
