@@ -14,6 +14,7 @@ from clearloom.llm.bpe.codec import Codec
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ENCODING_BYTES = 4 * 2**20
+_DECODING_IDS = 2**18
 
 
 class BpeTokenizer:
@@ -40,6 +41,17 @@ class BpeTokenizer:
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                yield from map(codec.value.decode, slices(batch, pc.list_value_length(batch), 2**18))
+                yield from map(codec.value.decode, slices(batch, pc.list_value_length(batch), _DECODING_IDS))
 
         return F.arrow_udf(decode, "string")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, with one Python worker per task, not two."""
+        codec = self.codec
+
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            ids = codec.value.encode(texts)
+            decoded = map(codec.value.decode, slices(ids, pc.list_value_length(ids), _DECODING_IDS))
+            return pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded)], ["ids", "decoded"])
+
+        return text_function(both_ways, "ids array<int>, decoded string", ENCODING_BYTES).asNondeterministic()(text)

@@ -72,13 +72,13 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 16) -> D
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = BpeTokenizer(spark, vocabulary)
-    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    tokens = BpeTokenizer(spark, vocabulary).round_trip("text").alias("tokens")
+    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", tokens).select("doc_id", "tokens.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
