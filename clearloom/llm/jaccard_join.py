@@ -28,8 +28,8 @@ from clearloom.llm.skew import broadcast_if_few, lookup
 from clearloom.sources.workspace import materialize
 
 FRAGMENT_BITS = 2
-# The share of the order that is counted first, as a multiple of the share of shingles that a partner may lack.
-_OPENING_FACTOR = 1.5
+# The share of the order that is counted first exceeds by this much the share of shingles that a partner may lack.
+_OPENING_MARGIN = 0.11
 _PARITY_WORDS = 4
 
 
@@ -97,7 +97,7 @@ def _other_ids(texts: DataFrame, alone: DataFrame) -> DataFrame:
 
 def _without_partner(texts: DataFrame, words: int, least: Fraction) -> DataFrame:
     """Documents whose unshared shingles in the opening fragment alone put every partner under the threshold."""
-    share = min(_OPENING_FACTOR * float(1 - least) + 0.01, 1)
+    share = min(float(1 - least) + _OPENING_MARGIN, 1)
     opening = text_function(partial(_opening, words=words, share=share), "size int, segment array<long>")
     postings = texts.select("doc_id", opening("text").alias("set")).select(
         "doc_id", "set.size", F.explode("set.segment").alias("shingle")
