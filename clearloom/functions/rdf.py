@@ -29,11 +29,15 @@ _LITERAL_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r"}
 
 
 class Term(NamedTuple):
-    """The object of a triple: its text, ``IRI`` or an XSD type, and whether it is the same in every row."""
+    """The object of a triple: its text, ``IRI`` or an XSD type, and whether it is the same in every row.
+
+    A time also keeps the ``instant`` that its text was made from, so that a bound on it can reach the scan.
+    """
 
     lexical: Column
     datatype: str
     is_constant: bool = False
+    instant: Column | None = None
 
 
 def constant(term: Term) -> Term:
@@ -50,7 +54,7 @@ def literal(value: ColumnOrName, xsd_type: str = "string") -> Term:
 
 
 def date_time(time: Instant) -> Term:
-    return Term(iso_text(time), "xsd:dateTime")
+    return Term(iso_text(time), "xsd:dateTime", instant=as_column(time))
 
 
 def statement(ontology: str, abbreviate: bool = False) -> Column:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import groupby
 from typing import NamedTuple
 
@@ -23,12 +24,14 @@ class Var:
         optional: a subject without the property still matches, with null. Not for a subject's first pattern.
         needed: promises that only so many of a subject's smallest values matter, or its largest if negative.
             The others may then be left out before values are combined.
+        since: only times from this one on count as values. Earlier ones are left out where they are read.
     """
 
     name: str
     type: str = "string"
     optional: bool = False
     needed: int | None = None
+    since: datetime | None = None
 
     def typed(self, column: str | None = None) -> Column:
         column = column or self.name
@@ -43,11 +46,16 @@ class Graph(ABC):
     def triples(self, predicate: str | None = None) -> DataFrame:
         """The distinct triples, or only those of one predicate."""
 
+    def triples_since(self, predicate: str, since: datetime) -> DataFrame:
+        """The triples of one predicate whose object is a time from ``since`` on."""
+        return self.triples(predicate).where(parse_iso("object") >= since)
+
     def describe(self, wanted: Wanted) -> DataFrame:
         """Each subject that has the wanted predicates, once per combination of their objects, in as many columns."""
         described = None
         for place, (predicate, variable) in enumerate(wanted):
-            objects = self.triples(predicate).select("subject", F.col("object").alias(f"object_{place}"))
+            stated = self.triples_since(predicate, variable.since) if variable.since else self.triples(predicate)
+            objects = stated.select("subject", F.col("object").alias(f"object_{place}"))
             if needed := variable.needed:
                 value = variable.typed(f"object_{place}")
                 objects = top_per_key(objects, ["subject"], [value if needed > 0 else value.desc()], abs(needed))

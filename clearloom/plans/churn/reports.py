@@ -33,7 +33,7 @@ def riskiest(graphs: Graphs, since: datetime, limit: int = 50) -> DataFrame:
     ratings = ratings.where(F.col("risk_score") > HIGH_SCORE).distinct()
     names = known_customers(graphs, customerName=NAME)
     return (
-        count_per_customer(signals.failures(graphs), F.col("happened_at") > since, FAILURES)
+        _failures_after(graphs, since)
         .join(top_per_key(ratings, ["customer"], rating_order, limit), "customer")
         .join(top_per_key(names, ["customer"], ["customer_name"], limit), "customer")
         .join(top_per_key(emails(graphs), ["customer"], ["customer_email"], limit), "customer")
@@ -69,8 +69,7 @@ def summary(report: DataFrame) -> DataFrame:
 
 def candidates(graphs: Graphs, since: datetime) -> DataFrame:
     """Every high score of a customer with a payment that failed strictly after ``since``."""
-    failed = count_per_customer(signals.failures(graphs), F.col("happened_at") > since, FAILURES)
-    return _named_high_scores(graphs, failed)
+    return _named_high_scores(graphs, _failures_after(graphs, since))
 
 
 def with_escalations(graphs: Graphs, since: datetime) -> DataFrame:
@@ -102,11 +101,14 @@ def churn_tier(failures: Column, escalations: Column, score: Column) -> Column:
     )
 
 
+def _failures_after(graphs: Graphs, moment: datetime) -> DataFrame:
+    return count_per_customer(signals.failures(graphs, since=moment + moment.resolution), FAILURES)
+
+
 def _recent_counts(graphs: Graphs, since: datetime) -> tuple[DataFrame, DataFrame]:
-    recent = F.col("happened_at") >= since
     return (
-        count_per_customer(signals.failures(graphs), recent, FAILURES),
-        count_per_customer(signals.escalations(graphs), recent, ESCALATIONS),
+        count_per_customer(signals.failures(graphs, since=since), FAILURES),
+        count_per_customer(signals.escalations(graphs, since=since), ESCALATIONS),
     )
 
 

@@ -1,8 +1,9 @@
 """The churn signals in the domains' graphs, and the ontology's rules about them."""
 
+from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearloom.operators.joins import splittable_join
@@ -18,7 +19,7 @@ MANY_ESCALATIONS = 3
 
 SUPER_PROPERTIES = {"hasFailedTransaction": "hasRiskSignal", "hasEscalation": "hasDissatisfactionSignal"}
 
-_EVENT, _HAPPENED_AT = Var("event"), Var("happened_at", "timestamp")
+_EVENT = Var("event")
 
 
 def scores(graphs: Graphs, **properties: Var) -> DataFrame:
@@ -31,21 +32,21 @@ def highest_scores(graphs: Graphs) -> DataFrame:
     return scores(graphs).groupBy("customer").agg(F.max("risk_score").alias("risk_score"))
 
 
-def failures(graphs: Graphs, dated: bool = True) -> DataFrame:
-    """Failed payments as ``event`` and ``customer``; if ``dated``, with ``happened_at``."""
-    date = {"transactionDate": _HAPPENED_AT} if dated else {}
+def failures(graphs: Graphs, dated: bool = True, since: datetime | None = None) -> DataFrame:
+    """Failed payments as ``event`` and ``customer``; if ``dated``, with each ``happened_at`` from ``since`` on."""
+    date = {"transactionDate": Var("happened_at", "timestamp", since=since)} if dated else {}
     return match(*about(graphs[TRANSACTIONS], _EVENT, transactionStatus="failed", **date, transactionDebtor=CUSTOMER))
 
 
-def escalations(graphs: Graphs, dated: bool = True) -> DataFrame:
-    """Escalated tickets as ``event`` and ``customer``; if ``dated``, only those with a ``happened_at``."""
-    date = {"createdDate": _HAPPENED_AT} if dated else {}
+def escalations(graphs: Graphs, dated: bool = True, since: datetime | None = None) -> DataFrame:
+    """Escalated tickets as ``event`` and ``customer``; if ``dated``, with each ``happened_at`` from ``since`` on."""
+    date = {"createdDate": Var("happened_at", "timestamp", since=since)} if dated else {}
     return match(*about(graphs[RISK], _EVENT, escalationFlag="true", **date, forCustomer=CUSTOMER))
 
 
-def count_per_customer(events: DataFrame, when: Column, name: str) -> DataFrame:
+def count_per_customer(events: DataFrame, name: str) -> DataFrame:
     """Signals are counted before they meet, so that failures, tickets and profiles never multiply each other."""
-    return events.where(when).select("event", "customer").distinct().groupBy("customer").agg(F.count("*").alias(name))
+    return events.select("event", "customer").distinct().groupBy("customer").agg(F.count("*").alias(name))
 
 
 def infer(graphs: Graphs) -> DataFrame:

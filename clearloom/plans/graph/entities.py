@@ -1,13 +1,16 @@
 """Graphs whose triples are computed from table rows on demand."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearloom.functions.rdf import IRI, RDF_TYPE, Term
+from clearloom.functions.times import parse_iso
 from clearloom.operators.patterns import Graph, Wanted
 from clearloom.operators.shapes import computed_once, union_all
 from clearloom.sources.workspace import materialize
@@ -31,10 +34,13 @@ class Entities(Graph):
     def triples(self, predicate: str | None = None) -> DataFrame:
         return self._statements(self._subjects, predicate).distinct()
 
+    def triples_since(self, predicate: str, since: datetime) -> DataFrame:
+        return replace(self, rows=self.rows.where(self._is_since(predicate, since))).triples(predicate)
+
     def describe(self, wanted: Wanted) -> DataFrame:
         """Only the properties that vary are joined. Constant ones, such as the class, are filled in."""
         terms = [self.properties[name] for name, _ in wanted]
-        varying = [place for place, term in enumerate(terms) if not term.is_constant] or [0]
+        varying = [place for place, term in enumerate(terms) if not term.is_constant or wanted[place][1].since] or [0]
         joined = {place: F.col(f"object_{number}") for number, place in enumerate(varying)}
         objects = (joined.get(place, term.lexical).alias(f"object_{place}") for place, term in enumerate(terms))
         return super().describe([wanted[place] for place in varying]).select("subject", *objects)
@@ -43,16 +49,27 @@ class Entities(Graph):
     def _subjects(self) -> DataFrame:
         return computed_once(self.rows, "subject", self.subject).where("subject IS NOT NULL")
 
+    def _is_since(self, predicate: str, since: datetime) -> Column:
+        term = self.properties[predicate]
+        return (parse_iso(term.lexical) if term.instant is None else term.instant) >= since
+
     def _statements(self, rows: DataFrame, predicate: str | None) -> DataFrame:
         stated = (
             F.struct(F.lit(name).alias("predicate"), text.alias("object"), F.lit(datatype).alias("datatype"))
-            for name, (text, datatype, _) in self.properties.items()
+            for name, (text, datatype, *_) in self.properties.items()
             if predicate in (None, name)
         )
         triples = rows.select(F.lit(self.graph).alias("graph"), "subject", F.inline(F.array(*stated)))
         return triples.where("object IS NOT NULL")
 
 
+class SharedSubjects(NamedTuple):
+    """A written table with the hash of each subject that several rows have, and the most rows that any has."""
+
+    hashes: DataFrame
+    most_rows: int
+
+
 @dataclass(frozen=True, eq=False)
 class UniqueEntities(Entities):
     """Entities whose subject is minted from their table's unique id.
@@ -61,25 +78,30 @@ class UniqueEntities(Entities):
     Every other row is a whole entity, whose triples need neither deduplication nor joining.
     """
 
-    shared: DataFrame
+    shared: SharedSubjects
 
     def triples(self, predicate: str | None = None) -> DataFrame:
         alone, sharing = self._split
-        return self._statements(alone, predicate).union(self._statements(sharing, predicate).distinct())
+        stated = self._statements(alone, predicate)
+        return stated if sharing is None else stated.union(self._statements(sharing, predicate).distinct())
 
     def describe(self, wanted: Wanted) -> DataFrame:
-        alone, _ = self._split
+        alone, sharing = self._split
         objects = {f"object_{place}": self.properties[name].lexical for place, (name, _) in enumerate(wanted)}
-        for (predicate, variable), (name, value) in zip(wanted, objects.items()):
+        for (predicate, variable), name in zip(wanted, objects):
+            is_stated = F.col(name).isNotNull()
+            if variable.since:
+                is_stated = self._is_since(predicate, variable.since)
+                objects[name] = F.when(is_stated, objects[name])
             is_minted = predicate != RDF_TYPE and self.properties[predicate].datatype == IRI
-            alone = computed_once(alone, name, value) if is_minted else alone.withColumn(name, value)
-            alone = alone if variable.optional else alone.where(f"{name} IS NOT NULL")
-        return alone.select("subject", *objects).union(self._describe_shared(wanted, objects))
+            alone = computed_once(alone, name, objects[name]) if is_minted else alone.withColumn(name, objects[name])
+            alone = alone if variable.optional else alone.where(is_stated)
+        described = alone.select("subject", *objects)
+        return described if sharing is None else described.union(self._describe_shared(sharing, wanted, objects))
 
-    def _describe_shared(self, wanted: Wanted, objects: Mapping[str, Column]) -> DataFrame:
+    def _describe_shared(self, sharing: DataFrame, wanted: Wanted, objects: Mapping[str, Column]) -> DataFrame:
         """One aggregation if no subject can have many combinations; otherwise joins, which Spark can split."""
-        _, sharing = self._split
-        if self._most_rows ** sum(not self.properties[name].is_constant for name, _ in wanted) > MAX_COMBINATIONS:
+        if self.shared.most_rows ** sum(not self.properties[name].is_constant for name, _ in wanted) > MAX_COMBINATIONS:
             return Entities(self.graph, sharing, F.col("subject"), self.properties).describe(wanted)
         sharing = sharing.groupBy("subject").agg(*(F.collect_set(value).alias(name) for name, value in objects.items()))
         for (_, variable), name in zip(wanted, objects):
@@ -87,22 +109,21 @@ class UniqueEntities(Entities):
         return sharing
 
     @cached_property
-    def _most_rows(self) -> int:
-        return self.shared.agg(F.max("count")).first()[0] or 1
-
-    @cached_property
-    def _split(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that have a subject to themselves, and the rest."""
-        hashed = self._subjects.withColumn("_hash", F.xxhash64("subject"))
-        return hashed.join(self.shared, "_hash", "left_anti"), hashed.join(self.shared, "_hash", "left_semi")
+    def _split(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that have a subject to themselves, and the rest if there are any."""
+        if self.shared.most_rows == 1:
+            return self._subjects, None
+        hashed, shared = self._subjects.withColumn("_hash", F.xxhash64("subject")), self.shared.hashes
+        return hashed.join(shared, "_hash", "left_anti"), hashed.join(shared, "_hash", "left_semi")
 
 
-def shared_subjects(rows: DataFrame, subject: Column) -> DataFrame:
-    """The hash and row ``count`` of each subject that several rows have, found without shuffling any text.
+def shared_subjects(rows: DataFrame, subject: Column) -> SharedSubjects:
+    """Find the subjects that several rows have, without shuffling any text.
 
     A hash collision lists a subject needlessly, which costs a little time and changes no result.
     """
-    return materialize(rows.groupBy(F.xxhash64(subject).alias("_hash")).count().where("count > 1"))
+    counts = materialize(rows.groupBy(F.xxhash64(subject).alias("_hash")).count().where("count > 1"))
+    return SharedSubjects(counts.drop("count"), counts.agg(F.max("count")).first()[0] or 1)
 
 
 @dataclass(frozen=True, eq=False)

@@ -5,18 +5,21 @@ from pathlib import Path
 
 import pytest
 
+from clearloom.clock import DAY
 from clearloom.functions.identity import IriScheme
-from clearloom.operators.patterns import Var, about, match
+from clearloom.operators.patterns import TripleTable, Var, about, match
 from clearloom.plans.churn import jobs as churn
-from clearloom.plans.graph import jobs, ontology
-from clearloom.plans.graph.mappings import map_graphs
+from clearloom.plans.churn import signals
+from clearloom.plans.graph import entities, jobs, ontology
+from clearloom.plans.graph.mappings import TRANSACTIONS, map_graphs
 from clearloom.plans.graph.store import TRIPLE_SCHEMA, TripleStore
 from clearloom.sources.schemas import RELATIONAL_SCHEMAS
 from clearloom.sources.tables import read_named_tables, small_table
 from clearloom.sources.versioned import VersionedTable
+from tests.awkward import TICK
 from tests.comparison import assert_matches_spec
 from tests.plan_text import executed_plan
-from tests.rows import at, table, values, write_tables
+from tests.rows import NOW, at, table, values, write_tables
 
 # These two people have the same eight-digit IRI.
 TWIN, OTHER_TWIN = ("c45625@example.com", "kyc_45625"), ("c76931@example.com", "kyc_76931")
@@ -172,3 +175,34 @@ def test_turtle_holds_the_same_triples_and_a_rerun_replaces_the_export(spark, aw
     assert expanded == plain
     assert sorted(lines) == sorted(set(plain))
     assert jobs.graph_export(spark, empty_dir, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("held", ["gathered", "joined", "as triples"])
+def test_a_time_bound_applies_to_each_value_and_not_to_its_row(spark, monkeypatch, held):
+    if held == "joined":
+        monkeypatch.setattr(entities, "MAX_COMBINATIONS", 1)
+    paid = [
+        ("old", "failed", NOW - TICK),
+        ("new", "failed", NOW),
+        ("twice", "failed", NOW - DAY),
+        ("TWICE", "executed", NOW + DAY),
+    ]
+    payments = (dict(zip(("transaction_id", "status", "transaction_date"), row)) for row in paid)
+    graph = map_graphs({"payments": table(spark, "payments", *payments)})[TRANSACTIONS]
+    graph = TripleTable(graph.triples()) if held == "as triples" else graph
+
+    def failed(optional):
+        date = Var("paid_at", "timestamp", optional, since=NOW)
+        found = match(*about(graph, Var("payment"), transactionStatus="failed", transactionDate=date))
+        return sorted((payment.rpartition("#")[2], paid_at) for payment, paid_at in values(found))
+
+    assert failed(optional=False) == [("new", NOW), ("twice", NOW + DAY)]
+    assert failed(optional=True) == [("new", NOW), ("old", None), ("twice", NOW + DAY)]
+
+
+def test_recent_failures_are_picked_at_the_scan(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    graphs = map_graphs(read_named_tables(spark, write_tables(tmp_path, payments=[{}]), "payments"))
+    plan = executed_plan(signals.failures(graphs, since=NOW))
+    assert "GreaterThanOrEqual(transaction_date" in plan and "EqualTo(status,failed)" in plan
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
