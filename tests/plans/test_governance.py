@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from clearloom.clock import DAY
@@ -6,10 +7,11 @@ from clearloom.plans.governance import jobs, retention
 from clearloom.plans.governance.extracts import hand_out
 from clearloom.plans.governance.masking import PLATFORM_POLICY, MaskingPolicy, apply_masks, extract_masks
 from clearloom.sources.schemas import LAKE_SCHEMAS
-from clearloom.sources.tables import read_table, small_table
+from clearloom.sources.tables import read_named_tables, read_table, small_table
 from clearloom.sources.versioned import VersionedTable
 from clearloom.streaming.live.jobs import velocity_alerts_stream
 from tests.awkward import TICK
+from tests.plan_text import executed_plan
 from tests.rows import NOW, table, values, write_tables
 
 DELETION = {"request_action": "delete", "user_role": "privacy-officer", "data_classification": "pii"}
@@ -77,6 +79,12 @@ def test_the_sweep_writes_what_it_reports_as_kept(spark, awkward_dir, tmp_path):
         assert written.drop("booking_day").exceptAll(given).isEmpty()
 
 
+def test_the_sweep_report_reads_only_what_decides_a_period(spark, awkward_dir):
+    report = retention.sweep_report(read_named_tables(spark, awkward_dir, *LAKE_SCHEMAS), NOW)
+    read = set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: struct(<.*>)", executed_plan(report)))))
+    assert read == {"transaction_id", "risk_level", *(retention.LAKE_POLICY[name].time for name in LAKE_SCHEMAS)}
+
+
 def test_erasure_follows_a_person_across_spellings_and_logs_each_row(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
