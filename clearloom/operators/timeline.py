@@ -89,7 +89,7 @@ def next_event(
         allowMissingColumns=True,
     )
     happened = F.when(~F.col("_is_row"), F.timestamp_micros(-F.col("_age")))
-    found = scan(merged, keys, ["_age", "_is_row"], previous={event_time: happened})
+    found = scan(materialize(merged), keys, ["_age", "_is_row"], previous={event_time: happened})
     return found.where("_is_row").select("_row.*", event_time)
 
 
@@ -190,13 +190,16 @@ def _carry(hot: DataFrame, running: Measures, previous: Measures, overall: Measu
     for name, value in previous.items():
         within[name] = F.max_by(value, F.when(value.isNotNull(), F.col("_position")))
         before[name] = F.last(f"_within_{name}", ignorenulls=True)
-    earlier = Window.partitionBy("_hot_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (
-        hot.groupBy("_slice")
-        .agg(F.max("_hot_key").alias("_hot_key"), *(value.alias(f"_within_{name}") for name, value in within.items()))
+    totals = [value.alias(f"_within_{name}") for name, value in within.items()]
+    totals += [value.alias(f"_overall_{name}") for name, value in overall.items()]
+    # The same pass sums up each whole key, in a row without a slice that sorts first.
+    levels = [["_hot_key", "_slice"], ["_hot_key"]] if overall else [["_hot_key", "_slice"]]
+    in_order = Window.partitionBy("_hot_key").orderBy("_slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        hot.groupingSets(levels, "_hot_key", "_slice")
+        .agg(*totals)
+        .withColumns({f"_overall_{name}": F.first(f"_overall_{name}").over(in_order) for name in overall})
+        .where(F.col("_slice").isNotNull())
         .withColumns({f"_before_{name}": value.over(earlier) for name, value in before.items()})
     )
-    if not overall:
-        return slices
-    whole_keys = hot.groupBy("_hot_key").agg(*(value.alias(f"_overall_{name}") for name, value in overall.items()))
-    return slices.join(whole_keys, "_hot_key")

@@ -7,6 +7,8 @@ from clearloom.clock import MINUTE
 from clearloom.operators.episodes import sustained_breaches
 from clearloom.operators.timeline import SLICE_ROWS_SETTING, next_event, scan
 from clearloom.sources.tables import small_table
+from clearloom.sources.workspace import materialize
+from tests.plan_text import executed_plan
 from tests.rows import NOW, at, values
 
 SCHEMA = "id int, key string, time int, value int"
@@ -53,6 +55,12 @@ def test_previous_and_overall_values_reach_across_slices(spark, slicing, rows):
     assert {number: tuple(found) for number, *found in values(result, "id", "before", "size")} == expected
 
 
+def test_totals_of_whole_keys_cost_no_pass_of_their_own(spark, rows):
+    stored = materialize(small_table(spark, rows, SCHEMA))
+    result = scan(stored, ["key"], ["time"], running={"place": F.lit(1)}, overall={"spread": F.stddev("value")})
+    assert executed_plan(result).count("FileScan") == 2
+
+
 def test_a_misleading_stand_in_changes_no_result(spark, rows):
     table = small_table(spark, rows, SCHEMA)
     shifted = table.withColumn("time", F.col("time") * 3 - 100)
