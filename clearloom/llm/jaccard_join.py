@@ -31,6 +31,8 @@ FRAGMENT_BITS = 2
 # The share of the order that is counted first exceeds by this much the share of shingles that a partner may lack.
 _OPENING_MARGIN = 0.11
 _PARITY_WORDS = 4
+# The holders of a shingle are compared in blocks of about this many, so that no task gets all of a crowded one.
+BLOCK_HOLDERS = 1024
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -124,19 +126,29 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
 
     # A pair that could still join two components has an end outside the component of its shingle's centre.
     placed = _with_component(_with_component(listed.filter(F.col("holders") > 2), known, "entry"), known, "centre")
-    placed = materialize(placed.drop("centre", "holders"))
-    outsiders = placed.filter(F.col("entry_component") != F.col("centre_component")).select(
-        "shingle", F.col("entry").alias("outsider"), F.col("entry_component").alias("outsider_component")
-    )
-    apart = placed.join(outsiders, "shingle").filter(
-        (F.col("entry_component") == F.col("centre_component"))
-        | (F.col("entry_component") < F.col("outsider_component"))
-    )
+    apart = _meetings_of_outsiders(materialize(placed.drop("centre")))
     others = _pairs(apart, F.col("entry"), F.col("outsider"), least).join(spokes, ["low", "high"], "left_anti")
-    bridges = materialize(_linked(others, sets, least))
+    others = materialize(others)
+    bridges = others if others.isEmpty() else materialize(_linked(others, sets, least))
     return known if bridges.isEmpty() else connected_components(known.union(bridges))
 
 
+def _meetings_of_outsiders(placed: DataFrame) -> DataFrame:
+    """Each holder outside its centre's component, as ``outsider``, with the shingle's holders in other components."""
+    component, blocks = F.col("entry_component"), F.ceil(F.col("holders") / BLOCK_HOLDERS)
+    is_central = component == F.col("centre_component")
+    outsiders = placed.filter(~is_central).select(
+        "shingle",
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+        F.col("entry").alias("outsider"),
+        component.alias("outsider_component"),
+    )
+    holders = placed.withColumn("block", F.pmod(F.xxhash64("entry.node"), blocks))
+    # A merge join buffers only its right side, here one block. Spark's size estimate misses the outsiders' copies.
+    met = outsiders.join(holders.hint("merge"), ["shingle", "block"])
+    return met.filter(is_central | (component < F.col("outsider_component")))
+
+
 def _rare_prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     """A row for each shared shingle among the rarest of a set, of which any partner must have one.
 

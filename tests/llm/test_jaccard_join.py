@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from clearloom.llm import skew
+from clearloom.llm import jaccard_join, skew
 from clearloom.llm.components import connected_components
 from clearloom.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from clearloom.sources.tables import small_table
@@ -43,6 +43,15 @@ def test_components_match_a_brute_force_version(spark, width, threshold):
     assert sorted(map(tuple, found.collect())) == brute_force(texts, width, threshold)
 
 
+def test_no_link_is_lost_between_the_blocks_of_a_crowded_shingle(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_HOLDERS", 3)
+    draw = random.Random(9)
+    texts = [" ".join(draw.sample("abcdefghijklmnop", 9)) for _ in range(200)]
+    expected = brute_force(texts, 1, 0.8)
+    assert 50 < len({leader for *_, leader in expected}) < 150
+    assert sorted(map(tuple, jaccard_components(documents(spark, texts), 1, 0.8).collect())) == expected
+
+
 def test_one_row_of_each_group_stays_without_any_broadcast_of_ids(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_IDS", 0)
     rows = [(5, prose(1)), (3, edited(prose(1), 1, 1)), (8, prose(2)), (8, prose(2)), (None, prose(2))]
