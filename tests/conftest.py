@@ -18,6 +18,10 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain more from quick compilation and a reused young heap than from peak speed.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn768m",
+        # Every sort, aggregate and broadcast takes a whole page, which by default is far larger than a test's table.
+        "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
