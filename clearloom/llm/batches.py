@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2**20
 _ROW_BYTES = 64
 _NEW_WORDS = 2**14
+_SLOTS_PER_WORD = 8
 
 
 def text_function(
@@ -72,9 +74,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def hash_words(words: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each word."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+    coded = words.dictionary_encode()
+    return _hash_each(coded.dictionary)[coded.indices.to_numpy()]
+
+
+def _hash_each(words: pa.Array) -> np.ndarray:
+    spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
 
 
 def chain_hashes(earlier: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -88,21 +94,31 @@ def chain_hashes(earlier: np.ndarray, following: np.ndarray) -> np.ndarray:
 class WordMemo:
     """Remembers what one function returns for the first ``capacity`` distinct words, which include the common ones.
 
-    Later words are computed once per call, so the capacity affects only speed.
+    A word's hash names a slot, and the word remembered there is compared with it, so a call costs its own words
+    however many are remembered. Words that find no room are computed once per call, which affects only speed.
     """
 
     def __init__(self, result_type: pa.DataType, capacity: int) -> None:
         self._capacity = capacity
-        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+        # Empty slots point to this first entry, which equals no word.
+        self._words, self._results = pa.nulls(1, pa.string()), pa.nulls(1, result_type)
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        return np.zeros(_SLOTS_PER_WORD * self._capacity, np.int32)
 
     def __call__(self, compute: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        pa.default_memory_pool().release_unused()
-        results = self._results
-        if len(coded.dictionary) > known:
-            firsts = range(known, len(coded.dictionary), _NEW_WORDS)
-            results = pa.concat_arrays([results, *(compute(coded.dictionary.slice(at, _NEW_WORDS)) for at in firsts)])
-        if len(results) <= self._capacity:
-            self._words, self._results = coded.dictionary, results
-        return results.take(coded.indices.slice(known))
+        coded = words.dictionary_encode()
+        slots = _hash_each(coded.dictionary) % len(self._slots)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(entries), coded.dictionary).fill_null(True)
+        new, new_words = np.flatnonzero(is_new), coded.dictionary.filter(is_new)
+        with_room = new[entries[new] == 0]
+        entries[new] = len(self._words) + np.arange(len(new))
+
+        computed = [compute(new_words.slice(first, _NEW_WORDS)) for first in range(0, len(new), _NEW_WORDS)]
+        results = pa.concat_arrays([self._results, *computed]) if computed else self._results
+        if computed and len(results) <= self._capacity + 1:
+            self._words, self._results = pa.concat_arrays([self._words, new_words]), results
+            self._slots[slots[with_room]] = entries[with_room]
+        return results.take(entries).take(coded.indices)

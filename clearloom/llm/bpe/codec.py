@@ -58,7 +58,7 @@ class Codec:
 
         vocabulary, alphabet = model["vocab"], _byte_alphabet()
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self._word_pattern = regex.compile(steps[0]["pattern"]["Regex"]) if by_words else None
+        self._word_or_space = regex.compile(" |" + steps[0]["pattern"]["Regex"]) if by_words else None
         self._byte_of = {ord(symbol): byte for byte, symbol in enumerate(alphabet)}
         self._inner_ids = np.array([vocabulary[symbol] for symbol in alphabet])
         self._final_ids = np.array([vocabulary[symbol + (model["end_of_word_suffix"] or "")] for symbol in alphabet])
@@ -74,7 +74,7 @@ class Codec:
         self._tokens = pa.array([spell(names.get(number, "")) for number in range(max(names) + 1)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._word_pattern:
+        if self._word_or_space:
             chunks = pc.ascii_split_whitespace(texts)
         else:
             chunks = pa.array(map(_BEFORE_SPACE.split, texts.to_pylist()), pa.list_(pa.string()))
@@ -91,13 +91,19 @@ class Codec:
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """Latin chunks are split into words here; the rest by the library, whose Unicode tables then decide."""
-        unusual = pc.match_substring_regex(chunks, f"{_BEYOND_LATIN}|{self._special}" if self._word_pattern else "")
-        split = [
-            self._split_exactly(chunk) if is_unusual else self._word_pattern.findall(chunk.lower())
-            for chunk, is_unusual in zip(*(array.to_numpy(zero_copy_only=False) for array in (chunks, unusual)))
-        ]
-        words = pa.array(split, pa.list_(pa.binary()))
-        return _concatenated(self._encode_words(words.flatten()), words)
+        unusual = pc.match_substring_regex(chunks, f"{_BEYOND_LATIN}|{self._special}" if self._word_or_space else "")
+        words = pa.array(map(self._split_exactly, chunks.filter(unusual).to_pylist()), pa.list_(pa.binary()))
+        if unusual.false_count:
+            words = pa.concat_arrays([self._split_latin(chunks.filter(pc.invert(unusual))), words])
+        in_given_order = pc.rank(unusual, tiebreaker="first").to_numpy() - 1
+        return _concatenated(self._encode_words(words.flatten()), words).take(in_given_order)
+
+    def _split_latin(self, chunks: pa.Array) -> pa.ListArray:
+        """One search over all chunks, which also finds the space that is put after each."""
+        spaced = " ".join(chunks.to_numpy(zero_copy_only=False)).lower() + " "
+        found = pa.array(self._word_or_space.findall(spaced), pa.binary())
+        is_space = pc.equal(found, b" ")
+        return lists_of(found.filter(pc.invert(is_space)), np.diff(np.flatnonzero(is_space), prepend=-1) - 1)
 
     def _split_exactly(self, chunk: str) -> list[bytes]:
         def words(part: str) -> list[bytes]:

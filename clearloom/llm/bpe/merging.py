@@ -14,6 +14,9 @@ GONE = -1
 # Below this many words of one width, stepping through them together costs more than it saves.
 _FEW_WORDS = 8
 _LEAVES_AT_ONCE = 2**16
+_DIRECTORY_BITS = 18
+# Multiplying by an odd number spreads pairs evenly over 64 bits, and never gives two of them the same key.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Merges:
@@ -23,17 +26,22 @@ class Merges:
         self.none = len(rules)
         self.results = np.array([merged for _, _, merged in rules], np.int64)
         self._rank_by_pair = {left << 32 | right: rank for rank, (left, right, _) in enumerate(rules)}
-        pairs = sorted(self._rank_by_pair)
-        self._pairs = np.array([*pairs, np.iinfo(np.int64).max], np.int64)
-        self._ranks = np.array([*map(self._rank_by_pair.get, pairs), self.none], np.int64)
+        keys = np.append(np.array([*self._rank_by_pair], np.uint64) * _SPREAD, np.uint64(2**64 - 1))
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._ranks = keys[order], np.array([*self._rank_by_pair.values(), self.none])[order]
+        range_starts = np.arange(2**_DIRECTORY_BITS, dtype=np.uint64) << np.uint64(64 - _DIRECTORY_BITS)
+        self._directory = np.searchsorted(self._keys, range_starts).astype(np.int32)
 
     def rank(self, left: int, right: int) -> int:
         return self._rank_by_pair.get(left << 32 | right, self.none)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
-        places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, self._ranks[places], self.none)
+        """The highest bits of a key lead straight to its place among the sorted ones; only a few need a search."""
+        keys = (left << 32 | right).view(np.uint64) * _SPREAD
+        places = self._directory[(keys >> np.uint64(64 - _DIRECTORY_BITS)).view(np.int64)].astype(np.int64)
+        further = self._keys[places] < keys
+        places[further] = np.searchsorted(self._keys, keys[further])
+        return np.where(self._keys[places] == keys, self._ranks[places], self.none)
 
 
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, merges: Merges) -> np.ndarray:

@@ -93,3 +93,30 @@ def test_a_full_memo_still_answers():
     memo = WordMemo(pa.string(), capacity=3)
     for words in (["a", "b", "a"], ["c", "d", "b", "e"], [], ["e", "a"]):
         assert memo(pc.utf8_upper, pa.array(words, pa.string())).to_pylist() == [word.upper() for word in words]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("ab", max_size=4))), st.integers(1, 12))
+def test_words_that_share_a_slot_keep_their_own_results(calls, capacity):
+    memo = WordMemo(pa.string(), capacity)
+    for words in calls:
+        assert memo(pc.utf8_upper, pa.array(words, pa.string())).to_pylist() == [word.upper() for word in words]
+
+
+def test_remembered_words_are_not_computed_again():
+    memo, computed = WordMemo(pa.string(), capacity=1000), []
+
+    def compute(words):
+        computed.extend(words.to_pylist())
+        return words
+
+    for words in (["a", "", "b", "a"], ["b", "c", ""], ["c", "a"]):
+        memo(compute, pa.array(words))
+    assert computed == ["a", "", "b", "c"]
+
+
+def test_ranks_of_many_pairs_equal_those_of_single_ones():
+    draw = np.random.default_rng(2)
+    rules = draw.integers(0, 50_000, (100_000, 3))
+    merges, pairs = Merges(rules.tolist()), np.vstack([rules[:, :2], draw.integers(GONE, 99, (10_000, 2))])
+    assert merges.ranks(pairs[:, 0], pairs[:, 1]).tolist() == [merges.rank(*pair) for pair in pairs.tolist()]
