@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES, _OVERHEAD_BYTES_PER_KEY = 128 * 2**20, 64
@@ -31,6 +31,10 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
 
 
 def fits_a_broadcast(keys: DataFrame) -> bool:
-    """Stored keys may be highly compressed, so this measures the size that they would have in memory."""
-    lengths = (F.octet_length(F.col(name).cast("string")) for name in keys.columns)
-    return (keys.agg(F.sum(sum(lengths, F.lit(_OVERHEAD_BYTES_PER_KEY)))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return keys.agg(within_broadcast_size(keys.columns)).first()[0]
+
+
+def within_broadcast_size(keys: Sequence[str]) -> Column:
+    """An aggregate. Stored keys may be highly compressed, so it measures the size that they would have in memory."""
+    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in keys)
+    return F.coalesce(F.sum(sum(lengths, F.lit(_OVERHEAD_BYTES_PER_KEY))), F.lit(0)) <= MAX_BROADCAST_BYTES

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearloom.operators.joins import fits_a_broadcast
+from clearloom.operators.joins import within_broadcast_size
 from clearloom.operators.versions import earliest, latest
 from clearloom.sources.schemas import PUBLICATION_ORDER
 from clearloom.sources.warehouse import BY_BOOKING_DAY
@@ -31,8 +31,15 @@ def transaction_order(raw_transactions: DataFrame) -> tuple[str, ...]:
 
 def current_transactions(raw_transactions: DataFrame, where: Column | None = None) -> DataFrame:
     """Each transaction's last version, unless that version deletes it."""
-    last = latest(raw_transactions, ["transaction_id"], transaction_order(raw_transactions), where)
-    return last.where(~F.col("is_deleted")).drop(*PUBLICATION_ORDER, *BY_BOOKING_DAY.partitions)
+    return _standing(_last_versions(raw_transactions, where))
+
+
+def _last_versions(raw_transactions: DataFrame, where: Column | None = None) -> DataFrame:
+    return latest(raw_transactions, ["transaction_id"], transaction_order(raw_transactions), where)
+
+
+def _standing(last_versions: DataFrame) -> DataFrame:
+    return last_versions.where(~F.col("is_deleted")).drop(*PUBLICATION_ORDER, *BY_BOOKING_DAY.partitions)
 
 
 class Bookings:
@@ -40,22 +47,26 @@ class Bookings:
 
     Candidates come from the period's day folders alone. Corrections and scores may lie anywhere, so the other
     reads are thinned to the candidates' ids before they are shuffled, provided that those fit a broadcast.
+    A version older than every candidate can neither match nor replace a match, so the scan leaves it out.
     """
 
     def __init__(
         self, raw_transactions: DataFrame, start: datetime, end: datetime | None = None, where: Column | None = None
     ) -> None:
-        self._versions = raw_transactions
         self._wanted = BY_BOOKING_DAY.covers(raw_transactions, start, end) & (F.lit(True) if where is None else where)
-        ids = raw_transactions.where(self._wanted).select("transaction_id")
-        self._ids = F.broadcast(ids) if fits_a_broadcast(ids) else None
+        candidates, written_at = raw_transactions.where(self._wanted), F.col(transaction_order(raw_transactions)[0])
+        are_few, oldest = candidates.agg(
+            within_broadcast_size(["transaction_id"]), F.min(F.unix_micros(written_at))
+        ).first()
+        self._ids = F.broadcast(candidates.select("transaction_id")) if are_few else None
+        self._versions = raw_transactions.where(written_at >= F.timestamp_micros(F.lit(oldest).cast("long")))
 
     @classmethod
     def after(cls, raw_transactions: DataFrame, moment: datetime, where: Column | None = None) -> "Bookings":
         return cls(raw_transactions, moment + moment.resolution, where=where)
 
     def transactions(self) -> DataFrame:
-        return current_transactions(self._thinned(self._versions), self._wanted)
+        return _standing(_last_versions(self._thinned(self._versions)).where(self._wanted))
 
     def scored(self, fraud_scores: DataFrame, how: str = "inner") -> DataFrame:
         """The transactions joined to their current scores."""
