@@ -18,7 +18,7 @@ from clearloom.parallel import for_each
 from clearloom.plans.graph import ontology, people, questions
 from clearloom.plans.graph.entities import MappedGraph
 from clearloom.plans.graph.mappings import ACCOUNTS, RISK, TRANSACTIONS, map_graphs
-from clearloom.plans.graph.store import TripleStore, open_graphs, write_n_triples, write_turtle
+from clearloom.plans.graph.store import Compression, TripleStore, open_graphs, write_n_triples, write_turtle
 from clearloom.sources.tables import read_named_tables
 from clearloom.sources.versioned import publish
 from clearloom.sources.workspace import new_folder
@@ -91,10 +91,12 @@ def graph_export(
     target: str | None = None,
     scheme: IriScheme = DEFAULT_SCHEME,
     as_of: datetime = DEFAULT_AS_OF,
+    compression: Compression = "gzip",
 ) -> DataFrame:
     """Write each graph to ``<target>/n_triples/<graph>`` and ``<target>/turtle/<graph>`` for RDF tools.
 
-    Replaces the earlier export, and returns the N-Triples lines.
+    Replaces the earlier export, and returns the N-Triples lines. The files are gzipped, as RDF dumps usually are;
+    ``compression`` none gives plain text, at about ten times the size.
     """
     target = target or new_folder(spark, "graph_export")
     graphs = map_graphs(read_named_tables(spark, data_dir, *CORE_TABLES), scheme, as_of)
@@ -103,7 +105,7 @@ def graph_export(
 
     def write(output: tuple[str, str]) -> DataFrame:
         syntax, graph = output
-        return writers[syntax](triples[graph], f"{target}/{syntax}/{graph}", scheme.ontology)
+        return writers[syntax](triples[graph], f"{target}/{syntax}/{graph}", scheme.ontology, compression)
 
     written = for_each(spark, product(writers, graphs), write)
     return stack({graph: written["n_triples", graph] for graph in graphs}, "graph")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from clearloom.sources.tables import read_named_tables
 from clearloom.sources.versioned import VersionedTable
 
 Graphs = Mapping[str, Graph]
+Compression = Literal["gzip", "none"]
 
 TRIPLE_SCHEMA = StructType([StructField(name, StringType()) for name in TRIPLE_COLUMNS])
 
@@ -63,23 +65,26 @@ def open_graphs(spark: SparkSession, data_dir: str, store: str | None, *tables:
     return {name: TripleStore(spark, store).graph(name) for name in graph_names(tables)}
 
 
-def write_n_triples(triples: DataFrame, path: str, ontology: str) -> DataFrame:
+def write_n_triples(triples: DataFrame, path: str, ontology: str, compression: Compression = "none") -> DataFrame:
     """Replace the export at ``path`` and return its distinct lines as read back."""
-    lines = _text_files(triples, path).replace(triples.select(statement(ontology).alias("value"))).toDF("line")
+    files = _text_files(triples, path, compression)
+    lines = files.replace(triples.select(statement(ontology).alias("value"))).toDF("line")
     # Different triples give the same line only if one IRI was encoded into what the other already was.
     may_repeat = F.col("line").contains("%")
     return lines.where(~may_repeat).union(lines.where(may_repeat).distinct())
 
 
-def write_turtle(triples: DataFrame, path: str, ontology: str) -> DataFrame:
+def write_turtle(triples: DataFrame, path: str, ontology: str, compression: Compression = "none") -> DataFrame:
     """Replace the export at ``path`` and return its lines. Each file declares the prefixes and loads alone."""
     # A task writes one file, and this id holds the row's number within its task in the lower 33 bits.
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     header = F.when(opens_file, turtle_prefixes(ontology)).otherwise("")
     lines = triples.select(F.concat(header, statement(ontology, abbreviate=True)).alias("value"))
-    return _text_files(triples, path).replace(lines).toDF("line")
+    return _text_files(triples, path, compression).replace(lines).toDF("line")
 
 
-def _text_files(triples: DataFrame, path: str) -> VersionedTable:
+def _text_files(triples: DataFrame, path: str, compression: Compression) -> VersionedTable:
     options = {"lineSep": "\n", "maxRecordsPerFile": "0"}
+    # Lines are mostly repeated IRIs, which even the fastest level of gzip removes.
+    options |= {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
     return VersionedTable(triples.sparkSession, path, file_format="text", options=options)

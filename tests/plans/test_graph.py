@@ -1,3 +1,4 @@
+import gzip
 import json
 import re
 from decimal import Decimal
@@ -152,7 +153,7 @@ def test_each_kind_of_ontology_violation(spark, tmp_path):
 
 
 def lines_of(file):
-    return file.read_bytes().decode().split("\n")[:-1]
+    return gzip.decompress(file.read_bytes()).decode().split("\n")[:-1]
 
 
 def turtle_as_n_triples(file):
@@ -177,6 +178,18 @@ def test_turtle_holds_the_same_triples_and_a_rerun_replaces_the_export(spark, aw
     assert jobs.graph_export(spark, empty_dir, str(tmp_path)).count() == 0
 
 
+def test_an_export_takes_a_fraction_of_the_space_of_its_plain_text(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **dict.fromkeys(jobs.CORE_TABLES, []) | {"payments": [{}] * 200})
+    lines = values(jobs.graph_export(spark, data_dir, str(tmp_path / "packed")), "line")
+    assert len(lines) == 200 * 9
+    assert sum(file.stat().st_size for file in tmp_path.glob("packed/*/*/*/part-*")) < sum(map(len, lines)) / 5
+    jobs.graph_export(spark, data_dir, str(tmp_path / "plain"), compression="none")
+    for files in ("n_triples/*/*/part-*", "turtle/*/*/part-*"):
+        plain = {line for file in tmp_path.glob(f"plain/{files}") for line in file.read_text().splitlines()}
+        assert len(plain) >= len(lines)
+        assert {line for file in tmp_path.glob(f"packed/{files}") for line in lines_of(file)} == plain
+
+
 @pytest.mark.parametrize("held", ["gathered", "joined", "as triples"])
 def test_a_time_bound_applies_to_each_value_and_not_to_its_row(spark, monkeypatch, held):
     if held == "joined":
