@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
@@ -41,11 +42,32 @@ class Var:
 Wanted = Sequence[tuple[str, Var]]
 
 
+class Extent(NamedTuple):
+    """Upper bounds on a graph's number of triples: in all, and about any one subject."""
+
+    triples: int
+    per_subject: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, triples_per_row: int = 1) -> "Extent":
+        """Count rows by a hash of their subject, so that no text is shuffled."""
+        counts = rows.groupBy(F.xxhash64("subject")).count().agg(F.sum("count"), F.max("count")).first()
+        return cls(*((count or 0) * triples_per_row for count in counts))
+
+
 class Graph(ABC):
     @abstractmethod
     def triples(self, predicate: str | None = None) -> DataFrame:
         """The distinct triples, or only those of one predicate."""
 
+    @cached_property
+    def extent(self) -> Extent:
+        return Extent.of(self.triples())
+
+    def triples_by_subject(self, partitions: int) -> DataFrame:
+        """The distinct triples, hash-partitioned by subject."""
+        return self.triples().repartition(partitions, "subject")
+
     def triples_since(self, predicate: str, since: datetime) -> DataFrame:
         """The triples of one predicate whose object is a time from ``since`` on."""
         return self.triples(predicate).where(parse_iso("object") >= since)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clearloom.functions.rdf import IRI, RDF_TYPE, Term
 from clearloom.functions.times import parse_iso
-from clearloom.operators.patterns import Graph, Wanted
+from clearloom.operators.patterns import Extent, Graph, Wanted
 from clearloom.operators.shapes import computed_once, union_all
 from clearloom.sources.workspace import materialize
 
@@ -34,6 +34,10 @@ class Entities(Graph):
     def triples(self, predicate: str | None = None) -> DataFrame:
         return self._statements(self._subjects, predicate).distinct()
 
+    @cached_property
+    def extent(self) -> Extent:
+        return Extent.of(self._subjects, len(self.properties))
+
     def triples_since(self, predicate: str, since: datetime) -> DataFrame:
         return replace(self, rows=self.rows.where(self._is_since(predicate, since))).triples(predicate)
 
@@ -85,6 +89,18 @@ class UniqueEntities(Entities):
         stated = self._statements(alone, predicate)
         return stated if sharing is None else stated.union(self._statements(sharing, predicate).distinct())
 
+    @cached_property
+    def extent(self) -> Extent:
+        return Extent(self.rows.count() * len(self.properties), self.shared.most_rows * len(self.properties))
+
+    def triples_by_subject(self, partitions: int) -> DataFrame:
+        """Rows are shuffled before they become triples, which are many times their size."""
+        alone, sharing = self._split
+        stated = self._statements(alone.repartition(partitions, "subject"), None)
+        if sharing is None:
+            return stated
+        return stated.union(self._statements(sharing.repartition(partitions, "subject"), None).distinct())
+
     def describe(self, wanted: Wanted) -> DataFrame:
         alone, sharing = self._split
         objects = {f"object_{place}": self.properties[name].lexical for place, (name, _) in enumerate(wanted)}
@@ -137,6 +153,14 @@ class MappedGraph(Graph):
         found = [part.triples(predicate) for part in self.parts if predicate in (None, *part.properties)]
         return union_all(found) if found else self.triples(RDF_TYPE).limit(0)
 
+    @cached_property
+    def extent(self) -> Extent:
+        triples, per_subject = zip(*(part.extent for part in self.parts))
+        return Extent(sum(triples), max(per_subject))
+
+    def triples_by_subject(self, partitions: int) -> DataFrame:
+        return union_all(part.triples_by_subject(partitions) for part in self.parts)
+
     def describe(self, wanted: Wanted) -> DataFrame:
         found = [part.describe(wanted) for part in self.parts if part.properties.keys() >= dict(wanted).keys()]
         return union_all(found) if found else super().describe(wanted)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from math import ceil
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clearloom.functions.rdf import TRIPLE_COLUMNS, statement, turtle_prefixes
 from clearloom.operators.joins import splittable_join
-from clearloom.operators.patterns import Graph, TripleTable
+from clearloom.operators.patterns import Extent, Graph, TripleTable
 from clearloom.operators.shapes import stack, union_all
 from clearloom.parallel import for_each
 from clearloom.plans.graph.mappings import graph_names, map_graphs
@@ -22,6 +23,9 @@ Compression = Literal["gzip", "none"]
 
 TRIPLE_SCHEMA = StructType([StructField(name, StringType()) for name in TRIPLE_COLUMNS])
 
+# A writing task sorts its triples by predicate in memory, at about 200 bytes each.
+TRIPLES_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class TripleStore:
@@ -32,7 +36,7 @@ class TripleStore:
 
     def insert(self, graphs: Graphs) -> DataFrame:
         """Add the triples not yet stored, and return those. A repeated or retried run adds none."""
-        return union_all(for_each(self.spark, graphs, lambda name: self._insert(name, graphs[name].triples())).values())
+        return union_all(for_each(self.spark, graphs, lambda name: self._insert(name, graphs[name])).values())
 
     def graph(self, name: str) -> TripleTable:
         return open_graph(self.spark, self.location(name))
@@ -46,11 +50,23 @@ class TripleStore:
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _insert(self, name: str, triples: DataFrame) -> DataFrame:
+    def _insert(self, name: str, graph: Graph) -> DataFrame:
         table = VersionedTable(self.spark, self.location(name), ["predicate"])
         if versions := table.versions():
-            triples = splittable_join(triples, table.read(TRIPLE_SCHEMA, versions), TRIPLE_COLUMNS, "left_anti")
-        return table.append(triples)
+            stored = table.read(TRIPLE_SCHEMA, versions)
+            return table.append(splittable_join(graph.triples(), stored, TRIPLE_COLUMNS, "left_anti"))
+        return table.append(self._spread(graph, graph.extent))
+
+    def _spread(self, graph: Graph, extent: Extent) -> DataFrame:
+        """The triples in tasks of a bounded size, which may be up to ten times smaller to keep all cores busy.
+
+        A subject's triples stay together, unless some subject has more than one task should hold.
+        """
+        full_tasks = extent.triples / TRIPLES_PER_TASK
+        tasks = max(1, ceil(full_tasks), min(ceil(10 * full_tasks), self.spark.sparkContext.defaultParallelism))
+        if extent.per_subject > TRIPLES_PER_TASK:
+            return graph.triples().repartition(tasks, "subject", "predicate", "object")
+        return graph.triples_by_subject(tasks)
 
 
 def open_graph(spark: SparkSession, location: str) -> TripleTable:
