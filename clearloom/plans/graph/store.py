@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clearloom.functions.rdf import TRIPLE_COLUMNS, statement, turtle_prefixes
-from clearloom.operators.joins import splittable_join
-from clearloom.operators.patterns import Extent, Graph, TripleTable
+from clearloom.operators.patterns import Graph, TripleTable
 from clearloom.operators.shapes import stack, union_all
 from clearloom.parallel import for_each
 from clearloom.plans.graph.mappings import graph_names, map_graphs
@@ -52,21 +51,25 @@ class TripleStore:
 
     def _insert(self, name: str, graph: Graph) -> DataFrame:
         table = VersionedTable(self.spark, self.location(name), ["predicate"])
-        if versions := table.versions():
-            stored = table.read(TRIPLE_SCHEMA, versions)
-            return table.append(splittable_join(graph.triples(), stored, TRIPLE_COLUMNS, "left_anti"))
-        return table.append(self._spread(graph, graph.extent))
-
-    def _spread(self, graph: Graph, extent: Extent) -> DataFrame:
-        """The triples in tasks of a bounded size, which may be up to ten times smaller to keep all cores busy.
-
-        A subject's triples stay together, unless some subject has more than one task should hold.
+        if not (versions := table.versions()):
+            return table.append(*self._spread(graph))
+        offered, stored = self._spread(graph, TripleTable(table.read(TRIPLE_SCHEMA, versions)))
+        # Grouping can use the partitions that both sides share. An anti-join would shuffle every triple again.
+        both = offered.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+        compared = both.groupBy(*TRIPLE_COLUMNS).agg(F.bool_or("is_stored").alias("is_stored"))
+        return table.append(compared.where("NOT is_stored").drop("is_stored"))
+
+    def _spread(self, graph: Graph, *stored: TripleTable) -> list[DataFrame]:
+        """The triples of a graph and of what is stored, dealt alike to tasks of a bounded size.
+
+        Tasks are up to ten times smaller if that keeps more cores busy. A subject's triples stay together, unless
+        the graph has more about some subject than one task should hold.
         """
-        full_tasks = extent.triples / TRIPLES_PER_TASK
+        full_tasks = (graph.extent.triples + sum(each.rows.count() for each in stored)) / TRIPLES_PER_TASK
         tasks = max(1, ceil(full_tasks), min(ceil(10 * full_tasks), self.spark.sparkContext.defaultParallelism))
-        if extent.per_subject > TRIPLES_PER_TASK:
-            return graph.triples().repartition(tasks, "subject", "predicate", "object")
-        return graph.triples_by_subject(tasks)
+        if graph.extent.per_subject > TRIPLES_PER_TASK:
+            return [each.triples().repartition(tasks, "subject", "predicate", "object") for each in (graph, *stored)]
+        return [each.triples_by_subject(tasks) for each in (graph, *stored)]
 
 
 def open_graph(spark: SparkSession, location: str) -> TripleTable:

@@ -1,5 +1,6 @@
 """Publishing keeps every task small, and stores each triple once."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -8,8 +9,11 @@ import pytest
 
 from clearloom.plans.graph import jobs
 from clearloom.plans.graph import store as storage
+from clearloom.plans.graph.mappings import TRANSACTIONS, map_graphs
+from clearloom.sources.versioned import VersionedTable
 from tests.comparison import assert_matches_spec
-from tests.rows import write_tables
+from tests.plan_text import executed_plan
+from tests.rows import table, values, write_tables
 
 TASK_SIZE = 200
 
@@ -37,3 +41,29 @@ def test_one_input_file_is_published_in_tasks_of_a_bounded_size(spark, tmp_path,
     stored = jobs.transactions_graph(spark, data_dir, str(tmp_path / "store"))
     assert assert_matches_spec(jobs.transactions_graph, stored, data_dir) > 3 * TASK_SIZE
     assert max(triples_per_writing_task(tmp_path / "store")) < 2 * TASK_SIZE
+
+
+@pytest.mark.parametrize("unions_keep_partitions", ["true", "false"])
+@pytest.mark.parametrize("payments", PAYMENTS)
+def test_each_run_adds_exactly_what_is_new(spark, tmp_path, small_tasks, configure, payments, unions_keep_partitions):
+    configure({"spark.sql.unionOutputPartitioning": unions_keep_partitions})
+    store, known = storage.TripleStore(spark, str(tmp_path)), set()
+    for rows in (PAYMENTS[payments][:200], PAYMENTS[payments][100:], PAYMENTS[payments]):
+        tables = {"payments": table(spark, "payments", *rows), "counterparties": table(spark, "counterparties", {})}
+        graphs = map_graphs(tables)
+        offered = set(values(graphs[TRANSACTIONS].triples()))
+        assert sorted(values(store.insert(graphs))) == sorted(offered - known)
+        known |= offered
+    assert sorted(values(store.graph(TRANSACTIONS).triples())) == sorted(known)
+
+
+def test_publishing_again_shuffles_rows_and_stored_triples_once_each_by_subject(
+    spark, tmp_path, small_tasks, monkeypatch
+):
+    store = storage.TripleStore(spark, str(tmp_path))
+    graphs = map_graphs({"payments": table(spark, "payments", *[{}] * 100)})
+    store.insert(graphs)
+    monkeypatch.setattr(VersionedTable, "append", lambda _, rows: rows)
+    plan = executed_plan(store.insert(graphs))
+    assert len(re.findall(r"Exchange hashpartitioning\(subject#\d+, \d+\)", plan)) == plan.count("Exchange") == 2
+    assert plan.index("Generate inline") < plan.index("Exchange")
