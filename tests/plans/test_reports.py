@@ -134,5 +134,6 @@ def test_time_bounds_and_column_choices_reach_the_scan(spark, sample_dir, config
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     assert re.search(r"PushedFilters: \[.*GreaterThan\(tick_time", executed_plan(fx_volatility(spark, sample_dir)))
     plan = executed_plan(risky_merchants(spark, sample_dir))
-    assert re.search(r"DataFilters: \[.*ingest_timestamp#\d+ >= Subquery", plan)
+    assert re.search(r"DataFilters: \[.*ingest_timestamp#\d+ >= \d{4}-\d\d-\d\d ", plan)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ingest_timestamp", plan)
     assert "account_holder_name" not in plan and "reasons" not in plan
