@@ -1,11 +1,11 @@
 """Keeping graphs as Parquet tables and exporting them as RDF files."""
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from math import ceil
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,8 +14,8 @@ from clearloom.operators.patterns import Graph, TripleTable
 from clearloom.operators.shapes import stack, union_all
 from clearloom.parallel import for_each
 from clearloom.plans.graph.mappings import graph_names, map_graphs
-from clearloom.sources.tables import read_named_tables
-from clearloom.sources.versioned import VersionedTable
+from clearloom.sources.tables import read_named_tables, small_table
+from clearloom.sources.versioned import Version, VersionedTable
 
 Graphs = Mapping[str, Graph]
 Compression = Literal["gzip", "none"]
@@ -32,6 +32,8 @@ class TripleStore:
 
     spark: SparkSession
     path: str
+    # By folder, the size of each version that this object wrote. It only sizes tasks; no result depends on it.
+    _written: dict[str, Observation] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def insert(self, graphs: Graphs) -> DataFrame:
         """Add the triples not yet stored, and return those. A repeated or retried run adds none."""
@@ -41,10 +43,16 @@ class TripleStore:
         return open_graph(self.spark, self.location(name))
 
     def growth(self, additions: Mapping[str, DataFrame], graphs: Iterable[str]) -> DataFrame:
-        """Per graph and predicate, the triples that each named ``insert`` added, and the ``stored_triples`` now."""
-        counted = {**additions, "stored_triples": union_all(self.graph(name).triples() for name in graphs)}
-        counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in counted)
-        return stack(counted, "counted_as").groupBy("graph", "predicate").agg(*counts)
+        """Per named graph and predicate, the triples that each named ``insert`` added, and the ``stored_triples`` now.
+
+        ``additions`` are as ``insert`` returned them: whole files of this store, whose names hold the id of their
+        write. So the store is read once, and each file's count goes to every total that the file belongs to.
+        """
+        stored = union_all(self.graph(name).triples().select("*", "_metadata.file_name") for name in graphs)
+        files = {name: _file_names(triples) for name, triples in {**additions, "stored_triples": stored}.items()}
+        per_file = stored.groupBy("graph", "predicate", "file_name").count()
+        counts = (F.sum(F.when(F.col("counted_as") == name, F.col("count")).otherwise(0)).alias(name) for name in files)
+        return per_file.join(stack(files, "counted_as"), "file_name").groupBy("graph", "predicate").agg(*counts)
 
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -52,20 +60,34 @@ class TripleStore:
     def _insert(self, name: str, graph: Graph) -> DataFrame:
         table = VersionedTable(self.spark, self.location(name), ["predicate"])
         if not (versions := table.versions()):
-            return table.append(*self._spread(graph))
-        offered, stored = self._spread(graph, TripleTable(table.read(TRIPLE_SCHEMA, versions)))
+            return self._append(table, *self._spread(graph))
+        known = TripleTable(table.read(TRIPLE_SCHEMA, versions))
+        offered, stored = self._spread(graph, known, stored_triples=self._count(table, versions))
         # Grouping can use the partitions that both sides share. An anti-join would shuffle every triple again.
         both = offered.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
         compared = both.groupBy(*TRIPLE_COLUMNS).agg(F.bool_or("is_stored").alias("is_stored"))
-        return table.append(compared.where("NOT is_stored").drop("is_stored"))
-
-    def _spread(self, graph: Graph, *stored: TripleTable) -> list[DataFrame]:
+        return self._append(table, compared.where("NOT is_stored").drop("is_stored"))
+
+    def _append(self, table: VersionedTable, triples: DataFrame) -> DataFrame:
+        size = Observation()
+        added = table.append(triples.observe(size, F.count("*").alias("triples")))
+        self._written[table.folder(table.versions()[-1])] = size
+        return added
+
+    def _count(self, table: VersionedTable, versions: Sequence[Version]) -> int:
+        """The triples in the given versions. Only those that were not counted while being written are read."""
+        sizes = {version: self._written.get(table.folder(version)) for version in versions}
+        observed = sum(size.get["triples"] for size in sizes.values() if size)
+        others = [version for version, size in sizes.items() if not size]
+        return observed + (table.read(TRIPLE_SCHEMA, others).count() if others else 0)
+
+    def _spread(self, graph: Graph, *stored: TripleTable, stored_triples: int = 0) -> list[DataFrame]:
         """The triples of a graph and of what is stored, dealt alike to tasks of a bounded size.
 
         Tasks are up to ten times smaller if that keeps more cores busy. A subject's triples stay together, unless
         the graph has more about some subject than one task should hold.
         """
-        full_tasks = (graph.extent.triples + sum(each.rows.count() for each in stored)) / TRIPLES_PER_TASK
+        full_tasks = (graph.extent.triples + stored_triples) / TRIPLES_PER_TASK
         tasks = max(1, ceil(full_tasks), min(ceil(10 * full_tasks), self.spark.sparkContext.defaultParallelism))
         if graph.extent.per_subject > TRIPLES_PER_TASK:
             return [each.triples().repartition(tasks, "subject", "predicate", "object") for each in (graph, *stored)]
@@ -102,6 +124,11 @@ def write_turtle(triples: DataFrame, path: str, ontology: str, compression: Comp
     return _text_files(triples, path, compression).replace(lines).toDF("line")
 
 
+def _file_names(rows: DataFrame) -> DataFrame:
+    names = {(path.rpartition("/")[2],) for path in rows.inputFiles()}
+    return small_table(rows.sparkSession, names, "file_name string")
+
+
 def _text_files(triples: DataFrame, path: str, compression: Compression) -> VersionedTable:
     options = {"lineSep": "\n", "maxRecordsPerFile": "0"}
     # Lines are mostly repeated IRIs, which even the fastest level of gzip removes.

@@ -67,3 +67,39 @@ def test_publishing_again_shuffles_rows_and_stored_triples_once_each_by_subject(
     plan = executed_plan(store.insert(graphs))
     assert len(re.findall(r"Exchange hashpartitioning\(subject#\d+, \d+\)", plan)) == plan.count("Exchange") == 2
     assert plan.index("Generate inline") < plan.index("Exchange")
+
+
+def test_growth_reads_each_graph_once_whatever_the_runs_added(spark, tmp_path, small_tasks):
+    odd = [{"transaction_id": None}, {"transaction_id": "", "status": None}, *[{"transaction_id": " Pay_1"}] * 2]
+    everything = PAYMENTS["many subjects"] + odd
+    store, additions = storage.TripleStore(spark, str(tmp_path / "100% of graphs")), {}
+    for run, rows in {"empty": [], "odd": odd, "full": everything, "repeated": everything}.items():
+        profiles = table(spark, "risk_profiles", *[{}] * len(rows[:5]))
+        graphs = map_graphs({"payments": table(spark, "payments", *rows), "risk_profiles": profiles})
+        additions[run] = store.insert(graphs)
+    added = [Counter(values(triples, "graph", "predicate")) for triples in additions.values()]
+    stored = Counter(key for graph in graphs.values() for key in values(graph.triples(), "graph", "predicate"))
+    growth = store.growth(additions, graphs)
+    assert executed_plan(growth).count("FileScan") == len(graphs)
+    assert sorted(values(growth)) == sorted((*key, *(run[key] for run in added), stored[key]) for key in stored)
+
+
+def test_an_empty_store_has_not_grown(spark, tmp_path):
+    store, graphs = storage.TripleStore(spark, str(tmp_path)), map_graphs({"payments": table(spark, "payments")})
+    assert store.growth({run: store.insert(graphs) for run in ("first", "second")}, graphs).isEmpty()
+
+
+def test_tasks_are_sized_by_all_stored_triples_but_only_those_of_other_writers_are_counted_again(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(storage, "TRIPLES_PER_TASK", 18)
+    store, other = (storage.TripleStore(spark, str(tmp_path)) for _ in range(2))
+    few, more, most = (map_graphs({"payments": table(spark, "payments", *[{}] * rows)}) for rows in (10, 30, 70))
+    for writer, graphs in ((store, few), (other, more), (store, most)):
+        added = writer.insert(graphs)
+    counted, count = [], type(added).count
+    monkeypatch.setattr(type(added), "count", lambda rows: counted.append(count(rows)) or counted[-1])
+    monkeypatch.setattr(VersionedTable, "append", lambda _, rows: rows)
+    plan = executed_plan(store.insert(few))
+    assert counted == [20 * 9]
+    assert int(re.search(r"hashpartitioning\(subject#\d+, (\d+)\)", plan)[1]) >= (10 + 70) * 9 / 18
