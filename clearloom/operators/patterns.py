ontology_conformance: shuffle only triples that are in doubt

Symptom: The ontology check shuffled about 14 times its input, nearly all of it triples that conform.
Evidence: At 10 x sf0.1, tracing violations back to their triples shuffled 5.8M rows and 214 of 367 MB, because every triple looked up a class that its own table already gives its subject.
Fix: Triples carry their subject's class where the mapping fixes it, and those that then conform are dropped before they are deduplicated or joined. The remaining demands meet the types in one anti-join. Only the ontology's declarations are forced into a broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 674 s, shuffle 3.37 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 642 -> 583 MB; at 6 GB of input CPU 3480 -> 2781 s, shuffle 22.16 -> 9.86 GB, spill 0.25 -> 0.05 GB, read 6.15 -> 6.15 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 910 -> 973 MB; with hot keys, at 1 GB of input CPU 955 -> 834 s, shuffle 3.40 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 673 -> 684 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clearloom.functions.rdf import RDF_TYPE
 from clearloom.functions.times import parse_iso
 from clearloom.operators.joins import splittable_join
+from clearloom.operators.shapes import union_all
 from clearloom.operators.versions import top_per_key
 
 
@@ -68,6 +69,17 @@ class Graph(ABC):
         """The distinct triples, hash-partitioned by subject."""
         return self.triples().repartition(partitions, "subject")
 
+    def by_class(self) -> Sequence[tuple[Column | None, "Graph"]]:
+        """The graph in pieces that share no subject, each with the one class that all its subjects have, if known."""
+        return [(None, self)]
+
+    def triples_with_class(self) -> DataFrame:
+        """The distinct triples and ``sole_class``: their subject's only class here, or null if that needs a lookup."""
+        return union_all(
+            piece.triples().withColumn("sole_class", F.lit(rdf_class).cast("string"))
+            for rdf_class, piece in self.by_class()
+        )
+
     def triples_since(self, predicate: str, since: datetime) -> DataFrame:
         """The triples of one predicate whose object is a time from ``since`` on."""
         return self.triples(predicate).where(parse_iso("object") >= since)

@@ -38,6 +38,12 @@ class Entities(Graph):
     def extent(self) -> Extent:
         return Extent.of(self._subjects, len(self.properties))
 
+    @property
+    def sole_class(self) -> Column | None:
+        """The class of all subjects, unless the rows state none or may differ in it."""
+        term = self.properties.get(RDF_TYPE)
+        return term.lexical if term and term.is_constant else None
+
     def triples_since(self, predicate: str, since: datetime) -> DataFrame:
         return replace(self, rows=self.rows.where(self._is_since(predicate, since))).triples(predicate)
 
@@ -161,6 +167,9 @@ class MappedGraph(Graph):
     def triples_by_subject(self, partitions: int) -> DataFrame:
         return union_all(part.triples_by_subject(partitions) for part in self.parts)
 
+    def by_class(self) -> Sequence[tuple[Column | None, Graph]]:
+        return [(part.sole_class, replace(self, parts=[part])) for part in self.parts]
+
     def describe(self, wanted: Wanted) -> DataFrame:
         found = [part.describe(wanted) for part in self.parts if part.properties.keys() >= dict(wanted).keys()]
         return union_all(found) if found else super().describe(wanted)

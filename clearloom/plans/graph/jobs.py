@@ -150,7 +150,8 @@ def ontology_conformance(
     ``declarations`` names a CSV file of predicate, domain and range to use in place of the shared ontology.
     """
     graphs = open_graphs(spark, data_dir, store, *CORE_TABLES, "support_tickets").values()
-    triples, types = (union_all(graph.triples(predicate) for graph in graphs) for predicate in (None, RDF_TYPE))
+    triples = union_all(graph.triples_with_class() for graph in graphs)
+    types = union_all(graph.triples(RDF_TYPE) for graph in graphs)
     return ontology.violations(triples, types, ontology.read_declarations(spark, declarations))
 
 

@@ -1,6 +1,6 @@
 """The shared ontology, and checking triples against an ontology."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearloom.functions.rdf import IRI, NAMESPACES, RDF_TYPE
@@ -93,15 +93,20 @@ def violations(triples: DataFrame, types: DataFrame, declarations: DataFrame) ->
     """Each triple with each way in which it breaks the declarations: undeclared, domain or range.
 
     Every triple raises its possible violations together with the node and class that would clear them; one
-    that no type can clear asks for the class "". The distinct demands, about one per entity, are checked
+    that no type can clear asks for the class "". The distinct demands, at most about one per entity, are checked
     against the ``rdf:type`` triples in ``types``, and only those left unmet are traced back to their triples.
+
+    Triples may bring their subject's ``sole_class``. A domain of that class then needs no lookup, which leaves
+    only links and true violations to be shuffled.
     """
     domain, range_, datatype = F.col("domain"), F.col("range"), F.col("datatype")
+    sole_class = F.col("sole_class") if "sole_class" in triples.columns else F.lit(None)
+    other_domain, other_range = domain.isNotNull() & ~domain.eqNullSafe(sole_class), range_ != datatype
     links_to_class = (datatype == IRI) & ~range_.startswith("xsd:")
     suspicions = {
         "undeclared": (F.col("declared").isNull(), "subject", F.lit("")),
-        "domain": (domain.isNotNull(), "subject", domain),
-        "range": (range_ != datatype, "object", F.when(links_to_class, range_).otherwise("")),
+        "domain": (other_domain, "subject", domain),
+        "range": (other_range, "object", F.when(links_to_class, range_).otherwise("")),
     }
     raised = (
         F.when(applies, F.struct(F.lit(name).alias("violation"), F.col(node).alias("node"), needs.alias("rdf_class")))
@@ -109,11 +114,24 @@ def violations(triples: DataFrame, types: DataFrame, declarations: DataFrame) ->
     )
     triple = ("graph", "subject", "predicate", "object")
     suspects = (
-        triples.join(declarations.withColumn("declared", F.lit(True)), "predicate", "left")
+        _in_doubt(triples, declarations, other_domain | other_range)
+        .join(F.broadcast(declarations.withColumn("declared", F.lit(True))), "predicate", "left")
         .select(*triple, F.inline(F.array(*raised)))
         .where(F.col("violation").isNotNull())
     )
-    demand = ("node", "rdf_class")
-    unmet = materialize(suspects.select(*demand).distinct().subtract(types.select("subject", "object")))
+    demand = ["node", "rdf_class"]
+    met = types.select("subject", "object").toDF(*demand)
+    unmet = materialize(suspects.select(*demand).distinct().join(met, demand, "left_anti"))
     traced = splittable_join(suspects, unmet, demand, "left_semi")
     return traced.select(*triple, "violation").distinct()
+
+
+def _in_doubt(triples: DataFrame, declarations: DataFrame, may_break: Column) -> DataFrame:
+    """All triples but those whose predicate has a single declaration, which they cannot break.
+
+    Spark moves a broadcast anti-join down to where triples are made, ahead of the shuffles that deduplicate them.
+    """
+    counted = declarations.withColumn("declarations", F.count("*").over(Window.partitionBy("predicate")))
+    single = counted.where("declarations = 1").withColumnRenamed("predicate", "property")
+    conforms = (F.col("predicate") == F.col("property")) & ~may_break.eqNullSafe(True)
+    return triples.join(F.broadcast(single), conforms, "left_anti")

@@ -4,3 +4,16 @@ from pyspark.sql import DataFrame
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan; once the rows have been collected, as adaptive execution finally ran it."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Collect the rows, and return how many the plan's shuffles wrote on the way."""
+
+    def written(node) -> int:
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        below = [node.plan()] if node.nodeName().endswith("QueryStage") else children
+        return (own.get().value() if node.nodeName() == "Exchange" else 0) + sum(map(written, below))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
