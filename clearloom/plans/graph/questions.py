graph_entity_counts: count without sorting the triples

Symptom: Counting entities held all of a task's triples in memory, and spilled them once input splits were full.
Evidence: Collecting each subject's classes makes Spark sort the task's whole input. At 10 x sf0.1 that stage took 70 % of the CPU, and its largest task 185 MB of execution heap.
Fix: Triples whose subject's class is fixed by the mapping are counted per class as they pass. Only the others, such as stored triples, are still gathered by subject.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 463 -> 270 s, shuffle 0.33 -> 0.21 GB, spill 1.02 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 117 -> 118 MB; at 6 GB of input CPU 1682 -> 796 s, shuffle 2.49 -> 1.77 GB, spill 9.04 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 406 -> 261 s, shuffle 0.33 -> 0.21 GB, spill 1.02 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 117 -> 118 MB.

@@ -35,15 +35,28 @@ def emails(graphs: Graphs) -> DataFrame:
 
 
 def entity_counts(graphs: Graphs) -> DataFrame:
-    """Per graph and class, the number of instances and of triples about them."""
-    classes = F.collect_set(F.when(F.col("predicate") == RDF_TYPE, F.col("object")))
-    return (
-        union_all(graph.triples() for graph in graphs.values())
+    """Per graph and class, the number of instances and of triples about them.
+
+    Gathering a subject's classes makes a task sort all its triples, so it is done only where the class is unknown.
+    Other triples are counted as they pass: a subject with a sole class has exactly one ``rdf:type`` triple.
+    """
+    triples = union_all(graph.triples_with_class() for graph in graphs.values())
+    is_type = F.col("predicate") == RDF_TYPE
+    known = (
+        triples.where(F.col("sole_class").isNotNull())
+        .groupBy("graph", F.col("sole_class").alias("entity_class"))
+        .agg(F.count_if(is_type).alias("entities"), F.count("*").alias("triples"))
+    )
+    gathered = (
+        triples.where(F.col("sole_class").isNull())
         .groupBy("graph", "subject")
-        .agg(classes.alias("classes"), F.count("*").alias("triples"))
-        .select("graph", F.explode("classes").alias("entity_class"), "triples")
+        .agg(F.collect_set(F.when(is_type, F.col("object"))).alias("classes"), F.count("*").alias("triples"))
+        .select("graph", F.explode("classes").alias("entity_class"), F.lit(1).alias("entities"), "triples")
+    )
+    return (
+        union_all([known, gathered])
         .groupBy("graph", "entity_class")
-        .agg(F.count("*").alias("entity_count"), F.sum("triples").alias("triple_count"))
+        .agg(F.sum("entities").alias("entity_count"), F.sum("triples").alias("triple_count"))
     )
 
 

@@ -4,14 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearloom.functions.rdf import RDF_TYPE, link, literal
-from clearloom.plans.graph import jobs, ontology
+from clearloom.plans.graph import jobs, ontology, questions
 from clearloom.plans.graph.entities import Entities, MappedGraph
 from clearloom.plans.graph.mappings import map_graphs
 from clearloom.plans.graph.store import TRIPLE_SCHEMA, TripleStore
 from clearloom.sources.schemas import RELATIONAL_SCHEMAS
 from clearloom.sources.tables import read_named_tables, small_table
-from tests.plan_text import shuffled_rows
-from tests.rows import values, write_tables
+from tests.plan_text import executed_plan, shuffled_rows
+from tests.rows import table, values, write_tables
 
 NO_TABLES = dict.fromkeys(RELATIONAL_SCHEMAS, ())
 
@@ -49,8 +49,8 @@ def pets(spark):
     """A graph whose rows name their own class: Rex has two, and Tom none."""
     rows = [("rex", "Dog", "3"), ("rex", "Guard", "3"), ("fido", "Dog", None), ("tom", None, "5")]
     properties = {RDF_TYPE: link(F.col("kind")), "age": literal("age", "integer")}
-    table = small_table(spark, rows, "name string, kind string, age string")
-    return MappedGraph("pets", [Entities("pets", table, F.col("name"), properties)])
+    animals = small_table(spark, rows, "name string, kind string, age string")
+    return MappedGraph("pets", [Entities("pets", animals, F.col("name"), properties)])
 
 
 def test_of_conforming_triples_only_links_are_shuffled(spark, tmp_path, configure):
@@ -107,3 +107,30 @@ def test_violations_of_incomplete_and_repeated_triples(spark):
         ("age", None, "domain"),
         (None, "x", "undeclared"),
     ]
+
+
+def test_mapped_entities_are_counted_without_gathering_subjects(spark, odd_dir):
+    plan = executed_plan(jobs.graph_entity_counts(spark, odd_dir))
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+def test_odd_rows_count_the_same_mapped_and_stored(spark, odd_dir, odd_store):
+    core = [
+        ("accounts", "Account", 1, 9),
+        ("accounts", "Customer", 2, 7 + 6),
+        ("risk_compliance", "RiskProfile", 2, 9 + 8),
+        ("transactions", "Counterparty", 1, 7),
+        ("transactions", "Transaction", 3, 11 + 7 + 8),
+    ]
+    tickets = ("risk_compliance", "SupportTicket", 2, 7 + 5)
+    assert sorted(values(jobs.graph_entity_counts(spark, odd_dir))) == core
+    assert sorted(values(jobs.graph_entity_counts(spark, "unused", odd_store))) == sorted([*core, tickets])
+
+
+def test_subjects_count_for_each_of_their_classes_and_empty_classes_are_left_out(spark, pets):
+    graphs = map_graphs({"payments": table(spark, "payments", {}), "counterparties": table(spark, "counterparties")})
+    assert sorted(values(questions.entity_counts(graphs | {"pets": pets}))) == [
+        ("pets", "Dog", 2, 4),
+        ("pets", "Guard", 1, 3),
+        ("transactions", "Transaction", 1, 9),
+    ]
