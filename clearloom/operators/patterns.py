@@ -44,7 +44,7 @@ Wanted = Sequence[tuple[str, Var]]
 
 
 class Extent(NamedTuple):
-    """Upper bounds on a graph's number of triples: in all, and about any one subject."""
+    """Upper bounds on a graph's number of triples, repeats included: in all, and about any one subject."""
 
     triples: int
     per_subject: int
@@ -69,6 +69,10 @@ class Graph(ABC):
         """The distinct triples, hash-partitioned by subject."""
         return self.triples().repartition(partitions, "subject")
 
+    def statements_by_subject(self, partitions: int) -> DataFrame:
+        """Like ``triples_by_subject``, for callers that deduplicate anyway: a triple may come several times."""
+        return self.triples_by_subject(partitions)
+
     def by_class(self) -> Sequence[tuple[Column | None, "Graph"]]:
         """The graph in pieces that share no subject, each with the one class that all its subjects have, if known."""
         return [(None, self)]

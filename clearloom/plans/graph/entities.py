@@ -38,6 +38,10 @@ class Entities(Graph):
     def extent(self) -> Extent:
         return Extent.of(self._subjects, len(self.properties))
 
+    def statements_by_subject(self, partitions: int) -> DataFrame:
+        """One scan and one shuffle of the rows, whether or not they share subjects."""
+        return self._statements(self._subjects.repartition(partitions, "subject"), None)
+
     @property
     def sole_class(self) -> Column | None:
         """The class of all subjects, unless the rows state none or may differ in it."""
@@ -167,6 +171,9 @@ class MappedGraph(Graph):
     def triples_by_subject(self, partitions: int) -> DataFrame:
         return union_all(part.triples_by_subject(partitions) for part in self.parts)
 
+    def statements_by_subject(self, partitions: int) -> DataFrame:
+        return union_all(part.statements_by_subject(partitions) for part in self.parts)
+
     def by_class(self) -> Sequence[tuple[Column | None, Graph]]:
         return [(part.sole_class, replace(self, parts=[part])) for part in self.parts]
 

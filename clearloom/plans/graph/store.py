@@ -85,13 +85,15 @@ class TripleStore:
         """The triples of a graph and of what is stored, dealt alike to tasks of a bounded size.
 
         Tasks are up to ten times smaller if that keeps more cores busy. A subject's triples stay together, unless
-        the graph has more about some subject than one task should hold.
+        the graph has more about some subject than one task should hold. If anything is stored, the graph's triples
+        may come with repeats, which the comparison removes anyway.
         """
         full_tasks = (graph.extent.triples + stored_triples) / TRIPLES_PER_TASK
         tasks = max(1, ceil(full_tasks), min(ceil(10 * full_tasks), self.spark.sparkContext.defaultParallelism))
         if graph.extent.per_subject > TRIPLES_PER_TASK:
             return [each.triples().repartition(tasks, "subject", "predicate", "object") for each in (graph, *stored)]
-        return [each.triples_by_subject(tasks) for each in (graph, *stored)]
+        offered = graph.statements_by_subject(tasks) if stored else graph.triples_by_subject(tasks)
+        return [offered, *(each.triples_by_subject(tasks) for each in stored)]
 
 
 def open_graph(spark: SparkSession, location: str) -> TripleTable:

@@ -10,6 +10,7 @@ import pytest
 from clearloom.plans.graph import jobs
 from clearloom.plans.graph import store as storage
 from clearloom.plans.graph.mappings import TRANSACTIONS, map_graphs
+from clearloom.sources.tables import read_named_tables
 from clearloom.sources.versioned import VersionedTable
 from tests.comparison import assert_matches_spec
 from tests.plan_text import executed_plan
@@ -103,3 +104,16 @@ def test_tasks_are_sized_by_all_stored_triples_but_only_those_of_other_writers_a
     plan = executed_plan(store.insert(few))
     assert counted == [20 * 9]
     assert int(re.search(r"hashpartitioning\(subject#\d+, (\d+)\)", plan)[1]) >= (10 + 70) * 9 / 18
+
+
+def test_publishing_again_scans_each_table_once_and_stores_no_repeats(spark, tmp_path, small_tasks, monkeypatch):
+    payments = [*[{"transaction_id": "pay", "status": None}] * 2, {"transaction_id": "PAY "}, {"transaction_id": None}]
+    payees = [*[{"counterparty_id": "", "counterparty_name": None}] * 2, {"counterparty_id": None}, {}]
+    data_dir = write_tables(tmp_path, payments=payments, counterparties=payees)
+    tables = read_named_tables(spark, data_dir, "payments", "counterparties")
+    store, graphs = storage.TripleStore(spark, str(tmp_path / "store")), map_graphs(tables)
+    store.insert(map_graphs({"payments": tables["payments"].limit(0)}))
+    assert sorted(values(store.insert(graphs))) == sorted(values(graphs[TRANSACTIONS].triples()))
+    monkeypatch.setattr(VersionedTable, "append", lambda _, rows: rows)
+    plan = executed_plan(store.insert(graphs))
+    assert plan.count("FileScan") == plan.count("Exchange") == len(tables) + 1
